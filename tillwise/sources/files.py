@@ -1,0 +1,77 @@
+"""File operations through Hadoop, so that they work on any storage that Spark can write to."""
+
+import posixpath
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class FileInfo(NamedTuple):
+    """One entry of a listing."""
+
+    path: str
+    size: int
+    modified: int
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
+    """The files and folders that match a glob, in path order."""
+    filesystem, location = _resolve(spark, pattern)
+    return sorted(
+        FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in filesystem.globStatus(location) or []
+    )
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that does not exist yet."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder under `parent` that goes away when the application ends."""
+    path = f"{parent}/tillwise-{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def publishing(spark: SparkSession, target: str) -> Iterator[str]:
+    """Give a path to write to, and put what was written at `target` once it is complete.
+
+    Readers never see half-written output. The edition it succeeds is kept under `_previous`.
+    """
+    parent, name = posixpath.split(target.rstrip("/"))
+    edition = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}-{name}"
+    staged = posixpath.join(parent, "_staging", edition)
+    yield staged
+    if exists(spark, target):
+        _rename(spark, target, posixpath.join(parent, "_previous", edition))
+    _rename(spark, staged, target)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, origin = _resolve(spark, source)
+    _, destination = _resolve(spark, target)
+    filesystem.mkdirs(filesystem.makeQualified(destination).getParent())
+    if not filesystem.rename(origin, destination):
+        raise OSError(f"could not rename {source} to {target}")

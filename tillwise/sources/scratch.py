@@ -1,0 +1,45 @@
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwise.sources import files
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether every task runs inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(files.temporary_folder(spark, tempfile.gettempdir()))
+    return context.getCheckpointDir()
+
+
+_application_folder = cache(files.temporary_folder)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage that lasts as long as the application."""
+    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, for use by several later steps.
+
+    A written table outlives a lost executor, unlike a cache. Later steps read only the columns
+    they need from it, and its measured size tells a join whether it is safe to broadcast.
+    """
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
