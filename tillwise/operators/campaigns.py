@@ -1,0 +1,154 @@
+"""Which products to offer: the favourites of each segment, and products bought together."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.arithmetic import money_sum, percent, ratio
+from tillwise.operators.features import completed
+from tillwise.operators.combining import add_up, stack
+from tillwise.operators.joins import lookup
+from tillwise.operators.ranking import top_ranked
+from tillwise.schemas import Shop
+from tillwise.sources.scratch import materialize
+
+PAIR = ["product_id", "other_product_id"]
+# How many of a product's longest tails may be probed instead of paired; the rest are paired.
+PROBED_TAILS = 16
+# Products per block when a long tail has to be paired.
+TAIL_BLOCK = 256
+
+
+def segment_top_products(
+    segmented: DataFrame, sales: DataFrame, products: DataFrame, top: int = 10
+) -> DataFrame:
+    """The products that most customers of each RFM segment buy."""
+    orders = completed(sales, "customer_id", "product_id", "total_amount")
+    per_product = (
+        lookup(orders, {"customer_id": segmented.select("customer_id", "rfm_segment")})
+        .groupBy("rfm_segment", "product_id")
+        .agg(
+            F.count_distinct("customer_id").alias("buyers"),
+            money_sum("total_amount").alias("revenue"),
+        )
+        .join(products.select("product_id", "category"), "product_id")
+    )
+    order = [F.desc("buyers"), F.desc("revenue"), "product_id"]
+    leaders = top_ranked(per_product, order, top, "product_rank", ["rfm_segment"])
+    # One row for each of the seven segments.
+    sizes = F.broadcast(segmented.groupBy("rfm_segment").count())
+    return leaders.join(sizes, "rfm_segment").select(
+        "rfm_segment",
+        "product_rank",
+        "product_id",
+        "category",
+        "buyers",
+        "revenue",
+        percent("buyers", "count").alias("buyer_pct"),
+    )
+
+
+def cross_sell_pairs(shop: Shop, top: int = 5, head_size: int = 32) -> DataFrame:
+    """For each product, the `top` others that most of its buyers bought too. The result is exact.
+
+    A reseller's basket can span the catalogue, so baskets are not paired with themselves. Each
+    purchase is paired with the basket's head, its `head_size` lowest product ids, which for most
+    customers is everything. `_tail_counts` then adds what the rest of long baskets can change.
+    `head_size` only shifts work between the two steps.
+    """
+    bought = completed(shop.sales, "customer_id", "product_id")
+    known = {
+        "product_id": shop.products.select("product_id"),
+        "customer_id": shop.customers.select("customer_id"),
+    }
+    purchases = materialize(lookup(bought, known, "left_semi").distinct())
+    heads = materialize(
+        top_ranked(purchases, ["product_id"], head_size, "place", ["customer_id"])
+        .groupBy("customer_id")
+        .agg(F.collect_list("product_id").alias("head"))
+    )
+    in_baskets = lookup(purchases, {"customer_id": heads})
+    counts = _count_pairs(in_baskets.withColumn("other_product_id", F.explode("head")))
+
+    beyond_head = F.col("product_id") > F.col("head_end")
+    full_heads = heads.where(F.size("head") == head_size).select(
+        "customer_id", F.array_max("head").alias("head_end")
+    )
+    in_long_baskets = materialize(lookup(purchases, {"customer_id": full_heads}))
+    if not in_long_baskets.where(beyond_head).isEmpty():
+        counts = _tail_counts(materialize(counts), in_long_baskets, top)
+
+    best = materialize(top_ranked(counts, _strongest_first(), top, "pair_rank", ["product_id"]))
+    buyers = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    others = buyers.toDF("other_product_id", "other_buyers")
+    confidence = ratio("shared_buyers", "buyers")
+    return lookup(best, {"product_id": buyers, "other_product_id": others}).select(
+        "product_id",
+        "pair_rank",
+        "other_product_id",
+        "shared_buyers",
+        confidence.alias("confidence"),
+        (confidence * heads.count() / F.col("other_buyers")).alias("lift"),
+    )
+
+
+def _strongest_first() -> list[Column]:
+    return [F.desc("shared_buyers"), F.col("other_product_id")]
+
+
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    different = pairs.where(F.col("product_id") != F.col("other_product_id"))
+    return different.groupBy(*PAIR).agg(F.count("*").alias("shared_buyers"))
+
+
+def _tail_counts(head_counts: DataFrame, purchases: DataFrame, top: int) -> DataFrame:
+    """Add the tails of long baskets to the counts of every pair that can reach the top.
+
+    The heads already give a product `top` partners with at least t shared buyers. A partner that
+    occurs only in the product's t - 1 longest tails has fewer, so those tails need not be paired:
+    it is enough to probe them for partners found elsewhere. That holds for the t-th longest too
+    if its ids would all lose the tie. This is the prefix filter of set-similarity joins.
+    """
+    tails = purchases.where(F.col("product_id") > F.col("head_end")).select(
+        "customer_id", F.col("product_id").alias("other_product_id")
+    )
+    lengths = materialize(tails.groupBy("customer_id").agg(F.count("*").alias("tail_length")))
+    with_tail = lookup(purchases, {"customer_id": lengths})
+
+    bars = (
+        top_ranked(head_counts, _strongest_first(), top, "place", ["product_id"])
+        .where(F.col("place") == top)
+        .select("product_id", F.col("shared_buyers").alias("bar"), "other_product_id")
+    )
+    longest_first = [F.desc("tail_length"), "customer_id"]
+    loses_ties = (F.col("other_product_id") <= F.col("head_end")).cast("int")
+    probed = materialize(
+        top_ranked(with_tail, longest_first, PROBED_TAILS, "place", ["product_id"])
+        .join(bars, "product_id")
+        .where(F.col("place") < F.col("bar") + loses_ties)
+        .select("product_id", "customer_id", "bar")
+    )
+
+    unprobed = with_tail.join(probed, ["product_id", "customer_id"], "left_anti")
+    paired = _pair_in_blocks(unprobed, lookup(tails, {"customer_id": lengths}))
+    candidates = materialize(add_up(stack(head_counts, _count_pairs(paired)), *PAIR))
+
+    owners = probed.groupBy("product_id", "bar").agg(F.collect_list("customer_id").alias("owners"))
+    found = (
+        lookup(candidates, {"product_id": owners})
+        .where(F.col("shared_buyers") + F.size("owners") >= F.col("bar"))
+        .withColumn("customer_id", F.explode("owners"))
+        .join(tails, ["customer_id", "other_product_id"], "left_semi")
+    )
+    return add_up(stack(candidates, _count_pairs(found)), *PAIR)
+
+
+def _pair_in_blocks(purchases: DataFrame, tails: DataFrame) -> DataFrame:
+    """Pair purchases with their buyer's tail, cut into blocks so that tasks share a long one."""
+    blocks = F.ceil(F.col("tail_length") / TAIL_BLOCK).cast("int")
+    left = purchases.select(
+        "customer_id", "product_id", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    )
+    right = tails.select(
+        "customer_id", "other_product_id", F.pmod(F.hash("other_product_id"), blocks).alias("block")
+    )
+    return left.join(right, ["customer_id", "block"])

@@ -1,7 +1,6 @@
 """Joins from facts to dimensions that stay balanced when one key holds much of the data."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +10,6 @@ HOT_SHARE = 0.005
 HOT_KEY_SAMPLE = 0.01
 
 
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of the frames, matching columns by name and filling absent ones with null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def one_row(*summaries: DataFrame) -> DataFrame:
-    """The columns of several summaries, each of at most one row, side by side in one row."""
-    stacked = stack(*summaries)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

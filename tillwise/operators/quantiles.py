@@ -100,3 +100,22 @@ def _interpolate(hundredths: Column) -> Column:
     below, above = value_at(hundredths), value_at(hundredths + 99)
     fraction = (hundredths % 100).cast("decimal(2,0)") * Decimal("0.01")
     return below + (above - below) * fraction
+
+
+def approx_quantiles(
+    rows: DataFrame, measures: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
+) -> DataFrame:
+    """One row per measure and percent from a single pass, at most n / `accuracy` ranks off."""
+    fractions = [percent / 100 for percent in percents]
+    return (
+        rows.select(*(F.col(name).cast("double") for name in measures))
+        .unpivot([], None, "measure", "value")
+        .groupBy("measure")
+        .agg(
+            F.count("value").alias("n"),
+            F.percentile_approx("value", fractions, accuracy).alias("quantile"),
+        )
+        .withColumn("percent", F.lit(list(percents)))
+        .select("measure", "n", F.inline(F.arrays_zip("percent", "quantile")))
+        .select("measure", "percent", "n", "quantile")
+    )

@@ -1,0 +1,21 @@
+"""Made-up activity for a real catalogue and customer base, for demonstrations and load tests."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwise.queries import REPORT_DATE
+from tillwise.sources import synthetic
+from tillwise.sources.dataset import read_shop
+
+
+def generate_sales(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """As many made-up sales as the shop has real ones, of its products to its customers."""
+    shop = read_shop(spark, data_dir)
+    return synthetic.generate_sales(shop.products, shop.customers, shop.sales.count(), as_of)
+
+
+def generate_reviews(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """As many made-up reviews as the shop has real ones, leaning toward its real purchases."""
+    products, customers, sales, reviews = read_shop(spark, data_dir)
+    return synthetic.generate_reviews(products, customers, sales, reviews.count(), as_of)

@@ -1,0 +1,231 @@
+"""Made-up shop tables of any size, for demonstrations and load tests.
+
+Every value is a hash of the seed, the row's number and the column, so the tables are the same
+however they are partitioned. Sales and reviews pick their products and customers by joining on a
+drawn position, and can therefore also be made for a real catalogue and customer base.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwise.functions.draws import stable_id, uniform
+from tillwise.functions.rules import expected_total
+from tillwise.operators.joins import lookup
+from tillwise.operators.ranking import with_rank
+from tillwise.operators.repairs import drop_unlinked
+from tillwise.schemas import MONEY, SALES, Shop
+from tillwise.sources.scratch import materialize
+
+# Per category: the lowest and the highest list price.
+PRICE_RANGES = {
+    "Electronics": (25, 1500),
+    "Clothing": (15, 250),
+    "Home & Kitchen": (12, 600),
+    "Books": (8, 45),
+    "Sports": (20, 400),
+}
+# The values of the categorical columns, with their shares where these are not equal.
+COUNTRIES = ("US", "UK", "Canada", "Germany", "France", "Australia", "India", "Japan")
+AGE_GROUPS = ("18-25", "26-35", "36-45", "46-55", "56-65", "65+")
+GENDERS = ("Male", "Female", "Other")
+PAYMENT_METHODS = ("Credit Card", "Debit Card", "Wallet", "Bank Transfer")
+STATUS_SHARES = {"completed": 0.82, "shipped": 0.10, "processing": 0.05, "cancelled": 0.03}
+RATING_SHARES = {1: 0.04, 2: 0.06, 3: 0.12, 4: 0.38, 5: 0.40}
+
+# Words from which names, product lines and review texts are put together.
+SYLLABLES = ("al", "bre", "cor", "da", "el", "fen", "ga", "hil", "is", "jo", "ka", "lun", "mo")
+PRODUCT_LINES = ("Basics", "Classics", "Essentials", "Premium", "Seasonal")
+REVIEW_SUBJECTS = ("The quality", "The finish", "The packaging", "The size", "The value")
+VERDICTS_BY_RATING = ("is dreadful", "falls short", "is acceptable", "is good", "is outstanding")
+
+BRANDS_PER_CATEGORY = 5
+HEAVY_BUYER_SHARE, HEAVY_BUYER_SALES_SHARE = 0.1, 0.3
+REVIEWS_BY_BUYERS, REVIEWS_OF_OWN_PURCHASES, VERIFIED_SHARE = 0.8, 0.7, 0.85
+
+
+@dataclass(frozen=True)
+class _Dice:
+    """Draws for the row numbered in column `id`. Equal purposes give equal draws."""
+
+    table: str
+    seed: int
+
+    def share(self, purpose: str) -> Column:
+        return uniform(F.col("id"), self.seed, f"{self.table}.{purpose}")
+
+    def below(self, purpose: str, count: Column | int) -> Column:
+        return F.floor(self.share(purpose) * count)
+
+    def one_of(self, purpose: str, values: Sequence) -> Column:
+        return F.lit(list(values))[self.below(purpose, len(values))]
+
+    def weighted(self, purpose: str, shares: Mapping) -> Column:
+        bounds = list(accumulate(shares.values()))[:-1]
+        passed = sum((self.share(purpose) >= bound).cast("int") for bound in bounds)
+        return F.lit(list(shares))[passed]
+
+    def poisson(self, purpose: str, mean: float) -> Column:
+        odds = {n: math.exp(-mean) * mean**n / math.factorial(n) for n in range(14)}
+        return self.weighted(purpose, odds)
+
+    def day(self, as_of: date, years: int) -> Column:
+        return F.date_sub(F.lit(as_of), (1 + self.below("day", 365 * years)).cast("int"))
+
+    def name(self, purpose: str, variants: int = len(SYLLABLES) ** 3) -> Column:
+        return _word(self.below(purpose, variants))
+
+    def key(self) -> Column:
+        return stable_id(F.col("id"), f"{self.table}/{self.seed}")
+
+
+def _word(number: Column) -> Column:
+    """The number written in three syllables."""
+    base = len(SYLLABLES)
+    digits = (F.floor(number / base**place) % base for place in range(3))
+    return F.initcap(F.concat(*(F.lit(list(SYLLABLES))[digit] for digit in digits)))
+
+
+def generate_products(spark: SparkSession, count: int, as_of: date, seed: int = 42) -> DataFrame:
+    """Products launched in the last three years; line, brand and price follow the category."""
+    dice = _Dice("products", seed)
+    category = dice.one_of("category", PRICE_RANGES)
+    lowest, highest = (dice.one_of("category", bounds) for bounds in zip(*PRICE_RANGES.values()))
+    first_brand = dice.below("category", len(PRICE_RANGES)) * BRANDS_PER_CATEGORY
+    brand = _word(first_brand + dice.below("brand", BRANDS_PER_CATEGORY))
+    subcategory = F.concat_ws(" ", category, dice.one_of("line", PRODUCT_LINES))
+    return spark.range(count).select(
+        dice.key().alias("product_id"),
+        F.format_string("B%09d", dice.below("asin", 10**9)).alias("asin"),
+        F.concat_ws(" ", brand, subcategory, dice.name("model")).alias("title"),
+        category.alias("category"),
+        subcategory.alias("subcategory"),
+        brand.alias("brand"),
+        (lowest + (highest - lowest) * dice.share("price")).cast(MONEY).alias("price"),
+        dice.day(as_of, years=3).alias("launch_date"),
+    )
+
+
+def generate_customers(spark: SparkSession, count: int, as_of: date, seed: int = 42) -> DataFrame:
+    """Customers registered in the last three years, with unique codes and emails."""
+    dice = _Dice("customers", seed)
+    first, last, number = dice.name("first"), dice.name("last"), F.col("id") + 1
+    country = dice.one_of("country", COUNTRIES)
+    return spark.range(count).select(
+        dice.key().alias("customer_id"),
+        F.format_string("CUST%07d", number).alias("customer_code"),
+        first.alias("first_name"),
+        last.alias("last_name"),
+        F.lower(F.format_string("%s.%s%d@example.com", first, last, number)).alias("email"),
+        dice.day(as_of, years=3).alias("registration_date"),
+        country.alias("country"),
+        F.when(country == "US", dice.name("state", 50)).alias("state"),
+        dice.name("city").alias("city"),
+        dice.one_of("age", AGE_GROUPS).alias("age_group"),
+        dice.one_of("gender", GENDERS).alias("gender"),
+    )
+
+
+def generate_sales(
+    products: DataFrame, customers: DataFrame, count: int, as_of: date, seed: int = 42
+) -> DataFrame:
+    """Sales of the last two years at list price. A tenth of the customers buy much more often."""
+    dice = _Dice("sales", seed)
+    catalogue = _numbered(products.select("product_id", "price"), "product_no", seed)
+    buyers = _numbered(customers.select("customer_id"), "customer_no", seed)
+    everyone = buyers.count()
+    is_heavy = dice.share("heavy") < HEAVY_BUYER_SALES_SHARE
+    circle = F.when(is_heavy, math.ceil(everyone * HEAVY_BUYER_SHARE)).otherwise(everyone)
+    picks = products.sparkSession.range(count).withColumns(
+        {
+            "product_no": 1 + dice.below("product", catalogue.count()),
+            "customer_no": 1 + dice.below("customer", circle),
+            "quantity": F.greatest(dice.poisson("quantity", 1.3), F.lit(1)),
+        }
+    )
+    goods = F.col("price") * F.col("quantity")
+    address = (1 + dice.below("house", 200), dice.name("street"), dice.name("city"))
+    details = {
+        "sale_id": dice.key(),
+        "order_date": dice.day(as_of, years=2),
+        "unit_price": F.col("price"),
+        "discount_amount": (goods * 0.25 * dice.share("discount")).try_cast(MONEY),
+        "shipping_cost": (20 * dice.share("shipping")).cast(MONEY),
+        "payment_method": dice.one_of("payment", PAYMENT_METHODS),
+        "shipping_address": F.format_string("%d %s Road, %s", *address),
+        "order_status": dice.weighted("status", STATUS_SHARES),
+    }
+    return (
+        lookup(picks, {"product_no": catalogue, "customer_no": buyers})
+        .withColumns(details)
+        .withColumn("total_amount", expected_total().try_cast(MONEY))
+        .select(*SALES.names)
+    )
+
+
+def generate_reviews(
+    products: DataFrame,
+    customers: DataFrame,
+    sales: DataFrame,
+    count: int,
+    as_of: date,
+    seed: int = 42,
+) -> DataFrame:
+    """Mostly favourable reviews, mostly by buyers, who mostly review something that they bought."""
+    dice = _Dice("reviews", seed)
+    catalogue = _numbered(products.select("product_id"), "product_no", seed)
+    people = _numbered(customers.select("customer_id"), "customer_no", seed)
+    # Each buyer's purchases get consecutive numbers, so one can be drawn without listing them.
+    pairs = drop_unlinked(sales).selectExpr("customer_id AS buyer_id", "product_id AS bought_id")
+    purchases = _numbered(pairs.distinct(), "purchase_no", seed)
+    baskets = purchases.groupBy("buyer_id").agg(
+        F.min("purchase_no").alias("first_purchase"), F.count("*").alias("purchases")
+    )
+    buyers = _numbered(baskets, "buyer_no", seed)
+
+    by_buyer = dice.share("by_buyer") < REVIEWS_BY_BUYERS
+    picks = products.sparkSession.range(count).withColumns(
+        {
+            "product_no": 1 + dice.below("product", catalogue.count()),
+            "customer_no": 1 + dice.below("customer", people.count()),
+            "buyer_no": F.when(by_buyer, 1 + dice.below("buyer", buyers.count())),
+        }
+    )
+    choices = {"product_no": catalogue, "customer_no": people, "buyer_no": buyers}
+    own = F.col("first_purchase") + dice.below("purchase", F.col("purchases"))
+    chosen = lookup(picks, choices, "left").withColumn(
+        "purchase_no", F.when(dice.share("own") < REVIEWS_OF_OWN_PURCHASES, own)
+    )
+    rating = dice.weighted("rating", RATING_SHARES)
+    verdict = F.element_at(F.lit(list(VERDICTS_BY_RATING)), rating)
+    text = F.format_string("%s %s.", dice.one_of("subject", REVIEW_SUBJECTS), verdict)
+    return lookup(chosen, {"purchase_no": purchases.drop("buyer_id")}, "left").select(
+        dice.key().alias("review_id"),
+        F.coalesce("bought_id", "product_id").alias("product_id"),
+        F.coalesce("buyer_id", "customer_id").alias("customer_id"),
+        rating.alias("rating"),
+        text.alias("review_text"),
+        dice.day(as_of, years=2).alias("review_date"),
+        dice.poisson("votes", 1.8).alias("helpful_votes"),
+        (dice.share("verified") < VERIFIED_SHARE).alias("verified_purchase"),
+    )
+
+
+def generate_shop(spark: SparkSession, customer_count: int, as_of: date, seed: int = 42) -> Shop:
+    """A whole shop with a fifth of a product, three sales and four reviews per customer."""
+    products = generate_products(spark, math.ceil(customer_count / 5), as_of, seed)
+    customers = generate_customers(spark, customer_count, as_of, seed)
+    sales = materialize(generate_sales(products, customers, 3 * customer_count, as_of, seed))
+    reviews = generate_reviews(products, customers, sales, 4 * customer_count, as_of, seed)
+    return Shop(products, customers, sales, reviews)
+
+
+def _numbered(rows: DataFrame, name: str, seed: int) -> DataFrame:
+    """The rows numbered from 1, in a shuffled order of their first column."""
+    order = [F.xxhash64(F.lit(seed), rows.columns[0]), *rows.columns]
+    return materialize(with_rank(rows, order, name))
