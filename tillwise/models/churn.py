@@ -139,6 +139,8 @@ class ChurnModel:
             maxDepth=MAX_DEPTH,
             featureSubsetStrategy="sqrt",
             weightCol="weight",
+            rawPredictionCol="",
+            predictionCol="",
             seed=seed,
         )
         return cls(PipelineModel([assembler, forest.fit(assembler.transform(training))]))
@@ -168,7 +170,7 @@ class ChurnModel:
 
 
 def _training_partitions(rows: int) -> int:
-    return max(math.ceil(rows / TRAINING_ROWS_PER_TASK), min(8, math.ceil(rows / 2000)))
+    return 8 * math.ceil(rows / (8 * TRAINING_ROWS_PER_TASK))
 
 
 def fit_and_score(labelled: DataFrame) -> tuple[ChurnModel | None, DataFrame]:

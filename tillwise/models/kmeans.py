@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.draws import uniform
 
 # Starts are chosen on about this many points, whatever the size of the data.
-SEEDING_POINTS = 2000
-SEEDING_ITERATIONS = 15
+SEEDING_POINTS = 4000
+SEEDING_ITERATIONS = 50
 # Squared distances below this are rounding noise.
 SAME_POINT = 1e-18
 
@@ -76,7 +76,10 @@ def draw_start(
         closest = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
         members = (closest == np.arange(k)[:, None]) * weights
         mass = members.sum(axis=1, keepdims=True)
-        np.divide(members @ sample, mass, out=centres, where=mass > 0)
+        means = np.divide(members @ sample, mass, out=centres.copy(), where=mass > 0)
+        if np.allclose(means, centres, atol=1e-3):
+            break
+        centres = means
     return centres
 
 

@@ -47,7 +47,7 @@ def segment_top_products(
     )
 
 
-def cross_sell_pairs(shop: Shop, top: int = 5, head_size: int = 32) -> DataFrame:
+def cross_sell_pairs(shop: Shop, top: int = 5, head_size: int = 64) -> DataFrame:
     """For each product, the `top` others that most of its buyers bought too. The result is exact.
 
     A reseller's basket can span the catalogue, so baskets are not paired with themselves. Each
@@ -66,16 +66,22 @@ def cross_sell_pairs(shop: Shop, top: int = 5, head_size: int = 32) -> DataFrame
         .groupBy("customer_id")
         .agg(F.collect_list("product_id").alias("head"))
     )
-    in_baskets = lookup(purchases, {"customer_id": heads})
-    counts = _count_pairs(in_baskets.withColumn("other_product_id", F.explode("head")))
-
-    beyond_head = F.col("product_id") > F.col("head_end")
     full_heads = heads.where(F.size("head") == head_size).select(
         "customer_id", F.array_max("head").alias("head_end")
     )
     in_long_baskets = materialize(lookup(purchases, {"customer_id": full_heads}))
-    if not in_long_baskets.where(beyond_head).isEmpty():
-        counts = _tail_counts(materialize(counts), in_long_baskets, top)
+
+    def head_counts(of_purchases: DataFrame) -> DataFrame:
+        in_baskets = lookup(of_purchases, {"customer_id": heads}, typical=purchases)
+        return _count_pairs(in_baskets.withColumn("other_product_id", F.explode("head")))
+
+    if in_long_baskets.isEmpty():
+        counts = head_counts(purchases)
+    else:
+        touched = {"product_id": materialize(in_long_baskets.select("product_id").distinct())}
+        unfinished = materialize(head_counts(lookup(purchases, touched, "left_semi")))
+        finished = head_counts(lookup(purchases, touched, "left_anti"))
+        counts = stack(finished, _tail_counts(unfinished, in_long_baskets, top))
 
     best = materialize(top_ranked(counts, _strongest_first(), top, "pair_rank", ["product_id"]))
     buyers = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))

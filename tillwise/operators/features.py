@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money_sum, or_zero, ratio
 from tillwise.functions.rules import is_completed
+from tillwise.operators import variety
 from tillwise.operators.joins import lookup
 from tillwise.schemas import Shop
 
@@ -81,14 +82,6 @@ def combined_order_totals() -> list[Column]:
     ]
 
 
-def variety() -> list[Column]:
-    """Aggregates over purchases: how many different categories and brands they cover."""
-    return [
-        F.count_distinct("category").alias("categories_purchased"),
-        F.count_distinct("brand").alias("brands_purchased"),
-    ]
-
-
 def recency(last_order: Column | str, as_of: Column | date) -> Column:
     """Days from the last order to `as_of`."""
     return F.coalesce(F.datediff(F.lit(as_of), last_order), F.lit(NEVER))
@@ -158,16 +151,16 @@ def customer_review_stats(reviews: DataFrame) -> DataFrame:
     )
 
 
-def branded_purchases(sales: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
-    """Completed sales that name a customer, with their product's category and brand."""
+def labelled_purchases(sales: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
+    """Completed sales that name a customer, with the `labels` of their product."""
     orders = completed(sales, "customer_id", "product_id", "order_date", "total_amount")
-    labels = products.select("product_id", "category", "brand")
     return lookup(orders.where(F.col("customer_id").isNotNull()), {"product_id": labels}, how)
 
 
 def customer_product_diversity(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Different categories and brands per customer id that bought a known product."""
-    return branded_purchases(sales, products, "inner").groupBy("customer_id").agg(*variety())
+    labels, counts = variety.cheapest_for(products)
+    return labelled_purchases(sales, labels, "inner").groupBy("customer_id").agg(*counts)
 
 
 def active_customers(
@@ -180,8 +173,9 @@ def active_customers(
 
 def customer_features(shop: Shop, as_of: date, min_lifetime_days: int = 1) -> DataFrame:
     """Every customer with every measure, from one pass over sales and one over reviews."""
-    purchases = branded_purchases(shop.sales, shop.products)
-    totals = purchases.groupBy("customer_id").agg(*order_totals(), *variety())
+    labels, counts = variety.cheapest_for(shop.products)
+    purchases = labelled_purchases(shop.sales, labels)
+    totals = purchases.groupBy("customer_id").agg(*order_totals(), *counts)
     return features_from_totals(shop.customers, totals, shop.reviews, as_of, min_lifetime_days)
 
 

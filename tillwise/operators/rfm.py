@@ -15,7 +15,7 @@ from tillwise.functions.arithmetic import (
 )
 from tillwise.functions.bands import rfm_segment
 from tillwise.operators.features import active_customers, completed
-from tillwise.operators.scoring import Score, with_group_scores, with_scores
+from tillwise.operators.scoring import Score, score_columns, with_group_scores
 from tillwise.sources.scratch import materialize
 
 SCORES = {
@@ -26,10 +26,16 @@ SCORES = {
 MEASURES = tuple(score.measure for score in SCORES.values())
 
 
+def with_segment(scored: DataFrame) -> DataFrame:
+    """Add `rfm_segment` to customers that have the three scores."""
+    return scored.withColumn("rfm_segment", rfm_segment(*map(F.col, SCORES)))
+
+
 def with_rfm(active: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the three scores and `rfm_segment` to materialized active customers."""
-    scored = with_group_scores(active, SCORES, by) if by else with_scores(active, SCORES)
-    return scored.withColumn("rfm_segment", rfm_segment(*map(F.col, SCORES)))
+    if by:
+        return with_segment(with_group_scores(active, SCORES, by))
+    return with_segment(active.withColumns(score_columns(active, SCORES)))
 
 
 def rfm_customers(
@@ -73,7 +79,7 @@ def segment_migration(
     """
     if earlier > later:
         raise ValueError(f"{earlier} is not before {later}")
-    measures = (
+    measures = materialize(
         completed(sales, "customer_id", "order_date", "total_amount")
         .where(F.col("order_date") < later)
         .groupBy("customer_id")
@@ -94,7 +100,7 @@ def segment_migration(
 
     change = F.col("to_total_revenue") - or_zero("from_total_revenue")
     return (
-        with_scores(materialize(measures), scores)
+        measures.withColumns(score_columns(measures, scores))
         .groupBy(segment("from"), segment("to"))
         .agg(F.count("*").alias("customer_count"), money_sum(change).alias("revenue_change"))
         .withColumn("from_pct", percent_of_total("customer_count", "from_segment"))

@@ -37,36 +37,37 @@ def score_scales(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = (
     )
 
 
-def with_scores(rows: DataFrame, scores: Mapping[str, Score]) -> DataFrame:
-    """Add one column per score, each judged over all rows. Reads `rows` twice."""
+def score_columns(rows: DataFrame, scores: Mapping[str, Score]) -> dict[str, Column]:
+    """Measure the scales over all rows, and return the expression for each score."""
     measures = sorted({score.measure for score in scores.values()})
     scales = dict.fromkeys(measures, (F.array().cast("array<int>"), F.lit(False)))
     for measure, cuts, by_rank in score_scales(rows, measures).collect():
         scales[measure] = F.lit(cuts), F.lit(by_rank)
-    return rows.withColumns(
-        {name: _score(score, *scales[score.measure]) for name, score in scores.items()}
-    )
+    return {name: _score(score, *scales[score.measure]) for name, score in scores.items()}
 
 
 def with_group_scores(rows: DataFrame, scores: Mapping[str, Score], by: Sequence[str]) -> DataFrame:
     """Add one column per score, judged within each group; null is a group. Reads `rows` twice."""
     measures = sorted({score.measure for score in scores.values()})
-    grouped = rows.withColumn("_group", F.to_json(F.struct(*by)))
-    entry = F.struct("measure", F.struct("cuts", "by_rank"))
+    group = F.to_json(F.struct(*by)).alias("_group")
+    parts = {
+        f"_{measure}_{part}": F.max(F.when(F.col("measure") == measure, F.col(part)))
+        for measure in measures
+        for part in ("cuts", "by_rank")
+    }
     scales = (
-        score_scales(grouped, measures, ["_group"])
-        .groupBy("_group")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("_scales"))
+        score_scales(rows, measures, by)
+        .groupBy(group)
+        .agg(*(part.alias(name) for name, part in parts.items()))
     )
 
     def in_group(score: Score) -> Column:
-        scale = F.col("_scales")[score.measure]
-        return _score(score, scale["cuts"], scale["by_rank"])
+        return _score(score, F.col(f"_{score.measure}_cuts"), F.col(f"_{score.measure}_by_rank"))
 
     return (
-        lookup(grouped, {"_group": materialize(scales)}, "left")
+        lookup(rows.select("*", group), {"_group": materialize(scales)}, "left")
         .withColumns({name: in_group(score) for name, score in scores.items()})
-        .drop("_group", "_scales")
+        .drop("_group", *parts)
     )
 
 

@@ -11,6 +11,7 @@ from tillwise.functions.draws import stable_id
 from tillwise.models import churn, clusters
 from tillwise.models.inputs import CHURN_FEATURES, active_features
 from tillwise.operators import insights, lifetime_value, rfm
+from tillwise.operators.scoring import score_columns
 from tillwise.schemas import CUSTOMER_SEGMENTS, MONEY, Shop
 from tillwise.session import side_by_side
 from tillwise.sources import documents
@@ -68,21 +69,24 @@ class Analysis:
 
 
 def analyse(shop: Shop, as_of: date, cluster: bool = True) -> Analysis:
-    """Compute the features once, and fit both models on them side by side.
+    """Compute the features once, and fit the scores and both models to them side by side.
 
     Every later step adds columns to the same rows, so no results have to be joined.
     """
     active = active_features(shop, as_of, ANALYSIS_COLUMNS)
 
     def value_and_risk() -> tuple[DataFrame, churn.ChurnModel | None]:
-        model, scored = churn.fit_and_score(churn.with_churn_label(rfm.with_rfm(active)))
-        return materialize(churn.with_churn_aware_value(churn.with_high_risk_flag(scored))), model
+        model, scored = churn.fit_and_score(churn.with_churn_label(active))
+        return churn.with_churn_aware_value(churn.with_high_risk_flag(scored)), model
 
     def behaviour() -> clusters.ClusterModel | None:
         return clusters.fit_cluster_model(active) if cluster else None
 
-    valued, cluster_model = side_by_side(active.sparkSession, [value_and_risk, behaviour])
-    return Analysis(*valued, cluster_model)
+    (valued, churn_model), cluster_model, scores = side_by_side(
+        active.sparkSession, [value_and_risk, behaviour, lambda: score_columns(active, rfm.SCORES)]
+    )
+    customers = materialize(rfm.with_segment(valued.withColumns(scores)))
+    return Analysis(customers, churn_model, cluster_model)
 
 
 def publish_insights(warehouse: Warehouse, analysis: Analysis) -> DataFrame:

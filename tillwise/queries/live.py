@@ -11,20 +11,24 @@ from tillwise.queries import REPORT_DATE
 from tillwise.queries import sql_parts as sql
 from tillwise.queries.cleaning import QUICK_FIX_REVIEWS_SQL
 from tillwise.queries.customers import CUSTOMER_SALES_STATS_SQL
-from tillwise.sources.dataset import read_delivery, read_table
+from tillwise.schemas import DELIVERIES, TABLES
+from tillwise.sources.dataset import delivery_path, table_path
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import live_tables
 from tillwise.streaming.inbox import Inbox
 
+BATCHES = 3
+
 
 def _replay(spark: SparkSession, data_dir: str, name: str) -> tuple[Inbox, Warehouse]:
-    return Inbox.replaying(read_table(spark, data_dir, name)), Warehouse.temporary(spark, data_dir)
+    inbox = Inbox(spark, table_path(data_dir, name), TABLES[name])
+    return inbox.in_batches(BATCHES), Warehouse.temporary(spark, data_dir)
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivered version of each sale, with the number of its records."""
-    inbox = Inbox.replaying(read_delivery(spark, data_dir, "sales"))
-    return live_tables.ingest_sales(inbox, Warehouse.temporary(spark))
+    inbox = Inbox(spark, delivery_path(data_dir, "sales"), DELIVERIES["sales"])
+    return live_tables.ingest_sales(inbox.in_batches(BATCHES), Warehouse.temporary(spark))
 
 
 STREAM_SALES_INGEST_SQL = f"""

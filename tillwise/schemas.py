@@ -104,6 +104,9 @@ def stamped(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema, *DELIVERY_STAMP])
 
 
+DELIVERIES = {name: stamped(as_text(schema)) for name, schema in TABLES.items()}
+
+
 class Shop(NamedTuple):
     """The four tables of one shop.
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.schemas import as_text
 from tillwise.sources import files
+from tillwise.sources.scratch import materialize
 
 DIALECT = {
     "escape": '"',
@@ -54,10 +55,11 @@ def read_loose_csv(spark: SparkSession, folder: str, schema: StructType) -> CsvR
     # Spark gives the name in URI form, where a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0))
-    records = (
+    records = materialize(
         spark.read.text(folder, wholetext=True)
         .select(name.alias("file_name"), lines.alias("record_no", "record"))
         .where(F.col("record_no") > 0)
+        .hint("rebalance")
     )
     separators = F.length(F.regexp_replace("record", rf'{_QUOTED}|[^",]++|"', ""))
     fits = separators < len(schema)

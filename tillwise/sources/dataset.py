@@ -2,15 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.schemas import TABLES, Shop, as_text, stamped
+from tillwise.schemas import DELIVERIES, TABLES, Shop
 
 STORED_PREFIX = "shop_"
 DELIVERY_PREFIX = "raw_"
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a stored table lies."""
+    return f"{folder}/{STORED_PREFIX}{name}.parquet"
+
+
+def delivery_path(folder: str, name: str) -> str:
+    """Where the records delivered for a table lie."""
+    return f"{folder}/{DELIVERY_PREFIX}{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored table, typed but neither assessed nor repaired."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{STORED_PREFIX}{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
 def read_shop(spark: SparkSession, folder: str) -> Shop:
@@ -20,8 +30,7 @@ def read_shop(spark: SparkSession, folder: str) -> Shop:
 
 def read_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The records delivered for one table: its columns as text, and the delivery stamp."""
-    schema = stamped(as_text(TABLES[name]))
-    return spark.read.schema(schema).parquet(f"{folder}/{DELIVERY_PREFIX}{name}.parquet")
+    return spark.read.schema(DELIVERIES[name]).parquet(delivery_path(folder, name))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

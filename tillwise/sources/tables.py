@@ -10,7 +10,9 @@ import posixpath
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import takewhile
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators.combining import stack
+from tillwise.operators.ranking import top_ranked
 from tillwise.sources import files
 
-# Kinds of write. The first two hold the whole table, and a compacted one holds no copies of rows.
+# Kinds of write. The first two hold the whole table, and a compacted one holds each key once.
 REPLACED, COMPACTED, APPENDED, UPSERTED = "replaced", "compacted", "appended", "upserted"
 # Readers merge at most this many upserts; the next one rewrites the table.
 MAX_PENDING_UPSERTS = 16
@@ -85,22 +88,30 @@ class Table:
         return self._scan(*earlier or [self._write(rows, APPENDED, label)])
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert or replace rows, given once per key. Exact copies of stored rows become one.
+        """Insert or replace rows, given once per key. Afterwards the table holds each key once.
 
         Usually only `rows` are written, and readers merge them in. The table is rewritten when
-        it may hold copies, or when too many upserts are pending.
+        it may still repeat keys, or when too many upserts are pending.
         """
         if self.has(label):
             return
         writes = _in_effect(self.history())
-        is_keyed = writes and writes[-1].kind in (COMPACTED, UPSERTED)
-        if is_keyed and len(writes) <= MAX_PENDING_UPSERTS:
-            self._write(rows, UPSERTED, label)
-        elif writes or self.source is not None:
-            stored = self._rows(writes)
-            self._write(self._merge(stored if is_keyed else stored.distinct(), rows), COMPACTED, label)
-        else:
+        if not writes and self.source is None:
             self._write(rows, COMPACTED, label)
+        elif not writes or writes[-1].kind in (REPLACED, APPENDED):
+            self._write(self._merge(self._once_per_key(self._rows(writes)), rows), COMPACTED, label)
+        elif len(writes) > MAX_PENDING_UPSERTS:
+            self._write(self._merge(self._rows(writes), rows), COMPACTED, label)
+        else:
+            self._write(rows, UPSERTED, label)
+
+    def _once_per_key(self, stored: DataFrame) -> DataFrame:
+        """Rows that share a key are taken for copies. Rows without a key all stay."""
+        if self.combine:
+            return stored
+        keyless = reduce(or_, map(F.isnull, self.key))
+        first = top_ranked(stored.where(~keyless), [F.xxhash64("*")], 1, "_copy", self.key)
+        return stack(first.drop("_copy"), stored.where(keyless))
 
     def _rows(self, writes: list[Write]) -> DataFrame:
         if writes and writes[0].kind in (REPLACED, COMPACTED):

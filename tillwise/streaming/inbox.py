@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +26,18 @@ class Inbox:
     files_per_batch: int = 1000
     poll_every: str | None = None
 
-    @classmethod
-    def replaying(cls, history: DataFrame, batches: int = 3) -> "Inbox":
-        """An inbox that delivers stored rows in several batches, to backfill a live table."""
-        spark = history.sparkSession
-        folder = scratch_path(spark, "replay")
-        rows_per_batch = math.ceil(history.count() / batches)
-        history.write.option("maxRecordsPerFile", rows_per_batch).parquet(folder)
-        file_count = len(cls(spark, folder, history.schema).arrived().inputFiles())
-        return cls(spark, folder, history.schema, max(1, math.ceil(file_count / batches)))
+    def in_batches(self, count: int) -> "Inbox":
+        """An inbox that delivers what has arrived in at least `count` batches, to replay history.
+
+        The rows are copied only if they lie in too few files for that.
+        """
+        history, inbox = self.arrived(), self
+        if len(history.inputFiles()) < count:
+            inbox = replace(self, folder=scratch_path(self.spark, "replay"))
+            rows_per_file = math.ceil(history.count() / count)
+            history.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox.folder)
+        share = max(1, len(inbox.arrived().inputFiles()) // count)
+        return replace(inbox, files_per_batch=min(share, self.files_per_batch))
 
     def arrived(self) -> DataFrame:
         """The rows that have arrived so far."""

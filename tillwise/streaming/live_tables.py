@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import money_sum, sum_or_zero
 from tillwise.models.churn import ChurnModel
 from tillwise.models.inputs import CHURN_FEATURES
-from tillwise.operators import deliveries, features, products, quality, trends
+from tillwise.operators import deliveries, features, products, quality, trends, variety
 from tillwise.operators.combining import add_up, stack
 from tillwise.schemas import SALES
 from tillwise.sources.tables import Table
@@ -114,10 +114,11 @@ def score_churn(inbox: Inbox, warehouse: Warehouse, model: ChurnModel, as_of: da
     how many different categories and brands a customer has bought.
     """
     shop = warehouse.shop()
-    grain = ["customer_id", "category", "brand"]
+    grain = ["customer_id", *variety.MEASURES]
+    labels, label_counts = variety.by_distinct_counts(shop.products)
 
     def totals(sales: DataFrame) -> DataFrame:
-        purchases = features.branded_purchases(sales, shop.products)
+        purchases = features.labelled_purchases(sales, labels)
         return purchases.groupBy(*grain).agg(*features.order_totals())
 
     no_sales = shop.sales.limit(0)
@@ -133,7 +134,7 @@ def score_churn(inbox: Inbox, warehouse: Warehouse, model: ChurnModel, as_of: da
             history.read()
             .join(buyers, "customer_id", "left_semi")
             .groupBy("customer_id")
-            .agg(*features.combined_order_totals(), *features.variety())
+            .agg(*features.combined_order_totals(), *label_counts)
         )
         current = features.features_from_totals(shop.customers, per_buyer, shop.reviews, as_of)
         active = current.where(F.col("total_orders") > 0)
