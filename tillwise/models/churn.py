@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import ratio
 from tillwise.functions.draws import uniform
-from tillwise.models.inputs import CHURN_FEATURES, MIN_CUSTOMERS, SEED, finite
+from tillwise.models.inputs import CHURN_FEATURES, MIN_CUSTOMERS, SEED, active_features, finite
 from tillwise.operators.features import completed, customer_features, known_before
 from tillwise.operators.lifetime_value import (
     LIKELY_TO_CHURN,
@@ -173,6 +173,12 @@ def _training_partitions(rows: int) -> int:
     return 8 * math.ceil(rows / (8 * TRAINING_ROWS_PER_TASK))
 
 
+def train(shop: Shop, as_of: date) -> ChurnModel | None:
+    """The model for the standard label, or None for too few customers."""
+    labelled = with_churn_label(active_features(shop, as_of, CHURN_FEATURES))
+    return ChurnModel.fit(with_training_split(labelled))
+
+
 def fit_and_score(labelled: DataFrame) -> tuple[ChurnModel | None, DataFrame]:
     """The model, and every customer with split and probability, which is null without a model."""
     split = with_training_split(labelled)

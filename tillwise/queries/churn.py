@@ -20,13 +20,9 @@ def _labelled(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     return churn.with_churn_label(materialize(active.select("customer_id", "days_since_last_order")))
 
 
-def _examples(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    active = active_features(read_shop(spark, data_dir), as_of, ANALYSIS_COLUMNS)
-    return churn.with_churn_label(active)
-
-
 def _scored(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    _, scored = churn.fit_and_score(_examples(spark, data_dir, as_of))
+    active = active_features(read_shop(spark, data_dir), as_of, ANALYSIS_COLUMNS)
+    _, scored = churn.fit_and_score(churn.with_churn_label(active))
     return scored
 
 
@@ -77,8 +73,7 @@ def churn_feature_importance(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """The features that the churn model relies on, most important first."""
-    model = churn.ChurnModel.fit(churn.with_training_split(_examples(spark, data_dir, as_of)))
-    return churn.feature_importance(spark, model)
+    return churn.feature_importance(spark, churn.train(read_shop(spark, data_dir), as_of))
 
 
 def high_risk_customers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
