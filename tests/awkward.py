@@ -19,10 +19,11 @@ TINY_SHOP = {
         ("P3", "Sports", "Dash", "50.00", "2024-01-01"),
     ),
     "shop_customers": _rows(
-        "customer_id first_name last_name email country state registration_date",
-        ("U1", "Ada", "One", "u1@example.com", "US", "Ohio", "2024-01-20"),
-        ("U2", "Bo", None, "u2@example.com", "UK", None, "2024-02-20"),
-        ("U3", "Cy", "Three", "u3@example.com", "UK", None, "2024-01-05"),
+        "customer_id customer_code first_name last_name email registration_date country state "
+        "city age_group gender",
+        ("U1", "C1", "Ada", "One", "a@example.com", "2024-01-20", "US", "OH", "Ash", "65+", "Other"),
+        ("U2", "C2", "Bo", None, "b@example.com", "2024-02-20", "UK", None, "Elm", "65+", "Other"),
+        ("U3", "C3", "Cy", "Tri", "c@example.com", "2024-01-05", "UK", None, "Oak", "65+", "Other"),
     ),
     "shop_sales": _rows(
         "sale_id product_id customer_id order_date quantity unit_price discount_amount "

@@ -1,0 +1,65 @@
+from datetime import date
+
+import pytest
+
+from tests.support import NO_BROADCAST, assert_same, settings, tuples
+from tillwise.operators import quality
+from tillwise.queries import samples
+from tillwise.schemas import KEYS, TABLES, Shop
+from tillwise.sources import synthetic
+
+AS_OF = date(2025, 7, 1)
+
+
+@pytest.fixture(scope="module")
+def shop(spark):
+    return synthetic.generate_shop(spark, 5000, AS_OF)
+
+
+@pytest.fixture(scope="module")
+def local(shop):
+    return Shop(*(rows.toPandas() for rows in shop))
+
+
+def test_tables_have_the_declared_schemas_and_unique_keys(shop, local):
+    assert list(map(len, local)) == [1000, 5000, 15_000, 20_000]
+    for name, rows in shop.tables().items():
+        assert rows.schema.simpleString() == TABLES[name].simpleString()
+        assert local.tables()[name][KEYS[name]].is_unique
+    assert local.customers.email.is_unique
+
+
+def test_only_the_independently_drawn_dates_break_a_rule(shop):
+    failed = quality.quality_verdict(shop).where("NOT passed").select("check_name")
+    assert tuples(failed) == [("purchase_before_registration",), ("sale_before_launch",)]
+
+
+def test_values_follow_their_distributions(local):
+    products, customers, sales, reviews = local
+    for category, members in products.groupby("category"):
+        assert members.price.between(*synthetic.PRICE_RANGES[category]).all()
+        assert members.brand.nunique() == members.subcategory.nunique() == 5
+    assert list(customers.state.notna()) == list(customers.country == "US")
+    for values, shares in [
+        (sales.order_status, synthetic.STATUS_SHARES),
+        (reviews.rating, synthetic.RATING_SHARES),
+        (reviews.verified_purchase, {True: 0.85, False: 0.15}),
+    ]:
+        assert values.value_counts(normalize=True).to_dict() == pytest.approx(shares, abs=0.015)
+    assert sales.quantity.mean() == pytest.approx(1.57, abs=0.04)
+    assert reviews.helpful_votes.mean() == pytest.approx(1.8, abs=0.04)
+    assert sales.order_date.between(date(2023, 7, 1), date(2025, 6, 30)).all()
+    assert sales.customer_id.value_counts().head(500).sum() / len(sales) > 0.35
+
+
+def test_reviews_lean_toward_real_purchases(local):
+    bought = set(zip(local.sales.customer_id, local.sales.product_id))
+    backed = [pair in bought for pair in zip(local.reviews.customer_id, local.reviews.product_id)]
+    assert sum(backed) / len(backed) == pytest.approx(0.8 * 0.7, abs=0.015)
+
+
+@pytest.mark.parametrize("query", [samples.generate_sales, samples.generate_reviews])
+def test_rows_do_not_depend_on_partitioning(spark, awkward_dir, query):
+    usual = query(spark, awkward_dir).toArrow()
+    with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "3"}):
+        assert_same(query(spark, awkward_dir), usual)

@@ -143,7 +143,8 @@ class ChurnModel:
             predictionCol="",
             seed=seed,
         )
-        return cls(PipelineModel([assembler, forest.fit(assembler.transform(training))]))
+        # A copy sheds the training summary, which would drag the session into every scoring task.
+        return cls(PipelineModel([assembler, forest.fit(assembler.transform(training)).copy()]))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `churn_probability` to rows that hold the model's features."""

@@ -105,14 +105,16 @@ def refine(
         totals = _cluster_totals(points, moving, previous).toArrow().to_pandas()
         for start, clusters in totals.sort_values("cluster").groupby("start"):
             centres, sizes = moving.pop(start), clusters["size"].to_numpy()
-            if start in previous and clusters["moved"].sum() <= tolerance * sizes.sum():
-                if np.count_nonzero(sizes) <= np.count_nonzero(latest[start].sizes):
+            has_vacancy = refill and not sizes.all() and clusters["reach"].max() > SAME_POINT
+            if start in previous and not has_vacancy:
+                same_clusters = np.array_equal(sizes > 0, latest[start].sizes > 0)
+                if same_clusters and clusters["moved"].sum() <= tolerance * sizes.sum():
                     continue
             shifts = clusters[points.columns].to_numpy() / np.maximum(sizes, 1)[:, None]
             costs = np.maximum(clusters["cost"].to_numpy() - sizes * (shifts**2).sum(axis=1), 0)
             latest[start] = Clustering(centres, centres + shifts, sizes, costs)
             moving[start] = centres + shifts
-            if refill and not sizes.all() and clusters["reach"].max() > SAME_POINT:
+            if has_vacancy:
                 moving[start][sizes.argmin()] = clusters["farthest"].iloc[0]
     return [latest[start] for start in range(len(starts))]
 

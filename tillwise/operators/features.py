@@ -157,6 +157,11 @@ def labelled_purchases(sales: DataFrame, labels: DataFrame, how: str = "left") -
     return lookup(orders.where(F.col("customer_id").isNotNull()), {"product_id": labels}, how)
 
 
+def combine_label_totals(partial_totals: DataFrame) -> DataFrame:
+    """One row of `order_totals` per customer, category and brand, from several of each."""
+    return partial_totals.groupBy("customer_id", *variety.MEASURES).agg(*combined_order_totals())
+
+
 def customer_product_diversity(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Different categories and brands per customer id that bought a known product."""
     labels, counts = variety.cheapest_for(products)

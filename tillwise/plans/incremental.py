@@ -16,11 +16,11 @@ from tillwise.operators import trends
 from tillwise.operators.combining import add_up, stack
 from tillwise.plans import loading, runs
 from tillwise.sources.scratch import materialize
-from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
 
 TRENDS = "monthly_trends"
 TOTALS = "monthly_totals"
+BUYERS = "monthly_buyers"
 BUYER = ["month_date", "customer_id"]
 HISTORY = "trends-history"
 
@@ -50,17 +50,13 @@ def _arrival_month() -> Column:
     return F.trunc(F.date_add(F.lit(date(1970, 1, 1)), days), "month")
 
 
-def _buyers(warehouse: Warehouse) -> Table:
-    return warehouse.table("monthly_buyers", key=BUYER)
-
-
 def _sales_per_buyer(sales: DataFrame, weight: Column) -> DataFrame:
     identified = sales.where(F.col("customer_id").isNotNull())
     return identified.groupBy(*BUYER).agg(F.sum(weight).alias("sales"))
 
 
 def _aggregate_history(warehouse: Warehouse) -> None:
-    table, buyers = warehouse.table("sales"), _buyers(warehouse)
+    table, buyers = warehouse.table("sales"), warehouse.table(BUYERS)
     # An empty upsert leaves each sale in the table once.
     table.upsert(table.read().limit(0), HISTORY)
     sales = trends.monthly_sales(table.read(), warehouse.table("products").read())
@@ -87,7 +83,7 @@ def _apply_batch(warehouse: Warehouse, records: DataFrame, label: str) -> None:
         )
     )
 
-    buyers = _buyers(warehouse)
+    buyers = warehouse.table(BUYERS)
     counted = buyers.read(before=label).withColumnRenamed("sales", "earlier")
     recounted = materialize(
         _sales_per_buyer(changes, F.when(F.col("withdrawn"), -1).otherwise(1))

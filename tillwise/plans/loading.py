@@ -13,7 +13,7 @@ from tillwise.functions.arithmetic import money_sum
 from tillwise.operators import deliveries
 from tillwise.operators.combining import stack
 from tillwise.operators.quality import join_coverage
-from tillwise.schemas import DATE, DELIVERY_STAMP, KEYS, REVIEWS, TABLES, TEXT, as_text, schema_of, stamped
+from tillwise.schemas import DATE, KEYS, REVIEWS, TABLES, as_text
 from tillwise.session import side_by_side
 from tillwise.sources import csv_files, files
 from tillwise.sources.dataset import DELIVERY_PREFIX
@@ -87,8 +87,7 @@ def verify_load(warehouse: Warehouse) -> DataFrame:
 def read_review_files(warehouse: Warehouse, folder: str) -> DataFrame:
     """The text records of a folder of review files. Overlong records go to quarantine."""
     records = csv_files.read_loose_csv(warehouse.spark, folder, REVIEWS)
-    quarantine = warehouse.table("review_files_quarantine", key=["file_name", "record_no"])
-    quarantine.upsert(records.set_aside)
+    warehouse.table("review_files_quarantine").upsert(records.set_aside)
     return records.accepted
 
 
@@ -104,8 +103,7 @@ def applied_versions(warehouse: Warehouse, name: str) -> Table:
     It is kept apart from the table, so it outlives cleaning: a record that is sent again, or an
     older one that comes late, neither replaces a newer row nor undoes a repair.
     """
-    schema = stamped(schema_of(**{KEYS[name]: TEXT}))
-    return warehouse.table(f"{name}_versions", schema=schema, key=[KEYS[name]])
+    return warehouse.table(f"{name}_versions")
 
 
 def winning_rows(warehouse: Warehouse, name: str, records: DataFrame) -> DataFrame:
@@ -127,8 +125,7 @@ def merge_delivery(
     """
 
     def set_aside() -> None:
-        quarantine = warehouse.table(f"{name}_quarantine", key=DELIVERY_STAMP.names)
-        quarantine.upsert(records.where(deliveries.lacks_id(KEYS[name])))
+        warehouse.table(f"{name}_quarantine").upsert(records.where(deliveries.lacks_id(KEYS[name])))
 
     def apply() -> None:
         rows = winning_rows(warehouse, name, records) if winners is None else winners

@@ -132,6 +132,8 @@ class Table:
     def _merge(self, stored: DataFrame, *upserts: DataFrame) -> DataFrame:
         if self.combine:
             return self.combine(stack(stored, *upserts))
+        if not self.key:
+            raise ValueError(f"upserts to {self.path} cannot be merged without its key")
         changes = upserts[0]
         if len(upserts) > 1:
             changes = (

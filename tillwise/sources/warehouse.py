@@ -8,7 +8,18 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.schemas import CUSTOMER_SEGMENTS, KEYS, TABLES, Shop
+from tillwise.operators import deliveries, features
+from tillwise.schemas import (
+    CUSTOMER_SEGMENTS,
+    DELIVERIES,
+    DELIVERY_STAMP,
+    KEYS,
+    TABLES,
+    TEXT,
+    Shop,
+    schema_of,
+    stamped,
+)
 from tillwise.session import side_by_side
 from tillwise.sources import dataset, files
 from tillwise.sources.scratch import scratch_path
@@ -16,6 +27,30 @@ from tillwise.sources.tables import Table
 
 SEGMENTS = "customer_segments"
 
+# What every reader and writer of a table must agree on. Tables that are only ever replaced or
+# appended to need no entry.
+DEFINITIONS: dict[str, dict[str, Any]] = {
+    **{name: {"schema": TABLES[name], "key": [key]} for name, key in KEYS.items()},
+    **{
+        f"{name}_versions": {"schema": stamped(schema_of(**{key: TEXT})), "key": [key]}
+        for name, key in KEYS.items()
+    },
+    **{
+        f"{name}_quarantine": {"schema": schema, "key": DELIVERY_STAMP.names}
+        for name, schema in DELIVERIES.items()
+    },
+    SEGMENTS: {"schema": CUSTOMER_SEGMENTS},
+    "review_files_quarantine": {"key": ["file_name", "record_no"]},
+    "monthly_buyers": {"key": ["month_date", "customer_id"]},
+    "live_customer_stats": {"key": ["customer_id"]},
+    "live_churn_scores": {"key": ["customer_id"]},
+    "live_product_ratings": {"key": ["product_id"]},
+    "live_purchase_totals": {"combine": features.combine_label_totals},
+    "live_sales": {
+        "combine": partial(deliveries.latest_versions, key="sale_id", summed=("records_seen",))
+    },
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -35,13 +70,9 @@ class Warehouse:
 
     def table(self, name: str, **options: Any) -> Table:
         """The table of that name. `options` are those of `Table`."""
-        declared: dict[str, Any] = {}
-        if name == SEGMENTS:
-            declared = {"schema": CUSTOMER_SEGMENTS}
-        elif name in TABLES:
-            declared = {"schema": TABLES[name], "key": [KEYS[name]]}
-            if self.source:
-                declared["source"] = dataset.read_table(self.spark, self.source, name)
+        declared = dict(DEFINITIONS.get(name, {}))
+        if self.source and name in TABLES:
+            declared["source"] = dataset.read_table(self.spark, self.source, name)
         return Table(self.spark, f"{self.root}/{name}", **{**declared, **options})
 
     def shop(self, before: str | None = None) -> Shop:

@@ -27,17 +27,15 @@ def ingest_sales(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     compacted, so an older record that arrives late cannot win.
     """
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return deliveries.latest_versions(rows, "sale_id", summed=("records_seen",))
-
     def versions(records: DataFrame) -> DataFrame:
         identified = records.where(~deliveries.lacks_id("sale_id")).select(
             *SALES.names, "record_no", "received_at", F.lit(1).alias("records_seen")
         )
-        return deliveries.typed_rows(latest(identified), SALES)
+        latest = deliveries.latest_versions(identified, "sale_id", summed=("records_seen",))
+        return deliveries.typed_rows(latest, SALES)
 
     stream = inbox.stream()
-    table = warehouse.table("live_sales", schema=versions(stream).schema, combine=latest)
+    table = warehouse.table("live_sales", schema=versions(stream).schema)
     quarantine = warehouse.table("live_sales_quarantine", schema=inbox.schema)
 
     def store(records: DataFrame, label: str) -> None:
@@ -63,14 +61,14 @@ def monitor_quality(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
 def track_customer_stats(inbox: Inbox, warehouse: Warehouse, as_of: date) -> DataFrame:
     """Keep each customer id's orders, revenue and recency."""
     stats = features.customer_sales_stats(inbox.stream(), as_of)
-    table = warehouse.table("live_customer_stats", schema=stats.schema, key=["customer_id"])
+    table = warehouse.table("live_customer_stats", schema=stats.schema)
     return inbox.feed(stats, table)
 
 
 def track_product_ratings(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     """Keep each product id's rating and rating band, cleaning reviews on the way in."""
     ratings = products.cleaned_ratings(inbox.stream())
-    table = warehouse.table("live_product_ratings", schema=ratings.schema, key=["product_id"])
+    table = warehouse.table("live_product_ratings", schema=ratings.schema)
     return inbox.feed(ratings, table)
 
 
@@ -114,19 +112,14 @@ def score_churn(inbox: Inbox, warehouse: Warehouse, model: ChurnModel, as_of: da
     how many different categories and brands a customer has bought.
     """
     shop = warehouse.shop()
-    grain = ["customer_id", *variety.MEASURES]
     labels, label_counts = variety.by_distinct_counts(shop.products)
 
     def totals(sales: DataFrame) -> DataFrame:
         purchases = features.labelled_purchases(sales, labels)
-        return purchases.groupBy(*grain).agg(*features.order_totals())
+        return purchases.groupBy("customer_id", *variety.MEASURES).agg(*features.order_totals())
 
     no_sales = shop.sales.limit(0)
-    history = warehouse.table(
-        "live_purchase_totals",
-        schema=totals(no_sales).schema,
-        combine=lambda rows: rows.groupBy(*grain).agg(*features.combined_order_totals()),
-    )
+    history = warehouse.table("live_purchase_totals", schema=totals(no_sales).schema)
 
     def scores(sales: DataFrame) -> DataFrame:
         buyers = features.completed(sales, "customer_id").distinct()
@@ -140,7 +133,7 @@ def score_churn(inbox: Inbox, warehouse: Warehouse, model: ChurnModel, as_of: da
         active = current.where(F.col("total_orders") > 0)
         return model.score(active.select("customer_id", *CHURN_FEATURES))
 
-    table = warehouse.table("live_churn_scores", schema=scores(no_sales).schema, key=["customer_id"])
+    table = warehouse.table("live_churn_scores", schema=scores(no_sales).schema)
 
     def store(sales: DataFrame, label: str) -> None:
         history.upsert(totals(sales), label)
