@@ -21,7 +21,7 @@ TINY_SHOP = {
     "shop_customers": _rows(
         "customer_id customer_code first_name last_name email registration_date country state "
         "city age_group gender",
-        ("U1", "C1", "Ada", "One", "a@example.com", "2024-01-20", "US", "OH", "Ash", "65+", "Other"),
+        ("U1", "C1", "Ada", "One", "a@example.com", "2024-01-20", "US", "OH", "Ash", "65+", "Male"),
         ("U2", "C2", "Bo", None, "b@example.com", "2024-02-20", "UK", None, "Elm", "65+", "Other"),
         ("U3", "C3", "Cy", "Tri", "c@example.com", "2024-01-05", "UK", None, "Oak", "65+", "Other"),
     ),
@@ -45,9 +45,11 @@ TEXTS = [None, "", " ", "nan", 'say "hi", ok', "back\\", "two\r\nlines\n", "\ré
 AMOUNTS = [None, "0.00", "-0.50", "0.01", "10.01", "10.02", "-250.00", "99.99", "1250.00"]
 LARGEST = "9999999999.99"
 DAYS = [None, "1999-12-31", "2024-02-29", "2024-07-01", "2025-01-01", "2025-07-01", "2026-03-03"]
+DATES = ["2025-02-30", " 2025-07-14 ", "2025-07-14T99", "2025-7-4", "0000-01-01", "2025-07-14\n"]
+NUMBERS = ["12.505", "-.5", "1.25e+01", "$5", "NaN", "9999999999.995", "\t5", "٣", "+7."]
 SPELLINGS = {
-    "date": ["2025-02-30", " 2025-07-14 ", "2025-07-14T99", "2025-7-4", "0000-01-01", "2025-07-14\n"],
-    "decimal(12,2)": ["12.505", "-.5", "1.25e+01", "$5", "NaN", "9999999999.995", "\t5", "٣", "+7."],
+    "date": DATES,
+    "decimal(12,2)": NUMBERS,
     "int": ["4.0", " -2.5", "2147483647.4", "2147483647.5", "three", "1e1"],
     "boolean": ["TRUE", " false ", "yes", "1", "falſe"],
     "string": TEXTS,
@@ -132,7 +134,8 @@ def tables(seed, customer_count=150):
         if name in ("sales", "reviews"):
             stored += dice.sample(stored, len(stored) // 20) + [pick(stored)] * (len(stored) // 2)
         dice.shuffle(stored)
-        keys = [None, "", *dice.sample(ids[name], len(ids[name]) // 10), *(f"n{i}" for i in range(9))]
+        corrected = dice.sample(ids[name], len(ids[name]) // 10)
+        keys = [None, "", *corrected, *(f"n{i}" for i in range(9))]
         delivered = [_delivered(name, make(pick(keys)), n, dice) for n in range(2 * len(keys))]
         shop |= {f"shop_{name}": stored, f"raw_{name}": delivered}
     return shop

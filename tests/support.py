@@ -56,7 +56,8 @@ def write_dataset(folder, **tables):
 
 def record(number, hour=0, month=7, **fields):
     """A delivered record."""
-    return {"record_no": number, "received_at": datetime(2025, month, 1, hour, tzinfo=UTC), **fields}
+    arrival = datetime(2025, month, 1, hour, tzinfo=UTC)
+    return {"record_no": number, "received_at": arrival, **fields}
 
 
 def sql(folder, statement):
@@ -69,7 +70,7 @@ def sql(folder, statement):
 
 
 def tuples(rows):
-    """The rows of a DataFrame or Arrow table, in an order that floating-point noise cannot change."""
+    """The rows of a DataFrame or Arrow table, in an order that rounding error cannot change."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     listed = zip(*(column.to_pylist() for column in table.columns))
     return sorted(listed, key=lambda row: [repr(v) for v in row if not isinstance(v, float)])
@@ -116,6 +117,7 @@ def stopping(table_name, nth=1, after_write=False):
                 raise Stopped("stopped on purpose")
         return write(table, *args)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    stop = pytest.raises(Exception, match="stopped on purpose")
+    with pytest.MonkeyPatch.context() as patch, stop:
         patch.setattr(Table, "_write", interrupted)
         yield

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, assert_same, settings, sql, tuples
 from tillwise.models import churn
+from tillwise.models.forest import Forest
 from tillwise.models.inputs import CHURN_FEATURES, active_features
 from tillwise.plans.analytics import ANALYSIS_COLUMNS
 from tillwise.queries import REPORT_DATE, sql_parts
@@ -81,8 +82,8 @@ def test_scores_are_identical_however_the_data_is_partitioned(spark, sample_dir,
 def test_a_reloaded_model_gives_the_same_scores(fitted, tmp_path):
     model, scored = fitted
     model.save(str(tmp_path / "model"))
-    reloaded = churn.ChurnModel.load(str(tmp_path / "model"))
-    assert tuples(reloaded.score(scored.drop("churn_probability"))) == tuples(scored)
+    reloaded = Forest.load(str(tmp_path / "model"))
+    assert tuples(churn.score(reloaded, scored.drop("churn_probability"))) == tuples(scored)
 
 
 def test_held_out_rows_are_not_trained_on(spark):
@@ -91,10 +92,34 @@ def test_held_out_rows_are_not_trained_on(spark):
     )
     # Scoring must also work in a session that has observed metrics.
     split.observe(Observation(), F.count("*")).collect()
-    model = churn.ChurnModel.fit(split)
-    assert {row.churn_probability for row in model.score(split).collect()} == {0}
+    model = churn.fit(split)
+    assert {row.churn_probability for row in churn.score(model, split).collect()} == {0}
     assert set(model.importances().values()) == {0}
-    assert churn.ChurnModel.fit(split.where("customer_id <> '0'")) is None
+    assert churn.fit(split.where("customer_id <> '0'")) is None
+
+
+def test_every_customer_counts_although_the_forest_sees_only_cells(spark):
+    """In each of two groups of equal customers, one label outnumbers the other nine to one."""
+    group, exception = F.col("id") % 2, F.col("id") % 20 < 2
+    customers = spark.range(200_000).select(
+        F.col("id").cast("string").alias("customer_id"),
+        group.alias("group"),
+        (F.floor(F.col("id") / 20) % 50).alias("noise"),
+        F.when(exception, 1 - group).otherwise(group).alias("label"),
+    )
+    model = Forest.fit(customers, "label", {"group": 10, "noise": 50})
+    scored = model.with_probability(customers.select("group", "noise").distinct(), "p")
+    [(_, low), (_, high)] = tuples(scored.groupBy("group").avg("p"))
+    assert low < 0.35 and high > 0.65
+
+
+def test_a_few_churners_just_beyond_a_heavy_tie_are_told_apart(spark):
+    number = F.col("id")
+    days = F.when(number < 20, 181).when(number < 1000, 180).otherwise(number % 170)
+    measures = {**dict.fromkeys(CHURN_FEATURES, number % 7), "days_since_last_order": days}
+    active = spark.range(2000).withColumns({"customer_id": number.cast("string"), **measures})
+    labels = churn.with_churn_label(active)
+    assert churn.held_out_accuracy(churn.fit_and_score(labels)[1]).first().accuracy == 1
 
 
 def test_risk_flags_and_lifetime_values_follow_the_scores(fitted):
@@ -114,14 +139,19 @@ def test_risk_flags_and_lifetime_values_follow_the_scores(fitted):
 def test_the_risk_bar_drops_to_the_quantile_when_few_are_likely_to_churn(spark):
     rows = [(i / 100, Decimal(i)) for i in range(11)]
     scored = spark.createDataFrame(rows, "churn_probability double, total_revenue decimal(22,2)")
-    assert tuples(churn.with_high_risk_flag(scored).where("high_risk")) == [(0.1, 10, 0.09, 7, True)]
+    flagged = churn.with_high_risk_flag(scored).where("high_risk")
+    assert tuples(flagged) == [(0.1, 10, 0.09, 7, True)]
 
 
 def test_without_a_model_value_follows_recency_and_scores_are_absent(spark, tiny_dir):
     valued = queries.churn_aware_lifetime_value(spark, tiny_dir)
     expected = sql(tiny_dir, CUSTOMER_LIFETIME_VALUE_SQL).drop_columns("predicted_monthly_orders")
     assert_same(valued.where("churn_probability IS NULL").select(*expected.column_names), expected)
-    for query in (queries.churn_accuracy, queries.churn_feature_importance, queries.high_risk_customers):
+    for query in (
+        queries.churn_accuracy,
+        queries.churn_feature_importance,
+        queries.high_risk_customers,
+    ):
         assert query(spark, tiny_dir).isEmpty()
 
 

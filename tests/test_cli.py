@@ -1,9 +1,13 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
 
+from tests.support import assert_same, sql
 from tillwise import cli
+from tillwise.queries import sql_parts
 from tillwise.sources.dataset import read_table
+from tillwise.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -40,6 +44,20 @@ def test_a_stream_runs_over_what_has_arrived(spark, run, tmp_path, tiny_dir):
     assert "Good" in run("sql", "SELECT * FROM live_product_ratings", *warehouse)[1]
 
 
+def test_saved_models_score_a_later_day_without_being_refitted(spark, run, tmp_path, awkward_dir):
+    options = ("--warehouse", tmp_path, "--source", awkward_dir)
+    assert run("train", *options, "--as-of", "2025-07-01")[0] == 0
+    assert run("score", *options, "--as-of", "2025-10-01")[0] == 0
+    warehouse = Warehouse(spark, str(tmp_path), awkward_dir)
+    scores = warehouse.sql(
+        """SELECT customer_id, days_since_last_order FROM customer_scores
+        WHERE cluster_id BETWEEN 0 AND 4 AND churn_probability BETWEEN 0 AND 1"""
+    )
+    active = sql(awkward_dir, f"FROM {sql_parts.active_customers(date(2025, 10, 1))}")
+    assert_same(scores, active.select(scores.columns))
+    assert len(warehouse.table("cluster_model").history()) == 1
+
+
 def test_a_ready_made_query_can_be_written_as_csv(run, tmp_path, tiny_dir):
     assert run("query", "revenue_mismatches", tiny_dir, "--to", tmp_path / "result")[0] == 0
     [part] = tmp_path.glob("result/part-*")
@@ -50,8 +68,9 @@ def test_a_ready_made_query_can_be_written_as_csv(run, tmp_path, tiny_dir):
     "arguments, advice",
     [
         (["sync-database"], "TILLWISE_JDBC_URL"),
-        (["stream", "churn-scores", "inbox"], "--model"),
-        (["train-churn", "model"], "too few"),
+        (["stream", "churn-scores", "inbox"], "run train"),
+        (["score"], "run train"),
+        (["train"], "too few"),
     ],
 )
 def test_a_command_that_cannot_run_says_why(run, tmp_path, monkeypatch, arguments, advice):

@@ -146,7 +146,7 @@ def test_planted_groups_and_a_lone_outlier_are_recovered(spark):
 def test_every_cluster_that_can_have_members_has_some(spark, monkeypatch, different):
     monkeypatch.setattr(kmeans, "draw_start", lambda sample, _, k, __: np.tile(sample[0], (k, 1)))
     rows = customers_at(spark, [[0.1] * 7] * 100 + [[0.1 + i] * 7 for i in range(different)])
-    found = clusters.fit_cluster_model(rows).assign(rows).toPandas()
+    found = clusters.fit_cluster_model(rows).appraise(rows).toPandas()
     assert list(found.cluster_id) == [0] * 100 + list(range(different))
     assert found.distance_sq.max() < 1e-18
 

@@ -34,7 +34,8 @@ def test_trailing_buyers(spark, folder):
         count(DISTINCT customer_id) FILTER (date_diff('month', s.month, m.month) < 3),
         count(DISTINCT customer_id) FILTER (date_diff('month', s.month, m.month) < 12)
     FROM (SELECT DISTINCT category, month FROM sales) m
-    JOIN sales s ON s.category IS NOT DISTINCT FROM m.category AND s.month <= m.month GROUP BY ALL"""
+    JOIN sales s ON s.category IS NOT DISTINCT FROM m.category AND s.month <= m.month
+    GROUP BY ALL"""
     found = tuples(dashboards.approx_unique_customers(spark, folder))
     for got, wanted in zip(found, tuples(sql(folder, exact)), strict=True):
         assert got[:3] == wanted[:3] and all(map(is_near, got[3:], wanted[3:]))

@@ -47,7 +47,8 @@ def test_money_is_rounded_exactly_or_not_read_at_all(either_mode):
         "0e99": "0",
         "1e-99999999999": "0",
     }
-    unreadable = ["9999999999.995", "1e999999999", "$5", "1,50", "NaN", "inf", "\t5", "5\n", "٣", "."]
+    too_large = ["9999999999.995", "1e999999999"]
+    unreadable = [*too_large, "$5", "1,50", "NaN", "inf", "\t5", "5\n", "٣", "."]
     cases = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
     assert_maps(either_mode, parsing.parse_money, cases)
 
@@ -96,7 +97,10 @@ def test_a_mean_of_ratios_recognises_a_true_half(spark):
     "band, cases",
     [
         (bands.value_tier, {5000: "Platinum", 4999.99: "Gold", 1000: "Silver", 499.99: "Basic"}),
-        (bands.risk_band, {0.8: "Critical", 0.6: "High", 0.59: "Medium", 0.2: "Low", 0: "Very Low"}),
+        (
+            bands.risk_band,
+            {0.8: "Critical", 0.6: "High", 0.59: "Medium", 0.2: "Low", 0: "Very Low"},
+        ),
         (bands.performance_band, {5e4: "High Performer", 0.01: "Low Performer", -1: "No Sales"}),
         (bands.rating_band, {4.5: "Excellent", 3: "Below Average", 0.5: "Poor", 0: "No Ratings"}),
         (bands.market_band, {1e6: "Top Market", 1e5: "Growth Market", 99_999: "Emerging Market"}),
@@ -151,6 +155,7 @@ def test_draws_are_uniform_and_independent(spark):
     drawn = spark.range(50_000).select(
         draws.uniform(key, 1, "x").alias("a"), draws.uniform(key, 2, "x").alias("b")
     )
-    low, high, mean, correlation = drawn.selectExpr("min(a)", "max(a)", "avg(a)", "corr(a, b)").first()
+    summary = drawn.selectExpr("min(a)", "max(a)", "avg(a)", "corr(a, b)")
+    low, high, mean, correlation = summary.first()
     assert 0 <= low < 0.001 and 0.999 < high < 1
     assert abs(mean - 0.5) < 0.01 and abs(correlation) < 0.02

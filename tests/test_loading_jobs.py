@@ -71,7 +71,8 @@ def test_a_resent_record_does_not_undo_a_repair(spark, tiny_warehouse):
     loading.merge_delivery(tiny_warehouse, "sales", delivery)
     cleaning.quick_cleaning(tiny_warehouse)
     loading.merge_delivery(tiny_warehouse, "sales", delivery)
-    assert tuples(tiny_warehouse.sql("SELECT total_amount FROM sales WHERE sale_id = 'S9'")) == [(5,)]
+    stored = tiny_warehouse.sql("SELECT total_amount FROM sales WHERE sale_id = 'S9'")
+    assert tuples(stored) == [(5,)]
 
 
 def test_a_correction_withdraws_a_month_and_restates_growth(spark, tiny_warehouse):

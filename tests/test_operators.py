@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.awkward import TINY_AS_OF
 from tests.support import assert_same, frame, sql, tuples, write_dataset
 from tillwise.operators import (
-    campaigns,
+    cross_sell,
     deliveries,
     features,
     lifetime_value,
@@ -22,8 +22,8 @@ from tillwise.operators import (
     trends,
     variety,
 )
-from tillwise.queries import customers as customer_queries
 from tillwise.queries import dashboards, reports
+from tillwise.queries import customers as customer_queries
 from tillwise.schemas import CUSTOMER_SEGMENTS, REVIEWS, as_text
 from tillwise.sources.dataset import read_shop
 
@@ -132,7 +132,8 @@ def test_latest_sales_are_cut_exactly_at_the_limit(spark, awkward_dir, limit):
 
 
 def test_latest_sales_reach_back_past_days_of_unknown_products(tiny):
-    strays = tiny.sales.withColumns({"product_id": F.lit("?"), "order_date": F.lit(date(2030, 1, 1))})
+    unknown_and_late = {"product_id": F.lit("?"), "order_date": F.lit(date(2030, 1, 1))}
+    strays = tiny.sales.withColumns(unknown_and_late)
     assert ids(marts.latest_sales(tiny._replace(sales=tiny.sales.union(strays)), 1)) == ["S2"]
 
 
@@ -154,23 +155,23 @@ def shop_of_baskets(folder, baskets):
 def test_cross_sell_is_exact_with_many_long_baskets(
     spark, tmp_path, monkeypatch, head_size, probed_tails
 ):
-    monkeypatch.setattr(campaigns, "PROBED_TAILS", probed_tails)
-    monkeypatch.setattr(campaigns, "TAIL_BLOCK", 8)
+    monkeypatch.setattr(cross_sell, "PROBED_TAILS", probed_tails)
+    monkeypatch.setattr(cross_sell, "TAIL_BLOCK", 8)
     dice = random.Random(head_size)
     sizes = [110, 70, 60, 30, 30, 20, 15, 13, 12, 8, 7] + [1, 2, 3, 4] * 15
     folder = shop_of_baskets(tmp_path, [dice.sample(range(120), size) for size in sizes])
-    found = campaigns.cross_sell_pairs(read_shop(spark, folder), head_size=head_size)
+    found = cross_sell.cross_sell_pairs(read_shop(spark, folder), head_size=head_size)
     assert_same(found, sql(folder, reports.CROSS_SELL_PAIRS_SQL))
 
 
 def test_cross_sell_does_not_pair_up_the_baskets_of_resellers(spark, tmp_path, monkeypatch):
-    pair_in_blocks, paired = campaigns._pair_in_blocks, []
+    pair_in_blocks, paired = cross_sell._pair_in_blocks, []
 
     def counting(*sides):
         paired.append(pair_in_blocks(*sides).count())
         return pair_in_blocks(*sides)
 
-    monkeypatch.setattr(campaigns, "_pair_in_blocks", counting)
+    monkeypatch.setattr(cross_sell, "_pair_in_blocks", counting)
     dice = random.Random(0)
     sizes = [600, 400, 400] + [3] * 200
     folder = shop_of_baskets(tmp_path, [dice.sample(range(600), size) for size in sizes])

@@ -23,7 +23,8 @@ def answers(request, spark):
     The awkward shop runs without broadcasts, which is how joins run on large tables.
     """
     folder = request.getfixturevalue(f"{request.param}_dir")
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = request.session.items
+    cases = (item.callspec.params for item in selected if item.module is request.module)
     names = [case["name"] for case in cases if case["answers"] == request.param]
 
     def answer(name):

@@ -41,7 +41,8 @@ def extract_rows(folder, name):
 
 
 def insights_of(warehouse):
-    return json.loads(Path(warehouse.root, analytics.INSIGHTS_FILE).read_text(), parse_float=Decimal)
+    document = Path(warehouse.root, analytics.INSIGHTS_FILE).read_text()
+    return json.loads(document, parse_float=Decimal)
 
 
 def test_finished_stages_are_not_run_again(run):
@@ -94,7 +95,8 @@ def test_the_insights_agree_with_the_published_tables(run):
     ],
 )
 def test_extracts_are_sorted_and_hold_what_is_reported(run, name, sort_key):
-    rows, control = extract_rows(run.folder / "extracts", name), export.EXTRACTS[name].control_column
+    rows = extract_rows(run.folder / "extracts", name)
+    control = export.EXTRACTS[name].control_column
     assert rows and rows == sorted(rows, key=sort_key)
     total = control and sum(Decimal(row[control] or 0) for row in rows)
     assert run.outputs[name] == (len(rows), total)
@@ -108,7 +110,8 @@ def test_a_failed_extract_is_reported_and_keeps_its_earlier_edition(
 
     export.export_marts(tiny_warehouse, str(tmp_path))
     monkeypatch.setattr(marts, "product_performance", failing)
-    manifest = {row.mart: row for row in export.export_marts(tiny_warehouse, str(tmp_path)).collect()}
+    entries = export.export_marts(tiny_warehouse, str(tmp_path)).collect()
+    manifest = {entry.mart: entry for entry in entries}
     assert [name for name, row in manifest.items() if row.error] == ["product_performance"]
     assert manifest["sales_transactions"][1:] == (3, Decimal("325.01"), None, False)
     assert len(extract_rows(tmp_path, "product_performance")) == 3

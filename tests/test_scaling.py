@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, assert_same, settings
-from tillwise.operators import features, marts, quality, trends
+from tillwise import scratch
+from tillwise.operators import features, joins, lifecycle, marts, quality, trends
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_ranked
-from tillwise.sources import scratch
 from tillwise.sources.dataset import read_shop
 
 
@@ -50,6 +50,16 @@ def test_a_dimension_is_broadcast_only_within_the_limit(spark, lopsided):
         assert "Broadcast" not in plan_of(lookup(facts, {"key": dimension}, "left"))
 
 
+def test_a_shuffled_dimension_is_hashed_only_while_its_parts_are_small(
+    spark, lopsided, monkeypatch
+):
+    facts, dimension = lopsided
+    with settings(spark, NO_BROADCAST):
+        assert "ShuffledHashJoin" in plan_of(lookup(facts, {"key": dimension}))
+        monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 1000)
+        assert "SortMergeJoin" in plan_of(lookup(facts, {"key": dimension}))
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS side", "id")
     assert "row_number(), 3, Partial" in plan_of(top_ranked(rows, ["id"], 3, "place", ["side"]))
@@ -79,7 +89,7 @@ def test_a_gate_runs_only_the_passes_that_its_checks_need(spark, sample_dir):
         marts.revenue_reconciliation,
         lambda shop: marts.product_performance(shop.products, shop.sales, shop.reviews),
         lambda shop: trends.monthly_trends(shop.sales, shop.products),
-        lambda shop: trends.monthly_snapshots(shop.customers, shop.sales, date(2025, 7, 1)),
+        lambda shop: lifecycle.monthly_snapshots(shop.customers, shop.sales, date(2025, 7, 1)),
         lambda shop: features.customer_features(shop, date(2025, 7, 1)),
     ],
 )

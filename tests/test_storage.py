@@ -2,15 +2,15 @@ import csv
 import io
 import json
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
 from tests.support import Stopped, assert_same, tuples
+from tillwise import files
 from tillwise.schemas import TEXT, schema_of
-from tillwise.sources import csv_files, documents, files, tables
+from tillwise.sources import csv_files, documents, tables
 from tillwise.sources.database import Database
 from tillwise.sources.dataset import read_table
 
@@ -40,8 +40,8 @@ def test_a_table_starts_empty_and_applies_a_labelled_write_once(table, pairs):
 
 def test_an_unfinished_write_is_invisible(table, pairs):
     table.replace(pairs(("a", 1)))
-    unmarked = pairs(("half", 0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.path}/00000002_replaced_retry")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    pairs(("half", 0)).write.options(**unmarked).parquet(f"{table.path}/00000002_replaced_retry")
     assert tuples(table.read()) == [("a", 1)]
     assert tuples(table.replace(pairs(("b", 2)), "retry")) == [("b", 2)]
 

@@ -80,10 +80,11 @@ def test_other_readers_see_a_live_table_with_its_upserts_merged(warehouse):
 
 
 def test_live_churn_scores_end_up_equal_to_batch_scores(warehouse):
-    model, inbox = churn.train(warehouse.shop(), REPORT_DATE), replay(warehouse, "sales")
+    active = active_features(warehouse.shop(), REPORT_DATE, CHURN_FEATURES)
+    model, inbox = churn.train(active), replay(warehouse, "sales")
     with stopping("live_churn_scores", nth=2):
         live_tables.score_churn(inbox, warehouse, model, REPORT_DATE)
-    in_batch = model.score(active_features(warehouse.shop(), REPORT_DATE, CHURN_FEATURES))
+    in_batch = churn.score(model, active)
     assert_same(live_tables.score_churn(inbox, warehouse, model, REPORT_DATE), in_batch)
 
 

@@ -8,11 +8,11 @@ import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import queries
-from tillwise.models import churn
 from tillwise.plans import (
     analytics,
     assessment,
@@ -22,6 +22,7 @@ from tillwise.plans import (
     incremental,
     loading,
     refresh,
+    saved_models,
 )
 from tillwise.schemas import DELIVERIES, REVIEWS, SALES, TABLES
 from tillwise.session import build_session
@@ -31,6 +32,8 @@ from tillwise.sources.warehouse import SEGMENTS, Warehouse
 from tillwise.streaming import live_tables
 from tillwise.streaming.inbox import Inbox
 
+Result = TypeVar("Result")
+
 SHOWN_ROWS = 50
 # The streaming jobs, and the schema of the files that each one reads.
 STREAM_INPUTS = {
@@ -109,12 +112,15 @@ def _analyse(warehouse: Warehouse, args: Namespace) -> None:
     _show({name: rows for name, rows in published.items() if name != SEGMENTS})
 
 
-def _train_churn(warehouse: Warehouse, args: Namespace) -> None:
-    """Fit the churn model and save it for the churn-scores stream."""
-    model = churn.train(warehouse.shop(), args.as_of)
-    if model is None:
+def _train(warehouse: Warehouse, args: Namespace) -> None:
+    """Fit the cluster and churn models, and save them in the warehouse."""
+    if not saved_models.train(warehouse, args.as_of):
         raise SystemExit("there are too few active customers to fit a model")
-    model.save(args.model)
+
+
+def _score(warehouse: Warehouse, args: Namespace) -> None:
+    """Give every active customer a cluster and a churn probability by the saved models."""
+    _show({saved_models.SCORES: _trained(saved_models.score(warehouse, args.as_of))})
 
 
 def _export(warehouse: Warehouse, args: Namespace) -> bool:
@@ -152,10 +158,9 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
             live_tables.track_monthly_revenue(inbox, warehouse)
         case "product-ratings":
             live_tables.track_product_ratings(inbox, warehouse)
-        case "churn-scores" if args.model:
-            live_tables.score_churn(inbox, warehouse, churn.ChurnModel.load(args.model), args.as_of)
-        case _:
-            raise SystemExit("churn-scores needs --model, as saved by train-churn")
+        case "churn-scores":
+            model = _trained(saved_models.churn_model(warehouse))
+            live_tables.score_churn(inbox, warehouse, model, args.as_of)
 
 
 def _sync_database(warehouse: Warehouse, args: Namespace) -> None:
@@ -175,7 +180,7 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _superseded(warehouse: Warehouse, _: Namespace) -> None:
-    """List the folders of earlier table versions, which may be removed while no job is unfinished."""
+    """List earlier table versions, whose folders may be removed while no job is unfinished."""
     for name in warehouse.names():
         for write in warehouse.table(name).superseded():
             print(write.path)
@@ -197,6 +202,12 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def _trained(result: Result | None) -> Result:
+    if result is None:
+        raise SystemExit("the warehouse holds no saved models; run train first")
+    return result
+
+
 def _show(reports: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
     for title, rows in reports.items():
         print(title)
@@ -222,8 +233,8 @@ def _parser() -> argparse.ArgumentParser:
         return shared
 
     def command(run: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        name, summary = run.__name__.strip("_").replace("_", "-"), run.__doc__
+        added = commands.add_parser(name, parents=options, help=summary, description=summary)
         added.set_defaults(run=run)
         return added
 
@@ -249,8 +260,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     for job in (_assess, _quick_clean, _clean, _audited_clean):
         command(job, warehouse)
-    command(_analyse, warehouse, as_of)
-    command(_train_churn, warehouse, as_of).add_argument("model", help="new folder for the model")
+    for job in (_analyse, _train, _score):
+        command(job, warehouse, as_of)
     command(_export, warehouse, extracts)
     command(_refresh, warehouse, deliveries, extracts, as_of)
     command(_update_trends, warehouse, deliveries)
@@ -260,7 +271,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="folder where Parquet files arrive")
     stream.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
     stream.add_argument("--poll-every", help="keep watching at this interval, such as '1 minute'")
-    stream.add_argument("--model", help="saved churn model")
 
     sync = command(_sync_database, warehouse)
     sync.add_argument("--upload", action="store_true", help="first append the warehouse's sales")
@@ -270,6 +280,6 @@ def _parser() -> argparse.ArgumentParser:
     command(_sql, warehouse, to_csv).add_argument("text")
     command(_superseded, warehouse)
     query = command(_query, to_csv)
-    query.add_argument("name", choices=list(ready_made_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     query.add_argument("dataset", help="folder with shop_<table>.parquet and raw_<table>.parquet")
     return parser

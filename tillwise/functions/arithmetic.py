@@ -1,6 +1,7 @@
 """Sums, ratios and rounding that are exact on money and never raise on a zero divisor."""
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -59,15 +60,14 @@ def rounded_ratio(
 ) -> Column:
     """An amount or a count divided by a count and rounded once; null for a zero denominator.
 
-    Spark shortens the quotient of a wide decimal, which can turn a near half into a half. Only
-    the remainder is divided inexactly here, and that keeps enough digits to tell the two apart.
+    Spark keeps only six decimals of a wide quotient, which can turn a near half into a half. A
+    nudge toward what the division cut off tells the two apart again.
     """
     amount = column(numerator).cast("decimal(37,2)")
     count = column(denominator).cast("decimal(19,0)")
-    remainder = F.try_mod(amount, count)
-    whole = F.try_divide(amount - remainder, count)
-    fraction = rounding(F.try_divide(remainder, count), places)
-    return (whole + fraction).cast(f"decimal({20 + places},{places})")
+    quotient = F.try_divide(amount, count).cast("decimal(30,6)")
+    nudge = F.signum(amount - quotient * count).cast("int").cast("decimal(1,0)") * Decimal("1e-7")
+    return rounding(quotient + nudge, places).cast(f"decimal({20 + places},{places})")
 
 
 def rounded_mean(operand: Operand, places: int = 2, rounding: Rounding = HALF_EVEN) -> Column:

@@ -5,21 +5,17 @@ the label smoothly; its accuracy shows no skill at forecasting. `forward_example
 from a later period, which the features cannot see.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import ratio
 from tillwise.functions.draws import uniform
-from tillwise.models.inputs import CHURN_FEATURES, MIN_CUSTOMERS, SEED, active_features, finite
+from tillwise.models.forest import Forest, balanced_weight
+from tillwise.models.inputs import CHURN_FEATURES, MIN_CUSTOMERS, SEED
 from tillwise.operators.features import completed, customer_features, known_before
 from tillwise.operators.lifetime_value import (
     LIKELY_TO_CHURN,
@@ -29,12 +25,11 @@ from tillwise.operators.lifetime_value import (
 )
 from tillwise.operators.quantiles import exact_quantiles, resolution_for
 from tillwise.schemas import Shop
-from tillwise.sources.scratch import materialize
+from tillwise.scratch import materialize
 
 LABEL = "is_churned"
-TREES = 100
-MAX_DEPTH = 10
-TRAINING_ROWS_PER_TASK = 100_000
+# How finely the forest sees its features. Recency tells by far the most about churn.
+RECENCY_BINS, OTHER_BINS = 64, 10
 
 
 def with_churn_label(active: DataFrame, min_days: int = 180, quantile: float = 0.75) -> DataFrame:
@@ -60,7 +55,7 @@ def churn_rate(labelled: DataFrame, extreme: float = 0.05) -> DataFrame:
 
 
 def forward_examples(shop: Shop, as_of: date, horizon_days: int = 180) -> DataFrame:
-    """Features as they stood `horizon_days` before `as_of`, labelled by who bought nothing since."""
+    """Features from `horizon_days` before `as_of`, labelled by who has bought nothing since."""
     cutoff = as_of - timedelta(days=horizon_days)
     day = F.col("order_date")
     returned = (
@@ -95,101 +90,39 @@ def with_class_weights(split: DataFrame) -> DataFrame:
     """Add `class_weight` to the training rows, such that every class weighs the same in all."""
     in_training = F.col("split_name") == "train"
     sizes = dict(split.where(in_training).groupBy(LABEL).count().collect())
-    weight = F.lit(None).cast("double")
-    for label, size in sizes.items():
-        balanced = sum(sizes.values()) / (len(sizes) * size)
-        weight = F.when(in_training & (F.col(LABEL) == label), balanced).otherwise(weight)
-    return split.withColumn("class_weight", weight)
-
-
-@dataclass(frozen=True)
-class ChurnModel:
-    """A fitted feature assembler and random forest."""
-
-    stages: PipelineModel
-
-    @classmethod
-    def fit(
-        cls, split: DataFrame, features: Sequence[str] = CHURN_FEATURES, seed: int = SEED
-    ) -> "ChurnModel | None":
-        """Fit to the training rows with balanced weights; None for too few customers.
-
-        Spark draws each tree's rows by position, so rows are laid out by id, in a number of
-        partitions that depends on the data alone. Weights are rounded to binary fractions,
-        whose sums are exact in any order. Together these make a rerun give the same forest.
-        """
-        count = split.count()
-        if count < MIN_CUSTOMERS:
-            return None
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        training = (
-            with_class_weights(split)
-            .where(F.col("split_name") == "train")
-            .repartition(_training_partitions(count), "customer_id")
-            .sortWithinPartitions("customer_id")
-            .select(
-                *(finite(name).alias(name) for name in features),
-                F.col(LABEL).cast("double").alias("label", metadata=two_classes),
-                (F.rint(F.col("class_weight") * 4096) / 4096).alias("weight"),
-            )
-        )
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        forest = RandomForestClassifier(
-            numTrees=TREES,
-            maxDepth=MAX_DEPTH,
-            featureSubsetStrategy="sqrt",
-            weightCol="weight",
-            rawPredictionCol="",
-            predictionCol="",
-            seed=seed,
-        )
-        # A copy sheds the training summary, which would drag the session into every scoring task.
-        return cls(PipelineModel([assembler, forest.fit(assembler.transform(training)).copy()]))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add `churn_probability` to rows that hold the model's features."""
-        features = self.stages.stages[0].getInputCols()
-        inputs = rows.select(
-            F.struct("*").alias("_row"), *(finite(name).alias(name) for name in features)
-        )
-        probability = vector_to_array(F.col("probability"))[1].alias("churn_probability")
-        return self.stages.transform(inputs).select("_row.*", probability)
-
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the forest's decrease in impurity."""
-        assembler, forest = self.stages.stages
-        return dict(zip(assembler.getInputCols(), forest.featureImportances.toArray().tolist()))
+    return split.withColumn("class_weight", F.when(in_training, balanced_weight(LABEL, sizes)))
 
-    def save(self, path: str) -> None:
-        """Store the model at a new path."""
-        self.stages.save(path)
 
-    @classmethod
-    def load(cls, path: str) -> "ChurnModel":
-        """The model that `save` stored."""
-        return cls(PipelineModel.load(path))
+def fit(split: DataFrame, features: Sequence[str] = CHURN_FEATURES) -> Forest | None:
+    """The forest for the training rows of a split, or None for too few customers."""
+    if len(split.select("customer_id").take(MIN_CUSTOMERS)) < MIN_CUSTOMERS:
+        return None
+    bins = {
+        name: RECENCY_BINS if name == "days_since_last_order" else OTHER_BINS for name in features
+    }
+    return Forest.fit(split.where(F.col("split_name") == "train"), LABEL, bins)
 
 
-def _training_partitions(rows: int) -> int:
-    return 8 * math.ceil(rows / (8 * TRAINING_ROWS_PER_TASK))
+def score(model: Forest, customers: DataFrame) -> DataFrame:
+    """Add `churn_probability` to customers that have the model's features."""
+    return model.with_probability(customers, "churn_probability")
 
 
-def train(shop: Shop, as_of: date) -> ChurnModel | None:
+def train(active: DataFrame) -> Forest | None:
     """The model for the standard label, or None for too few customers."""
-    labelled = with_churn_label(active_features(shop, as_of, CHURN_FEATURES))
-    return ChurnModel.fit(with_training_split(labelled))
+    return fit(with_training_split(with_churn_label(active)))
 
 
-def fit_and_score(labelled: DataFrame) -> tuple[ChurnModel | None, DataFrame]:
+def fit_and_score(labelled: DataFrame) -> tuple[Forest | None, DataFrame]:
     """The model, and every customer with split and probability, which is null without a model."""
     split = with_training_split(labelled)
-    model = ChurnModel.fit(split)
+    model = fit(split)
     if model is None:
         return None, split.withColumn("churn_probability", F.lit(None).cast("double"))
-    return model, materialize(model.score(split))
+    return model, materialize(score(model, split))
 
 
-def with_probability(scored: DataFrame) -> DataFrame:
+def scored_only(scored: DataFrame) -> DataFrame:
     """The customers that have a churn probability: all of them, or none without a model."""
     return scored.where(F.col("churn_probability").isNotNull())
 
@@ -199,7 +132,7 @@ def held_out_accuracy(scored: DataFrame) -> DataFrame:
     tested, churned = F.col("split_name") == "test", F.col(LABEL) == 1
     predicted = F.col("churn_probability") > 0.5
     return (
-        with_probability(scored)
+        scored_only(scored)
         .agg(
             F.count("*").alias("active_customers"),
             F.count_if(churned).alias("churned_customers"),
@@ -215,12 +148,16 @@ def held_out_accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, model: ChurnModel | None) -> DataFrame:
+def feature_importance(spark: SparkSession, model: Forest | None) -> DataFrame:
     """The features by falling importance; no rows without a model."""
     shares = model.importances() if model else {}
     ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
-    rows = [(feature, shares[feature], rank) for rank, feature in enumerate(ranked, 1)]
-    return spark.createDataFrame(rows, "feature string, importance double, importance_rank int")
+    columns = {
+        "feature": pa.array(ranked, pa.string()),
+        "importance": pa.array(map(shares.get, ranked), pa.float64()),
+        "importance_rank": pa.array(range(1, len(ranked) + 1), pa.int32()),
+    }
+    return spark.createDataFrame(pa.table(columns))
 
 
 def with_high_risk_flag(

@@ -34,8 +34,20 @@ class ClusterModel:
     scaling: Scaling
     clusters: kmeans.Clustering
 
-    def assign(self, features: DataFrame) -> DataFrame:
-        """Add `cluster_id`, `distance_sq` to that cluster's mean, and the `silhouette`.
+    def assign(self, fitted: DataFrame) -> DataFrame:
+        """Add `cluster_id` to the customers that the model was fitted to."""
+        return self._nearest(fitted, self.clusters.centres)
+
+    def place(self, customers: DataFrame) -> DataFrame:
+        """Add `cluster_id` to new or changed customers: the cluster with the nearest mean."""
+        return self._nearest(customers, self.clusters.means)
+
+    def _nearest(self, customers: DataFrame, centres: np.ndarray) -> DataFrame:
+        cluster = kmeans.nearest(self.scaling.columns, centres).alias("cluster_id")
+        return self.scaling.apply(customers).select(*customers.columns, cluster)
+
+    def appraise(self, fitted: DataFrame) -> DataFrame:
+        """`assign`, with the `distance_sq` to the own cluster's mean and the `silhouette`.
 
         The mean squared distance to a cluster's members is the squared distance to their mean
         plus their variance, so the silhouette needs no pairs of customers.
@@ -52,7 +64,7 @@ class ClusterModel:
             "_to_means": kmeans.squared_distances(columns, means),
         }
         return (
-            self.scaling.apply(features)
+            self.scaling.apply(fitted)
             .withColumns(located)
             .withColumns({"distance_sq": to_means[own], "silhouette": silhouette})
             .drop("_to_means", *columns)
@@ -110,12 +122,12 @@ def fit_cluster_model(active: DataFrame, k: int = CLUSTER_COUNT) -> ClusterModel
     return fit_cluster_models(active, [k]).get(k)
 
 
-def with_clusters(features: DataFrame, model: ClusterModel | None) -> DataFrame:
-    """`model.assign`, or no rows with the same columns if there is no model."""
+def with_clusters(fitted: DataFrame, model: ClusterModel | None) -> DataFrame:
+    """`model.appraise`, or no rows with the same columns if there is no model."""
     if model:
-        return model.assign(features)
+        return model.appraise(fitted)
     unknown = {"cluster_id": F.lit(0), "distance_sq": F.lit(0.0), "silhouette": F.lit(0.0)}
-    return features.limit(0).withColumns(unknown)
+    return fitted.limit(0).withColumns(unknown)
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
@@ -175,16 +187,20 @@ def cluster_validation(assignments: DataFrame) -> DataFrame:
 def cluster_changes(before: DataFrame, now: DataFrame, model: ClusterModel | None) -> DataFrame:
     """Each customer's orders and cluster on two dates under one model; null where inactive."""
 
-    def placed(active: DataFrame, when: str) -> DataFrame:
-        return with_clusters(active, model).select(
+    def on(clustered: DataFrame, when: str) -> DataFrame:
+        return clustered.select(
             "customer_id",
             F.col("total_orders").alias(f"orders_{when}"),
             F.col("cluster_id").alias(f"cluster_{when}"),
         )
 
+    if model:
+        before, now = model.assign(before), model.place(now)
+    else:
+        before, now = with_clusters(before, None), with_clusters(now, None)
     return (
-        placed(before, "before")
-        .join(placed(now, "now"), "customer_id", "full")
+        on(before, "before")
+        .join(on(now, "now"), "customer_id", "full")
         .fillna(0, ["orders_before", "orders_now"])
         .select("customer_id", "orders_before", "orders_now", "cluster_before", "cluster_now")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.features import customer_features
 from tillwise.schemas import Shop
-from tillwise.sources.scratch import materialize
+from tillwise.scratch import materialize
 
 CLUSTER_FEATURES = (
     "total_orders",

@@ -35,7 +35,8 @@ def squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:
     """An array with a row's squared Euclidean distance to each centre."""
 
     def distance(centre: list[float]) -> Column:
-        return F.expr(" + ".join(f"pow(`{name}` - {at!r}D, 2)" for name, at in zip(columns, centre)))
+        terms = (f"pow(`{name}` - {at!r}D, 2)" for name, at in zip(columns, centre))
+        return F.expr(" + ".join(terms))
 
     return F.array(*map(distance, centres.tolist()))
 

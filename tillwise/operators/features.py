@@ -164,8 +164,9 @@ def combine_label_totals(partial_totals: DataFrame) -> DataFrame:
 
 def customer_product_diversity(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Different categories and brands per customer id that bought a known product."""
-    labels, counts = variety.cheapest_for(products)
-    return labelled_purchases(sales, labels, "inner").groupBy("customer_id").agg(*counts)
+    labels = variety.cheapest_for(products)
+    purchases = labelled_purchases(sales, labels.per_product(products), "inner")
+    return purchases.groupBy("customer_id").agg(*labels.counts)
 
 
 def active_customers(
@@ -178,20 +179,23 @@ def active_customers(
 
 def customer_features(shop: Shop, as_of: date, min_lifetime_days: int = 1) -> DataFrame:
     """Every customer with every measure, from one pass over sales and one over reviews."""
-    labels, counts = variety.cheapest_for(shop.products)
-    purchases = labelled_purchases(shop.sales, labels)
-    totals = purchases.groupBy("customer_id").agg(*order_totals(), *counts)
-    return features_from_totals(shop.customers, totals, shop.reviews, as_of, min_lifetime_days)
+    labels = variety.cheapest_for(shop.products)
+    purchases = labelled_purchases(shop.sales, labels.per_product(shop.products))
+    totals = purchases.groupBy("customer_id").agg(*order_totals(), *labels.counts)
+    reviewers = with_review_stats(shop.customers, shop.reviews)
+    measured = features_from_totals(reviewers, totals, as_of, min_lifetime_days)
+    return measured.select(*PROFILE_COLUMNS, *MEASURE_COLUMNS, "priced_orders")
+
+
+def with_review_stats(customers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add `customer_review_stats`, which are null for a customer without reviews."""
+    return customers.join(customer_review_stats(reviews), "customer_id", "left")
 
 
 def features_from_totals(
-    customers: DataFrame,
-    totals: DataFrame,
-    reviews: DataFrame,
-    as_of: date,
-    min_lifetime_days: int = 1,
+    reviewers: DataFrame, totals: DataFrame, as_of: date, min_lifetime_days: int = 1
 ) -> DataFrame:
-    """Complete per-customer `order_totals` and `variety` to features; no activity counts as 0."""
+    """Features from customers `with_review_stats` and their `order_totals` and `variety` counts."""
     zero_without_activity = (
         "total_orders",
         "priced_orders",
@@ -201,10 +205,7 @@ def features_from_totals(
         "categories_purchased",
         "brands_purchased",
     )
-    joined = (
-        customers.join(totals, "customer_id", "left")
-        .join(customer_review_stats(reviews), "customer_id", "left")
-        .withColumns({name: or_zero(name) for name in zero_without_activity})
+    joined = reviewers.join(totals, "customer_id", "left").withColumns(
+        {name: or_zero(name) for name in zero_without_activity}
     )
-    measured = with_measures(joined, as_of, min_lifetime_days)
-    return measured.select(*PROFILE_COLUMNS, *MEASURE_COLUMNS, "priced_orders")
+    return with_measures(joined, as_of, min_lifetime_days)

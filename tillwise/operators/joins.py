@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 # A key is hot from this share of the rows, so a column has at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.005
 HOT_KEY_SAMPLE = 0.01
+# A task hashes at most this much of a dimension, as stored. In memory that is ten times as much,
+# and a hash table cannot spill, so anything larger is sorted instead.
+MAX_HASHED_BYTES = 3 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which derives from the sizes of the files that are read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def lookup(
@@ -52,9 +60,12 @@ def _salted_join(
     The salt is the partition that a row was read in. That also separates identical rows, which
     a hash of the row cannot, and a retried task salts its rows as before, which `rand` may not.
     """
-    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * partitions
     is_hot = F.col(key).isNull() | F.col(key).isin(hot)
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = dimension.withColumn("_salt", every_salt)
+    if estimated_bytes(dimension) <= partitions * MAX_HASHED_BYTES:
+        salted = salted.hint("shuffle_hash")
     return facts.withColumn("_salt", salt).join(salted, [key, "_salt"], how).drop("_salt")

@@ -21,7 +21,7 @@ from tillwise.functions.bands import value_tier
 from tillwise.operators.features import DAYS_PER_MONTH, active_customers, customer_order_totals
 from tillwise.operators.ranking import running_totals
 from tillwise.schemas import MONEY_SUM
-from tillwise.sources.scratch import materialize
+from tillwise.scratch import materialize
 
 MIN_MONTHLY_ORDERS = Fraction(1, 10)
 LIKELY_TO_CHURN = 0.7

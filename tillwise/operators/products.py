@@ -7,9 +7,11 @@ overloading a task, and keeps sales and reviews from multiplying each other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import mean, money_sum, or_zero, ratio, sum_or_zero
+from tillwise.functions.arithmetic import mean, money_sum, or_zero, percent, ratio, sum_or_zero
 from tillwise.functions.bands import rating_band
 from tillwise.operators.features import completed
+from tillwise.operators.joins import lookup
+from tillwise.operators.ranking import top_ranked
 from tillwise.operators.repairs import clamp_ratings, drop_unlinked
 
 
@@ -80,9 +82,8 @@ def cleaned_ratings(reviews: DataFrame) -> DataFrame:
 def verified_review_audit(reviews: DataFrame, sales: DataFrame) -> DataFrame:
     """Per reviewed product id: how many reviews a completed purchase by then really backs."""
     pair = ["product_id", "customer_id"]
-    first_purchases = (
-        completed(sales, *pair, "order_date").groupBy(*pair).agg(F.min("order_date").alias("bought"))
-    )
+    purchases = completed(sales, *pair, "order_date")
+    first_purchases = purchases.groupBy(*pair).agg(F.min("order_date").alias("bought"))
     # At most one row per pair and day reaches the join, however often a review was repeated.
     daily = (
         reviews.where(F.col("product_id").isNotNull())
@@ -110,3 +111,32 @@ def verified_review_audit(reviews: DataFrame, sales: DataFrame) -> DataFrame:
             ratio(backed("rating_sum"), backed("rating_count")).alias("backed_avg_rating"),
         )
     )
+
+
+def segment_top_products(
+    segmented: DataFrame, sales: DataFrame, products: DataFrame, top: int = 10
+) -> DataFrame:
+    """The products that most customers of each RFM segment buy."""
+    orders = completed(sales, "customer_id", "product_id", "total_amount")
+    per_product = (
+        lookup(orders, {"customer_id": segmented.select("customer_id", "rfm_segment")})
+        .groupBy("rfm_segment", "product_id")
+        .agg(
+            F.count_distinct("customer_id").alias("buyers"),
+            money_sum("total_amount").alias("revenue"),
+        )
+        .join(products.select("product_id", "category"), "product_id")
+    )
+    order = [F.desc("buyers"), F.desc("revenue"), "product_id"]
+    leaders = top_ranked(per_product, order, top, "product_rank", ["rfm_segment"])
+    # One row for each of the seven segments.
+    sizes = F.broadcast(segmented.groupBy("rfm_segment").count())
+    return leaders.join(sizes, "rfm_segment").select(
+        "rfm_segment",
+        "product_rank",
+        "product_id",
+        "category",
+        "buyers",
+        "revenue",
+        percent("buyers", "count").alias("buyer_pct"),
+    )

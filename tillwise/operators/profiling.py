@@ -1,12 +1,12 @@
 """Descriptions of the tables as they are: completeness, ranges, distributions and size."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillwise.functions.arithmetic import mean, money_sum, percent, rounded_ratio
+from tillwise.functions.arithmetic import mean, money_sum, percent, ratio, rounded_ratio
 from tillwise.functions.rules import is_completed
 from tillwise.functions.sketches import distinct_sketch
 from tillwise.operators.combining import one_row, stack
@@ -95,6 +95,35 @@ def value_distribution(
     return distribution if top is None else distribution.where(F.col("value_rank") <= top)
 
 
+def independence_tests(rows: DataFrame, outcome: str, attributes: Sequence[str]) -> DataFrame:
+    """Pearson's chi-square test of each text attribute against an outcome with few values.
+
+    Null is a value of an attribute. `cramers_v` gives the strength from 0 to 1, which matters more
+    than significance on large tables. Unlike `ChiSquareTest`, this takes any number of values.
+    """
+    sizes = dict(rows.groupBy(outcome).count().collect())
+    total = sum(sizes.values())
+
+    def deviation(value: str) -> Column:
+        expected = F.count("*").cast("double") * sizes[value] / total
+        return (F.count_if(F.col(outcome).eqNullSafe(value)) - expected) ** 2 / expected
+
+    chi_square, values = F.sum("deviation"), F.count("*")
+    smaller_side = F.least(values, F.lit(len(sizes)))
+    return (
+        rows.unpivot(outcome, list(attributes), "attribute", "value")
+        .groupBy("attribute", "value")
+        .agg(F.count("*").alias("rows"), sum(map(deviation, sizes), F.lit(0.0)).alias("deviation"))
+        .groupBy("attribute")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            chi_square.alias("chi_square"),
+            ((values - 1) * (len(sizes) - 1)).alias("degrees_of_freedom"),
+            F.sqrt(ratio(chi_square, (smaller_side - 1) * total)).alias("cramers_v"),
+        )
+    )
+
+
 def shop_ranges(shop: Shop) -> DataFrame:
     """The ranges of price, sale total and quantity."""
     return stack(
@@ -153,12 +182,13 @@ def dataset_profile(shop: Shop, top_countries: int = 3) -> DataFrame:
         mean(revenue).alias("avg_order_value"),
         percent(F.count_if(is_completed()), F.count("*")).alias("completion_pct"),
     )
+    verified = F.col("verified_purchase")
     reviews = shop.reviews.agg(
         F.count("*").alias("reviews"),
         F.min("review_date").alias("first_review"),
         F.max("review_date").alias("last_review"),
         F.avg("rating").alias("avg_rating"),
-        percent(F.count_if("verified_purchase"), F.count("verified_purchase")).alias("verified_pct"),
+        percent(F.count_if(verified), F.count(verified)).alias("verified_pct"),
     )
     first = F.least("first_launch", "first_registration", "first_order", "first_review")
     last = F.greatest("last_order", "last_review")

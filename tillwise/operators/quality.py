@@ -1,10 +1,10 @@
 """Checks of validity, links between tables and business logic, as row lists and as counts.
 
-Sales of every status are checked, and repeated rows each count. Counting checks first reduce the
-facts to one row per key and day, which leaves no hot key for their joins.
+Sales of every status are checked, and repeated rows each count. Where a check needs only a key's
+totals, the facts are reduced to one row per key before they are joined.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -115,11 +115,10 @@ def purchases_before_registration(
         "customer_id", "registration_date"
     )
     return (
-        _counted(sales, "customer_id", "order_date")
-        .join(registered, "customer_id")
+        lookup(sales.select("customer_id", "order_date"), {"customer_id": registered})
         .where(rules.before_registration())
         .groupBy("customer_id", "registration_date")
-        .agg(F.min("order_date").alias("first_purchase_date"), F.sum("rows").alias("early_sales"))
+        .agg(F.min("order_date").alias("first_purchase_date"), F.count("*").alias("early_sales"))
     )
 
 
@@ -139,23 +138,21 @@ def violation_counts(shop: Shop, checks: tuple[str, ...]) -> DataFrame:
 
     Checks that need the same scan or join share it, and those not asked for are never run.
     """
-    products, customers = _links(shop.products, shop.customers).values()
+    links = _links(shop.products, shop.customers)
     no_product, no_customer = F.col("has_product").isNull(), F.col("has_customer").isNull()
-    per_customer = (
-        _counted(shop.sales, "customer_id", "order_date")
-        .join(customers, "customer_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            _rows_if(no_customer).alias("orphans"),
-            _rows_if(rules.before_registration()).alias("early"),
-        )
-    )
-    passes: list[tuple[DataFrame, dict[str, Column]]] = [
-        (shop.products, {"invalid_price": F.count_if(rules.invalid_price())}),
-        (shop.customers, {"invalid_email": F.count_if(rules.invalid_email())}),
-        (shop.reviews, {"invalid_rating": F.count_if(rules.invalid_rating())}),
+
+    def each_sale(key: str) -> DataFrame:
+        return lookup(shop.sales.select(key, "order_date"), {key: links[key]}, "left")
+
+    def each_key(facts: DataFrame, key: str, *totals: Column) -> DataFrame:
+        return _counted(facts, key, *totals).join(links[key], key, "left")
+
+    passes: list[tuple[Callable[[], DataFrame], dict[str, Column]]] = [
+        (lambda: shop.products, {"invalid_price": F.count_if(rules.invalid_price())}),
+        (lambda: shop.customers, {"invalid_email": F.count_if(rules.invalid_email())}),
+        (lambda: shop.reviews, {"invalid_rating": F.count_if(rules.invalid_rating())}),
         (
-            shop.sales,
+            lambda: shop.sales,
             {
                 "negative_total": F.count_if(rules.negative_total()),
                 "invalid_quantity": F.count_if(rules.invalid_quantity()),
@@ -165,31 +162,34 @@ def violation_counts(shop: Shop, checks: tuple[str, ...]) -> DataFrame:
             },
         ),
         (
-            _counted(shop.sales, "product_id", "order_date").join(products, "product_id", "left"),
+            lambda: each_sale("product_id"),
             {
-                "sale_product_orphan": _rows_if(no_product),
-                "sale_before_launch": _rows_if(rules.before_launch()),
+                "sale_product_orphan": F.count_if(no_product),
+                "sale_before_launch": F.count_if(rules.before_launch()),
             },
         ),
         (
-            per_customer,
+            lambda: each_sale("customer_id"),
+            {"sale_before_registration": F.count_if(rules.before_registration())},
+        ),
+        (
+            lambda: each_key(shop.sales, "customer_id", F.min("order_date").alias("order_date")),
             {
-                "sale_customer_orphan": sum_or_zero("orphans"),
-                "sale_before_registration": sum_or_zero("early"),
-                "purchase_before_registration": F.count_if(F.col("early") > 0),
+                "sale_customer_orphan": _rows_if(no_customer),
+                "purchase_before_registration": F.count_if(rules.before_registration()),
             },
         ),
         (
-            _counted(shop.reviews, "product_id").join(products, "product_id", "left"),
+            lambda: each_key(shop.reviews, "product_id"),
             {"review_product_orphan": _rows_if(no_product)},
         ),
         (
-            _counted(shop.reviews, "customer_id").join(customers, "customer_id", "left"),
+            lambda: each_key(shop.reviews, "customer_id"),
             {"review_customer_orphan": _rows_if(no_customer)},
         ),
     ]
     results = [
-        rows.agg(*wanted)
+        rows().agg(*wanted)
         for rows, counts in passes
         if (wanted := [count.alias(name) for name, count in counts.items() if name in checks])
     ]
@@ -293,8 +293,8 @@ def _links(products: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _counted(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("rows"))
+def _counted(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias("rows"), *totals)
 
 
 def _rows_if(condition: Column) -> Column:

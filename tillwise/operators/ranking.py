@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import Operand, or_zero
-from tillwise.sources.scratch import materialize
+from tillwise.scratch import materialize
 
 
 def running_totals(

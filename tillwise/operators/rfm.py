@@ -16,7 +16,7 @@ from tillwise.functions.arithmetic import (
 from tillwise.functions.bands import rfm_segment
 from tillwise.operators.features import active_customers, completed
 from tillwise.operators.scoring import Score, score_columns, with_group_scores
-from tillwise.sources.scratch import materialize
+from tillwise.scratch import materialize
 
 SCORES = {
     "r_score": Score("days_since_last_order", ascending=False),

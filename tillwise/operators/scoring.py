@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
 from tillwise.operators.quantiles import exact_quantiles
-from tillwise.sources.scratch import materialize
+from tillwise.scratch import materialize
 
 TOP_SCORE = 5
 QUINTILES = (0, 20, 40, 60, 80, 100)

@@ -1,17 +1,14 @@
-"""Completed sales over time: monthly trends, cohorts and month-start snapshots."""
+"""Completed sales over time: the monthly trends, and distinct buyers over trailing months."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import money_sum, percent, ratio, sum_or_zero
+from tillwise.functions.arithmetic import money_sum, ratio, sum_or_zero
 from tillwise.functions.rules import is_completed
 from tillwise.functions.sketches import distinct_sketch
-from tillwise.operators.features import completed, order_totals, recency, with_cadence
 from tillwise.operators.joins import lookup
-from tillwise.schemas import MONEY_SUM
 
 # The categories that have a revenue column of their own in the monthly trends.
 CATEGORY_COLUMNS = {
@@ -48,10 +45,14 @@ def additive_measures(
         sum_or_zero(F.when(amount.isNotNull(), one)).alias("priced_transactions"),
         money_sum(amount).alias("monthly_revenue"),
         sum_or_zero(signed(F.col("quantity").cast("long"))).alias("total_units_sold"),
-        *(
-            money_sum(F.when(F.col("category") == category, amount)).alias(name)
-            for category, name in categories.items()
-        ),
+        *_category_revenues(amount, categories),
+    ]
+
+
+def _category_revenues(amount: Column, categories: Mapping[str, str]) -> list[Column]:
+    return [
+        money_sum(F.when(F.col("category") == category, amount)).alias(name)
+        for category, name in categories.items()
     ]
 
 
@@ -85,10 +86,30 @@ def trends_from_totals(
 def monthly_trends(
     sales: DataFrame, products: DataFrame, categories: Mapping[str, str] = CATEGORY_COLUMNS
 ) -> DataFrame:
-    """Volume, revenue by category and growth for each month that has sales."""
-    buyers = F.count_distinct("customer_id").alias("unique_customers")
-    months = monthly_sales(sales, products).groupBy("month_date")
-    return trends_from_totals(months.agg(*additive_measures(categories), buyers), categories)
+    """Volume, revenue by category and growth for each month that has sales.
+
+    Sales are totalled per category and per customer in one pass. The category columns are made
+    only after the shuffle, where a distinct count would carry them along for every customer.
+    """
+    groups = [["month_date", "category"], ["month_date", "customer_id"]]
+
+    def of_categories(name: str) -> Column:
+        return F.when(F.col("by_category"), F.col(name))
+
+    counts = ("total_transactions", "priced_transactions", "total_units_sold")
+    totals = (
+        monthly_sales(sales, products)
+        .groupingSets(groups, "month_date", "category", "customer_id")
+        .agg((F.grouping("category") == 0).alias("by_category"), *additive_measures({}))
+        .groupBy("month_date")
+        .agg(
+            *(F.sum(of_categories(name)).alias(name) for name in counts),
+            money_sum(of_categories("monthly_revenue")).alias("monthly_revenue"),
+            *_category_revenues(F.col("monthly_revenue"), categories),
+            F.count("customer_id").alias("unique_customers"),
+        )
+    )
+    return trends_from_totals(totals, categories)
 
 
 def approx_trailing_buyers(
@@ -103,7 +124,7 @@ def approx_trailing_buyers(
         .groupBy("category", "month_date")
         .agg(F.count("*").alias("order_count"), distinct_sketch("customer_id").alias("buyers"))
     )
-    months = Window.partitionBy("category").orderBy(_month_number("month_date"))
+    months = Window.partitionBy("category").orderBy(month_index("month_date"))
 
     def trailing(span: int) -> Column:
         merged = F.hll_union_agg("buyers").over(months.rangeBetween(1 - span, 0))
@@ -118,73 +139,6 @@ def approx_trailing_buyers(
     )
 
 
-def cohort_retention(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """For each month's first-time buyers: how many of them buy in each later month."""
-    buying_months = (
-        completed(sales, "customer_id", "order_date", "total_amount")
-        .where(F.col("order_date").isNotNull())
-        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
-        .agg(F.sum("total_amount").alias("revenue"))
-        .join(customers, "customer_id", "left_semi")
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
-    )
-    months_since = _month_number("month") - _month_number("cohort_month")
-    # Everyone in a cohort buys in its first month, so no month has more buyers than that one.
-    cohort_size = F.max("buying_customers").over(Window.partitionBy("cohort_month"))
-    return (
-        buying_months.groupBy("cohort_month", months_since.alias("months_since"))
-        .agg(F.count("*").alias("buying_customers"), money_sum("revenue").alias("revenue"))
-        .select(
-            "cohort_month",
-            "months_since",
-            cohort_size.alias("cohort_size"),
-            "buying_customers",
-            percent("buying_customers", cohort_size).alias("retention_pct"),
-            "revenue",
-        )
-    )
-
-
-def monthly_snapshots(
-    customers: DataFrame, sales: DataFrame, as_of: date, months: int = 24
-) -> DataFrame:
-    """Each buyer's measures as they stood on the last `months` month starts up to `as_of`.
-
-    A sale is counted once, in the first snapshot that sees it. Running totals carry it forward,
-    so the sales are not joined to every snapshot.
-    """
-    last = F.lit(as_of.replace(day=1))
-    first_seen = F.greatest(F.date_add(F.last_day("order_date"), 1), F.add_months(last, 1 - months))
-    history = Window.partitionBy("customer_id").orderBy("valid_from")
-    states = (
-        completed(sales, "customer_id", "order_date", "total_amount")
-        .where(F.col("order_date") < last)
-        .groupBy("customer_id", first_seen.alias("valid_from"))
-        .agg(*order_totals())
-        .join(customers, "customer_id", "left_semi")
-        .withColumns(
-            {
-                "total_orders": F.sum("total_orders").over(history),
-                "total_revenue": F.sum("total_revenue").over(history).cast(MONEY_SUM),
-                "first_order_date": F.min("first_order_date").over(history),
-                "valid_to": F.coalesce(F.add_months(F.lead("valid_from").over(history), -1), last),
-            }
-        )
-    )
-    snapshot_dates = F.sequence("valid_from", "valid_to", F.expr("INTERVAL 1 MONTH"))
-    return (
-        with_cadence(states)
-        .withColumn("snapshot_date", F.explode(snapshot_dates))
-        .select(
-            "snapshot_date",
-            "customer_id",
-            "total_orders",
-            "total_revenue",
-            recency("last_order_date", F.col("snapshot_date")).alias("days_since_last_order"),
-            "purchase_frequency",
-        )
-    )
-
-
-def _month_number(day: str) -> Column:
+def month_index(day: str) -> Column:
+    """A date's month, counted on from year to year."""
     return F.year(day) * 12 + F.month(day)

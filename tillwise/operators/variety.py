@@ -13,27 +13,27 @@ _WORD_BITS = 64
 
 
 class Variety(NamedTuple):
-    """`labels` per product id to join to purchases, and the aggregates that count them."""
+    """The `codes` to derive from a purchase's labels, and the aggregates that count them."""
 
-    labels: DataFrame
+    codes: dict[str, Column]
     counts: list[Column]
 
-
-def by_distinct_counts(products: DataFrame) -> Variety:
-    """Works for any catalogue, but Spark shuffles each purchase three times over, then again."""
-    counts = [F.count_distinct(label).alias(name) for label, name in MEASURES.items()]
-    return Variety(products.select("product_id", *MEASURES), counts)
+    def per_product(self, products: DataFrame) -> DataFrame:
+        """The codes of each product id, to join to purchases."""
+        return products.withColumns(self.codes).select("product_id", *self.codes)
 
 
 def cheapest_for(products: DataFrame) -> Variety:
-    """One bit per label value if the catalogue has few enough, else `by_distinct_counts`.
+    """One bit per label value if the catalogue has few enough, else plain distinct counts.
 
-    Bits are merged by a plain aggregate, which shares its one shuffle with the other totals.
+    Bits are merged by an aggregate that shares its one shuffle with the other totals. For distinct
+    counts, Spark shuffles each purchase three times over, and then again.
     """
     combinations = products.select(*MEASURES).distinct().take(MAX_ENCODED_LABELS + 1)
     if len(combinations) > MAX_ENCODED_LABELS:
-        return by_distinct_counts(products)
-    masks, counts = {}, []
+        counts = [F.count_distinct(label).alias(name) for label, name in MEASURES.items()]
+        return Variety({label: F.col(label) for label in MEASURES}, counts)
+    codes, counts = {}, []
     for label, name in MEASURES.items():
         values = sorted({row[label] for row in combinations} - {None})
         words = {
@@ -42,8 +42,8 @@ def cheapest_for(products: DataFrame) -> Variety:
         }
         ones = (F.coalesce(F.bit_count(F.bit_or(word)), F.lit(0)) for word in words)
         counts.append(sum(ones, F.lit(0)).cast("long").alias(name))
-        masks |= words
-    return Variety(products.withColumns(masks).select("product_id", *masks), counts)
+        codes |= words
+    return Variety(codes, counts)
 
 
 def _bit_of(label: str, values: list[str]) -> Column:

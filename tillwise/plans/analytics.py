@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.draws import stable_id
 from tillwise.models import churn, clusters
+from tillwise.models.forest import Forest
 from tillwise.models.inputs import CHURN_FEATURES, active_features
 from tillwise.operators import insights, lifetime_value, rfm
 from tillwise.operators.scoring import score_columns
 from tillwise.schemas import CUSTOMER_SEGMENTS, MONEY, Shop
+from tillwise.scratch import materialize
 from tillwise.session import side_by_side
 from tillwise.sources import documents
-from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import SEGMENTS, Warehouse
 
 INSIGHTS_FILE = "customer_insights.json"
@@ -26,15 +27,14 @@ ANALYSIS_COLUMNS = (*CHURN_FEATURES, "priced_orders", "customer_lifetime_days",
 
 @dataclass(frozen=True)
 class Analysis:
-    """The active customers with everything known about them, and the two models behind it."""
+    """The active customers with everything known about them, and the churn model behind it."""
 
     customers: DataFrame
-    churn_model: churn.ChurnModel | None
-    cluster_model: clusters.ClusterModel | None
+    churn_model: Forest | None
 
     def clustered(self) -> DataFrame:
-        """The customers with their cluster; none without a model."""
-        return clusters.with_clusters(self.customers, self.cluster_model)
+        """The customers that have a cluster: all of them, or none without a model."""
+        return self.customers.where(F.col("cluster_id").isNotNull())
 
     def segments(self, legacy: bool = False) -> DataFrame:
         """The rows of the `customer_segments` table.
@@ -75,7 +75,7 @@ def analyse(shop: Shop, as_of: date, cluster: bool = True) -> Analysis:
     """
     active = active_features(shop, as_of, ANALYSIS_COLUMNS)
 
-    def value_and_risk() -> tuple[DataFrame, churn.ChurnModel | None]:
+    def value_and_risk() -> tuple[DataFrame, Forest | None]:
         model, scored = churn.fit_and_score(churn.with_churn_label(active))
         return churn.with_churn_aware_value(churn.with_high_risk_flag(scored)), model
 
@@ -85,8 +85,12 @@ def analyse(shop: Shop, as_of: date, cluster: bool = True) -> Analysis:
     (valued, churn_model), cluster_model, scores = side_by_side(
         active.sparkSession, [value_and_risk, behaviour, lambda: score_columns(active, rfm.SCORES)]
     )
-    customers = materialize(rfm.with_segment(valued.withColumns(scores)))
-    return Analysis(customers, churn_model, cluster_model)
+    customers = rfm.with_segment(valued.withColumns(scores))
+    if cluster_model:
+        customers = cluster_model.assign(customers)
+    else:
+        customers = customers.withColumn("cluster_id", F.lit(None).cast("int"))
+    return Analysis(materialize(customers), churn_model)
 
 
 def publish_insights(warehouse: Warehouse, analysis: Analysis) -> DataFrame:

@@ -76,8 +76,9 @@ def _store_full_repairs(warehouse: Warehouse, shop: Shop, run: str) -> Shop:
     """Registrations are repaired from the stored sales, so they follow the repaired dates."""
     redated = repairs.fix_prelaunch_sales(shop.sales, shop.products)
     sales = warehouse.table("sales").replace(repairs.fix_revenue_totals(redated), run)
-    customers = repairs.fix_registration_dates(shop.customers, sales)
-    return shop._replace(sales=sales, customers=warehouse.table("customers").replace(customers, run))
+    reregistered = repairs.fix_registration_dates(shop.customers, sales)
+    customers = warehouse.table("customers").replace(reregistered, run)
+    return shop._replace(sales=sales, customers=customers)
 
 
 def _quick_report(before: Shop, after: Shop) -> DataFrame:
@@ -107,10 +108,11 @@ def _quick_report(before: Shop, after: Shop) -> DataFrame:
 
 
 def _full_report(before: Shop, after: Shop) -> DataFrame:
+    earlier = before.customers.select("customer_id", F.col("registration_date").alias("earlier"))
     return one_row(
         quality.violation_counts(before, ("sale_before_launch",)).toDF("sales_redated"),
-        repairs.with_first_sale(before.customers, after.sales).agg(
-            F.count_if(rules.before_registration()).alias("customers_redated")
+        after.customers.join(earlier, "customer_id").agg(
+            F.count_if(F.col("registration_date") != F.col("earlier")).alias("customers_redated")
         ),
         before.sales.agg(F.count(rules.corrected_total()).alias("totals_fixed")),
         quality.gate_passed(after, "consistency", "passed"),

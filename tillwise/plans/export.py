@@ -8,13 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.functions.arithmetic import money_sum
 from tillwise.operators import marts, trends
 from tillwise.operators.combining import stack
 from tillwise.schemas import MONEY_SUM, Shop
+from tillwise.scratch import materialize
 from tillwise.session import side_by_side
-from tillwise.sources import csv_files, files
-from tillwise.sources.scratch import materialize
+from tillwise.sources import csv_files
 from tillwise.sources.warehouse import SEGMENTS, Warehouse
 
 log = logging.getLogger(__name__)

@@ -11,11 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import or_zero
 from tillwise.operators import trends
 from tillwise.operators.combining import add_up, stack
 from tillwise.plans import loading, runs
-from tillwise.sources.scratch import materialize
+from tillwise.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
 
 TRENDS = "monthly_trends"
@@ -84,12 +83,11 @@ def _apply_batch(warehouse: Warehouse, records: DataFrame, label: str) -> None:
     )
 
     buyers = warehouse.table(BUYERS)
-    counted = buyers.read(before=label).withColumnRenamed("sales", "earlier")
+    moves = _sales_per_buyer(changes, F.when(F.col("withdrawn"), -1).otherwise(1))
+    # Unlike an outer join, a semi-join lets a small batch be broadcast to the stored counts.
+    counted = buyers.read(before=label).join(moves, BUYER, "left_semi")
     recounted = materialize(
-        _sales_per_buyer(changes, F.when(F.col("withdrawn"), -1).otherwise(1))
-        .join(counted, BUYER, "left")
-        .withColumn("earlier", or_zero("earlier"))
-        .withColumn("sales", F.col("earlier") + F.col("sales"))
+        add_up(stack(moves, counted.withColumn("earlier", F.col("sales"))), *BUYER)
     )
     gained = (F.col("sales") > 0).cast("int") - (F.col("earlier") > 0).cast("int")
     _store_totals(

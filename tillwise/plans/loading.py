@@ -9,15 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.functions.arithmetic import money_sum
 from tillwise.operators import deliveries
 from tillwise.operators.combining import stack
 from tillwise.operators.quality import join_coverage
 from tillwise.schemas import DATE, KEYS, REVIEWS, TABLES, as_text
+from tillwise.scratch import materialize
 from tillwise.session import side_by_side
-from tillwise.sources import csv_files, files
+from tillwise.sources import csv_files
 from tillwise.sources.dataset import DELIVERY_PREFIX
-from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
 

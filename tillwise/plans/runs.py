@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from tillwise.sources import files
+from tillwise import files
 from tillwise.sources.warehouse import Warehouse
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import insights
 from tillwise.plans import analytics, refresh
 from tillwise.queries import REFRESH_DATE, REPORT_DATE
+from tillwise.scratch import scratch_path
 from tillwise.sources.dataset import read_deliveries
-from tillwise.sources.scratch import scratch_path
 from tillwise.sources.warehouse import SEGMENTS, Warehouse
 
 

@@ -5,19 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.models import churn
-from tillwise.models.inputs import active_features
+from tillwise.models.inputs import CHURN_FEATURES, active_features
 from tillwise.operators.features import active_customers
 from tillwise.plans.analytics import ANALYSIS_COLUMNS
 from tillwise.queries import REPORT_DATE
 from tillwise.queries import sql_parts as sql
+from tillwise.scratch import materialize
 from tillwise.sources.dataset import read_shop
-from tillwise.sources.scratch import materialize
 
 
 def _labelled(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     shop = read_shop(spark, data_dir)
     active = active_customers(shop.customers, shop.sales, as_of)
-    return churn.with_churn_label(materialize(active.select("customer_id", "days_since_last_order")))
+    recency = materialize(active.select("customer_id", "days_since_last_order"))
+    return churn.with_churn_label(recency)
 
 
 def _scored(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
@@ -54,13 +55,14 @@ def churn_training_split(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Labelled customers split 70/30 within each class, with weights that balance the classes."""
-    weighted = churn.with_class_weights(churn.with_training_split(_labelled(spark, data_dir, as_of)))
+    split = churn.with_training_split(_labelled(spark, data_dir, as_of))
+    weighted = churn.with_class_weights(split)
     return weighted.select("customer_id", churn.LABEL, "split_name", "class_weight")
 
 
 def churn_scores(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Every active customer's churn probability by a newly trained forest."""
-    scored = churn.with_probability(_scored(spark, data_dir, as_of))
+    scored = churn.scored_only(_scored(spark, data_dir, as_of))
     return scored.select("customer_id", churn.LABEL, "split_name", "churn_probability")
 
 
@@ -73,13 +75,14 @@ def churn_feature_importance(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """The features that the churn model relies on, most important first."""
-    return churn.feature_importance(spark, churn.train(read_shop(spark, data_dir), as_of))
+    active = active_features(read_shop(spark, data_dir), as_of, CHURN_FEATURES)
+    return churn.feature_importance(spark, churn.train(active))
 
 
 def high_risk_customers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Active customers, flagged if they are both valuable and likely to churn."""
     flagged = churn.with_high_risk_flag(_scored(spark, data_dir, as_of))
-    return churn.with_probability(flagged).select(
+    return churn.scored_only(flagged).select(
         "customer_id",
         "total_revenue",
         "churn_probability",
@@ -108,6 +111,6 @@ def churn_aware_lifetime_value(
 def churn_forward_model(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The probability of buying nothing in the last 180 days, predicted from earlier data only."""
     _, scored = churn.fit_and_score(churn.forward_examples(read_shop(spark, data_dir), as_of))
-    return churn.with_probability(scored).select(
+    return churn.scored_only(scored).select(
         "customer_id", "days_since_last_order", churn.LABEL, "split_name", "churn_probability"
     )

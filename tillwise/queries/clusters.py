@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.models import clusters, inputs
 from tillwise.models.inputs import CHURN_FEATURES, CLUSTER_FEATURES
 from tillwise.operators import features, rfm
-from tillwise.plans import loading
+from tillwise.plans import loading, saved_models
 from tillwise.queries import REFRESH_DATE, REPORT_DATE
 from tillwise.queries.customers import CUSTOMER_FEATURES_SQL
 from tillwise.session import side_by_side
@@ -89,14 +89,12 @@ def rfm_seeded_clusters(spark: SparkSession, data_dir: str, as_of: date = REPORT
 def cluster_scoring_saved_model(
     spark: SparkSession, data_dir: str, fitted_on: date = REPORT_DATE, as_of: date = REFRESH_DATE
 ) -> DataFrame:
-    """Each customer's cluster when the model was fitted, and by the saved model after deliveries."""
+    """Each customer's cluster at fitting time, and by the saved model after the deliveries."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    saved = warehouse.table("cluster_model")
 
     def fit_and_save() -> DataFrame:
         active = _active(spark, data_dir, fitted_on)
-        if model := clusters.fit_cluster_model(active):
-            model.save(saved)
+        saved_models.train_clusters(warehouse, active)
         return active
 
     def merge_and_measure() -> DataFrame:
@@ -105,5 +103,4 @@ def cluster_scoring_saved_model(
         return inputs.active_features(warehouse.shop(), as_of, CLUSTER_FEATURES)
 
     before, now = side_by_side(spark, [fit_and_save, merge_and_measure])
-    reloaded = clusters.ClusterModel.load(saved) if saved.history() else None
-    return clusters.cluster_changes(before, now, reloaded)
+    return clusters.cluster_changes(before, now, saved_models.cluster_model(warehouse))

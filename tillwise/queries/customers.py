@@ -1,13 +1,14 @@
-"""Customer features, RFM segments and lifetime value."""
+"""Customer features, RFM segments, lifetime value and the customer lifecycle."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import features, lifetime_value, rfm, trends
+from tillwise.operators import features, lifecycle, lifetime_value, profiling, rfm
 from tillwise.operators.quantiles import approx_quantiles
 from tillwise.queries import REPORT_DATE
 from tillwise.queries import sql_parts as sql
+from tillwise.scratch import materialize
 from tillwise.sources.dataset import read_shop, read_table
 
 HALF_A_YEAR_EARLIER = date(2025, 1, 1)
@@ -92,7 +93,7 @@ def customer_monthly_snapshots(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Each buyer's recency, frequency and revenue as they stood on the last 24 month starts."""
-    return trends.monthly_snapshots(*_customers_and_sales(spark, data_dir), as_of)
+    return lifecycle.monthly_snapshots(*_customers_and_sales(spark, data_dir), as_of)
 
 
 CUSTOMER_MONTHLY_SNAPSHOTS_SQL = f"""
@@ -217,6 +218,37 @@ RIGHT JOIN {_scored(sql.active_customers(only_earlier_sales=True))} b USING (cus
 GROUP BY from_segment, to_segment"""
 
 
+def segment_demographics(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Whether a customer's RFM segment depends on their country, age group or gender."""
+    attributes = ["country", "age_group", "gender"]
+    active = _active(spark, data_dir, as_of).select(*attributes, *rfm.MEASURES)
+    segmented = rfm.with_rfm(materialize(active))
+    return profiling.independence_tests(segmented, "rfm_segment", attributes)
+
+
+SEGMENT_DEMOGRAPHICS_SQL = f"""
+WITH people AS (
+    SELECT rfm_segment, attribute, [value] AS value
+    FROM (FROM ({RFM_SEGMENTS_SQL}) JOIN shop_customers USING (customer_id))
+    UNPIVOT INCLUDE NULLS (value FOR attribute IN (country, age_group, gender))),
+cells AS (
+    SELECT *, with_value * in_segment / n AS expected
+    FROM (SELECT attribute, value, count(*) AS with_value FROM people GROUP BY ALL)
+    JOIN (SELECT attribute, rfm_segment, count(*) AS in_segment FROM people GROUP BY ALL)
+        USING (attribute)
+    JOIN (SELECT attribute, count(*) AS n FROM people GROUP BY ALL) USING (attribute)
+    LEFT JOIN (SELECT *, count(*) AS observed FROM people GROUP BY ALL)
+        USING (attribute, value, rfm_segment))
+SELECT attribute, n AS row_count,
+    sum((coalesce(observed, 0) - expected) ** 2 / expected) AS chi_square,
+    (count(DISTINCT value) - 1) * (count(DISTINCT rfm_segment) - 1) AS degrees_of_freedom,
+    sqrt(chi_square / n / nullif(least(count(DISTINCT value), count(DISTINCT rfm_segment)) - 1, 0))
+        AS cramers_v
+FROM cells GROUP BY attribute, n"""
+
+
 def approx_rfm_edges(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """One-pass estimates of the quantiles behind RFM scores, churn labels and the value bar."""
     percents = (20, 40, 60, 70, 75, 80)
@@ -224,27 +256,6 @@ def approx_rfm_edges(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
     return edges.toDF("measure_name", "quantile_pct", "customer_count", "edge_value")
 
 
-def _valued(customers: str) -> str:
-    """The customers with their lifetime values by the recency rule."""
-    at_own_pace = sql.rounded(
-        "total_revenue * (predicted_lifetime_months * total_orders * 30)::INT",
-        "priced_orders * lifetime_days",
-    )
-    at_least_pace = sql.rounded("total_revenue * predicted_lifetime_months", "priced_orders * 10")
-    return f"""(
-SELECT *, total_revenue AS historical_clv,
-    greatest(purchase_frequency, 0.1) AS predicted_monthly_orders,
-    CASE WHEN days_since_last_order < 90 THEN 24 WHEN days_since_last_order < 180 THEN 12 ELSE 6 END
-        AS predicted_lifetime_months,
-    coalesce(if(300 * total_orders > lifetime_days, {at_own_pace}, {at_least_pace}), 0)
-        AS predicted_clv,
-    (historical_clv + predicted_clv)::DECIMAL(22, 2) AS total_clv,
-    CASE WHEN total_clv >= 5000 THEN 'Platinum' WHEN total_clv >= 2000 THEN 'Gold'
-        WHEN total_clv >= 1000 THEN 'Silver' WHEN total_clv >= 500 THEN 'Bronze' ELSE 'Basic' END
-        AS clv_tier
-FROM {customers})"""
-
-
 def customer_lifetime_value(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -263,7 +274,7 @@ def customer_lifetime_value(
 CUSTOMER_LIFETIME_VALUE_SQL = f"""
 SELECT customer_id, historical_clv, predicted_monthly_orders, predicted_lifetime_months,
     predicted_clv, total_clv, clv_tier
-FROM {_valued(sql.active_customers())}"""
+FROM {sql.valued(sql.active_customers())}"""
 
 
 def clv_tier_summary(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -296,7 +307,7 @@ FROM (
          WHERE s.customer_id = c.customer_id
             AND order_date >= DATE '{A_YEAR_EARLIER}' AND order_date < DATE '{REPORT_DATE}')
             AS actual
-    FROM {_valued(sql.active_customers(A_YEAR_EARLIER, only_earlier_sales=True))} c)
+    FROM {sql.valued(sql.active_customers(A_YEAR_EARLIER, only_earlier_sales=True))} c)
 GROUP BY clv_tier"""
 
 
@@ -315,7 +326,7 @@ FROM {sql.active_customers()} WINDOW best AS (ORDER BY total_revenue DESC, custo
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers keep buying."""
-    return trends.cohort_retention(*_customers_and_sales(spark, data_dir))
+    return lifecycle.cohort_retention(*_customers_and_sales(spark, data_dir))
 
 
 COHORT_RETENTION_SQL = f"""
@@ -329,3 +340,39 @@ SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months
     count(DISTINCT customer_id) AS buying_customers,
     100 * buying_customers / cohort_size AS retention_pct, {sql.total("total_amount")} AS revenue
 FROM sales JOIN cohorts USING (cohort_month) GROUP BY cohort_month, months_since, cohort_size"""
+
+
+def customer_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new registrations ever bought, and how soon."""
+    return lifecycle.activation_by_month(*_customers_and_sales(spark, data_dir))
+
+
+CUSTOMER_ACTIVATION_SQL = f"""
+SELECT date_trunc('month', registration_date)::DATE AS registration_month,
+    count(DISTINCT customer_id) AS registered,
+    count(DISTINCT customer_id) FILTER (sale_id IS NOT NULL) AS activated,
+    count(DISTINCT customer_id) FILTER (order_date <= registration_date + 30) AS within_30_days,
+    count(DISTINCT customer_id) FILTER (order_date <= registration_date + 90) AS within_90_days,
+    100 * activated / registered AS activation_pct
+FROM shop_customers LEFT JOIN {sql.COMPLETED} USING (customer_id) GROUP BY registration_month"""
+
+
+def return_after_silence(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """How often customers bought again after being silent for a month, and up to a year."""
+    return lifecycle.return_after_silence(*_customers_and_sales(spark, data_dir), as_of)
+
+
+RETURN_AFTER_SILENCE_SQL = f"""
+WITH days AS (
+    SELECT DISTINCT customer_id, order_date FROM {sql.COMPLETED}
+    JOIN shop_customers USING (customer_id) WHERE order_date < DATE '{REPORT_DATE}'),
+gaps AS (
+    SELECT b.order_date AS ended, coalesce(ended, DATE '{REPORT_DATE}') - a.order_date AS length
+    FROM days a
+    ASOF LEFT JOIN days b ON a.customer_id = b.customer_id AND a.order_date < b.order_date)
+SELECT silent_days, count(length) AS silences, count(ended) AS returned,
+    100 * returned / nullif(silences, 0) AS return_pct
+FROM unnest({list(lifecycle.SILENCES)}) AS bars(silent_days) LEFT JOIN gaps ON length > silent_days
+GROUP BY silent_days HAVING EXISTS (FROM gaps)"""

@@ -11,8 +11,8 @@ from tillwise.queries import REPORT_DATE
 from tillwise.queries import sql_parts as sql
 from tillwise.queries.customers import CUSTOMER_LIFETIME_VALUE_SQL
 from tillwise.queries.loading import MERGE_SALES_DELIVERIES_SQL
+from tillwise.scratch import scratch_path
 from tillwise.sources.dataset import read_delivery, read_shop
-from tillwise.sources.scratch import scratch_path
 from tillwise.sources.warehouse import SEGMENTS, Warehouse
 
 
@@ -107,7 +107,8 @@ def geographic_performance(
 ) -> DataFrame:
     """The country extract, with lifetime values by the recency rule, which needs no model."""
     shop = read_shop(spark, data_dir)
-    everyone = shop.customers.join(features.customer_order_totals(shop.sales), "customer_id", "left")
+    totals = features.customer_order_totals(shop.sales)
+    everyone = shop.customers.join(totals, "customer_id", "left")
     valued = lifetime_value.with_lifetime_value(features.with_measures(everyone, as_of))
     rows = marts.geographic_performance(valued.withColumn("lifetime_value", F.col("total_clv")))
     return _exported(rows, "geographic_performance")

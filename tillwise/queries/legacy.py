@@ -1,16 +1,20 @@
 """Figures as older reports computed them, for reconciling past dashboards with today's.
 
-Those reports joined sales, reviews and customers row by row before aggregating, which inflates
-or reweights the result. The SQL here does just that; the queries get the same figures from
-per-key totals.
+Most of those reports joined sales, reviews and customers row by row before aggregating, which
+inflates or reweights the result. The SQL here does just that; the queries get the same figures
+from per-key totals.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import features, marts, products, reports
+from tillwise.operators import features, lifetime_value, marts, products, quality, reports
+from tillwise.queries import REPORT_DATE
 from tillwise.queries import sql_parts as sql
 from tillwise.queries.dashboards import PRODUCT_PERFORMANCE_SQL
+from tillwise.queries.quality import PURCHASES_BEFORE_REGISTRATION_SQL
 from tillwise.sources.dataset import read_shop
 
 
@@ -96,3 +100,30 @@ FROM shop_customers LEFT JOIN (
     SELECT *, coalesce(sum(total_amount) OVER (PARTITION BY customer_id), 0) AS spent
     FROM {sql.COMPLETED}) USING (customer_id)
 GROUP BY country HAVING count(DISTINCT customer_id) >= 100"""
+
+
+def legacy_registration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases before registration, overlooking every customer with a null in any column."""
+    shop = read_shop(spark, data_dir)
+    return quality.purchases_before_registration(shop.sales, shop.customers, legacy=True)
+
+
+LEGACY_REGISTRATION_CHECK_SQL = f"""
+FROM ({PURCHASES_BEFORE_REGISTRATION_SQL})
+SEMI JOIN (FROM shop_customers WHERE COLUMNS(*) IS NOT NULL) USING (customer_id)"""
+
+
+def legacy_lifetime_value(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Churn-aware lifetime values as they came out while no churn score reached the rule."""
+    shop = read_shop(spark, data_dir)
+    active = features.active_customers(shop.customers, shop.sales, as_of)
+    unscored = active.withColumn("churn_probability", F.lit(0.0))
+    valued = lifetime_value.with_lifetime_value(unscored, lifetime_value.months_by_churn_risk())
+    return valued.select("customer_id", "predicted_lifetime_months", "total_clv", "clv_tier")
+
+
+LEGACY_LIFETIME_VALUE_SQL = f"""
+SELECT customer_id, predicted_lifetime_months, total_clv, clv_tier
+FROM {sql.valued(sql.active_customers(), months_if_long_silent=12)}"""

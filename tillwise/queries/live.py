@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.models import churn
-from tillwise.models.inputs import CHURN_FEATURES
+from tillwise.models.inputs import CHURN_FEATURES, active_features
 from tillwise.operators.features import customer_features
+from tillwise.plans import saved_models
 from tillwise.queries import REPORT_DATE
 from tillwise.queries import sql_parts as sql
 from tillwise.queries.cleaning import QUICK_FIX_REVIEWS_SQL
@@ -98,10 +98,9 @@ def stream_churn_scoring(
 ) -> DataFrame:
     """Features and churn probabilities, kept current by a saved model; no rows without a model."""
     inbox, warehouse = _replay(spark, data_dir, "sales")
-    model = churn.train(warehouse.shop(), as_of)
+    saved_models.train_churn(warehouse, active_features(warehouse.shop(), as_of, CHURN_FEATURES))
+    model = saved_models.churn_model(warehouse)
     if model is None:
         nobody = customer_features(warehouse.shop(), as_of).limit(0)
         return nobody.select("customer_id", *CHURN_FEATURES, F.lit(0.0).alias("churn_probability"))
-    path = f"{warehouse.root}/churn_model"
-    model.save(path)
-    return live_tables.score_churn(inbox, warehouse, churn.ChurnModel.load(path), as_of)
+    return live_tables.score_churn(inbox, warehouse, model, as_of)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import campaigns, products, reports, rfm
+from tillwise.operators import cross_sell, products, reports, rfm
 from tillwise.queries import REPORT_DATE
 from tillwise.queries import sql_parts as sql
 from tillwise.queries.customers import RFM_SEGMENTS_SQL
@@ -111,7 +111,7 @@ def segment_top_products(
     """The ten products that most customers of each RFM segment buy."""
     shop = read_shop(spark, data_dir)
     segmented = rfm.rfm_customers(shop.customers, shop.sales, as_of)
-    return campaigns.segment_top_products(segmented, shop.sales, shop.products)
+    return products.segment_top_products(segmented, shop.sales, shop.products)
 
 
 SEGMENT_TOP_PRODUCTS_SQL = f"""
@@ -131,7 +131,7 @@ FROM bought QUALIFY product_rank <= 10"""
 
 def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five others that its buyers most often buy too."""
-    return campaigns.cross_sell_pairs(read_shop(spark, data_dir))
+    return cross_sell.cross_sell_pairs(read_shop(spark, data_dir))
 
 
 CROSS_SELL_PAIRS_SQL = f"""

@@ -47,6 +47,27 @@ def active_customers(as_of: date = REPORT_DATE, only_earlier_sales: bool = False
     GROUP BY customer_id, country, registration_date)"""
 
 
+def valued(customers: str, months_if_long_silent: int = 6) -> str:
+    """The customers with their lifetime values by the recency rule."""
+    at_own_pace = rounded(
+        "total_revenue * (predicted_lifetime_months * total_orders * 30)::INT",
+        "priced_orders * lifetime_days",
+    )
+    at_least_pace = rounded("total_revenue * predicted_lifetime_months", "priced_orders * 10")
+    return f"""(
+SELECT *, total_revenue AS historical_clv,
+    greatest(purchase_frequency, 0.1) AS predicted_monthly_orders,
+    CASE WHEN days_since_last_order < 90 THEN 24 WHEN days_since_last_order < 180 THEN 12
+        ELSE {months_if_long_silent} END AS predicted_lifetime_months,
+    coalesce(if(300 * total_orders > lifetime_days, {at_own_pace}, {at_least_pace}), 0)
+        AS predicted_clv,
+    (historical_clv + predicted_clv)::DECIMAL(22, 2) AS total_clv,
+    CASE WHEN total_clv >= 5000 THEN 'Platinum' WHEN total_clv >= 2000 THEN 'Gold'
+        WHEN total_clv >= 1000 THEN 'Silver' WHEN total_clv >= 500 THEN 'Bronze' ELSE 'Basic' END
+        AS clv_tier
+FROM {customers})"""
+
+
 def rating_band(rating: str) -> str:
     """The band of a mean rating."""
     return f"""CASE WHEN {rating} >= 4.5 THEN 'Excellent' WHEN {rating} >= 4 THEN 'Good'

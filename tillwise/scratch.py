@@ -6,7 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources import files
+from tillwise import files
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise import files
 from tillwise.schemas import as_text
-from tillwise.sources import files
-from tillwise.sources.scratch import materialize
+from tillwise.scratch import materialize
 
 DIALECT = {
     "escape": '"',

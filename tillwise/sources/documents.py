@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.sources import files
+from tillwise import files
 
 
 def write_document(row: DataFrame, path: str) -> None:

@@ -20,7 +20,7 @@ from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import with_rank
 from tillwise.operators.repairs import drop_unlinked
 from tillwise.schemas import MONEY, SALES, Shop
-from tillwise.sources.scratch import materialize
+from tillwise.scratch import materialize
 
 # Per category: the lowest and the highest list price.
 PRICE_RANGES = {

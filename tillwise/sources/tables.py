@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise import files
 from tillwise.operators.combining import stack
 from tillwise.operators.ranking import top_ranked
-from tillwise.sources import files
 
 # Kinds of write. The first two hold the whole table, and a compacted one holds each key once.
 REPLACED, COMPACTED, APPENDED, UPSERTED = "replaced", "compacted", "appended", "upserted"
@@ -127,7 +127,8 @@ class Table:
             return stack(*parts)
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self._scan()
+        # The limit lets Spark drop joins with a table that is known to be empty.
+        return self._scan().limit(0)
 
     def _merge(self, stored: DataFrame, *upserts: DataFrame) -> DataFrame:
         if self.combine:

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise import files
 from tillwise.operators import deliveries, features
 from tillwise.schemas import (
     CUSTOMER_SEGMENTS,
@@ -20,9 +21,9 @@ from tillwise.schemas import (
     schema_of,
     stamped,
 )
+from tillwise.scratch import scratch_path
 from tillwise.session import side_by_side
-from tillwise.sources import dataset, files
-from tillwise.sources.scratch import scratch_path
+from tillwise.sources import dataset
 from tillwise.sources.tables import Table
 
 SEGMENTS = "customer_segments"

@@ -8,9 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.sources.scratch import scratch_path
+from tillwise.scratch import scratch_path
 from tillwise.sources.tables import Table
 
+# State grows with customers and sales, so it is kept off the heap unless the session says
+# otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -27,7 +37,7 @@ class Inbox:
     poll_every: str | None = None
 
     def in_batches(self, count: int) -> "Inbox":
-        """An inbox that delivers what has arrived in at least `count` batches, to replay history.
+        """An inbox that delivers what has arrived in about `count` batches, to replay history.
 
         The rows are copied only if they lie in too few files for that.
         """
@@ -36,7 +46,7 @@ class Inbox:
             inbox = replace(self, folder=scratch_path(self.spark, "replay"))
             rows_per_file = math.ceil(history.count() / count)
             history.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox.folder)
-        share = max(1, len(inbox.arrived().inputFiles()) // count)
+        share = max(1, round(len(inbox.arrived().inputFiles()) / count))
         return replace(inbox, files_per_batch=min(share, self.files_per_batch))
 
     def arrived(self) -> DataFrame:
@@ -68,6 +78,8 @@ class Inbox:
             else:
                 (store or table.upsert)(batch, label)
 
+        for setting, default in STATE_DEFAULTS.items():
+            self.spark.conf.set(setting, self.spark.conf.get(setting, default))
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         (
             updates.writeStream.outputMode("update")

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money_sum, sum_or_zero
-from tillwise.models.churn import ChurnModel
+from tillwise.models import churn
+from tillwise.models.forest import Forest
 from tillwise.models.inputs import CHURN_FEATURES
 from tillwise.operators import deliveries, features, products, quality, trends, variety
 from tillwise.operators.combining import add_up, stack
 from tillwise.schemas import SALES
+from tillwise.scratch import materialize
 from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.inbox import Inbox, first_sightings
@@ -53,9 +55,11 @@ def monitor_quality(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
         return quality.daily_sales_quality(sales, shop.products, shop.customers)
 
     table = warehouse.table("live_sales_quality", schema=counts(shop.sales.limit(0)).schema)
-    return inbox.feed(
-        inbox.stream(), table, lambda sales, label: _add_to(table, counts(sales), label, "order_date")
-    )
+
+    def store(sales: DataFrame, label: str) -> None:
+        _add_to(table, counts(sales), label, "order_date")
+
+    return inbox.feed(inbox.stream(), table, store)
 
 
 def track_customer_stats(inbox: Inbox, warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -105,17 +109,20 @@ def track_monthly_revenue(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def score_churn(inbox: Inbox, warehouse: Warehouse, model: ChurnModel, as_of: date) -> DataFrame:
+def score_churn(inbox: Inbox, warehouse: Warehouse, model: Forest, as_of: date) -> DataFrame:
     """Keep the features and churn probability of active customers, rescoring those who buy.
 
     Totals are kept per customer, category and brand. They add up across batches, and still tell
     how many different categories and brands a customer has bought.
     """
     shop = warehouse.shop()
-    labels, label_counts = variety.by_distinct_counts(shop.products)
+    catalogue = shop.products.select("product_id", *variety.MEASURES)
+    labels = variety.cheapest_for(catalogue)
+    registered = shop.customers.select("customer_id", "registration_date")
+    reviewers = materialize(features.with_review_stats(registered, shop.reviews))
 
     def totals(sales: DataFrame) -> DataFrame:
-        purchases = features.labelled_purchases(sales, labels)
+        purchases = features.labelled_purchases(sales, catalogue)
         return purchases.groupBy("customer_id", *variety.MEASURES).agg(*features.order_totals())
 
     no_sales = shop.sales.limit(0)
@@ -126,12 +133,13 @@ def score_churn(inbox: Inbox, warehouse: Warehouse, model: ChurnModel, as_of: da
         per_buyer = (
             history.read()
             .join(buyers, "customer_id", "left_semi")
+            .withColumns(labels.codes)
             .groupBy("customer_id")
-            .agg(*features.combined_order_totals(), *label_counts)
+            .agg(*features.combined_order_totals(), *labels.counts)
         )
-        current = features.features_from_totals(shop.customers, per_buyer, shop.reviews, as_of)
+        current = features.features_from_totals(reviewers, per_buyer, as_of)
         active = current.where(F.col("total_orders") > 0)
-        return model.score(active.select("customer_id", *CHURN_FEATURES))
+        return churn.score(model, active.select("customer_id", *CHURN_FEATURES))
 
     table = warehouse.table("live_churn_scores", schema=scores(no_sales).schema)
 
