@@ -86,6 +86,19 @@ def test_a_reloaded_model_gives_the_same_scores(fitted, tmp_path):
     assert tuples(churn.score(reloaded, scored.drop("churn_probability"))) == tuples(scored)
 
 
+def test_scoring_by_cell_gives_the_same_scores(fitted):
+    model, scored = fitted
+    by_cell = churn.score(model, scored.drop("churn_probability"), by_cell=True)
+    assert tuples(by_cell) == tuples(scored)
+
+
+def test_identical_customers_give_a_forest_without_splits(spark):
+    alike = labelled(spark, 120, 0).withColumns(dict.fromkeys(CHURN_FEATURES, F.lit(1)))
+    model, scored = churn.fit_and_score(alike)
+    assert set(model.importances().values()) == {0}
+    assert tuples(scored.select("churn_probability").distinct()) == [(0,)]
+
+
 def test_held_out_rows_are_not_trained_on(spark):
     split = labelled(spark, 70, 30).withColumn(
         "split_name", F.when(F.col(churn.LABEL) == 1, "test").otherwise("train")

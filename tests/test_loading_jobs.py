@@ -19,7 +19,11 @@ def write_input(path, table, *lines):
     path.write_bytes("\n".join([",".join(TABLES[table].names), *lines]).encode())
 
 
-def test_a_restarted_load_appends_nothing_twice_and_reports_missing_inputs(warehouse, tmp_path):
+@pytest.mark.parametrize("unsplit_bytes", [10**9, 0], ids=["small files", "large files"])
+def test_a_restarted_load_appends_nothing_twice_and_reports_missing_inputs(
+    warehouse, tmp_path, monkeypatch, unsplit_bytes
+):
+    monkeypatch.setattr(loading, "MAX_UNSPLIT_BYTES", unsplit_bytes)
     inputs = tmp_path / "inputs"
     write_input(
         inputs / "products.csv",

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, assert_same, settings
 from tillwise import scratch
-from tillwise.operators import features, joins, lifecycle, marts, quality, trends
+from tillwise.operators import features, joins, lifecycle, marts, quality, ranking, trends
 from tillwise.operators.joins import lookup
-from tillwise.operators.ranking import top_ranked
 from tillwise.sources.dataset import read_shop
 
 
@@ -60,9 +59,25 @@ def test_a_shuffled_dimension_is_hashed_only_while_its_parts_are_small(
         assert "SortMergeJoin" in plan_of(lookup(facts, {"key": dimension}))
 
 
+def test_ranking_splits_a_large_group_of_tied_rows(spark, lopsided, monkeypatch):
+    slices = []
+
+    def recording(rows):
+        slices.append(scratch.materialize(rows))
+        return slices[-1]
+
+    monkeypatch.setattr(ranking, "materialize", recording)
+    with settings(spark, NO_BROADCAST):
+        ranked = ranking.with_rank(lopsided[0], ["key"], "place")
+    assert slices[-1].groupBy("_slice").count().agg(F.max("count")).first()[0] < 60_000 / 5
+    places = ranked.where("key = 7").agg(F.min("place"), F.max("place"), F.count_distinct("place"))
+    assert places.first() == (20_003, 40_003, 20_001)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS side", "id")
-    assert "row_number(), 3, Partial" in plan_of(top_ranked(rows, ["id"], 3, "place", ["side"]))
+    leaders = ranking.top_ranked(rows, ["id"], 3, "place", ["side"])
+    assert "row_number(), 3, Partial" in plan_of(leaders)
 
 
 def test_features_take_one_narrow_filtered_scan_and_one_shuffle_per_table(spark, sample_dir):

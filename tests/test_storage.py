@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
-from tests.support import Stopped, assert_same, tuples
+from tests.support import Stopped, assert_same, settings, tuples
 from tillwise import files
 from tillwise.schemas import TEXT, schema_of
 from tillwise.sources import csv_files, documents, tables
@@ -86,7 +86,7 @@ def test_publishing_keeps_the_earlier_edition_until_the_next_is_complete(spark,
 
 
 def test_any_text_survives_a_csv_file(spark, tmp_path):
-    rows = [(a, b, "#x") for a in TEXTS for b in TEXTS]
+    rows = [(a, b, "#x") for a in TEXTS for b in [*TEXTS, '\0"', '""', "\uffff"]]
     csv_files.write_csv(spark.createDataFrame(rows, THREE_TEXTS), str(tmp_path / "texts"))
     expected = spark.createDataFrame([[v or None for v in row] for row in rows], THREE_TEXTS)
     assert_same(csv_files.read_csv(spark, str(tmp_path / "texts"), THREE_TEXTS), expected)
@@ -101,9 +101,40 @@ def test_a_csv_file_with_other_columns_is_refused(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path), THREE_TEXTS).collect()
 
 
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_split_even_within_quoted_line_breaks(spark, tmp_path, line_end):
+    rows = [(a, b, "#x") for a in TEXTS for b in TEXTS] + [('"\n\n' * 600, "\n", '\n"\r')]
+    for name in ("one.csv", "two.csv"):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8") as text:
+            csv.writer(text, lineterminator=line_end).writerows([THREE_TEXTS.names, *rows, []])
+    expected = spark.createDataFrame([[v or None for v in row] for row in rows * 2], THREE_TEXTS)
+    with settings(spark, SMALL_BLOCKS):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        assert_same(csv_files.read_large_csv(spark, str(tmp_path), THREE_TEXTS), expected)
+
+
+# These files are broken on purpose for the test.
+@pytest.mark.parametrize(
+    "text, fault",
+    [
+        ("b,a,c\n1,2,3\n", "an unexpected header"),
+        ('a,b,c\n1,"2,3\n4,5,6\n', "a stray quote"),
+        ('a,b,c\n1,5" disk,3\n4,8" disk,6\n', "a stray quote"),
+    ],
+)
+def test_a_large_file_that_cannot_be_split_safely_is_refused(spark, tmp_path, text, fault):
+    (tmp_path / "input.csv").write_text(text)
+    with pytest.raises(Exception, match=f"input.csv has {fault}"):
+        csv_files.read_large_csv(spark, str(tmp_path), THREE_TEXTS).collect()
+
+
 def test_loose_files_are_read_as_the_csv_module_reads_them(spark, tmp_path):
     dice, accepted, set_aside = random.Random(2), [], []
     pieces = [",", '"', '""', "\\", "\r", "\n", "\r\n", " ", "\t", "#", "é", "😀", "text"]
+    pieces += ["\0", "\u2028", "\uffff"]
     for number in range(40):
         name, lines = f"file {number}+%é.csv", ["a,b,c"]
         for _ in range(dice.randrange(12)):

@@ -8,6 +8,7 @@ from tillwise.models import churn
 from tillwise.models.inputs import CHURN_FEATURES, active_features
 from tillwise.queries import REPORT_DATE, live
 from tillwise.schemas import DELIVERIES, SALES, TABLES
+from tillwise.sources import tables
 from tillwise.sources.dataset import delivery_path, table_path
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import live_tables
@@ -79,6 +80,14 @@ def test_other_readers_see_a_live_table_with_its_upserts_merged(warehouse):
     assert_same(warehouse.sql("SELECT * FROM live_customer_stats"), stats)
 
 
+def test_a_stream_carries_on_through_compactions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 1)
+    inbox = Inbox(spark, table_path(warehouse.source, "sales"), SALES).in_batches(5)
+    expected = sql(warehouse.source, live.STREAM_CUSTOMER_STATS_SQL)
+    assert_same(customer_stats(inbox, warehouse), expected)
+    assert warehouse.table("live_customer_stats").superseded()
+
+
 def test_live_churn_scores_end_up_equal_to_batch_scores(warehouse):
     active = active_features(warehouse.shop(), REPORT_DATE, CHURN_FEATURES)
     model, inbox = churn.train(active), replay(warehouse, "sales")

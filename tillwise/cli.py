@@ -252,7 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--customers", type=int, default=50_000)
     generate.add_argument("--seed", type=int, default=42)
     command(_load, warehouse, folder).add_argument(
-        "--single-line", action="store_true", help="no value holds a line break; split large files"
+        "--single-line", action="store_true", help="no value holds a line break, which reads faster"
     )
     command(_review_files, warehouse, folder)
     command(_merge, warehouse, deliveries).add_argument(

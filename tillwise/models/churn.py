@@ -30,6 +30,8 @@ from tillwise.scratch import materialize
 LABEL = "is_churned"
 # How finely the forest sees its features. Recency tells by far the most about churn.
 RECENCY_BINS, OTHER_BINS = 64, 10
+# From this many customers on, many of them share a cell of those bins.
+SCORE_BY_CELL_FROM = 500_000
 
 
 def with_churn_label(active: DataFrame, min_days: int = 180, quantile: float = 0.75) -> DataFrame:
@@ -103,9 +105,9 @@ def fit(split: DataFrame, features: Sequence[str] = CHURN_FEATURES) -> Forest |
     return Forest.fit(split.where(F.col("split_name") == "train"), LABEL, bins)
 
 
-def score(model: Forest, customers: DataFrame) -> DataFrame:
+def score(model: Forest, customers: DataFrame, by_cell: bool = False) -> DataFrame:
     """Add `churn_probability` to customers that have the model's features."""
-    return model.with_probability(customers, "churn_probability")
+    return model.with_probability(customers, "churn_probability", by_cell)
 
 
 def train(active: DataFrame) -> Forest | None:
@@ -119,7 +121,7 @@ def fit_and_score(labelled: DataFrame) -> tuple[Forest | None, DataFrame]:
     model = fit(split)
     if model is None:
         return None, split.withColumn("churn_probability", F.lit(None).cast("double"))
-    return model, materialize(score(model, split))
+    return model, materialize(score(model, split, split.count() >= SCORE_BY_CELL_FROM))
 
 
 def scored_only(scored: DataFrame) -> DataFrame:

@@ -182,8 +182,8 @@ def customer_features(shop: Shop, as_of: date, min_lifetime_days: int = 1) -> Da
     labels = variety.cheapest_for(shop.products)
     purchases = labelled_purchases(shop.sales, labels.per_product(shop.products))
     totals = purchases.groupBy("customer_id").agg(*order_totals(), *labels.counts)
-    reviewers = with_review_stats(shop.customers, shop.reviews)
-    measured = features_from_totals(reviewers, totals, as_of, min_lifetime_days)
+    customers = with_review_stats(shop.customers, shop.reviews)
+    measured = features_from_totals(customers, totals, as_of, min_lifetime_days)
     return measured.select(*PROFILE_COLUMNS, *MEASURE_COLUMNS, "priced_orders")
 
 
@@ -193,7 +193,7 @@ def with_review_stats(customers: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def features_from_totals(
-    reviewers: DataFrame, totals: DataFrame, as_of: date, min_lifetime_days: int = 1
+    customers: DataFrame, totals: DataFrame, as_of: date, min_lifetime_days: int = 1
 ) -> DataFrame:
     """Features from customers `with_review_stats` and their `order_totals` and `variety` counts."""
     zero_without_activity = (
@@ -205,7 +205,7 @@ def features_from_totals(
         "categories_purchased",
         "brands_purchased",
     )
-    joined = reviewers.join(totals, "customer_id", "left").withColumns(
+    joined = customers.join(totals, "customer_id", "left").withColumns(
         {name: or_zero(name) for name in zero_without_activity}
     )
     return with_measures(joined, as_of, min_lifetime_days)

@@ -18,9 +18,9 @@ def running_totals(
     total of the slices before it. Slices are written down first because Spark picks their
     boundaries by sampling, and both steps must see the same ones.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-    )
+    # Telling tied rows apart by where they were read lets a boundary fall within a large tie.
+    spread = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*order, "_slice")
+    sliced = materialize(spread.withColumn("_slice", F.spark_partition_id()))
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy("_slice")

@@ -15,6 +15,7 @@ from tillwise.operators import trends
 from tillwise.operators.combining import add_up, stack
 from tillwise.plans import loading, runs
 from tillwise.scratch import materialize
+from tillwise.session import side_by_side
 from tillwise.sources.warehouse import Warehouse
 
 TRENDS = "monthly_trends"
@@ -90,14 +91,18 @@ def _apply_batch(warehouse: Warehouse, records: DataFrame, label: str) -> None:
         add_up(stack(moves, counted.withColumn("earlier", F.col("sales"))), *BUYER)
     )
     gained = (F.col("sales") > 0).cast("int") - (F.col("earlier") > 0).cast("int")
-    _store_totals(
-        warehouse,
-        label,
+    parts = [
         warehouse.table(TOTALS).read(before=label),
         changes.groupBy("month_date").agg(*trends.additive_measures(withdrawn=F.col("withdrawn"))),
         recounted.groupBy("month_date").agg(F.sum(gained).alias("unique_customers")),
+    ]
+    side_by_side(
+        warehouse.spark,
+        [
+            lambda: _store_totals(warehouse, label, *parts),
+            lambda: buyers.upsert(recounted.drop("earlier"), label),
+        ],
     )
-    buyers.upsert(recounted.drop("earlier"), label)
     loading.merge_delivery(warehouse, "sales", records, winners)
 
 

@@ -25,6 +25,8 @@ from tillwise.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LOADING_ORDER = (("products", "customers"), ("sales", "reviews"))
+# A larger input file is not left to a single task.
+MAX_UNSPLIT_BYTES = 1 << 30
 # The column whose sum serves as a control total for each table.
 CONTROL_COLUMNS = {"products": "price", "sales": "total_amount", "reviews": "rating"}
 
@@ -52,8 +54,13 @@ def load_dataset(warehouse: Warehouse, folder: str, multiline: bool = True) -> D
         parts = files.matching(spark, f"{path}/[!_.]*") or files.matching(spark, path)
         identity = [(posixpath.basename(part.path), part.size, part.modified) for part in parts]
         label = "input-" + hashlib.sha256(repr(identity).encode()).hexdigest()[:24]
-        records = csv_files.read_csv(spark, path, as_text(TABLES[name]), multiline)
-        append_records(warehouse.table(name), records, name, label)
+        table, columns = warehouse.table(name), as_text(TABLES[name])
+        if table.has(label):
+            log.info("%s has been loaded before", path)
+        elif multiline and max(part.size for part in parts) > MAX_UNSPLIT_BYTES:
+            append_records(table, csv_files.read_large_csv(spark, path, columns), name, label)
+        else:
+            append_records(table, csv_files.read_csv(spark, path, columns, multiline), name, label)
         return name
 
     found = []

@@ -2,22 +2,25 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise import files
-from tillwise.schemas import as_text
+from tillwise.operators.combining import stack
 from tillwise.scratch import materialize
 
 DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 _QUOTED = r'"[^"]*+"'
-# Text up to the next LF or CRLF outside quotes.
+# Text up to the next LF or CRLF outside quotes, and up to the next comma outside quotes.
 _RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n)|")++'
+_FIELD = rf'((?:{_QUOTED}|[^",]++|")*+),'
+_PROPERLY_QUOTED = rf'^(?:(?:(?:{_QUOTED})++|[^",]*+)(?:,|\z))++\z'
 
 
 class CsvRecords(NamedTuple):
@@ -27,22 +30,50 @@ class CsvRecords(NamedTuple):
     set_aside: DataFrame
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Publish rows as a folder of headered parts, whose name order is the rows' order."""
+    with files.publishing(rows.sparkSession, path) as staged:
+        rows.write.options(header=True, **DIALECT).csv(staged)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, multiline: bool = True
 ) -> DataFrame:
     """A file or folder whose header must name the schema's columns in order.
 
-    Values may hold line breaks, at the price of one task per file. If none does, turn off
-    `multiline` so that a large file is split between tasks.
+    Values may hold line breaks, at the price of one task per file. Large files need either
+    `multiline` turned off or `read_large_csv`.
     """
     options = {**DIALECT, "header": True, "enforceSchema": False, "multiLine": multiline}
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Publish rows as a folder of headered parts, whose name order is the rows' order."""
-    with files.publishing(rows.sparkSession, path) as staged:
-        rows.write.options(header=True, **DIALECT).csv(staged)
+def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The fields as text, from files that are split between tasks although values span lines.
+
+    A line continues a record exactly if an odd number of quotes precedes it. So lines are read in
+    parallel, and those of one record are joined again. This costs a shuffle, and relies on proper
+    quoting: a stray quote fails the read, as does a header that differs from the schema.
+    """
+    lines = materialize(_lines_with_quote_counts(spark, path))
+    is_whole = (F.col("toggles") == 0) & (F.col("toggles_before") % 2 == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
+    joined = (
+        lines.where(~is_whole)
+        .groupBy("file", F.floor(F.col("toggles_before") / 2))
+        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("value"))
+    )
+    record, is_header = F.col("record"), F.col("is_header")
+    is_expected = F.replace(record, F.lit('"')) == ",".join(schema.names)
+    holds_data = (
+        F.when(is_header & ~is_expected, _refusal("an unexpected header"))
+        .when(~record.rlike(_PROPERLY_QUOTED), _refusal("a stray quote"))
+        .otherwise(~is_header & (record != ""))
+    )
+    records = stack(lines.where(is_whole), joined).withColumn(
+        "record", F.regexp_replace("value", r"\r\z", "")
+    )
+    return _with_fields(records.where(holds_data)).select(*_unquoted(schema))
 
 
 def read_loose_csv(spark: SparkSession, folder: str, schema: StructType) -> CsvRecords:
@@ -55,16 +86,66 @@ def read_loose_csv(spark: SparkSession, folder: str, schema: StructType) -> CsvR
     # Spark gives the name in URI form, where a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0))
-    records = materialize(
+    records = (
         spark.read.text(folder, wholetext=True)
         .select(name.alias("file_name"), lines.alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .hint("rebalance")
     )
-    separators = F.length(F.regexp_replace("record", rf'{_QUOTED}|[^",]++|"', ""))
-    fits = separators < len(schema)
-    fields = F.from_csv("record", as_text(schema).toDDL(), DIALECT).alias("fields")
+    if_overlong = F.when(F.size("fields") > len(schema), F.col("record")).alias("record")
+    split = materialize(
+        _with_fields(records).select("file_name", "record_no", if_overlong, *_unquoted(schema))
+    )
+    fits = F.col("record").isNull()
     return CsvRecords(
-        accepted=records.where(fits).select("file_name", fields).select("file_name", "fields.*"),
-        set_aside=records.where(~fits),
+        accepted=split.where(fits).select("file_name", *schema.names),
+        set_aside=split.where(~fits).select("file_name", "record_no", "record"),
     )
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    """`from_csv` neither tells the number of fields nor reads past the character U+FFFF."""
+    ended = F.concat("record", F.lit(","))
+    return records.withColumn("fields", F.regexp_extract_all(ended, F.lit(_FIELD), 1))
+
+
+def _unquoted(schema: StructType) -> list[Column]:
+    def text(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.like('"%"'), inside).otherwise(field)
+
+    return [text(F.get("fields", i)).alias(name) for i, name in enumerate(schema.names)]
+
+
+def _lines_with_quote_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, whether it `toggles` between quoted and unquoted, and how many before it do."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("toggles"),
+        "value",
+    )
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum("toggles").over(window) - F.col("toggles")
+
+    in_file = Window.partitionBy("file")
+    unclosed = F.sum("toggles").over(in_file) % 2 == 1
+    start = F.when(unclosed, _refusal("a stray quote")).otherwise(before(in_file.orderBy("block")))
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(F.sum("toggles").alias("toggles"))
+        .select("file", "block", start.alias("start"))
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    return lines.join(blocks, ["file", "block"]).withColumns(
+        {
+            "toggles_before": F.col("start") + before(in_block),
+            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+        }
+    )
+
+
+def _refusal(fault: str) -> Column:
+    return F.raise_error(F.concat("file", F.lit(f" has {fault}")))

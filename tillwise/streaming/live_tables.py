@@ -119,7 +119,7 @@ def score_churn(inbox: Inbox, warehouse: Warehouse, model: Forest, as_of: date)
     catalogue = shop.products.select("product_id", *variety.MEASURES)
     labels = variety.cheapest_for(catalogue)
     registered = shop.customers.select("customer_id", "registration_date")
-    reviewers = materialize(features.with_review_stats(registered, shop.reviews))
+    customers = materialize(features.with_review_stats(registered, shop.reviews))
 
     def totals(sales: DataFrame) -> DataFrame:
         purchases = features.labelled_purchases(sales, catalogue)
@@ -137,7 +137,7 @@ def score_churn(inbox: Inbox, warehouse: Warehouse, model: Forest, as_of: date)
             .groupBy("customer_id")
             .agg(*features.combined_order_totals(), *labels.counts)
         )
-        current = features.features_from_totals(reviewers, per_buyer, as_of)
+        current = features.features_from_totals(customers, per_buyer, as_of)
         active = current.where(F.col("total_orders") > 0)
         return churn.score(model, active.select("customer_id", *CHURN_FEATURES))
 
