@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.support import NO_BROADCAST, assert_same, settings, sql
-from tillwise.models import clusters, kmeans
+from tillwise.models import clusters, seeding
 from tillwise.models.inputs import CLUSTER_FEATURES, Scaling, active_features
 from tillwise.queries import REPORT_DATE
 from tillwise.queries import clusters as queries
@@ -144,13 +144,23 @@ def test_planted_groups_and_a_lone_outlier_are_recovered(spark):
 
 @pytest.mark.parametrize("different", [1, 3, 5])
 def test_every_cluster_that_can_have_members_has_some(spark, monkeypatch, different):
-    monkeypatch.setattr(kmeans, "draw_start", lambda sample, _, k, __: np.tile(sample[0], (k, 1)))
+    monkeypatch.setattr(seeding, "draw_start", lambda sample, k, _: sample.points[[0] * k])
     rows = customers_at(spark, [[0.1] * 7] * 100 + [[0.1 + i] * 7 for i in range(different)])
     found = clusters.fit_cluster_model(rows).appraise(rows).toPandas()
     assert list(found.cluster_id) == [0] * 100 + list(range(different))
     assert found.distance_sq.max() < 1e-18
 
 
+@pytest.mark.parametrize("k", [3, 5, 8])
+def test_starts_are_good_among_heavy_outliers_whatever_the_seed(k):
+    values = np.random.default_rng(k).pareto(1.5, (600, 7))
+    sample = seeding.Sample((values - values.mean(axis=0)) / values.std(axis=0), np.ones(600))
+    bar = best_cost(sample.points, k)
+    for dice in map(np.random.default_rng, range(5)):
+        starts = (seeding.draw_start(sample, k, dice) for _ in range(clusters.STARTS))
+        assert min(lloyd(sample.points, start, 1)[1] for start in starts) <= 1.02 * bar
+
+
 def test_no_model_is_fitted_to_99_customers(spark, tiny_dir):
     assert clusters.fit_cluster_model(customers_at(spark, np.eye(99, 7))) is None
     for query in (queries.cluster_profiles, queries.cluster_silhouettes):

@@ -15,7 +15,7 @@ from tillwise.functions.arithmetic import (
     rounded_mean_of_ratios,
 )
 from tillwise.functions.bands import cluster_name
-from tillwise.models import kmeans
+from tillwise.models import kmeans, seeding
 from tillwise.models.inputs import CLUSTER_FEATURES, MIN_CUSTOMERS, SEED, Scaling
 from tillwise.operators.combining import stack
 from tillwise.sources.tables import Table
@@ -97,9 +97,9 @@ def fit_cluster_models(
         return {}
     scaling = Scaling.fit(active, CLUSTER_FEATURES)
     points = scaling.apply(active)
-    sample = kmeans.seeding_sample(points, scaling.columns, "customer_id", count, seed)
+    sample = seeding.draw_sample(points, scaling.columns, count, seed)
     first_centres = [
-        kmeans.draw_start(*sample, k, np.random.default_rng([seed, k, start]))
+        seeding.draw_start(sample, k, np.random.default_rng([seed, k, start]))
         for k in sizes
         for start in range(starts)
     ]

@@ -9,15 +9,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.draws import uniform
-
-# Starts are chosen on about this many points, whatever the size of the data.
-SEEDING_POINTS = 4000
-SEEDING_ITERATIONS = 50
 # Squared distances below this are rounding noise.
 SAME_POINT = 1e-18
 
@@ -47,43 +43,6 @@ def nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def seeding_sample(
-    points: DataFrame, columns: Sequence[str], key: str, count: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A small weighted stand-in for `count` standardized points, to choose starts from.
-
-    Half of a point's chance grows with its squared distance from the mean, so the outliers that
-    deserve a cluster are not missed (lightweight coresets; Bachem, Lucic and Krause, 2018).
-    """
-    remoteness = sum(F.col(name) ** 2 for name in columns) / len(columns)
-    chance = F.least((1 + remoteness) * (SEEDING_POINTS / 2 / count), F.lit(1.0))
-    drawn = points.where(uniform(F.col(key), seed, "seeding") < chance)
-    rows = sorted(drawn.select(key, 1 / chance, *columns).collect())
-    table = np.array([row[1:] for row in rows])
-    return table[:, 1:], table[:, 0]
-
-
-def draw_start(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """First centres by k-means++, settled on the sample so that few full passes remain."""
-    centres, gaps = np.empty((k, sample.shape[1])), np.full(len(sample), np.inf)
-    odds = weights
-    for centre in centres:
-        centre[:] = random.choice(sample, p=odds / odds.sum())
-        gaps = np.minimum(gaps, ((sample - centre) ** 2).sum(axis=1))
-        odds = weights * gaps if gaps.any() else weights
-    for _ in range(SEEDING_ITERATIONS):
-        closest = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
-        members = (closest == np.arange(k)[:, None]) * weights
-        mass = members.sum(axis=1, keepdims=True)
-        means = np.divide(members @ sample, mass, out=centres.copy(), where=mass > 0)
-        if np.allclose(means, centres, atol=1e-3):
-            break
-        centres = means
-    return centres
-
-
 def refine(
     points: DataFrame,
     starts: Sequence[np.ndarray],
@@ -105,21 +64,29 @@ def refine(
         previous = {start: latest[start].centres for start in moving if start in latest}
         totals = _cluster_totals(points, moving, previous).toArrow().to_pandas()
         for start, clusters in totals.sort_values("cluster").groupby("start"):
-            centres, sizes = moving.pop(start), clusters["size"].to_numpy()
-            has_vacancy = refill and not sizes.all() and clusters["reach"].max() > SAME_POINT
-            if start in previous and not has_vacancy:
-                same_clusters = np.array_equal(sizes > 0, latest[start].sizes > 0)
-                if same_clusters and clusters["moved"].sum() <= tolerance * sizes.sum():
-                    continue
-            shifts = clusters[points.columns].to_numpy() / np.maximum(sizes, 1)[:, None]
-            costs = np.maximum(clusters["cost"].to_numpy() - sizes * (shifts**2).sum(axis=1), 0)
-            latest[start] = Clustering(centres, centres + shifts, sizes, costs)
-            moving[start] = centres + shifts
+            found = _clustering(moving.pop(start), clusters, points.columns)
+            has_vacancy = refill and not found.sizes.all() and clusters["reach"].max() > SAME_POINT
+            # This pass started from the latest means, so it tells whether those have settled.
+            has_settled = (
+                start in previous
+                and np.array_equal(found.sizes > 0, latest[start].sizes > 0)
+                and clusters["moved"].sum() <= tolerance * found.sizes.sum()
+            )
+            if has_vacancy or not has_settled:
+                latest[start], moving[start] = found, found.means.copy()
             if has_vacancy:
-                moving[start][sizes.argmin()] = clusters["farthest"].iloc[0]
+                moving[start][found.sizes.argmin()] = clusters["farthest"].iloc[0]
     return [latest[start] for start in range(len(starts))]
 
 
+def _clustering(centres: np.ndarray, totals: pd.DataFrame, columns: list[str]) -> Clustering:
+    """Totals are taken around the centres, so that a small cost is not lost in cancellation."""
+    sizes = totals["size"].to_numpy()
+    shifts = totals[columns].to_numpy() / np.maximum(sizes, 1)[:, None]
+    costs = np.maximum(totals["cost"].to_numpy() - sizes * (shifts**2).sum(axis=1), 0)
+    return Clustering(centres, centres + shifts, sizes, costs)
+
+
 def _cluster_totals(
     points: DataFrame, current: dict[int, np.ndarray], previous: dict[int, np.ndarray]
 ) -> DataFrame:
