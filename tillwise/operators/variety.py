@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Each product label, and the measure that counts its different values.
 MEASURES = {"category": "categories_purchased", "brand": "brands_purchased"}
-# A catalogue with more combinations of labels than this is not encoded in bits.
+# A catalogue with more different labels than this is not encoded in bits.
 MAX_ENCODED_LABELS = 1024
 _WORD_BITS = 64
 
@@ -29,13 +29,14 @@ def cheapest_for(products: DataFrame) -> Variety:
     Bits are merged by an aggregate that shares its one shuffle with the other totals. For distinct
     counts, Spark shuffles each purchase three times over, and then again.
     """
-    combinations = products.select(*MEASURES).distinct().take(MAX_ENCODED_LABELS + 1)
-    if len(combinations) > MAX_ENCODED_LABELS:
+    labels = products.unpivot([], list(MEASURES), "label", "value").dropna()
+    found = labels.distinct().take(MAX_ENCODED_LABELS + 1)
+    if len(found) > MAX_ENCODED_LABELS:
         counts = [F.count_distinct(label).alias(name) for label, name in MEASURES.items()]
         return Variety({label: F.col(label) for label in MEASURES}, counts)
     codes, counts = {}, []
     for label, name in MEASURES.items():
-        values = sorted({row[label] for row in combinations} - {None})
+        values = sorted(row.value for row in found if row.label == label)
         words = {
             f"_{label}_bits_{first}": _bit_of(label, values[first : first + _WORD_BITS])
             for first in range(0, len(values), _WORD_BITS)

@@ -43,3 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but the partitions and the order within them stay as they are."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
