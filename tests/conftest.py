@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.support import write_dataset
+from tests.support import INTERPRETED, write_dataset
 from tillwise import build_session
 from tillwise.sources.warehouse import Warehouse
 
@@ -17,6 +17,8 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        **INTERPRETED,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -24,6 +24,13 @@ NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+# Compiling a plan takes longer than running it on a few rows, so the session interprets plans.
+# The tests that compare whole queries turn compilation back on.
+INTERPRETED = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
+COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
 
 
 class Stopped(Exception):
@@ -76,6 +83,10 @@ def tuples(rows):
     return sorted(listed, key=lambda row: [repr(v) for v in row if not isinstance(v, float)])
 
 
+def by_customer(table):
+    return table.to_pandas().set_index("customer_id").sort_index()
+
+
 def assert_same(actual, expected):
     """Equal column names, types and rows; doubles may differ by rounding error."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -6,6 +6,7 @@ import pytest
 from tests.support import assert_same, sql
 from tillwise import cli
 from tillwise.queries import sql_parts
+from tillwise.sources.database import Database
 from tillwise.sources.dataset import read_table
 from tillwise.sources.warehouse import Warehouse
 
@@ -58,6 +59,17 @@ def test_saved_models_score_a_later_day_without_being_refitted(spark, run, tmp_p
     assert len(warehouse.table("cluster_model").history()) == 1
 
 
+def test_the_shop_survives_a_trip_through_a_database(spark, run, tmp_path, tiny_dir, monkeypatch):
+    monkeypatch.setenv("TILLWISE_JDBC_URL", Database.in_process(spark).url)
+    prefix = ("--prefix", "shop.")
+    origin = ("--warehouse", tmp_path / "origin", "--source", tiny_dir)
+    assert run("to-database", *cli.TABLES, *origin, *prefix)[0] == 0
+    assert "295.01" in run("database-totals", *prefix)[1]
+    assert run("from-database", "--warehouse", tmp_path / "copy", *prefix)[0] == 0
+    for name, rows in Warehouse(spark, str(tmp_path / "copy")).shop().tables().items():
+        assert_same(rows, read_table(spark, tiny_dir, name))
+
+
 def test_a_ready_made_query_can_be_written_as_csv(run, tmp_path, tiny_dir):
     assert run("query", "revenue_mismatches", tiny_dir, "--to", tmp_path / "result")[0] == 0
     [part] = tmp_path.glob("result/part-*")
@@ -67,7 +79,7 @@ def test_a_ready_made_query_can_be_written_as_csv(run, tmp_path, tiny_dir):
 @pytest.mark.parametrize(
     "arguments, advice",
     [
-        (["sync-database"], "TILLWISE_JDBC_URL"),
+        (["from-database"], "TILLWISE_JDBC_URL"),
         (["stream", "churn-scores", "inbox"], "run train"),
         (["score"], "run train"),
         (["train"], "too few"),

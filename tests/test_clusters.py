@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import NO_BROADCAST, assert_same, settings, sql
+from tests.support import NO_BROADCAST, assert_same, by_customer, settings, sql
 from tillwise.models import clusters, seeding
 from tillwise.models.inputs import CLUSTER_FEATURES, Scaling, active_features
 from tillwise.queries import REPORT_DATE
@@ -14,10 +14,6 @@ from tillwise.queries.loading import MERGE_CUSTOMER_DELIVERIES_SQL, MERGE_SALES_
 from tillwise.sources.dataset import read_shop
 
 
-def by_customer(table):
-    return table.to_pandas().set_index("customer_id").sort_index()
-
-
 def squared_distances(points, centres):
     return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 

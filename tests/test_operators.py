@@ -118,6 +118,20 @@ def test_every_repair_changes_nothing_the_second_time(spark, awkward_dir):
         assert tuples(repair(repair(rows))) == tuples(repair(rows)) != tuples(rows)
 
 
+def test_each_reconciled_scope_is_the_revenue_of_its_extract(spark, awkward_dir):
+    scopes = dashboards.revenue_reconciliation(spark, awkward_dir)
+    covered = dict(tuples(scopes.select("scope_name", "covered_revenue")))
+    for scope, statement, amount in [
+        ("rfm_summary", customer_queries.RFM_SUMMARY_SQL, "total_segment_revenue"),
+        ("product_performance", dashboards.PRODUCT_PERFORMANCE_SQL, "total_revenue"),
+        ("monthly_trends", dashboards.MONTHLY_TRENDS_SQL, "monthly_revenue"),
+        ("sales_mart_full", dashboards.SALES_MART_FULL_SQL, "total_amount"),
+        ("geographic_performance", dashboards.GEOGRAPHIC_PERFORMANCE_SQL, "total_revenue"),
+    ]:
+        total = sql(awkward_dir, f"SELECT sum({amount}) FROM ({statement})")
+        assert tuples(total) == [(covered[scope],)]
+
+
 def test_variety_is_the_same_for_a_catalogue_too_rich_for_bits(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(variety, "MAX_ENCODED_LABELS", 5)
     expected = sql(awkward_dir, customer_queries.CUSTOMER_FEATURES_SQL)

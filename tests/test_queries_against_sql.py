@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import NO_BROADCAST, assert_same, settings, sql
+from tests.support import COMPILED, NO_BROADCAST, assert_same, settings, sql
 from tillwise.cli import ready_made_queries
 
 QUERIES = ready_made_queries()
@@ -14,9 +14,10 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+SETTINGS = {"sample": COMPILED, "awkward": COMPILED | NO_BROADCAST, "empty": COMPILED}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=SETTINGS)
 def answers(request, spark):
     """The selected queries' results on one data set, computed together to save time.
 
@@ -30,8 +31,7 @@ def answers(request, spark):
     def answer(name):
         return QUERIES[name](spark, folder).toArrow()
 
-    changes = NO_BROADCAST if request.param == "awkward" else {}
-    with settings(spark, changes), ThreadPoolExecutor(6) as pool:
+    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
         return folder, {name: pool.submit(answer, name) for name in names}
 
 

@@ -132,6 +132,11 @@ def test_an_empty_shop_gives_empty_outputs(spark, empty_dir):
     assert tuples(manifest.select("row_count", "export_ok")) == [(0, False)] * 5
 
 
+def test_an_undisturbed_refresh_gives_the_outputs_of_the_stopped_one(spark, run, awkward_dir):
+    outputs = analysis.end_to_end_refresh(spark, awkward_dir).collect()
+    assert {row[0]: row[1:] for row in outputs} == run.outputs
+
+
 def test_legacy_segments_carry_plain_revenue_and_no_risk(spark, awkward_dir):
     segments = analytics.analyse(read_shop(spark, awkward_dir), REFRESH_DATE).segments(legacy=True)
     legacy = segments.selectExpr("lifetime_value = total_revenue", "churn_probability")

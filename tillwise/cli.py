@@ -13,6 +13,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import queries
+from tillwise.operators import profiling
 from tillwise.plans import (
     analytics,
     assessment,
@@ -108,7 +109,7 @@ def _audited_clean(warehouse: Warehouse, _: Namespace) -> None:
 
 def _analyse(warehouse: Warehouse, args: Namespace) -> None:
     """Segment, score and value the customers, and write the insights document."""
-    published = analytics.customer_analytics(warehouse, args.as_of)
+    published = analytics.customer_analytics(warehouse, args.as_of, args.min_lifetime_days)
     _show({name: rows for name, rows in published.items() if name != SEGMENTS})
 
 
@@ -163,15 +164,21 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
             live_tables.score_churn(inbox, warehouse, model, args.as_of)
 
 
-def _sync_database(warehouse: Warehouse, args: Namespace) -> None:
-    """Refresh per-customer totals in the database that TILLWISE_JDBC_URL names."""
-    database = Database.from_environment(warehouse.spark)
-    if database is None:
-        raise SystemExit(f"set {URL_VARIABLE} to the address of the database")
-    if args.upload:
-        database_sync.upload_sales(database, warehouse.table("sales").read(), args.sales_table)
-    totals = database_sync.refresh_customer_totals(database, args.sales_table, args.totals_table)
-    _show({args.totals_table: totals})
+def _from_database(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace the four tables with those of the database."""
+    shop = database_sync.download_shop(_database(warehouse.spark), warehouse, args.prefix)
+    _show({"row_counts": profiling.row_counts(shop.tables())})
+
+
+def _to_database(warehouse: Warehouse, args: Namespace) -> None:
+    """Write tables, such as customer_segments, to the database."""
+    database = _database(warehouse.spark)
+    database_sync.upload_tables(database, warehouse, args.tables, args.prefix, args.append)
+
+
+def _database_totals(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the database's per-customer totals from its sales."""
+    _show({"customer_totals": database_sync.refresh_customer_totals(_database(spark), args.prefix)})
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
@@ -202,6 +209,12 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def _database(spark: SparkSession) -> Database:
+    if database := Database.from_environment(spark):
+        return database
+    raise SystemExit(f"set {URL_VARIABLE} to the address of the database")
+
+
 def _trained(result: Result | None) -> Result:
     if result is None:
         raise SystemExit("the warehouse holds no saved models; run train first")
@@ -260,7 +273,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     for job in (_assess, _quick_clean, _clean, _audited_clean):
         command(job, warehouse)
-    for job in (_analyse, _train, _score):
+    command(_analyse, warehouse, as_of).add_argument(
+        "--min-lifetime-days", type=int, default=1, help="shortest span to take an order rate over"
+    )
+    for job in (_train, _score):
         command(job, warehouse, as_of)
     command(_export, warehouse, extracts)
     command(_refresh, warehouse, deliveries, extracts, as_of)
@@ -272,10 +288,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
     stream.add_argument("--poll-every", help="keep watching at this interval, such as '1 minute'")
 
-    sync = command(_sync_database, warehouse)
-    sync.add_argument("--upload", action="store_true", help="first append the warehouse's sales")
-    sync.add_argument("--sales-table", default="sales")
-    sync.add_argument("--totals-table", default="customer_totals")
+    prefix = option("--prefix", default="", help="start of the table names, such as 'analytics.'")
+    command(_from_database, warehouse, prefix)
+    upload = command(_to_database, warehouse, prefix)
+    upload.add_argument("tables", nargs="+")
+    upload.add_argument("--append", action="store_true", help="keep the rows that are there")
+    command(_database_totals, prefix)
 
     command(_sql, warehouse, to_csv).add_argument("text")
     command(_superseded, warehouse)

@@ -28,9 +28,11 @@ MIN_CUSTOMERS = 100
 SEED = 42
 
 
-def active_features(shop: Shop, as_of: date, columns: Sequence[str]) -> DataFrame:
+def active_features(
+    shop: Shop, as_of: date, columns: Sequence[str], min_lifetime_days: int = 1
+) -> DataFrame:
     """The id and the given features of active customers, materialized for repeated passes."""
-    active = customer_features(shop, as_of).where(F.col("total_orders") > 0)
+    active = customer_features(shop, as_of, min_lifetime_days).where(F.col("total_orders") > 0)
     return materialize(active.select("customer_id", *columns))
 
 

@@ -68,12 +68,12 @@ class Analysis:
         }
 
 
-def analyse(shop: Shop, as_of: date, cluster: bool = True) -> Analysis:
+def analyse(shop: Shop, as_of: date, min_lifetime_days: int = 1, cluster: bool = True) -> Analysis:
     """Compute the features once, and fit the scores and both models to them side by side.
 
     Every later step adds columns to the same rows, so no results have to be joined.
     """
-    active = active_features(shop, as_of, ANALYSIS_COLUMNS)
+    active = active_features(shop, as_of, ANALYSIS_COLUMNS, min_lifetime_days)
 
     def value_and_risk() -> tuple[DataFrame, Forest | None]:
         model, scored = churn.fit_and_score(churn.with_churn_label(active))
@@ -101,9 +101,11 @@ def publish_insights(warehouse: Warehouse, analysis: Analysis) -> DataFrame:
     return documents.read_document(warehouse.spark, path, document.schema)
 
 
-def customer_analytics(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
+def customer_analytics(
+    warehouse: Warehouse, as_of: date, min_lifetime_days: int = 1
+) -> dict[str, DataFrame]:
     """Analyse the customers; publish the insights document, the reports and the segments table."""
-    analysis = analyse(warehouse.shop(), as_of)
+    analysis = analyse(warehouse.shop(), as_of, min_lifetime_days)
     results = {**analysis.reports(), SEGMENTS: analysis.segments()}
     published, _ = side_by_side(
         warehouse.spark,

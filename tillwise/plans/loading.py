@@ -14,7 +14,7 @@ from tillwise.functions.arithmetic import money_sum
 from tillwise.operators import deliveries
 from tillwise.operators.combining import stack
 from tillwise.operators.quality import join_coverage
-from tillwise.schemas import DATE, KEYS, REVIEWS, TABLES, as_text
+from tillwise.schemas import DATE_COLUMNS, KEYS, REVIEWS, TABLES, as_text
 from tillwise.scratch import materialize
 from tillwise.session import side_by_side
 from tillwise.sources import csv_files
@@ -75,12 +75,11 @@ def verify_load(warehouse: Warehouse) -> DataFrame:
     shop = warehouse.shop()
 
     def measured(name: str, rows: DataFrame) -> DataFrame:
-        [day] = (field.name for field in rows.schema if field.dataType == DATE)
         control = CONTROL_COLUMNS.get(name)
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("rows_loaded"),
-            F.count_if(F.col(day).isNull()).alias("null_dates"),
+            F.count_if(F.col(DATE_COLUMNS[name]).isNull()).alias("null_dates"),
             *([money_sum(control).alias("value_sum")] if control else []),
         )
 

@@ -4,8 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.models.inputs import CHURN_FEATURES, active_features
+from tillwise.operators.deliveries import SINGLE_LINE_TEXT
 from tillwise.operators.features import customer_features
 from tillwise.plans import saved_models
 from tillwise.queries import REPORT_DATE
@@ -22,7 +24,9 @@ BATCHES = 3
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str) -> tuple[Inbox, Warehouse]:
-    inbox = Inbox(spark, table_path(data_dir, name), TABLES[name])
+    """No live table of stored rows needs their free text, so it is not replayed."""
+    columns = StructType([field for field in TABLES[name] if field.name not in SINGLE_LINE_TEXT])
+    inbox = Inbox(spark, table_path(data_dir, name), columns)
     return inbox.in_batches(BATCHES), Warehouse.temporary(spark, data_dir)
 
 

@@ -89,6 +89,12 @@ CUSTOMER_SEGMENTS = schema_of(
 # Dimensions come before the facts that point to them, which is also the loading order.
 TABLES = {"products": PRODUCTS, "customers": CUSTOMERS, "sales": SALES, "reviews": REVIEWS}
 KEYS = {name: schema.names[0] for name, schema in TABLES.items()}
+DATE_COLUMNS = {
+    "products": "launch_date",
+    "customers": "registration_date",
+    "sales": "order_date",
+    "reviews": "review_date",
+}
 
 # Orders the versions of one id: the latest arrival wins, then the highest record number.
 DELIVERY_STAMP = schema_of(received_at=T.TimestampType(), record_no=LONG)
