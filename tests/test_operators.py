@@ -100,6 +100,13 @@ def test_loading_can_leave_numbers_null_and_fill_text(spark):
     assert tuples(typed.select("rating", "review_text")) == [(None, "nan")]
 
 
+def test_loading_can_read_further_date_patterns(spark):
+    texts = ["2025-07-14", " 14/07/2025", "30/02/2025", "14/07/2025 and more"]
+    records = frame(spark, as_text(REVIEWS), [{"review_date": text} for text in texts])
+    typed = deliveries.typed_rows(records, REVIEWS, date_patterns=["dd/MM/yyyy"])
+    assert [row.review_date for row in typed.collect()] == [date(2025, 7, 14)] * 2 + [None] * 2
+
+
 def test_nan_is_missing_in_a_float_column_only(spark):
     rows = spark.createDataFrame([(float("nan"), "nan"), (None, "")], "a double, b string")
     found = profiling.completeness({"t": rows}).select("column_name", "missing_count")

@@ -1,6 +1,6 @@
 """Turning delivered text records into typed rows, and picking the version of an id that counts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillwise.functions.parsing import PARSERS, single_line
 from tillwise.operators.combining import stack
-from tillwise.schemas import DELIVERY_STAMP, TABLES
+from tillwise.schemas import DATE, DELIVERY_STAMP, TABLES
 
 # Numbers that get a fill value, rather than null, when they are missing or unreadable.
 FILLED_NUMBERS = frozenset(
@@ -19,21 +19,28 @@ SINGLE_LINE_TEXT = frozenset({"title", "review_text", "shipping_address"})
 
 
 def typed_rows(
-    records: DataFrame, schema: StructType, fill: int | None = 0, missing_text: str | None = None
+    records: DataFrame,
+    schema: StructType,
+    fill: int | None = 0,
+    missing_text: str | None = None,
+    date_patterns: Sequence[str] = (),
 ) -> DataFrame:
     """Convert the text columns that `schema` names to its types; other columns pass through.
 
     Empty text is null. So is an unreadable value, except that amounts and ratings become `fill`.
     `missing_text` stands in for absent free text, which older loads stored as `nan`.
+    `date_patterns`, such as `dd/MM/yyyy`, are tried on dates that are not written yyyy-MM-dd.
     """
 
     def converted(field: StructField) -> Column:
         text = F.col(field.name)
         if field.dataType in PARSERS:
-            value = PARSERS[field.dataType](text)
+            readings = [PARSERS[field.dataType](text)]
+            if field.dataType == DATE:
+                readings += [F.try_to_date(F.trim(text), pattern) for pattern in date_patterns]
             if field.name in FILLED_NUMBERS:
-                return F.coalesce(value, F.lit(fill).cast(field.dataType))
-            return value
+                readings.append(F.lit(fill).cast(field.dataType))
+            return F.coalesce(*readings)
         if field.name in SINGLE_LINE_TEXT:
             return F.when(text != "", single_line(text)).otherwise(missing_text)
         return F.when(text != "", text)

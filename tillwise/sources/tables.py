@@ -6,10 +6,10 @@ skipped if the table already holds a write with that label: this is what lets jo
 restart without applying anything twice. A table takes one writer at a time.
 """
 
+import dataclasses
 import posixpath
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import reduce
 from itertools import takewhile
 from operator import or_
@@ -38,7 +38,7 @@ class Write(NamedTuple):
     path: str
 
 
-@dataclass
+@dataclasses.dataclass
 class Table:
     """One stored table.
 
@@ -76,6 +76,10 @@ class Table:
         """The table's rows, or its rows as they were before the write labelled `before`."""
         return self._rows(_in_effect(self.history(before)))
 
+    def read_uncombined(self) -> DataFrame:
+        """The rows before `combine`, for a reader that is about to aggregate them anyway."""
+        return dataclasses.replace(self, combine=lambda rows: rows).read()
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table, and return what is stored."""
         if not self.has(label):

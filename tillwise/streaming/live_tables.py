@@ -131,7 +131,7 @@ def score_churn(inbox: Inbox, warehouse: Warehouse, model: Forest, as_of: date)
     def scores(sales: DataFrame) -> DataFrame:
         buyers = features.completed(sales, "customer_id").distinct()
         per_buyer = (
-            history.read()
+            history.read_uncombined()
             .join(buyers, "customer_id", "left_semi")
             .withColumns(labels.codes)
             .groupBy("customer_id")
