@@ -42,6 +42,20 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, lopsided):
         assert largest_share(lookup(facts, {"key": dimension}, "left")) < 1 / 5
 
 
+def test_evenly_spread_keys_are_not_salted(spark, lopsided):
+    facts, dimension = lopsided
+    with settings(spark, NO_BROADCAST):
+        assert "_salt" in plan_of(lookup(facts, {"key": dimension}))
+        assert "_salt" not in plan_of(lookup(facts.where("key > 7"), {"key": dimension}))
+
+
+@pytest.mark.parametrize("kept", ["key = 7", "key IS NULL", "key < 0"])
+def test_a_lookup_copes_with_one_key_or_none(spark, lopsided, kept):
+    facts, dimension = lopsided[0].where(kept), lopsided[1]
+    with settings(spark, NO_BROADCAST):
+        assert_same(lookup(facts, {"key": dimension}, "left"), facts.join(dimension, "key", "left"))
+
+
 def test_a_dimension_is_broadcast_only_within_the_limit(spark, lopsided):
     facts, dimension = lopsided
     assert "BroadcastHashJoin" in plan_of(lookup(facts, {"key": dimension}, "left"))
@@ -55,6 +69,7 @@ def test_a_shuffled_dimension_is_hashed_only_while_its_parts_are_small(
     facts, dimension = lopsided
     with settings(spark, NO_BROADCAST):
         assert "ShuffledHashJoin" in plan_of(lookup(facts, {"key": dimension}))
+        assert "SortMergeJoin" in plan_of(lookup(facts.where("key > 7"), {"key": dimension}))
         monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 1000)
         assert "SortMergeJoin" in plan_of(lookup(facts, {"key": dimension}))
 
@@ -89,6 +104,15 @@ def test_features_take_one_narrow_filtered_scan_and_one_shuffle_per_table(spark,
     assert plan.count("Exchange hashpartitioning") == len(["sales", "reviews", "customers"])
 
 
+def test_salting_keeps_the_scan_narrow_and_filtered(spark, awkward_dir):
+    shop = read_shop(spark, awkward_dir)
+    with settings(spark, {**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(trends.approx_trailing_buyers(shop.sales, shop.products))
+    [scan] = [line for line in plan.splitlines() if "shop_sales" in line]
+    assert "_salt" in plan and "EqualTo(order_status,completed)" in scan
+    assert "shipping_address" not in scan and "total_amount" not in scan
+
+
 def test_a_gate_runs_only_the_passes_that_its_checks_need(spark, sample_dir):
     plan = plan_of(quality.gate_passed(read_shop(spark, sample_dir), "readiness", "ready"))
     assert plan.count("FileScan") == 2 and "Join" not in plan

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 REGISTER_BITS = 14
+MERGE_GROUPS = 512
 
 
 def distinct_sketch(name: str) -> Column:
@@ -13,3 +14,8 @@ def distinct_sketch(name: str) -> Column:
     Values are hashed first because Spark's sketch takes few types and ignores empty text.
     """
     return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), REGISTER_BITS)
+
+
+def merge_group() -> Column:
+    """A key for a first level of merging, so that no task receives a sketch from every other."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("_merge_group")

@@ -1,27 +1,28 @@
 """Joins from facts to dimensions that stay balanced when one key holds much of the data."""
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this share of the rows, so a column has at most 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.005
-HOT_KEY_SAMPLE = 0.01
+KEY_SAMPLE = 0.01
+# A key beyond this many holds under a thousandth of the rows, and is joined without salt.
+MAX_SALTED_KEYS = 1000
+# A hot key is cut into about this many pieces for each shuffle partition that it would fill.
+SALTS_PER_PARTITION = 8
 # A task hashes at most this much of a dimension, as stored. In memory that is ten times as much,
 # and a hash table cannot spill, so anything larger is sorted instead.
 MAX_HASHED_BYTES = 3 << 20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, which derives from the sizes of the files that are read."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+class KeyProfile(NamedTuple):
+    """Estimates from a sample: the number of rows, and the shares of the most frequent keys."""
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    rows: float
+    shares: dict[Any, float]
 
 
 def lookup(
@@ -37,35 +38,64 @@ def lookup(
     stream or costly to compute. The sample affects only the balance, never the result.
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
-    hot = _hot_keys(facts if typical is None else typical, large) if large else {}
+    typical = facts if typical is None else typical
     for key, dimension in dimensions.items():
-        if key in hot:
-            facts = _salted_join(facts, dimension, key, hot[key], how)
-        else:
+        if fits_broadcast(dimension):
             facts = facts.join(F.broadcast(dimension), key, how)
+        else:
+            facts = _shuffled_join(facts, dimension, key, _profile(typical, key), how)
     return facts
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> dict[str, list]:
-    sample = facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
-    return dict(zip(keys, sample.freqItems(keys, HOT_SHARE).first()))
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which derives from the sizes of the files that are read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
 
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, hot: list, how: str
+
+def _profile(facts: DataFrame, key: str) -> KeyProfile:
+    counts = facts.select(key).sample(KEY_SAMPLE, seed=0).rollup(key).count()
+    # The rollup's grand total sorts first.
+    leaders = counts.orderBy(F.desc("count"), key).take(1 + MAX_SALTED_KEYS)
+    total = leaders[0]["count"] if leaders else 0
+    return KeyProfile(total / KEY_SAMPLE, {value: count / total for value, count in leaders[1:]})
+
+
+def _shuffled_join(
+    facts: DataFrame, dimension: DataFrame, key: str, profile: KeyProfile, how: str
 ) -> DataFrame:
-    """Spread each hot key, and the null key, over all shuffle partitions.
+    """Spread each hot key, null included, over as many salts as its share calls for.
 
     The salt is the partition that a row was read in. That also separates identical rows, which
     a hash of the row cannot, and a retried task salts its rows as before, which `rand` may not.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = 4 * partitions
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = dimension.withColumn("_salt", every_salt)
-    if estimated_bytes(dimension) <= partitions * MAX_HASHED_BYTES:
-        salted = salted.hint("shuffle_hash")
-    return facts.withColumn("_salt", salt).join(salted, [key, "_salt"], how).drop("_salt")
+    has_small_parts = estimated_bytes(dimension) <= partitions * MAX_HASHED_BYTES
+    hashed = has_small_parts and dimension.count() <= profile.rows
+    loads = {value: share * partitions for value, share in profile.shares.items()}
+    on = [key]
+    if hot := {value: load for value, load in loads.items() if load >= 0.5}:
+        salts = _salt_count(key, hot)
+        facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        on.append("_salt")
+    if hashed:
+        dimension = dimension.hint("shuffle_hash")
+    return facts.join(dimension, on, how).drop("_salt")
+
+
+def _salt_count(key: str, loads: Mapping[Any, float]) -> Column:
+    """Counts are rounded up to powers of two, so that a few set lookups cover all hot keys."""
+    tiers = defaultdict(list)
+    for value, load in loads.items():
+        tiers[2 ** math.ceil(math.log2(load * SALTS_PER_PARTITION))].append(value)
+    count = F.lit(1)
+    for salts, values in tiers.items():
+        in_tier = F.col(key).isin(values) | (F.col(key).isNull() & F.lit(None in values))
+        count = F.when(in_tier, salts).otherwise(count)
+    return count

@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillwise.functions.arithmetic import mean, money_sum, percent, ratio, rounded_ratio
+from tillwise.functions.arithmetic import (
+    mean,
+    money_sum,
+    percent,
+    ratio,
+    rounded_ratio,
+    sum_or_zero,
+)
 from tillwise.functions.rules import is_completed
-from tillwise.functions.sketches import distinct_sketch
+from tillwise.functions.sketches import distinct_sketch, merge_group
 from tillwise.operators.combining import one_row, stack
 from tillwise.operators.ranking import top_ranked
 from tillwise.schemas import MONEY, Shop
@@ -51,13 +58,22 @@ def completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def approx_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """An estimate of each column's distinct values that shuffles sketches instead of values."""
-    return _per_column(
-        tables,
-        lambda field: [
-            F.count(field.name).alias("non_null_count"),
-            F.hll_sketch_estimate(distinct_sketch(field.name)).alias("distinct_estimate"),
-        ],
-    )
+
+    def sketched(rows: DataFrame) -> DataFrame:
+        summaries = (
+            F.struct(F.count(name).alias("rows"), distinct_sketch(name).alias("values")).alias(name)
+            for name in rows.columns
+        )
+        return rows.groupBy(merge_group()).agg(*summaries).select(*rows.columns)
+
+    def measures(field: StructField) -> list[Column]:
+        summary = F.col(field.name)
+        return [
+            sum_or_zero(summary["rows"]).alias("non_null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(summary["values"])).alias("distinct_estimate"),
+        ]
+
+    return _per_column({name: sketched(rows) for name, rows in tables.items()}, measures)
 
 
 def numeric_ranges(rows: DataFrame, *columns: str) -> DataFrame:

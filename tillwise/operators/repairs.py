@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import rules
@@ -102,7 +102,9 @@ def _differences(
     both = stack(side(before, "old", False), side(after, "new", True))
     paired = both.groupBy("row_id").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
 
-    def entry(happened, kind, old=None, new=None):
+    def entry(
+        happened: Column, kind: str, old: Column | None = None, new: Column | None = None
+    ) -> Column:
         return F.struct(
             happened.alias("happened"),
             F.lit(kind).alias("change_kind"),

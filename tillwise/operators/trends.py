@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money_sum, ratio, sum_or_zero
 from tillwise.functions.rules import is_completed
-from tillwise.functions.sketches import distinct_sketch
+from tillwise.functions.sketches import distinct_sketch, merge_group
 from tillwise.operators.joins import lookup
 
 # The categories that have a revenue column of their own in the monthly trends.
@@ -121,8 +121,10 @@ def approx_trailing_buyers(
     """
     monthly = (
         monthly_sales(sales, products)
+        .groupBy("category", "month_date", merge_group())
+        .agg(F.count("*").alias("orders"), distinct_sketch("customer_id").alias("buyers"))
         .groupBy("category", "month_date")
-        .agg(F.count("*").alias("order_count"), distinct_sketch("customer_id").alias("buyers"))
+        .agg(F.sum("orders").alias("order_count"), F.hll_union_agg("buyers").alias("buyers"))
     )
     months = Window.partitionBy("category").orderBy(month_index("month_date"))
 

@@ -9,18 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise import files
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether every task runs inside this one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without one."""
+    """The session's checkpoint folder. Only a session on a single machine may go without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not is_local(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(files.temporary_folder(spark, tempfile.gettempdir()))
     return context.getCheckpointDir()
