@@ -70,6 +70,14 @@ def test_the_shop_survives_a_trip_through_a_database(spark, run, tmp_path, tiny_
         assert_same(rows, read_table(spark, tiny_dir, name))
 
 
+def test_the_help_tells_what_every_query_is_for(run, capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    shown = capsys.readouterr().out
+    assert "Which RFM segments bring in the revenue." in shown
+    assert all(f"  {name}\n" in shown for name in cli.ready_made_queries())
+
+
 def test_a_ready_made_query_can_be_written_as_csv(run, tmp_path, tiny_dir):
     assert run("query", "revenue_mismatches", tiny_dir, "--to", tmp_path / "result")[0] == 0
     [part] = tmp_path.glob("result/part-*")

@@ -139,7 +139,9 @@ def test_large_tables_need_no_broadcast_no_cross_join_and_no_python(spark, sampl
 
 
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
-    [path] = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    stored = scratch.materialize(spark.range(1, numPartitions=1))
+    assert scratch.materialize(stored) is stored
+    [path] = stored.inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in path
 
 

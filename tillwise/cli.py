@@ -198,6 +198,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _answer(ready_made_queries()[args.name](spark, args.dataset), args.to)
 
 
+def _query_catalogue() -> str:
+    entries = (
+        f"  {name}\n      {query.__doc__.splitlines()[0]}"
+        for name, query in ready_made_queries().items()
+    )
+    return "\n".join(["queries:", *entries])
+
+
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions under `tillwise.queries` that take a data set, by name."""
     found = {}
@@ -298,6 +306,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_sql, warehouse, to_csv).add_argument("text")
     command(_superseded, warehouse)
     query = command(_query, to_csv)
-    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
+    query.epilog, query.formatter_class = _query_catalogue(), argparse.RawDescriptionHelpFormatter
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see below")
     query.add_argument("dataset", help="folder with shop_<table>.parquet and raw_<table>.parquet")
     return parser

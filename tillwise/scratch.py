@@ -3,11 +3,15 @@
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import files
 
+_application_folder = cache(files.temporary_folder)
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine may go without one."""
@@ -21,9 +25,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-_application_folder = cache(files.temporary_folder)
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage that lasts as long as the application."""
     return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
@@ -35,9 +36,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table outlives a lost executor, unlike a cache. Later steps read only the columns
     they need from it, and its measured size tells a join whether it is safe to broadcast.
     """
+    if rows in _materialized:
+        return rows
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
 
 
 def pin_partitions(rows: DataFrame) -> DataFrame:
