@@ -178,6 +178,20 @@ def test_replacing_keeps_the_definition_and_a_failed_batch_raises(spark, databas
         assert database.replace(optional.dropna(), "required_ids") == 1
     with pytest.raises(Exception, match="cannot accept a NULL"):
         database.replace(optional, "required_ids")
+    assert tuples(database.read_table("required_ids")) == [(7,)]
+    names = "SELECT tablename FROM sys.systables WHERE tablename LIKE 'REQUIRED_IDS%'"
+    assert tuples(database.read_query(names)) == [("REQUIRED_IDS",)]
+
+
+def test_rows_that_a_retried_task_inserted_twice_arrive_once(spark, database, monkeypatch):
+    ids, writer, repeats = spark.range(5), Database._writer, [spark.range(2)]
+
+    def repeating_once(self, rows, name):
+        return writer(self, rows.union(repeats.pop()) if rows is ids and repeats else rows, name)
+
+    monkeypatch.setattr(Database, "_writer", repeating_once)
+    assert database.append(ids, "retried_ids") == 5 and not repeats
+    assert tuples(database.read_table("retried_ids")) == tuples(ids)
 
 
 def test_credentials_come_from_the_environment_and_are_never_shown(spark, monkeypatch):
