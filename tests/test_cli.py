@@ -33,10 +33,16 @@ def test_from_generated_files_to_extracts(run, tmp_path):
     assert len(list(tmp_path.glob("extracts/*.csv"))) == 5
 
     assert "270" in run("sql", "SELECT count(*) FROM sales_backup", *warehouse)[1]
-    superseded = [Path(path).parent.name for path in run("superseded", *warehouse)[1].split()]
+    patterns = list(map(Path, run("superseded", *warehouse)[1].split()))
+    superseded = [pattern.parts[-3] for pattern in patterns]
     assert [superseded.count(name) for name in cli.TABLES] == [0, 1, 2, 1]
     assert superseded.count("quality_verdict") == 1
 
+    for pattern in patterns:
+        for data_file in pattern.parent.glob(pattern.name):
+            data_file.unlink()
+    assert " 738|" in run("load", tmp_path / "inputs", *warehouse)[1]
+
 
 def test_a_stream_runs_over_what_has_arrived(spark, run, tmp_path, tiny_dir):
     read_table(spark, tiny_dir, "reviews").write.parquet(str(tmp_path / "inbox"))

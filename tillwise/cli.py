@@ -187,10 +187,10 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _superseded(warehouse: Warehouse, _: Namespace) -> None:
-    """List earlier table versions, whose folders may be removed while no job is unfinished."""
+    """List the data files of earlier table versions, removable while no job is unfinished."""
     for name in warehouse.names():
         for write in warehouse.table(name).superseded():
-            print(write.path)
+            print(f"{write.path}/*.parquet")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -38,6 +38,17 @@ def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
     )
 
 
+def paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Just the paths of `matching`, fetched from the JVM in one piece however many there are."""
+    filesystem, location = _resolve(spark, pattern)
+    statuses = filesystem.globStatus(location)
+    if not statuses:
+        return []
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(found)
+    return sorted(sequence.mkString("\n").split("\n"))
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that does not exist yet."""
     filesystem, location = _resolve(spark, path)

@@ -26,7 +26,7 @@ def resumable(warehouse: Warehouse, job: str, within: str | None = None) -> Iter
     if within:
         yield f"{within}.{job}"
         return
-    finished = files.matching(warehouse.spark, _marker(warehouse, f"{job}-[0-9]*"))
+    finished = files.paths(warehouse.spark, _marker(warehouse, f"{job}-[0-9]*"))
     label = f"{job}-{len(finished) + 1}"
     yield label
     mark_done(warehouse, label)

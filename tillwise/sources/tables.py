@@ -57,8 +57,8 @@ class Table:
     def history(self, before: str | None = None) -> list[Write]:
         """The completed writes, oldest first, up to but without the one labelled `before`."""
         writes = []
-        for marker in files.matching(self.spark, f"{self.path}/[0-9]*/_SUCCESS"):
-            folder = posixpath.dirname(marker.path)
+        for marker in files.paths(self.spark, f"{self.path}/[0-9]*/_SUCCESS"):
+            folder = posixpath.dirname(marker)
             number, kind, label = posixpath.basename(folder).split("_", 2)
             writes.append(Write(int(number), kind, label, folder))
         return list(takewhile(lambda write: write.label != before, writes))
@@ -68,7 +68,7 @@ class Table:
         return bool(label) and any(write.label == label for write in self.history())
 
     def superseded(self) -> list[Write]:
-        """The writes that readers no longer need, for a retention policy to remove."""
+        """The writes whose rows readers no longer need. Their markers still record their labels."""
         writes = self.history()
         return writes[: len(writes) - len(_in_effect(writes))]
 
@@ -162,8 +162,8 @@ class Table:
         rows = rows.select(*self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"{self.path} holds {self.schema.simpleString()}, not {rows.dtypes}")
-        attempts = files.matching(self.spark, f"{self.path}/[0-9]*")
-        number = int(posixpath.basename(attempts[-1].path).split("_")[0]) + 1 if attempts else 1
+        attempts = files.paths(self.spark, f"{self.path}/[0-9]*")
+        number = int(posixpath.basename(attempts[-1]).split("_")[0]) + 1 if attempts else 1
         path = f"{self.path}/{number:08d}_{kind}_{label}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return path

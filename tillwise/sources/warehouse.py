@@ -82,8 +82,8 @@ class Warehouse:
 
     def names(self) -> list[str]:
         """The names of the shop's tables and of all others that have been written."""
-        markers = files.matching(self.spark, f"{self.root}/[a-z]*/[0-9]*_*_*/_SUCCESS")
-        written = {marker.path.split(posixpath.sep)[-3] for marker in markers}
+        markers = files.paths(self.spark, f"{self.root}/[a-z]*/[0-9]*_*_*/_SUCCESS")
+        written = {marker.split(posixpath.sep)[-3] for marker in markers}
         return sorted(written | set(TABLES))
 
     def publish(self, results: Mapping[str, DataFrame], label: str = "") -> dict[str, DataFrame]:
