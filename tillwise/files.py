@@ -50,10 +50,15 @@ def paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file that does not exist yet."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that does not exist yet."""
     filesystem, location = _resolve(spark, path)
     with closing(filesystem.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> str:
