@@ -6,7 +6,7 @@ import numpy as np
 
 BATCH_ROWS = 256
 LEARNING_RATE = 0.01
-WEIGHT_DECAY = 1e-3
+WEIGHT_DECAY = 1e-4
 # Adam's rates of forgetting, for the gradient and for its square.
 MOMENTUM, SMOOTHING = 0.9, 0.999
 # Every so-manyth row of each label is kept from training, to calibrate on.

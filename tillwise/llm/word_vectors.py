@@ -17,6 +17,8 @@ from tillwise.llm.texts import Texts, byte_kinds
 WORDS_AND_MARKS = byte_kinds(rb"[0-9A-Za-z\x80-\xFF]", rb"[^\x20\x09-\x0D]")
 # The entries of an index vector that are not zero.
 INDEX_SIGNS = (1, -1, 1, -1)
+# A word is compared with so many words after it, and so many powers (1, 2, 4, ...) are pooled.
+POOLED_DISTANCE, POOLED_POWERS = 2, 5
 # A long document is pooled this many words at a time.
 WORDS_AT_ONCE = 1 << 13
 
@@ -42,19 +44,28 @@ def fit_word_vectors(
 
 
 def pool(texts: Texts, vectors: np.ndarray) -> np.ndarray:
-    """One row per text: its mean word vector, that vector's length, the mean cosine between
-    neighbouring words, and the logarithm of the number of words. No words give zeros."""
+    """One row per text: its mean word vector, that vector's length, the logarithm of the number of
+    words, and how alike nearby words are. No words give zeros.
+
+    Likeness is the mean of a few powers of the cosine. The high ones see only repeated words.
+    """
     words, offsets = _word_buckets(texts, len(vectors))
-    totals, cosines = np.zeros((len(texts), vectors.shape[1])), np.zeros(len(texts))
+    owner, counts = arrays.owners(offsets), np.diff(offsets)
+    totals = np.zeros((len(texts), vectors.shape[1]))
+    cosines = np.zeros((POOLED_DISTANCE, len(words)))
     for row, (first, end) in enumerate(zip(offsets, offsets[1:])):
         for start in range(first, end, WORDS_AT_ONCE):
-            found = vectors.take(words[start : min(start + WORDS_AT_ONCE + 1, end)], axis=0)
+            found = vectors.take(words[start:end][: WORDS_AT_ONCE + POOLED_DISTANCE], axis=0)
             totals[row] += np.einsum("ij->j", found[:WORDS_AT_ONCE])
-            cosines[row] += np.einsum("ij,ij->", found[1:], found[:-1])
-    counts = np.diff(offsets)
-    means = totals / np.maximum(counts, 1)[:, None]
-    summary = [np.linalg.norm(means, axis=1), cosines / np.maximum(counts, 1), np.log1p(counts)]
-    return np.column_stack([means, *summary]).astype(np.float32)
+            for distance, at_distance in enumerate(cosines, 1):
+                products = np.einsum("ij,ij->i", found[distance:], found[:-distance])
+                at_distance[start : start + len(products)] = products
+    means, nearest = totals / np.maximum(counts, 1)[:, None], cosines.max(axis=0)
+    columns = [means, np.linalg.norm(means, axis=1), np.log1p(counts)]
+    for _ in range(POOLED_POWERS):
+        columns.append(np.bincount(owner, nearest, len(texts)) / np.maximum(counts, 1))
+        nearest *= nearest
+    return np.column_stack(columns).astype(np.float32)
 
 
 def _word_buckets(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
