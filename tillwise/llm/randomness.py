@@ -20,8 +20,8 @@ ENCODINGS = {
     "base64url": digits + ascii_letters + "-_",
     "mixed": digits + ascii_letters + "+/-_",
 }
-# P-values are counted in bins with these lower edges. The last bin is the upper half.
-P_EDGES = np.append(0, 0.5 * 2 ** np.linspace(-20, 0, 81))
+# P-values are counted in bins with these lower edges. Hardly any word reaches the last bin.
+P_EDGES = np.append(0, 2 ** np.linspace(-23, -3, 81))
 
 _MEMBERS = np.array([[chr(byte) in chars for byte in range(256)] for chars in ENCODINGS.values()])
 _HOLDERS = (_MEMBERS << np.arange(len(ENCODINGS))[:, None]).sum(axis=0)
@@ -89,11 +89,12 @@ def lowest_reported_bin(counts: np.ndarray, rate: float) -> int:
     Two errors are held to about `rate`. The Benjamini-Hochberg rule dismisses tokens as not random
     while few of those dismissed are. Short words often survive that, so the bar then rises until
     few of the tokens above it are more than random ones would explain. Their number is estimated
-    from the upper half of the p-values (Storey, 2002), with room for two standard errors.
+    from the last bin (Storey, 2002), with room for two standard errors.
     """
     below = np.append(0, np.cumsum(counts)[:-1])
     dismissed = np.flatnonzero(P_EDGES * counts.sum() <= rate * below)[-1]
-    random_tokens = 2 * (counts[-1] + 1) + 2 * math.sqrt(2 * (counts[-1] + 1))
+    sure, edge = counts[-1] + 1, P_EDGES[-1]
+    random_tokens = (sure + 2 * math.sqrt(sure * edge)) / (1 - edge)
     explained = random_tokens * (1 - P_EDGES) >= (1 - rate) * (counts.sum() - below)
     return int(dismissed + explained[dismissed:].argmax())
 
