@@ -87,10 +87,17 @@ PASSAGES = {
         by any means.""",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
+# The headings of long licences, whose copies often leave that section out.
+HEADINGS = {
+    "Apache-2.0": """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/
+        TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION""",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal CREATIVE COMMONS CORPORATION",
+}
 
 # Pairs of a licence and one way to declare it.
 TEMPLATES = (
     *PASSAGES.items(),
+    *HEADINGS.items(),
     *((key, f"SPDX-License-Identifier: {key}") for key in NAMES),
     *((key, f"{lead} {name}") for key in NAMES for name in NAMES[key] for lead in LEAD_INS),
 )

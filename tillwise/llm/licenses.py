@@ -23,7 +23,7 @@ from tillwise.operators.joins import lookup
 from tillwise.scratch import materialize
 
 # Names of files that state the licence of their folder.
-LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_.][^.]*)?(\.(txt|md|rst))?$"
+LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)(-([\w-]|\.\d)*)?(\.(txt|md|rst|lesser))?$"
 # A passage ends where more words than this lie between two terms.
 MAX_GAP_WORDS = 6
 
