@@ -86,12 +86,6 @@ def test_a_reloaded_model_gives_the_same_scores(fitted, tmp_path):
     assert tuples(churn.score(reloaded, scored.drop("churn_probability"))) == tuples(scored)
 
 
-def test_scoring_by_cell_gives_the_same_scores(fitted):
-    model, scored = fitted
-    by_cell = churn.score(model, scored.drop("churn_probability"), by_cell=True)
-    assert tuples(by_cell) == tuples(scored)
-
-
 def test_identical_customers_give_a_forest_without_splits(spark):
     alike = labelled(spark, 120, 0).withColumns(dict.fromkeys(CHURN_FEATURES, F.lit(1)))
     model, scored = churn.fit_and_score(alike)
@@ -111,19 +105,26 @@ def test_held_out_rows_are_not_trained_on(spark):
     assert churn.fit(split.where("customer_id <> '0'")) is None
 
 
-def test_every_customer_counts_although_the_forest_sees_only_cells(spark):
+@pytest.mark.parametrize("max_training_rows", [40_000, 10_000])
+def test_probabilities_are_the_true_rates(spark, max_training_rows):
     """In each of two groups of equal customers, one label outnumbers the other nine to one."""
     group, exception = F.col("id") % 2, F.col("id") % 20 < 2
-    customers = spark.range(200_000).select(
+    customers = spark.range(40_000).select(
         F.col("id").cast("string").alias("customer_id"),
         group.alias("group"),
         (F.floor(F.col("id") / 20) % 50).alias("noise"),
         F.when(exception, 1 - group).otherwise(group).alias("label"),
     )
-    model = Forest.fit(customers, "label", {"group": 10, "noise": 50})
+    model = Forest.fit(customers, "label", ["group", "noise"], max_training_rows=max_training_rows)
     scored = model.with_probability(customers.select("group", "noise").distinct(), "p")
     [(_, low), (_, high)] = tuples(scored.groupBy("group").avg("p"))
-    assert low < 0.35 and high > 0.65
+    assert (low, high) == pytest.approx((0.1, 0.9), abs=0.03)
+
+
+def test_classes_weigh_the_same_however_rare_one_is(spark):
+    customers = labelled(spark, 9000, 1000)
+    scored = Forest.fit(customers, churn.LABEL, CHURN_FEATURES).with_probability(customers, "p")
+    assert scored.agg(F.min("p"), F.max("p")).first() == pytest.approx((0.5, 0.5), abs=0.03)
 
 
 def test_a_few_churners_just_beyond_a_heavy_tie_are_told_apart(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import ratio
 from tillwise.functions.draws import uniform
-from tillwise.models.forest import Forest, balanced_weight
+from tillwise.models.forest import MAX_TRAINING_ROWS, Forest, balanced_weight
 from tillwise.models.inputs import CHURN_FEATURES, MIN_CUSTOMERS, SEED
 from tillwise.operators.features import completed, customer_features, known_before
 from tillwise.operators.lifetime_value import (
@@ -28,10 +28,6 @@ from tillwise.schemas import Shop
 from tillwise.scratch import materialize
 
 LABEL = "is_churned"
-# How finely the forest sees its features. Recency tells by far the most about churn.
-RECENCY_BINS, OTHER_BINS = 64, 10
-# From this many customers on, many of them share a cell of those bins.
-SCORE_BY_CELL_FROM = 500_000
 
 
 def with_churn_label(active: DataFrame, min_days: int = 180, quantile: float = 0.75) -> DataFrame:
@@ -95,19 +91,21 @@ def with_class_weights(split: DataFrame) -> DataFrame:
     return split.withColumn("class_weight", F.when(in_training, balanced_weight(LABEL, sizes)))
 
 
-def fit(split: DataFrame, features: Sequence[str] = CHURN_FEATURES) -> Forest | None:
+def fit(
+    split: DataFrame,
+    features: Sequence[str] = CHURN_FEATURES,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> Forest | None:
     """The forest for the training rows of a split, or None for too few customers."""
     if len(split.select("customer_id").take(MIN_CUSTOMERS)) < MIN_CUSTOMERS:
         return None
-    bins = {
-        name: RECENCY_BINS if name == "days_since_last_order" else OTHER_BINS for name in features
-    }
-    return Forest.fit(split.where(F.col("split_name") == "train"), LABEL, bins)
+    training = split.where(F.col("split_name") == "train")
+    return Forest.fit(training, LABEL, features, max_training_rows=max_training_rows)
 
 
-def score(model: Forest, customers: DataFrame, by_cell: bool = False) -> DataFrame:
+def score(model: Forest, customers: DataFrame) -> DataFrame:
     """Add `churn_probability` to customers that have the model's features."""
-    return model.with_probability(customers, "churn_probability", by_cell)
+    return model.with_probability(customers, "churn_probability")
 
 
 def train(active: DataFrame) -> Forest | None:
@@ -121,7 +119,7 @@ def fit_and_score(labelled: DataFrame) -> tuple[Forest | None, DataFrame]:
     model = fit(split)
     if model is None:
         return None, split.withColumn("churn_probability", F.lit(None).cast("double"))
-    return model, materialize(score(model, split, split.count() >= SCORE_BY_CELL_FROM))
+    return model, materialize(score(model, split))
 
 
 def scored_only(scored: DataFrame) -> DataFrame:
