@@ -150,7 +150,7 @@ def test_every_cluster_that_can_have_members_has_some(spark, monkeypatch, differ
 @pytest.mark.parametrize("k", [3, 5, 8])
 def test_starts_are_good_among_heavy_outliers_whatever_the_seed(k):
     values = np.random.default_rng(k).pareto(1.5, (600, 7))
-    sample = seeding.Sample((values - values.mean(axis=0)) / values.std(axis=0), np.ones(600))
+    sample = seeding.Candidates((values - values.mean(axis=0)) / values.std(axis=0), np.ones(600))
     bar = best_cost(sample.points, k)
     for dice in map(np.random.default_rng, range(5)):
         starts = (seeding.draw_start(sample, k, dice) for _ in range(clusters.STARTS))

@@ -92,14 +92,13 @@ def fit_cluster_models(
 
     All runs share their passes over `active`, which should be materialized.
     """
-    count = active.count()
-    if count < MIN_CUSTOMERS:
+    if active.count() < MIN_CUSTOMERS:
         return {}
     scaling = Scaling.fit(active, CLUSTER_FEATURES)
     points = scaling.apply(active)
-    sample = seeding.draw_sample(points, scaling.columns, count, seed)
+    candidates = seeding.draw_candidates(points, scaling.columns, max(sizes), seed)
     first_centres = [
-        seeding.draw_start(sample, k, np.random.default_rng([seed, k, start]))
+        seeding.draw_start(candidates, k, np.random.default_rng([seed, k, start]))
         for k in sizes
         for start in range(starts)
     ]

@@ -4,20 +4,23 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.draws import uniform
+from tillwise.models import kmeans
 
-# Starts are chosen on about this many points, whatever the size of the data.
-SAMPLE_SIZE = 4000
-CANDIDATES_PER_CENTRE = 4
+ROUNDS = 3
+# Each round draws so many candidates for every centre that a start spreads.
+OVERSAMPLING = 8
+TRIALS_PER_CENTRE = 4
 SPARE_CENTRES = 3
 MAX_SETTLING_STEPS = 50
 
 
-class Sample(NamedTuple):
-    """A few points, each standing for as many of the whole as its weight says."""
+class Candidates(NamedTuple):
+    """Possible centres. Each is the mean of as many customers as its weight says."""
 
     points: np.ndarray
     weights: np.ndarray
@@ -28,51 +31,68 @@ class Sample(NamedTuple):
         return np.maximum(lengths - 2 * self.points @ centres.T, 0)
 
 
-def draw_sample(points: DataFrame, columns: Sequence[str], count: int, seed: int) -> Sample:
-    """A stand-in for the z-scores of `count` customers.
+def draw_candidates(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> Candidates:
+    """Candidates for up to `k` centres of the z-scores, by k-means|| (Bahmani et al., 2012).
 
-    Half of a point's chance grows with its squared distance from the mean, so the outliers that
-    deserve a cluster are not missed (lightweight coresets; Bachem, Lucic and Krause, 2018).
+    In each round all customers compete, with chances that grow with their squared distance from
+    the candidates so far, so no outlier is missed. A last pass counts every customer toward the
+    nearest candidate. All starts share these passes.
     """
-    remoteness = sum(F.col(name) ** 2 for name in columns) / len(columns)
-    chance = F.least((1 + remoteness) * (SAMPLE_SIZE / 2 / count), F.lit(1.0))
-    drawn = points.where(uniform(F.col("customer_id"), seed, "seeding") < chance)
-    rows = sorted(drawn.select("customer_id", 1 / chance, *columns).collect())
-    table = np.array([row[1:] for row in rows])
-    return Sample(table[:, 1:], table[:, 0])
+    found = np.zeros((1, len(columns)))
+    for number in range(ROUNDS):
+        waiting_time = -F.log1p(-uniform(F.col("customer_id"), seed, f"seeding-{number}"))
+        gaps = points.withColumn("_gap", _gap(columns, found))
+        remote = gaps.where(F.col("_gap") > kmeans.SAME_POINT)
+        first = remote.orderBy(waiting_time / F.col("_gap"), "customer_id").select(*columns)
+        found = np.vstack([found, *first.take(OVERSAMPLING * (k + SPARE_CENTRES))])
+    [cells] = kmeans.refine(points.select(*columns), [found], max_iterations=1)
+    return Candidates(cells.means[cells.sizes > 0], cells.sizes[cells.sizes > 0].astype(float))
 
 
-def draw_start(sample: Sample, k: int, random: np.random.Generator) -> np.ndarray:
+def _gap(columns: Sequence[str], centres: np.ndarray) -> Column:
+    """A row's squared distance to the nearest of many centres."""
+
+    # Self-contained, so that executors need only NumPy and Arrow.
+    def nearest(*axes: pa.Array) -> pa.Array:
+        block, gaps = np.array([axis.to_numpy() for axis in axes]), np.inf
+        for centre in centres:
+            gaps = np.minimum(gaps, ((block - centre[:, None]) ** 2).sum(axis=0))
+        return pa.array(gaps)
+
+    return F.arrow_udf(nearest, "double").asNondeterministic()(*columns)
+
+
+def draw_start(pool: Candidates, k: int, random: np.random.Generator) -> np.ndarray:
     """Spread a few more than `k` centres by greedy k-means++, and merge the surplus away.
 
     With heavy outliers, ten plain k-means++ starts can all end a tenth above the best cost.
     """
-    centres, masses = _settled(sample, _spread(sample, k + SPARE_CENTRES, random))
+    centres, masses = _settled(pool, _spread(pool, k + SPARE_CENTRES, random))
     while len(centres) > k:
         centres, masses = _cheapest_pair_merged(centres, masses)
-    return _settled(sample, centres)[0]
+    return _settled(pool, centres)[0]
 
 
-def _spread(sample: Sample, count: int, random: np.random.Generator) -> np.ndarray:
-    centres, gaps, odds = [], np.full(len(sample.points), np.inf), sample.weights
+def _spread(pool: Candidates, count: int, random: np.random.Generator) -> np.ndarray:
+    centres, gaps, odds = [], np.full(len(pool.points), np.inf), pool.weights
     for _ in range(count):
-        candidates = random.choice(sample.points, CANDIDATES_PER_CENTRE, p=odds / odds.sum())
-        remaining = np.minimum(sample.distances(candidates), gaps[:, None])
-        best = (sample.weights @ remaining).argmin()
-        centres.append(candidates[best])
+        trials = random.choice(pool.points, TRIALS_PER_CENTRE, p=odds / odds.sum())
+        remaining = np.minimum(pool.distances(trials), gaps[:, None])
+        best = (pool.weights @ remaining).argmin()
+        centres.append(trials[best])
         gaps = remaining[:, best]
-        odds = sample.weights * gaps if gaps.any() else sample.weights
+        odds = pool.weights * gaps if gaps.any() else pool.weights
     return np.array(centres)
 
 
-def _settled(sample: Sample, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The centres after Lloyd's iterations on the sample, and the weight of their members."""
+def _settled(pool: Candidates, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centres after Lloyd's iterations on the candidates, and the weight of their members."""
     for _ in range(MAX_SETTLING_STEPS):
-        closest = sample.distances(centres).argmin(axis=1)
-        members = (closest == np.arange(len(centres))[:, None]) * sample.weights
+        closest = pool.distances(centres).argmin(axis=1)
+        members = (closest == np.arange(len(centres))[:, None]) * pool.weights
         masses = members.sum(axis=1, keepdims=True)
         earlier = centres
-        centres = np.divide(members @ sample.points, masses, out=earlier.copy(), where=masses > 0)
+        centres = np.divide(members @ pool.points, masses, out=earlier.copy(), where=masses > 0)
         if np.abs(centres - earlier).max() < 0.01:
             break
     return centres, masses.ravel()
