@@ -172,29 +172,39 @@ def shop_of_baskets(folder, baskets):
     )
 
 
-@pytest.mark.parametrize("head_size, probed_tails", [(2, 16), (7, 16), (12, 2)])
+@pytest.mark.parametrize("long_basket, max_resellers", [(0, 70), (7, 64), (12, 2), (200, 64)])
 def test_cross_sell_is_exact_with_many_long_baskets(
-    spark, tmp_path, monkeypatch, head_size, probed_tails
+    spark, tmp_path, monkeypatch, long_basket, max_resellers
 ):
-    monkeypatch.setattr(cross_sell, "PROBED_TAILS", probed_tails)
-    monkeypatch.setattr(cross_sell, "TAIL_BLOCK", 8)
-    dice = random.Random(head_size)
+    for block, size in {"BASKET_BLOCK": 8, "MASK_BLOCK": 16, "PRODUCT_BLOCK": 32}.items():
+        monkeypatch.setattr(cross_sell, block, size)
+    dice = random.Random(long_basket)
     sizes = [110, 70, 60, 30, 30, 20, 15, 13, 12, 8, 7] + [1, 2, 3, 4] * 15
     folder = shop_of_baskets(tmp_path, [dice.sample(range(120), size) for size in sizes])
-    found = cross_sell.cross_sell_pairs(read_shop(spark, folder), head_size=head_size)
+    found = cross_sell.cross_sell_pairs(read_shop(spark, folder), 5, long_basket, max_resellers)
     assert_same(found, sql(folder, reports.CROSS_SELL_PAIRS_SQL))
 
 
-def test_cross_sell_does_not_pair_up_the_baskets_of_resellers(spark, tmp_path, monkeypatch):
-    pair_in_blocks, paired = cross_sell._pair_in_blocks, []
+def test_with_many_resellers_the_pairs_grow_no_faster_than_the_catalogue(
+    spark, tmp_path, monkeypatch
+):
+    paired = {300: 0, 600: 0}
+
+    def counting(make_pairs):
+        def counted(*arguments):
+            pairs = make_pairs(*arguments)
+            paired[catalogue] += pairs.count()
+            return pairs
 
-    def counting(*sides):
-        paired.append(pair_in_blocks(*sides).count())
-        return pair_in_blocks(*sides)
+        return counted
 
-    monkeypatch.setattr(cross_sell, "_pair_in_blocks", counting)
+    for name in ("_pair_in_blocks", "_best_by_resellers"):
+        monkeypatch.setattr(cross_sell, name, counting(getattr(cross_sell, name)))
     dice = random.Random(0)
-    sizes = [600, 400, 400] + [3] * 200
-    folder = shop_of_baskets(tmp_path, [dice.sample(range(600), size) for size in sizes])
-    assert_same(reports.cross_sell_pairs(spark, folder), sql(folder, reports.CROSS_SELL_PAIRS_SQL))
-    assert paired == [0]
+    for catalogue in paired:
+        sizes = [catalogue * 7 // 10] * 24 + [3] * (catalogue // 3)
+        baskets = [dice.sample(range(catalogue), size) for size in sizes]
+        folder = shop_of_baskets(tmp_path / str(catalogue), baskets)
+        expected = sql(folder, reports.CROSS_SELL_PAIRS_SQL)
+        assert_same(reports.cross_sell_pairs(spark, folder), expected)
+    assert paired[600] <= 2 * paired[300] <= 10 * 600

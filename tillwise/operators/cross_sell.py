@@ -1,136 +1,149 @@
-"""Products that the same customers buy, found exactly without pairing up long baskets.
+"""Products that the same customers buy, found exactly without pairing up resellers' baskets.
 
-A reseller's basket can span the catalogue, so a basket is split into its head, the lowest few
-product ids, and its tail. For nearly everyone the head is everything. Purchases are paired with
-heads only, and tails are then consulted just for the pairs that can still reach the top.
+A reseller's basket can span the catalogue. So each product gets a mask with one bit per reseller,
+and the resellers that two products share are the bits that their masks share. Only the other
+baskets are paired. A partner that none of those holds can reach the top only if it is among the
+best by resellers alone, and those are found from the masks.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import ratio
-from tillwise.operators.combining import add_up, stack
+from tillwise.operators.combining import stack
 from tillwise.operators.features import completed
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import top_ranked
+from tillwise.operators.variety import WORD_BITS, bit_of
 from tillwise.schemas import Shop
 from tillwise.scratch import materialize
 
 PAIR = ["product", "other"]
-# How many of a product's longest tails may be probed instead of paired; the rest are paired.
-PROBED_TAILS = 16
-# Products per block when a long tail has to be paired.
-TAIL_BLOCK = 256
+# Products per block of a basket, so that tasks share a long one.
+BASKET_BLOCK = 256
+# A task ranks about so many masks against about so many products.
+MASK_BLOCK, PRODUCT_BLOCK = 1 << 12, 1 << 16
 
 
-def cross_sell_pairs(shop: Shop, top: int = 5, head_size: int = 64) -> DataFrame:
+def cross_sell_pairs(
+    shop: Shop, top: int = 5, long_basket: int = 64, max_resellers: int = 512
+) -> DataFrame:
     """For each product, the `top` others that most of its buyers bought too; ties go by id.
 
-    `head_size` shifts work between heads and tails, and never changes the result.
+    Of the baskets with more than `long_basket` products, the `max_resellers` longest go into the
+    masks. Those two shift work between masks and pairs, and never change the result.
     """
     # Numbers in the order of the ids make a pair a fifth as wide.
     in_order = shop.products.select("product_id").orderBy("product_id")
     catalogue = materialize(in_order.withColumn("product", F.monotonically_increasing_id()))
     bought = lookup(completed(shop.sales, "customer_id", "product_id"), {"product_id": catalogue})
-    purchases = materialize(bought.select("customer_id", "product").distinct())
-    heads = materialize(
-        top_ranked(purchases, ["product"], head_size, "place", ["customer_id"])
-        .groupBy("customer_id")
-        .agg(F.collect_list("product").alias("head"))
-        .join(shop.customers, "customer_id", "left_semi")
-    )
-    full_heads = materialize(heads.where(F.size("head") == head_size))
-    in_heads = heads.select(F.explode("head").alias("product"), "head")
-
-    if full_heads.isEmpty():
-        beside_heads = in_heads
-        best = _leaders(_head_counts(beside_heads), top)
-    else:
-        ends = full_heads.select("customer_id", F.array_max("head").alias("head_end"))
-        in_long_baskets = materialize(lookup(purchases, {"customer_id": ends}))
-        in_tails = lookup(_tails(in_long_baskets), {"customer_id": full_heads})
-        beside_heads = stack(in_heads, in_tails.select("product", "head"))
-        best = _leaders_with_tails(materialize(_head_counts(beside_heads)), in_long_baskets, top)
-
-    buyers = beside_heads.groupBy("product").agg(F.count("*").alias("buyers"))
-    return _with_strength(materialize(best), catalogue.join(buyers, "product"), heads.count())
-
-
-def _tails(in_long_baskets: DataFrame) -> DataFrame:
-    return in_long_baskets.where(F.col("product") > F.col("head_end"))
-
-
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    different = pairs.where(F.col("product") != F.col("other"))
-    return different.groupBy(*PAIR).agg(F.count("*").alias("shared_buyers"))
-
-
-def _head_counts(beside_heads: DataFrame) -> DataFrame:
-    return _count_pairs(beside_heads.select("product", F.explode("head").alias("other")))
+    bought = materialize(bought.select("customer_id", "product").distinct())
+    sizes = bought.groupBy("customer_id").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.join(shop.customers, "customer_id", "left_semi"))
+    purchases = lookup(bought, {"customer_id": sizes})
+
+    longest = sizes.where(F.col("size") > long_basket).orderBy(F.desc("size"), "customer_id")
+    resellers = [row.customer_id for row in longest.take(max_resellers)]
+    totals = purchases.groupBy("product").agg(F.count("*").alias("buyers"), _mask(resellers))
+    products = materialize(totals.join(catalogue, "product"))
+    words = math.ceil(len(resellers) / WORD_BITS)
+
+    ordinary = purchases.where(~F.col("customer_id").isin(resellers))
+    marked = lookup(ordinary, {"product": products.select("product", "mask")}, typical=bought)
+    shared = (F.count("*") + F.max("resellers")).alias("shared_buyers")
+    best = _leaders(_pair_in_blocks(marked, words).groupBy(*PAIR).agg(shared), top)
+    if resellers:
+        both = stack(best, _best_by_resellers(products, top)).groupBy(*PAIR)
+        best = _leaders(both.agg(F.max("shared_buyers").alias("shared_buyers")), top)
+    return _with_strength(materialize(best), products, sizes.count())
+
+
+def _mask(resellers: Sequence[str]) -> Column:
+    """Aggregate: an array of 64-bit words that tell which resellers are among the customers."""
+    groups = (resellers[first : first + WORD_BITS] for first in range(0, len(resellers), WORD_BITS))
+    words = (F.zeroifnull(F.bit_or(bit_of("customer_id", group))) for group in groups)
+    return F.array(*words).cast("array<long>").alias("mask")
 
 
 def _leaders(counts: DataFrame, top: int) -> DataFrame:
-    return top_ranked(counts, [F.desc("shared_buyers"), "other"], top, "pair_rank", ["product"])
-
-
-def _leaders_with_tails(head_counts: DataFrame, in_long_baskets: DataFrame, top: int) -> DataFrame:
-    """Rank by the heads alone, then rank again the products that stand in a long basket."""
-    leaders = materialize(_leaders(head_counts, top))
-    bars = leaders.where(F.col("pair_rank") == top).select(
-        "product", F.col("shared_buyers").alias("bar"), "other"
+    different = counts.where(F.col("product") != F.col("other"))
+    return top_ranked(different, [F.desc("shared_buyers"), "other"], top, "pair_rank", ["product"])
+
+
+def _pair_in_blocks(purchases: DataFrame, words: int) -> DataFrame:
+    """The pairs within each basket, with the number of `resellers` that bought both too."""
+    count = F.ceil(F.col("size") / BASKET_BLOCK).cast("int")
+    blocks = purchases.groupBy("customer_id", "size", F.pmod(F.hash("product"), count).alias("block"))
+    blocks = blocks.agg(F.collect_list(F.struct("product", "mask")).alias("others"))
+    every_block = F.explode(F.sequence(F.lit(0), count - 1)).alias("block")
+    visits = blocks.select("customer_id", F.col("others").alias("own"), every_block)
+    common = (F.col("mask")[word].bitwiseAND(F.col("other_mask")[word]) for word in range(words))
+    return (
+        visits.join(blocks.hint("merge"), ["customer_id", "block"])
+        .select(F.inline("own"), "others")
+        .select("product", "mask", F.inline("others").alias("other", "other_mask"))
+        .select(*PAIR, sum(map(F.bit_count, common), F.lit(0)).alias("resellers"))
     )
-    touched = {"product": materialize(in_long_baskets.select("product").distinct())}
-    completed_counts = _add_tails(lookup(head_counts, touched, "left_semi"), bars, in_long_baskets)
-    return stack(lookup(leaders, touched, "left_anti"), _leaders(completed_counts, top))
 
 
-def _add_tails(head_counts: DataFrame, bars: DataFrame, in_long_baskets: DataFrame) -> DataFrame:
-    """Add the tails to the count of every pair that can reach the top.
+def _best_by_resellers(products: DataFrame, top: int) -> DataFrame:
+    """For each product, itself and the `top` others that share most resellers with it.
 
-    The heads already give a product enough partners with at least `bar` shared buyers. A partner
-    that occurs only in the product's `bar` - 1 longest tails has fewer, so those tails need not be
-    paired: it is enough to probe them for partners found elsewhere. That holds for the next
-    longest too if its ids would all lose the tie. This is the prefix filter of similarity joins.
+    Products with one mask have the same partners, and only the first few of them can be anyone's.
+    Blocks of masks meet blocks of those products, and only each mask's best leave the task.
     """
-    tails = _tails(in_long_baskets).select("customer_id", F.col("product").alias("other"))
-    lengths = materialize(tails.groupBy("customer_id").agg(F.count("*").alias("tail_length")))
-    with_tail = lookup(in_long_baskets, {"customer_id": lengths})
-
-    longest_first = [F.desc("tail_length"), "customer_id"]
-    loses_ties = (F.col("other") <= F.col("head_end")).cast("int")
-    probed = materialize(
-        top_ranked(with_tail, longest_first, PROBED_TAILS, "place", ["product"])
-        .join(bars, "product")
-        .where(F.col("place") < F.col("bar") + loses_ties)
-        .select("product", "customer_id", "bar")
+    wanted = top + 1
+    resold = products.where(F.exists("mask", lambda word: word != 0)).select("product", "mask")
+    firsts = materialize(top_ranked(resold, ["product"], wanted, "place", ["mask"]))
+    size = firsts.count()
+    counts = {"masks": math.ceil(size / MASK_BLOCK), "others": math.ceil(size / PRODUCT_BLOCK)}
+
+    def blocks(rows: DataFrame, name: str, opposite: str) -> DataFrame:
+        members = F.sort_array(F.collect_list(F.struct("product", "mask"))).alias(name)
+        grouped = rows.groupBy(F.pmod(F.hash("product"), counts[name]).alias(f"{name}_block"))
+        every_opposite = F.explode(F.sequence(F.lit(0), F.lit(counts[opposite] - 1)))
+        return grouped.agg(members).withColumn(f"{opposite}_block", every_opposite)
+
+    # Self-contained, so that executors need only NumPy and Arrow.
+    def rank(batches):
+        def unpacked(block):
+            numbers, masks = block.values.flatten()
+            words = masks.flatten().to_numpy().view(np.uint64).reshape(len(numbers), -1)
+            return numbers.to_numpy(), words
+
+        for masks, others in (pair for batch in batches for pair in zip(*batch.columns)):
+            (other_numbers, other_words), found = unpacked(others), []
+            columns, later = other_words.T.copy(), np.arange(len(other_numbers))
+            for number, words in zip(*unpacked(masks)):
+                shared = np.bitwise_count(columns & words[:, None]).sum(axis=0, dtype=np.int64)
+                best = np.argpartition(later - (shared << 32), min(wanted, len(later)) - 1)[:wanted]
+                best = best[shared[best] > 0]
+                found.append([np.full(len(best), number), other_numbers[best], shared[best]])
+            yield pa.record_batch(list(np.hstack(found)), ["first", "other", "shared_buyers"])
+
+    leading = firsts.where("place = 1")
+    meetings = blocks(leading, "masks", "others").join(
+        blocks(firsts, "others", "masks").hint("merge"), ["masks_block", "others_block"]
     )
-
-    unprobed = with_tail.join(probed, ["product", "customer_id"], "left_anti")
-    paired = _pair_in_blocks(unprobed, lookup(tails, {"customer_id": lengths}))
-    candidates = materialize(add_up(stack(head_counts, _count_pairs(paired)), *PAIR))
-
-    owners = probed.groupBy("product", "bar").agg(F.collect_list("customer_id").alias("owners"))
-    found = (
-        lookup(candidates, {"product": owners})
-        .where(F.col("shared_buyers") + F.size("owners") >= F.col("bar"))
-        .withColumn("customer_id", F.explode("owners"))
-        .join(tails, ["customer_id", "other"], "left_semi")
+    ranked = meetings.select(*counts).mapInArrow(rank, "first long, other long, shared_buyers long")
+    partners = (
+        top_ranked(ranked, [F.desc("shared_buyers"), "other"], wanted, "place", ["first"])
+        .groupBy(F.col("first").alias("product"))
+        .agg(F.collect_list(F.struct("other", "shared_buyers")).alias("partners"))
+        .join(leading, "product")
     )
-    return add_up(stack(candidates, _count_pairs(found)), *PAIR)
-
-
-def _pair_in_blocks(purchases: DataFrame, tails: DataFrame) -> DataFrame:
-    """Pair purchases with their buyer's tail, cut into blocks so that tasks share a long one."""
-    blocks = F.ceil(F.col("tail_length") / TAIL_BLOCK).cast("int")
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    left = purchases.select("customer_id", "product", every_block.alias("block"))
-    right = tails.select("customer_id", "other", F.pmod(F.hash("other"), blocks).alias("block"))
-    return left.join(right, ["customer_id", "block"])
+    by_mask = materialize(partners.select("mask", "partners"))
+    return resold.join(by_mask, "mask").select("product", F.inline("partners"))
 
 
 def _with_strength(best: DataFrame, products: DataFrame, customer_count: int) -> DataFrame:
     """Give the pairs their ids back, and measure confidence and lift."""
-    own = materialize(products.select("product", "product_id", "buyers"))
+    own = products.select("product", "product_id", "buyers")
     others = own.toDF("other", "other_product_id", "other_buyers")
     confidence = ratio("shared_buyers", "buyers")
     return lookup(best, {"product": own, "other": others}).select(

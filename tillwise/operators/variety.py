@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MEASURES = {"category": "categories_purchased", "brand": "brands_purchased"}
 # A catalogue with more different labels than this is not encoded in bits.
 MAX_ENCODED_LABELS = 1024
-_WORD_BITS = 64
+WORD_BITS = 64
 
 
 class Variety(NamedTuple):
@@ -38,8 +38,8 @@ def cheapest_for(products: DataFrame) -> Variety:
     for label, name in MEASURES.items():
         values = sorted(row.value for row in found if row.label == label)
         words = {
-            f"_{label}_bits_{first}": _bit_of(label, values[first : first + _WORD_BITS])
-            for first in range(0, len(values), _WORD_BITS)
+            f"_{label}_bits_{first}": bit_of(label, values[first : first + WORD_BITS])
+            for first in range(0, len(values), WORD_BITS)
         }
         ones = (F.coalesce(F.bit_count(F.bit_or(word)), F.lit(0)) for word in words)
         counts.append(sum(ones, F.lit(0)).cast("long").alias(name))
@@ -47,6 +47,7 @@ def cheapest_for(products: DataFrame) -> Variety:
     return Variety(codes, counts)
 
 
-def _bit_of(label: str, values: list[str]) -> Column:
+def bit_of(label: str, values: list[str]) -> Column:
+    """A word with the one bit of the column's place among at most 64 `values`, or else null."""
     position = F.array_position(F.lit(values), F.col(label)).cast("int")
     return F.when(position > 0, F.call_function("shiftleft", F.lit(1).cast("long"), position - 1))
