@@ -102,6 +102,24 @@ def _close(a, b):
     return a == b
 
 
+def rows_read(spark, action):
+    """How many rows the tasks of an action read from files, by Spark's own task metrics."""
+
+    def by_stage():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return {
+            stage.stageId(): stage.inputRecords()
+            for stage in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+        }
+
+    earlier = by_stage()
+    action()
+    return sum(rows for stage, rows in by_stage().items() if stage not in earlier)
+
+
 @contextmanager
 def settings(spark, changes):
     earlier = {name: spark.conf.get(name) for name in changes}

@@ -5,11 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, assert_same, settings
+from tests.support import COMPILED, NO_BROADCAST, assert_same, rows_read, settings
 from tillwise import scratch
 from tillwise.operators import features, joins, lifecycle, marts, quality, ranking, trends
 from tillwise.operators.joins import lookup
+from tillwise.plans import assessment, cleaning
 from tillwise.sources.dataset import read_shop
+from tillwise.sources.warehouse import Warehouse
 
 
 def plan_of(rows):
@@ -114,10 +116,22 @@ def test_salting_keeps_the_scan_narrow_and_filtered(spark, awkward_dir):
 
 
 def test_a_gate_runs_only_the_passes_that_its_checks_need(spark, sample_dir):
-    plan = plan_of(quality.gate_passed(read_shop(spark, sample_dir), "readiness", "ready"))
+    plan = plan_of(quality.violation_counts(read_shop(spark, sample_dir), quality.GATES["readiness"]))
     assert plan.count("FileScan") == 2 and "Join" not in plan
 
 
+@pytest.mark.parametrize(
+    "job, most",
+    [(assessment.assess, 4), (cleaning.quick_cleaning, 5), (cleaning.full_cleaning, 6)],
+)
+def test_a_job_reads_the_sales_only_a_few_times(spark, tmp_path, sample_dir, job, most):
+    warehouse = Warehouse(spark, str(tmp_path), sample_dir)
+    sales = warehouse.table("sales")
+    count = sales.replace(sales.read().withColumn("copy", F.explode(F.lit([0] * 40)))).count()
+    with settings(spark, NO_BROADCAST | COMPILED):
+        assert rows_read(spark, lambda: job(warehouse)) // count <= most
+
+
 @pytest.mark.parametrize(
     "build",
     [

@@ -60,6 +60,19 @@ def test_upserts_behave_like_a_dictionary_through_compactions(table, pairs, monk
     assert table.read().count() == len(expected) + 3
 
 
+def test_small_upserts_are_gathered_instead_of_rewriting_a_large_table(
+    spark, table, pairs, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    table.upsert(spark.range(5000).selectExpr("md5(string(id)) AS key", "-1 AS value"))
+    for turn, key in enumerate("abacbd"):
+        table.upsert(pairs((key, turn)))
+    assert [write.kind[0] for write in table.history()] == list("cuugugu")
+    assert [write.number for write in table.superseded()] == [2, 3, 4, 5]
+    assert tuples(table.read().where("value >= 0")) == [("a", 2), ("b", 4), ("c", 3), ("d", 5)]
+    assert table.read().count() == 5004
+
+
 def test_a_table_rejects_other_types_and_unsafe_labels(table, pairs):
     with pytest.raises(TypeError):
         table.append(pairs(("a", 1)).withColumn("value", F.lit("text")))
@@ -89,18 +102,13 @@ def test_any_text_survives_a_csv_file(spark, tmp_path):
     rows = [(a, b, "#x") for a in TEXTS for b in [*TEXTS, '\0"', '""', "\uffff"]]
     csv_files.write_csv(spark.createDataFrame(rows, THREE_TEXTS), str(tmp_path / "texts"))
     expected = spark.createDataFrame([[v or None for v in row] for row in rows], THREE_TEXTS)
-    assert_same(csv_files.read_csv(spark, str(tmp_path / "texts"), THREE_TEXTS), expected)
+    found = csv_files.read_csv(spark, str(tmp_path / "texts"), THREE_TEXTS.names)
+    assert_same(found.accepted.select(THREE_TEXTS.names), expected)
     parts = sorted(tmp_path.glob("texts/part-*"))
     parsed = [list(csv.reader(io.StringIO(part.read_bytes().decode(), ""))) for part in parts]
     assert [row for part in parsed for row in part[1:]] == [[v or "" for v in row] for row in rows]
 
 
-def test_a_csv_file_with_other_columns_is_refused(spark, tmp_path):
-    (tmp_path / "swapped.csv").write_text("b,a,c\n1,2,3\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        csv_files.read_csv(spark, str(tmp_path), THREE_TEXTS).collect()
-
-
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
 
@@ -113,22 +121,48 @@ def test_a_large_file_is_split_even_within_quoted_line_breaks(spark, tmp_path, l
     expected = spark.createDataFrame([[v or None for v in row] for row in rows * 2], THREE_TEXTS)
     with settings(spark, SMALL_BLOCKS):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
-        assert_same(csv_files.read_large_csv(spark, str(tmp_path), THREE_TEXTS), expected)
-
-
-# These files are broken on purpose for the test.
-@pytest.mark.parametrize(
-    "text, fault",
-    [
-        ("b,a,c\n1,2,3\n", "an unexpected header"),
-        ('a,b,c\n1,"2,3\n4,5,6\n', "a stray quote"),
-        ('a,b,c\n1,5" disk,3\n4,8" disk,6\n', "a stray quote"),
-    ],
-)
-def test_a_large_file_that_cannot_be_split_safely_is_refused(spark, tmp_path, text, fault):
-    (tmp_path / "input.csv").write_text(text)
-    with pytest.raises(Exception, match=f"input.csv has {fault}"):
-        csv_files.read_large_csv(spark, str(tmp_path), THREE_TEXTS).collect()
+        found = csv_files.read_csv(spark, str(tmp_path), THREE_TEXTS.names)
+        assert_same(found.accepted.select(THREE_TEXTS.names), expected)
+
+
+# Some of these files are broken on purpose for the test.
+EXPORTS = {
+    "windows.csv": '\ufeffa,b,c\r\n1,"x\r\ny","c\r\nd"\r\n\r\n',
+    "inches.csv": 'a,b,c\n2,27" monitor,\n3,"5"" disk\n",8" disk',
+    "upper.csv": '\n"A", B ,C\n4,5,6\n',
+    "swapped.csv": "c,a\n9,7\n8\n",
+    "overlong.csv": 'a,b\n1,"big,\nred"\n2,big, red\n',
+    "unknown.csv": "a,b,colour\n1,2,3\n",
+    "repeated.csv": "a,a\n1,2\n",
+    "unclosed.csv": 'a,b,c\n0,,\n1,"2,3\n4,5,6\n',
+    "_hidden.csv": "a,b,c\n1,2,3\n",
+}
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "9"], ids=["one split", "many splits"])
+def test_untidy_exports_are_read_alike_however_they_are_split(spark, tmp_path, split_bytes):
+    for name, text in EXPORTS.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = csv_files.read_csv(spark, str(tmp_path), THREE_TEXTS.names)
+    assert tuples(found.accepted) == [
+        ("inches.csv", [], "2", '27" monitor', None),
+        ("inches.csv", [], "3", '5" disk\n', '8" disk'),
+        ("overlong.csv", ["c"], "1", "big,\nred", None),
+        ("swapped.csv", ["b"], "7", None, "9"),
+        ("swapped.csv", ["b"], None, None, "8"),
+        ("unclosed.csv", [], "0", None, None),
+        ("upper.csv", [], "4", "5", "6"),
+        ("windows.csv", [], "1", "x\r\ny", "c\r\nd"),
+    ]
+    assert tuples(found.set_aside) == [
+        ("_hidden.csv", 0, csv_files.HIDDEN, None),
+        ("overlong.csv", 4, csv_files.OVERLONG, "2,big, red"),
+        ("repeated.csv", 1, csv_files.BAD_HEADER, "a,a"),
+        ("unclosed.csv", 3, csv_files.UNCLOSED, '1,"2,3'),
+        ("unclosed.csv", 4, csv_files.UNCLOSED, "4,5,6"),
+        ("unknown.csv", 1, csv_files.BAD_HEADER, "a,b,colour"),
+    ]
 
 
 def test_loose_files_are_read_as_the_csv_module_reads_them(spark, tmp_path):
@@ -153,9 +187,10 @@ def test_loose_files_are_read_as_the_csv_module_reads_them(spark, tmp_path):
     accepted.append(("long.csv", 'x"\n' * 50_000, None, None))
     # Broken on purpose for the test: its quote never closes.
     (tmp_path / "broken.csv").write_text('a,b,c\n1,"2,3\n4,5,6\n')
+    set_aside += [("broken.csv", '1,"2,3'), ("broken.csv", "4,5,6")]
 
-    found = csv_files.read_loose_csv(spark, str(tmp_path), THREE_TEXTS)
-    intact = found.accepted.where("file_name <> 'broken.csv'")
+    found = csv_files.read_csv(spark, str(tmp_path), THREE_TEXTS.names, by_position=True)
+    intact = found.accepted.where("file_name <> 'broken.csv'").drop("absent")
     assert_same(intact, spark.createDataFrame(accepted, intact.schema))
     assert sorted(found.set_aside.select("file_name", "record").collect()) == sorted(set_aside)
 

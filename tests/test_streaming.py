@@ -1,18 +1,23 @@
 """Streams that are stopped between a write and Spark's record of it, and then restarted."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, sql, stopping
 from tillwise.models import churn
 from tillwise.models.inputs import CHURN_FEATURES, active_features
+from tillwise.operators.features import customer_sales_stats
 from tillwise.queries import REPORT_DATE, live
 from tillwise.schemas import DELIVERIES, SALES, TABLES
 from tillwise.sources import tables
 from tillwise.sources.dataset import delivery_path, table_path
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import live_tables
-from tillwise.streaming.inbox import Inbox
+from tillwise.streaming.inbox import STATE_DEFAULTS, Inbox
+
+LATER = date(2026, 1, 1)
 
 
 @pytest.fixture
@@ -95,6 +100,18 @@ def test_live_churn_scores_end_up_equal_to_batch_scores(warehouse):
         live_tables.score_churn(inbox, warehouse, model, REPORT_DATE)
     in_batch = churn.score(model, active)
     assert_same(live_tables.score_churn(inbox, warehouse, model, REPORT_DATE), in_batch)
+    rescored = churn.score(model, active_features(warehouse.shop(), LATER, CHURN_FEATURES))
+    assert_same(live_tables.score_churn(inbox, warehouse, model, LATER), rescored)
+
+
+def test_a_restart_with_a_later_date_restates_silent_customers(spark, warehouse, tmp_path):
+    inbox, sales = Inbox(spark, str(tmp_path / "inbox"), SALES), warehouse.table("sales").read()
+    for half, as_of in enumerate([REPORT_DATE, LATER]):
+        sales.where(F.pmod(F.hash("customer_id"), 2) == half).write.parquet(inbox.folder, "append")
+        stats = live_tables.track_customer_stats(inbox, warehouse, as_of)
+    assert_same(stats, customer_sales_stats(sales, LATER))
+    assert list(tmp_path.glob("warehouse/live_customer_stats/_checkpoint/state/*/*/*.changelog"))
+    assert not any(spark.conf.get(setting, None) for setting in STATE_DEFAULTS)
 
 
 def test_nobody_is_scored_without_a_model(spark, tiny_dir):

@@ -151,15 +151,13 @@ def customer_review_stats(reviews: DataFrame) -> DataFrame:
     )
 
 
-def labelled_purchases(sales: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
-    """Completed sales that name a customer, with the `labels` of their product."""
+def labelled_purchases(
+    sales: DataFrame, labels: DataFrame, how: str = "left", typical: DataFrame | None = None
+) -> DataFrame:
+    """Completed sales that name a customer, with the `labels` of their product, as by `lookup`."""
     orders = completed(sales, "customer_id", "product_id", "order_date", "total_amount")
-    return lookup(orders.where(F.col("customer_id").isNotNull()), {"product_id": labels}, how)
-
-
-def combine_label_totals(partial_totals: DataFrame) -> DataFrame:
-    """One row of `order_totals` per customer, category and brand, from several of each."""
-    return partial_totals.groupBy("customer_id", *variety.MEASURES).agg(*combined_order_totals())
+    identified = orders.where(F.col("customer_id").isNotNull())
+    return lookup(identified, {"product_id": labels}, how, typical)
 
 
 def customer_product_diversity(sales: DataFrame, products: DataFrame) -> DataFrame:

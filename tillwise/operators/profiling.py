@@ -1,6 +1,7 @@
 """Descriptions of the tables as they are: completeness, ranges, distributions and size."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,45 +18,73 @@ from tillwise.functions.arithmetic import (
 from tillwise.functions.rules import is_completed
 from tillwise.functions.sketches import distinct_sketch, merge_group
 from tillwise.operators.combining import one_row, stack
-from tillwise.operators.ranking import top_ranked
-from tillwise.schemas import MONEY, Shop
+from tillwise.operators.ranking import running_totals, top_ranked
+from tillwise.schemas import DATE, MONEY, TEXT, Shop
+from tillwise.scratch import materialize
+from tillwise.session import side_by_side
+
+RANGED_COLUMNS = {"products": ["price"], "sales": ["total_amount", "quantity"]}
 
 
 def _per_column(
     tables: Mapping[str, DataFrame], measures: Callable[[StructField], list[Column]]
 ) -> DataFrame:
     """One row of aggregates per column, from a single pass over each table."""
+    totals = {name: rows.agg(_each(rows, measures)) for name, rows in tables.items()}
+    return _listed({name: row.toDF("columns") for name, row in totals.items()}, "columns")
 
-    def in_table(name: str, rows: DataFrame) -> DataFrame:
-        columns = [
-            F.struct(F.lit(field.name).alias("column_name"), *measures(field))
-            for field in rows.schema
-        ]
-        measured = rows.agg(F.array(*columns).alias("columns"))
-        return measured.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
-    return stack(*(in_table(name, rows) for name, rows in tables.items()))
+def _each(rows: DataFrame, measures: Callable[[StructField], list[Column]]) -> Column:
+    """Aggregate: an array with the measures of each column."""
+    named = (F.struct(F.lit(f.name).alias("column_name"), *measures(f)) for f in rows.schema)
+    return F.array(*named)
+
+
+def _listed(totals: Mapping[str, DataFrame], array: str) -> DataFrame:
+    having = ((name, row) for name, row in totals.items() if array in row.columns)
+    return stack(*(row.select(F.lit(n).alias("table_name"), F.inline(array)) for n, row in having))
 
 
 def completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many values of each column are missing, which means null or a floating-point NaN."""
+    return _with_missing_share(_per_column(tables, _missing))
+
+
+def _missing(field: StructField) -> list[Column]:
+    missing = F.col(field.name).isNull()
+    if field.dataType.typeName() in ("float", "double"):
+        missing |= F.isnan(field.name)
+    return [
+        F.count_if(missing).alias("missing_count"),
+        F.count("*").alias("row_count"),
+        F.lit(field.dataType.simpleString()).alias("data_type"),
+    ]
 
-    def measures(field: StructField) -> list[Column]:
-        missing = F.col(field.name).isNull()
-        if field.dataType.typeName() in ("float", "double"):
-            missing |= F.isnan(field.name)
-        return [
-            F.count_if(missing).alias("missing_count"),
-            F.count("*").alias("row_count"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-        ]
 
+def _with_missing_share(columns: DataFrame) -> DataFrame:
     share = rounded_ratio(F.col("missing_count") * 100, "row_count").cast("decimal(5,2)")
-    return _per_column(tables, measures).select(
+    return columns.select(
         "table_name", "column_name", "missing_count", share.alias("missing_percentage"), "data_type"
     )
 
 
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column, figures to compare with the sending system: its values' number and sum.
+
+    Text counts as its length, a date as days since 1970, and a flag as 1 or 0.
+    """
+
+    def measures(field: StructField) -> list[Column]:
+        number = {TEXT: F.length, DATE: F.unix_date}.get(field.dataType, F.col)(field.name)
+        return [
+            F.count("*").alias("rows_loaded"),
+            F.count(field.name).alias("non_null_count"),
+            sum_or_zero(number.cast("decimal(22,2)")).alias("control_sum"),
+        ]
+
+    return _per_column(tables, measures)
+
+
 def approx_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """An estimate of each column's distinct values that shuffles sketches instead of values."""
 
@@ -78,34 +107,35 @@ def approx_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def numeric_ranges(rows: DataFrame, *columns: str) -> DataFrame:
     """The smallest and largest value of each column of amounts or integers."""
-    return _per_column(
-        {"": rows.select(*columns)},
-        lambda field: [
-            F.min(field.name).cast(MONEY).alias("min_value"),
-            F.max(field.name).cast(MONEY).alias("max_value"),
-        ],
-    ).drop("table_name")
+    return _per_column({"": rows.select(*columns)}, _range).drop("table_name")
+
+
+def _range(field: StructField) -> list[Column]:
+    return [
+        F.min(field.name).cast(MONEY).alias("min_value"),
+        F.max(field.name).cast(MONEY).alias("max_value"),
+    ]
 
 
 def value_distribution(
     rows: DataFrame, column: str, top: int | None = None, in_value_order: bool = False
 ) -> DataFrame:
-    """How often each value of a categorical column occurs, most frequent first.
+    """How often each value of a column occurs, most frequent first, however many values it has.
 
     Null gets no row of its own, but counts toward the whole that percentages are taken of.
     """
-    order = [F.col(column)] if in_value_order else [F.desc("row_count"), F.col(column)]
+    order = [F.col("value")] if in_value_order else [F.desc("row_count"), F.col("value")]
+    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("row_count"))
+    amounts = {"value_rank": F.isnotnull("value").cast("int"), "rows": F.col("row_count")}
     distribution = (
-        rows.groupBy(column)
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("whole", F.sum("row_count").over(Window.partitionBy()))
-        .where(F.col(column).isNotNull())
+        running_totals(counts, order, amounts)
+        .where(F.isnotnull("value"))
         .select(
             F.lit(column).alias("column_name"),
-            F.col(column).cast("string").alias("value_text"),
+            F.col("value").cast("string").alias("value_text"),
             "row_count",
-            percent("row_count", "whole").alias("percentage"),
-            F.row_number().over(Window.orderBy(*order)).alias("value_rank"),
+            percent("row_count", "rows_overall").alias("percentage"),
+            F.col("value_rank").cast("int"),
         )
     )
     return distribution if top is None else distribution.where(F.col("value_rank") <= top)
@@ -140,22 +170,33 @@ def independence_tests(rows: DataFrame, outcome: str, attributes: Sequence[str])
     )
 
 
+def describe(shop: Shop) -> dict[str, DataFrame]:
+    """`completeness`, `shop_ranges` and `dataset_profile`, from one shared pass over each table."""
+    totals = _table_totals(shop)
+    passes = (partial(materialize, row) for row in totals.values())
+    totals = dict(zip(totals, side_by_side(shop.sales.sparkSession, passes)))
+    return {
+        "completeness": _with_missing_share(_listed(totals, "missing")),
+        "ranges": _listed(totals, "ranges").drop("table_name"),
+        "profile": _profile(shop, totals),
+    }
+
+
 def shop_ranges(shop: Shop) -> DataFrame:
     """The ranges of price, sale total and quantity."""
-    return stack(
-        numeric_ranges(shop.products, "price"),
-        numeric_ranges(shop.sales, "total_amount", "quantity"),
-    )
+    tables = shop.tables()
+    return stack(*(numeric_ranges(tables[name], *names) for name, names in RANGED_COLUMNS.items()))
 
 
 def shop_distributions(shop: Shop) -> DataFrame:
     """The distributions of categories, the five largest countries, statuses and ratings."""
-    return stack(
-        value_distribution(shop.products, "category"),
-        value_distribution(shop.customers, "country", top=5),
-        value_distribution(shop.sales, "order_status"),
-        value_distribution(shop.reviews, "rating", in_value_order=True),
-    )
+    distributions = [
+        partial(value_distribution, shop.products, "category"),
+        partial(value_distribution, shop.customers, "country", top=5),
+        partial(value_distribution, shop.sales, "order_status"),
+        partial(value_distribution, shop.reviews, "rating", in_value_order=True),
+    ]
+    return stack(*side_by_side(shop.sales.sparkSession, distributions))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -169,46 +210,56 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def dataset_profile(shop: Shop, top_countries: int = 3) -> DataFrame:
     """Size, time span, revenue and coverage of the whole data set in one row."""
-    revenue = F.when(is_completed(), F.col("total_amount"))
-    products = shop.products.agg(
-        F.count("*").alias("products"),
-        F.min("launch_date").alias("first_launch"),
-        F.count_distinct("category").alias("categories"),
-        F.count_distinct("brand").alias("brands"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-    )
-    by_country = shop.customers.groupBy("country").agg(
-        F.count("*").alias("residents"), F.min("registration_date").alias("first_registration")
-    )
-    customers = by_country.agg(
-        F.coalesce(F.sum("residents"), F.lit(0)).alias("customers"),
-        F.min("first_registration").alias("first_registration"),
-        F.count("country").alias("countries"),
+    return _profile(shop, _table_totals(shop), top_countries)
+
+
+def _table_totals(shop: Shop) -> dict[str, DataFrame]:
+    """One row of aggregates per table. Spark leaves out those that a report does not select."""
+    revenue, verified = F.when(is_completed(), F.col("total_amount")), F.col("verified_purchase")
+    measures = {
+        "products": [
+            F.min("launch_date").alias("first_launch"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+        ],
+        "customers": [F.min("registration_date").alias("first_registration")],
+        "sales": [
+            F.min("order_date").alias("first_order"),
+            F.max("order_date").alias("last_order"),
+            money_sum(revenue).alias("total_revenue"),
+            mean(revenue).alias("avg_order_value"),
+            percent(F.count_if(is_completed()), F.count("*")).alias("completion_pct"),
+        ],
+        "reviews": [
+            F.min("review_date").alias("first_review"),
+            F.max("review_date").alias("last_review"),
+            F.avg("rating").alias("avg_rating"),
+            percent(F.count_if(verified), F.count(verified)).alias("verified_pct"),
+        ],
+    }
+    for name, columns in RANGED_COLUMNS.items():
+        measures[name].append(_each(shop.tables()[name].select(columns), _range).alias("ranges"))
+    return {
+        name: rows.agg(
+            F.count("*").alias(name), _each(rows, _missing).alias("missing"), *measures[name]
+        )
+        for name, rows in shop.tables().items()
+    }
+
+
+def _profile(shop: Shop, totals: Mapping[str, DataFrame], top_countries: int = 3) -> DataFrame:
+    labels = shop.products.agg(
+        F.count_distinct("category").alias("categories"), F.count_distinct("brand").alias("brands")
     )
-    named = by_country.where(F.col("country").isNotNull())
-    leaders = top_ranked(named, [F.desc("residents"), "country"], top_countries, "place").agg(
+    named = shop.customers.where(F.isnotnull("country")).groupBy("country").count()
+    countries = named.agg(F.count("*").alias("countries"))
+    leaders = top_ranked(named, [F.desc("count"), "country"], top_countries, "place").agg(
         F.expr("listagg(country, ', ') WITHIN GROUP (ORDER BY place)").alias("top_countries")
     )
-    sales = shop.sales.agg(
-        F.count("*").alias("sales"),
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
-        money_sum(revenue).alias("total_revenue"),
-        mean(revenue).alias("avg_order_value"),
-        percent(F.count_if(is_completed()), F.count("*")).alias("completion_pct"),
-    )
-    verified = F.col("verified_purchase")
-    reviews = shop.reviews.agg(
-        F.count("*").alias("reviews"),
-        F.min("review_date").alias("first_review"),
-        F.max("review_date").alias("last_review"),
-        F.avg("rating").alias("avg_rating"),
-        percent(F.count_if(verified), F.count(verified)).alias("verified_pct"),
-    )
+    measured = (row.drop("missing", "ranges") for row in totals.values())
     first = F.least("first_launch", "first_registration", "first_order", "first_review")
     last = F.greatest("last_order", "last_review")
-    return one_row(products, customers, leaders, sales, reviews).select(
+    return one_row(*measured, labels, countries, leaders).select(
         sum(F.col(name) for name in Shop._fields).alias("total_records"),
         first.alias("min_date"),
         last.alias("max_date"),

@@ -4,7 +4,7 @@ Sales of every status are checked, and repeated rows each count. Where a check n
 totals, the facts are reduced to one row per key before they are joined.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,64 +136,61 @@ def revenue_mismatches(sales: DataFrame, tolerance: Decimal = rules.TOTAL_TOLERA
 def violation_counts(shop: Shop, checks: tuple[str, ...]) -> DataFrame:
     """One row with the number of violations of each named check.
 
-    Checks that need the same scan or join share it, and those not asked for are never run.
+    Each fact table is read at most twice: once to count it by product, along with the rules on its
+    own rows, and once by customer. Checks that are not asked for are never run.
     """
     links = _links(shop.products, shop.customers)
     no_product, no_customer = F.col("has_product").isNull(), F.col("has_customer").isNull()
 
-    def each_sale(key: str) -> DataFrame:
-        return lookup(shop.sales.select(key, "order_date"), {key: links[key]}, "left")
-
-    def each_key(facts: DataFrame, key: str, *totals: Column) -> DataFrame:
-        return _counted(facts, key, *totals).join(links[key], key, "left")
-
-    passes: list[tuple[Callable[[], DataFrame], dict[str, Column]]] = [
-        (lambda: shop.products, {"invalid_price": F.count_if(rules.invalid_price())}),
-        (lambda: shop.customers, {"invalid_email": F.count_if(rules.invalid_email())}),
-        (lambda: shop.reviews, {"invalid_rating": F.count_if(rules.invalid_rating())}),
-        (
-            lambda: shop.sales,
-            {
-                "negative_total": F.count_if(rules.negative_total()),
-                "invalid_quantity": F.count_if(rules.invalid_quantity()),
-                "revenue_mismatch": F.count_if(rules.revenue_mismatch()),
-                "null_customer": F.count_if(F.col("customer_id").isNull()),
-                "null_product": F.count_if(F.col("product_id").isNull()),
-            },
-        ),
-        (
-            lambda: each_sale("product_id"),
-            {
-                "sale_product_orphan": F.count_if(no_product),
-                "sale_before_launch": F.count_if(rules.before_launch()),
-            },
-        ),
-        (
-            lambda: each_sale("customer_id"),
-            {"sale_before_registration": F.count_if(rules.before_registration())},
-        ),
-        (
-            lambda: each_key(shop.sales, "customer_id", F.min("order_date").alias("order_date")),
-            {
-                "sale_customer_orphan": _rows_if(no_customer),
-                "purchase_before_registration": F.count_if(rules.before_registration()),
-            },
+    def counts(rows: DataFrame, own: dict[str, Column], keys=(), **linked: Column) -> list[DataFrame]:
+        """`own` has rules on single rows, and `linked` aggregates over the rows counted by `keys`."""
+        broken = {name: F.count_if(rule).alias(name) for name, rule in own.items() if name in checks}
+        wanted = [count.alias(name) for name, count in linked.items() if name in checks]
+        if not wanted:
+            return [rows.agg(*broken.values())] if broken else []
+        totals = [sum_or_zero(name).alias(name) for name in broken]
+        if "order_date" in rows.columns and "order_date" not in keys:
+            broken["order_date"] = F.min("order_date").alias("order_date")
+        counted = rows.groupBy(*keys).agg(F.count("*").alias("rows"), *broken.values())
+        return [counted.join(links[keys[0]], keys[0], "left").agg(*wanted, *totals)]
+
+    sale_rules = {
+        "negative_total": rules.negative_total(),
+        "invalid_quantity": rules.invalid_quantity(),
+        "revenue_mismatch": rules.revenue_mismatch(),
+        "null_customer": F.col("customer_id").isNull(),
+        "null_product": F.col("product_id").isNull(),
+    }
+    # Counting single sales needs their days. Otherwise a customer's first day is enough.
+    by_day = ["order_date"] if "sale_before_registration" in checks else []
+    return one_row(
+        *counts(shop.products, {"invalid_price": rules.invalid_price()}),
+        *counts(shop.customers, {"invalid_email": rules.invalid_email()}),
+        *counts(
+            shop.sales,
+            sale_rules,
+            ["product_id", "order_date"],
+            sale_product_orphan=_rows_if(no_product),
+            sale_before_launch=_rows_if(rules.before_launch()),
         ),
-        (
-            lambda: each_key(shop.reviews, "product_id"),
-            {"review_product_orphan": _rows_if(no_product)},
+        *counts(
+            shop.sales,
+            {},
+            ["customer_id", *by_day],
+            sale_customer_orphan=_rows_if(no_customer),
+            sale_before_registration=_rows_if(rules.before_registration()),
+            purchase_before_registration=F.count_distinct(
+                F.when(rules.before_registration(), F.col("customer_id"))
+            ),
         ),
-        (
-            lambda: each_key(shop.reviews, "customer_id"),
-            {"review_customer_orphan": _rows_if(no_customer)},
+        *counts(
+            shop.reviews,
+            {"invalid_rating": rules.invalid_rating()},
+            ["product_id"],
+            review_product_orphan=_rows_if(no_product),
         ),
-    ]
-    results = [
-        rows().agg(*wanted)
-        for rows, counts in passes
-        if (wanted := [count.alias(name) for name, count in counts.items() if name in checks])
-    ]
-    return one_row(*results).select(*checks)
+        *counts(shop.reviews, {}, ["customer_id"], review_customer_orphan=_rows_if(no_customer)),
+    ).select(*checks)
 
 
 def check_results(shop: Shop, checks: tuple[str, ...]) -> DataFrame:
@@ -220,12 +217,6 @@ def gate_results(shop: Shop, gates: Mapping[str, tuple[str, ...]] = GATES) -> Da
     )
 
 
-def gate_passed(shop: Shop, gate: str, name: str) -> DataFrame:
-    """One row whose column `name` tells whether no check of the gate finds a violation."""
-    violations = sum(F.col(check) for check in GATES[gate])
-    return violation_counts(shop, GATES[gate]).select((violations == 0).alias(name))
-
-
 def daily_sales_quality(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Per order date, null included: the sales, and how many of them break each rule."""
     broken = {
@@ -252,8 +243,8 @@ def join_coverage(shop: Shop) -> DataFrame:
 
     def matched(name: str, rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
         # Freshly loaded parents may repeat an id any number of times.
-        known = _counted(rows, key).join(parents.select(key).distinct(), key)
-        return known.agg(F.lit(name).alias("table_name"), sum_or_zero("rows").alias("matched_rows"))
+        known = rows.groupBy(key).count().join(parents.select(key).distinct(), key)
+        return known.agg(F.lit(name).alias("table_name"), sum_or_zero("count").alias("matched_rows"))
 
     return stack(
         matched("sales", shop.sales, shop.products, "product_id"),
@@ -293,9 +284,5 @@ def _links(products: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _counted(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias("rows"), *totals)
-
-
 def _rows_if(condition: Column) -> Column:
     return sum_or_zero(F.when(condition, F.col("rows")))

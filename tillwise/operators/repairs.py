@@ -28,17 +28,16 @@ def fix_prelaunch_sales(sales: DataFrame, products: DataFrame, days: int = 15) -
     )
 
 
-def with_first_sale(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add the `order_date` of each customer's first sale of any status."""
-    first = sales.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    return customers.join(first, "customer_id", "left")
+def first_sales(sales: DataFrame) -> DataFrame:
+    """The `order_date` of each customer id's first sale of any status."""
+    return sales.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
 
 
 def fix_registration_dates(customers: DataFrame, sales: DataFrame, days: int = 10) -> DataFrame:
     """Move a registration that follows the customer's first sale to `days` before that sale."""
     moved = F.when(rules.before_registration(), F.date_sub("order_date", days))
     return (
-        with_first_sale(customers, sales)
+        customers.join(first_sales(sales), "customer_id", "left")
         .withColumn("registration_date", F.coalesce(moved, "registration_date"))
         .select(*customers.columns)
     )

@@ -96,7 +96,7 @@ def analyse(shop: Shop, as_of: date, min_lifetime_days: int = 1, cluster: bool =
 def publish_insights(warehouse: Warehouse, analysis: Analysis) -> DataFrame:
     """Write the insights document into the warehouse, and return it as written."""
     path = f"{warehouse.root}/{INSIGHTS_FILE}"
-    document = insights.insights_document(warehouse.table("customers").read(), analysis.customers)
+    document = insights.insights_document(warehouse.shop().customers, analysis.customers)
     documents.write_document(document, path)
     return documents.read_document(warehouse.spark, path, document.schema)
 

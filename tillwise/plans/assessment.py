@@ -1,8 +1,12 @@
 """The data-quality assessment. It reports on the four tables and changes none of them."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 
 from tillwise.operators import profiling, quality
+from tillwise.session import side_by_side
 from tillwise.sources.warehouse import Warehouse
 
 VERDICT = "quality_verdict"
@@ -11,12 +15,10 @@ VERDICT = "quality_verdict"
 def assess(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Publish and return the verdict and the descriptive reports, which do not affect it."""
     shop = warehouse.shop()
-    return warehouse.publish(
-        {
-            "quality_completeness": profiling.completeness(shop.tables()),
-            "quality_ranges": profiling.shop_ranges(shop),
-            "quality_distributions": profiling.shop_distributions(shop),
-            "quality_profile": profiling.dataset_profile(shop),
-            VERDICT: quality.quality_verdict(shop),
-        }
-    )
+    parts = [
+        lambda: {f"quality_{name}": rows for name, rows in profiling.describe(shop).items()},
+        lambda: {"quality_distributions": profiling.shop_distributions(shop)},
+        lambda: {VERDICT: quality.quality_verdict(shop)},
+    ]
+    jobs = (lambda part=part: warehouse.publish(part()) for part in parts)
+    return reduce(or_, side_by_side(warehouse.spark, jobs))

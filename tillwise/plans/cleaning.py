@@ -11,26 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import rules
-from tillwise.functions.arithmetic import or_zero
+from tillwise.functions.arithmetic import HALF_AWAY_FROM_ZERO, money_sum, rounded_ratio, sum_or_zero
 from tillwise.operators import quality, repairs, reports
 from tillwise.operators.combining import one_row
 from tillwise.plans.runs import resumable
-from tillwise.schemas import Shop
+from tillwise.schemas import MONEY_SUM, Shop
+from tillwise.scratch import materialize
 from tillwise.session import side_by_side
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import DIMENSIONS, Warehouse
 
 QUICK_REPORT = "quick_cleaning_report"
 FULL_REPORT = "full_cleaning_report"
 
 
 def back_up(warehouse: Warehouse, names: Sequence[str], run: str) -> dict[str, DataFrame]:
-    """Replace `<name>_backup` with a full copy of each table as it was before `run`."""
+    """Replace `<name>_backup` with a full copy of each table as it was before `run`.
+
+    Loaded products and customers are first settled to one row per id.
+    """
+    side_by_side(warehouse.spark, (warehouse.table(name).settle for name in DIMENSIONS))
 
     def copy(name: str) -> DataFrame:
         table = warehouse.table(name)
         # A table that someone wrote to between a stop and the restart is copied again.
-        version = max((write.number for write in table.history(before=run)), default=0)
-        return warehouse.table(f"{name}_backup").replace(table.read(before=run), f"{run}.{version}")
+        label = f"{run}.{table.version(before=run)}"
+        return warehouse.table(f"{name}_backup").replace(table.read(before=run), label)
 
     return dict(zip(names, side_by_side(warehouse.spark, (partial(copy, name) for name in names))))
 
@@ -55,8 +60,8 @@ def full_cleaning(warehouse: Warehouse, within: str | None = None) -> DataFrame:
     """Back up, repair dates and totals, and return a report that rechecks the stored result."""
     with resumable(warehouse, "full_cleaning", within) as run:
         before = warehouse.shop()._replace(**back_up(warehouse, ["sales", "customers"], run))
-        after = _store_full_repairs(warehouse, before, run)
-        return warehouse.table(FULL_REPORT).replace(_full_report(before, after))
+        after, first_sales = _store_full_repairs(warehouse, before, run)
+        return warehouse.table(FULL_REPORT).replace(_full_report(before, after, first_sales))
 
 
 def audited_cleaning(warehouse: Warehouse) -> DataFrame:
@@ -68,17 +73,18 @@ def audited_cleaning(warehouse: Warehouse) -> DataFrame:
         before = warehouse.shop()._replace(**back_up(warehouse, [*repairs.REPAIRED_COLUMNS], run))
         quick = repairs.quick_repairs(before)
         quick = quick._replace(reviews=warehouse.table("reviews").replace(quick.reviews, run))
-        after = _store_full_repairs(warehouse, quick, run)
+        after, _ = _store_full_repairs(warehouse, quick, run)
         return warehouse.table("cleaning_change_log").replace(repairs.change_log(before, after))
 
 
-def _store_full_repairs(warehouse: Warehouse, shop: Shop, run: str) -> Shop:
+def _store_full_repairs(warehouse: Warehouse, shop: Shop, run: str) -> tuple[Shop, DataFrame]:
     """Registrations are repaired from the stored sales, so they follow the repaired dates."""
     redated = repairs.fix_prelaunch_sales(shop.sales, shop.products)
     sales = warehouse.table("sales").replace(repairs.fix_revenue_totals(redated), run)
-    reregistered = repairs.fix_registration_dates(shop.customers, sales)
+    first_sales = materialize(repairs.first_sales(sales))
+    reregistered = repairs.fix_registration_dates(shop.customers, first_sales)
     customers = warehouse.table("customers").replace(reregistered, run)
-    return shop._replace(sales=sales, customers=customers)
+    return shop._replace(sales=sales, customers=customers), first_sales
 
 
 def _quick_report(before: Shop, after: Shop) -> DataFrame:
@@ -92,29 +98,58 @@ def _quick_report(before: Shop, after: Shop) -> DataFrame:
             F.count_if(rules.invalid_rating()).alias("ratings_clamped"),
             F.count_if(unlinked).alias("reviews_deleted"),
         ),
-        reports.business_summary(after),
-        quality.gate_passed(after, "readiness", "ready"),
+        after.sales.agg(
+            F.count("*").alias("sales_kept"),
+            money_sum(F.when(rules.is_completed(), F.col("total_amount"))).alias("revenue"),
+            F.count_if(unlinked | rules.negative_total()).alias("bad_sales"),
+        ),
+        reports.review_preview(after.reviews),
+        quality.violation_counts(after, ("invalid_rating",)),
     ).select(
         "totals_flipped",
         "ratings_clamped",
         "sales_deleted",
         "reviews_deleted",
-        F.col("sale_count").alias("sales_kept"),
-        F.col("review_count").alias("reviews_kept"),
-        or_zero("total_revenue").alias("completed_revenue"),
+        "sales_kept",
+        F.col("total_reviews").alias("reviews_kept"),
+        F.col("revenue").alias("completed_revenue"),
         "avg_rating",
-        "ready",
+        (F.col("bad_sales") + F.col("invalid_rating") == 0).alias("ready"),
     )
 
 
-def _full_report(before: Shop, after: Shop) -> DataFrame:
+def _full_report(before: Shop, after: Shop, first_sales: DataFrame) -> DataFrame:
+    """Reads the earlier sales once for the changes, and the stored ones once for all the rest."""
+    revenue = F.when(rules.is_completed(), F.col("total_amount"))
+    by_product = after.sales.groupBy("product_id").agg(
+        F.count("*").alias("sales"),
+        F.sum(revenue).alias("revenue"),
+        F.count(revenue).alias("orders"),
+        F.min("order_date").alias("order_date"),
+        F.bool_or(rules.revenue_mismatch()).alias("mismatched"),
+    )
     earlier = before.customers.select("customer_id", F.col("registration_date").alias("earlier"))
+    customers = after.customers.join(earlier, "customer_id", "left")
     return one_row(
-        quality.violation_counts(before, ("sale_before_launch",)).toDF("sales_redated"),
-        after.customers.join(earlier, "customer_id").agg(
-            F.count_if(F.col("registration_date") != F.col("earlier")).alias("customers_redated")
+        quality.violation_counts(before, ("sale_before_launch", "revenue_mismatch")),
+        by_product.join(after.products, "product_id", "left").agg(
+            *(sum_or_zero(name).alias(name) for name in ("sales", "orders")),
+            F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
+            F.count_if(F.col("mismatched") | rules.before_launch()).alias("bad_products"),
+        ),
+        customers.join(first_sales, "customer_id", "left").agg(
+            F.count("*").alias("customers"),
+            F.count_if(F.col("registration_date") != F.col("earlier")).alias("customers_redated"),
+            F.count_if(rules.before_registration()).alias("bad_customers"),
         ),
-        before.sales.agg(F.count(rules.corrected_total()).alias("totals_fixed")),
-        quality.gate_passed(after, "consistency", "passed"),
-        reports.business_summary(after).select("total_records", "total_revenue", "avg_order_value"),
+        after.products.agg(F.count("*").alias("products")),
+        after.reviews.agg(F.count("*").alias("reviews")),
+    ).select(
+        F.col("sale_before_launch").alias("sales_redated"),
+        "customers_redated",
+        F.col("revenue_mismatch").alias("totals_fixed"),
+        (F.col("bad_products") + F.col("bad_customers") == 0).alias("passed"),
+        sum(map(F.col, Shop._fields)).alias("total_records"),
+        "total_revenue",
+        rounded_ratio("total_revenue", "orders", 2, HALF_AWAY_FROM_ZERO).alias("avg_order_value"),
     )

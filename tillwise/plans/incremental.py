@@ -22,7 +22,6 @@ TRENDS = "monthly_trends"
 TOTALS = "monthly_totals"
 BUYERS = "monthly_buyers"
 BUYER = ["month_date", "customer_id"]
-HISTORY = "trends-history"
 
 
 def maintain_monthly_trends(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -30,20 +29,28 @@ def maintain_monthly_trends(warehouse: Warehouse, records: DataFrame) -> DataFra
 
     A batch is known by its month, its size and its highest record number. Applied batches are
     skipped, so a restart resumes at the first unapplied one, and a month that has grown is
-    applied again. Sales must change through this job only, or the trends fall behind.
+    applied again. If another job has changed the sales or the products since the last batch,
+    history is aggregated anew first.
     """
-    if not runs.is_done(warehouse, HISTORY):
+    if not runs.is_done(warehouse, _basis(warehouse)):
         _aggregate_history(warehouse)
-        runs.mark_done(warehouse, HISTORY)
+        runs.mark_done(warehouse, _basis(warehouse))
     batches = records.groupBy(_arrival_month()).agg(F.count("*"), F.max("record_no"))
     for month, size, last_record in sorted(batches.collect()):
-        label = f"trends-{month:%Y-%m}-{size}-{last_record}"
-        if not runs.is_done(warehouse, label):
+        batch = f"trends-{month:%Y-%m}-{size}-{last_record}"
+        if not runs.is_done(warehouse, batch):
+            label = f"{batch}.{_basis(warehouse)}"
             _apply_batch(warehouse, records.where(_arrival_month() == month), label)
-            runs.mark_done(warehouse, label)
+            runs.mark_done(warehouse, _basis(warehouse))
+            runs.mark_done(warehouse, batch)
     return warehouse.table(TRENDS).read()
 
 
+def _basis(warehouse: Warehouse) -> str:
+    """Names the current versions of the tables that the trends derive from."""
+    return f"trends-of-{warehouse.table('sales').version()}-{warehouse.table('products').version()}"
+
+
 def _arrival_month() -> Column:
     """Counted from the epoch, so that the session's time zone plays no part."""
     days = F.floor(F.unix_seconds("received_at") / 86_400).cast("int")
@@ -58,12 +65,12 @@ def _sales_per_buyer(sales: DataFrame, weight: Column) -> DataFrame:
 def _aggregate_history(warehouse: Warehouse) -> None:
     table, buyers = warehouse.table("sales"), warehouse.table(BUYERS)
     # An empty upsert leaves each sale in the table once.
-    table.upsert(table.read().limit(0), HISTORY)
-    sales = trends.monthly_sales(table.read(), warehouse.table("products").read())
-    buyers.upsert(_sales_per_buyer(sales, F.lit(1)), HISTORY)
+    table.upsert(table.read().limit(0))
+    sales = trends.monthly_sales(table.read(), warehouse.table("products").read_settled())
+    buyers.replace(_sales_per_buyer(sales, F.lit(1)), once_per_key=True)
     _store_totals(
         warehouse,
-        HISTORY,
+        _basis(warehouse),
         sales.groupBy("month_date").agg(*trends.additive_measures()),
         buyers.read().groupBy("month_date").agg(F.count("*").alias("unique_customers")),
     )
@@ -76,7 +83,7 @@ def _apply_batch(warehouse: Warehouse, records: DataFrame, label: str) -> None:
     signed = stack(
         replaced.withColumn("withdrawn", F.lit(True)), winners.withColumn("withdrawn", F.lit(False))
     )
-    products = warehouse.table("products").read()
+    products = warehouse.table("products").read_settled()
     changes = materialize(
         trends.monthly_sales(signed, products, typical=winners).select(
             *BUYER, "category", "quantity", "total_amount", "withdrawn"

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillwise import files
 from tillwise.functions.arithmetic import money_sum
-from tillwise.operators import deliveries
-from tillwise.operators.combining import stack
+from tillwise.operators import deliveries, profiling
+from tillwise.operators.combining import add_up, stack
 from tillwise.operators.quality import join_coverage
-from tillwise.schemas import DATE_COLUMNS, KEYS, REVIEWS, TABLES, as_text
+from tillwise.schemas import DATE_COLUMNS, KEYS, REVIEWS, TABLES, Shop
 from tillwise.scratch import materialize
 from tillwise.session import side_by_side
 from tillwise.sources import csv_files
@@ -25,8 +25,6 @@ from tillwise.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LOADING_ORDER = (("products", "customers"), ("sales", "reviews"))
-# A larger input file is not left to a single task.
-MAX_UNSPLIT_BYTES = 1 << 30
 # The column whose sum serves as a control total for each table.
 CONTROL_COLUMNS = {"products": "price", "sales": "total_amount", "reviews": "rating"}
 
@@ -38,11 +36,19 @@ def append_records(table: Table, records: DataFrame, name: str, label: str = "")
     return written
 
 
-def load_dataset(warehouse: Warehouse, folder: str, multiline: bool = True) -> DataFrame:
-    """Append `<table>.csv` in `folder` to each of the four tables, and return `verify_load`.
+def load_dataset(warehouse: Warehouse, folder: str) -> DataFrame:
+    """`append_inputs`, and then store and return `verify_load` with which inputs were found."""
+    found = append_inputs(warehouse, folder)
+    report = verify_load(warehouse).withColumn("input_found", F.col("table_name").isin(found))
+    return warehouse.table("load_report").replace(report)
+
 
-    An input is a file or a folder of parts. A missing one is reported and skipped. An input is
-    recognised by the names, sizes and times of its files, so it is never appended twice.
+def append_inputs(warehouse: Warehouse, folder: str) -> list[str]:
+    """Append `<table>.csv` in `folder` to each of the four tables; return those that had an input.
+
+    An input is a file or a folder of parts, each with its own header. A missing one is reported
+    and skipped. What cannot be read goes to `<table>_load_quarantine`. An input is recognised by
+    the names, sizes and times of its files, so it is never appended twice.
     """
     spark = warehouse.spark
 
@@ -54,25 +60,58 @@ def load_dataset(warehouse: Warehouse, folder: str, multiline: bool = True) -> D
         parts = files.matching(spark, f"{path}/[!_.]*") or files.matching(spark, path)
         identity = [(posixpath.basename(part.path), part.size, part.modified) for part in parts]
         label = "input-" + hashlib.sha256(repr(identity).encode()).hexdigest()[:24]
-        table, columns = warehouse.table(name), as_text(TABLES[name])
-        if table.has(label):
+        if warehouse.table(name).has(label):
             log.info("%s has been loaded before", path)
-        elif multiline and max(part.size for part in parts) > MAX_UNSPLIT_BYTES:
-            append_records(table, csv_files.read_large_csv(spark, path, columns), name, label)
         else:
-            append_records(table, csv_files.read_csv(spark, path, columns, multiline), name, label)
+            _append_input(warehouse, name, path, label)
         return name
 
     found = []
     for names in LOADING_ORDER:
         found += filter(None, side_by_side(spark, (partial(load, name) for name in names)))
-    report = verify_load(warehouse).withColumn("input_found", F.col("table_name").isin(found))
-    return warehouse.table("load_report").replace(report)
+    return found
+
+
+def _append_input(warehouse: Warehouse, name: str, path: str, label: str) -> None:
+    """The table is written last, since its label says that the input is done."""
+    records = csv_files.read_csv(warehouse.spark, path, TABLES[name].names)
+    set_aside = warehouse.table(f"{name}_load_quarantine").append(records.set_aside, label)
+    faults = set_aside.groupBy("reason").agg(F.count("*"), F.min("file_name"))
+    for reason, count, file_name in faults.collect():
+        log.warning("%s: %d set aside for %s, first in %s", path, count, reason, file_name)
+    # A number that a file does not have at all is unknown, and is not filled in.
+    unfilled = {
+        column: F.when(~F.array_contains("absent", column), F.col(column))
+        for column in sorted(deliveries.FILLED_NUMBERS.intersection(TABLES[name].names))
+    }
+    rows = deliveries.typed_rows(records.accepted, TABLES[name]).withColumns(unfilled)
+    warehouse.table(name).append(rows, label)
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """`profiling.control_totals` of the stored tables, with the records that were set aside."""
+
+    def set_aside(name: str) -> DataFrame:
+        is_record = F.col("reason").isin(csv_files.OVERLONG, csv_files.UNCLOSED)
+        quarantine = warehouse.table(f"{name}_load_quarantine").read()
+        return quarantine.agg(F.count_if(is_record).alias("rows_set_aside")).withColumns(
+            {"table_name": F.lit(name), "column_name": F.explode(F.lit(TABLES[name].names))}
+        )
+
+    stored = profiling.control_totals(_as_loaded(warehouse).tables())
+    return add_up(stack(stored, *map(set_aside, TABLES)), "table_name", "column_name").select(
+        *stored.columns[:3], "rows_set_aside", *stored.columns[3:]
+    )
+
+
+def _as_loaded(warehouse: Warehouse) -> Shop:
+    """Every stored row, including those whose id a later row has too."""
+    return Shop(*(warehouse.table(name).read() for name in TABLES))
 
 
 def verify_load(warehouse: Warehouse) -> DataFrame:
     """Per stored table: its rows, null dates, control total and rows with a known parent."""
-    shop = warehouse.shop()
+    shop = _as_loaded(warehouse)
 
     def measured(name: str, rows: DataFrame) -> DataFrame:
         control = CONTROL_COLUMNS.get(name)
@@ -92,10 +131,10 @@ def verify_load(warehouse: Warehouse) -> DataFrame:
 
 
 def read_review_files(warehouse: Warehouse, folder: str) -> DataFrame:
-    """The text records of a folder of review files. Overlong records go to quarantine."""
-    records = csv_files.read_loose_csv(warehouse.spark, folder, REVIEWS)
+    """The text records of a folder of review files. Malformed ones go to quarantine."""
+    records = csv_files.read_csv(warehouse.spark, folder, REVIEWS.names, by_position=True)
     warehouse.table("review_files_quarantine").upsert(records.set_aside)
-    return records.accepted
+    return records.accepted.drop("absent")
 
 
 def quarantine_unreadable(warehouse: Warehouse, delivered: Mapping[str, DataFrame]) -> DataFrame:

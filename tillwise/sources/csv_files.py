@@ -1,13 +1,17 @@
 """Headered CSV in the common dialect: quotes are doubled, and backslashes are ordinary."""
 
+import posixpath
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwise import files
 from tillwise.operators.combining import stack
+from tillwise.operators.joins import lookup
 from tillwise.scratch import materialize
 
 DIALECT = {
@@ -16,136 +20,185 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_QUOTED = r'"[^"]*+"'
-# Text up to the next LF or CRLF outside quotes, and up to the next comma outside quotes.
-_RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n)|")++'
-_FIELD = rf'((?:{_QUOTED}|[^",]++|")*+),'
-_PROPERLY_QUOTED = rf'^(?:(?:(?:{_QUOTED})++|[^",]*+)(?:,|\z))++\z'
+# Why a record is set aside, and why a whole file is.
+OVERLONG, UNCLOSED = "too many fields", "unclosed quote"
+BAD_HEADER, HIDDEN = "unknown or repeated column", "hidden file name"
+
+# A quote opens a value only at the start of a field. Anywhere else it is an ordinary character.
+_OPEN_VALUE = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_VALUE}"|(?!"))[^,]*+'
+_ENDS_WITHIN_VALUE = rf"^(?:{_FIELD},)*+{_OPEN_VALUE}\z"
 
 
 class CsvRecords(NamedTuple):
-    """Records split into fields, and those `set_aside` as text, each with its `file_name`."""
+    """What was read from some files.
+
+    `accepted` has `file_name`, the names that are `absent` from that file, and the fields as text.
+    `set_aside` has `file_name`, `line_no`, `reason` and the `record` as it was written.
+    """
 
     accepted: DataFrame
     set_aside: DataFrame
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
     """Publish rows as a folder of headered parts, whose name order is the rows' order."""
     with files.publishing(rows.sparkSession, path) as staged:
-        rows.write.options(header=True, **DIALECT).csv(staged)
+        rows.write.options(header=True, **DIALECT).partitionBy(*folder_by).csv(staged)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
-) -> DataFrame:
-    """A file or folder whose header must name the schema's columns in order.
-
-    Values may hold line breaks, at the price of one task per file. Large files need either
-    `multiline` turned off or `read_large_csv`.
-    """
-    options = {**DIALECT, "header": True, "enforceSchema": False, "multiLine": multiline}
-    return spark.read.schema(schema).options(**options).csv(path)
-
-
-def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The fields as text, from files that are split between tasks although values span lines.
-
-    A line continues a record exactly if an odd number of quotes precedes it. So lines are read in
-    parallel, and those of one record are joined again. This costs a shuffle, and relies on proper
-    quoting: a stray quote fails the read, as does a header that differs from the schema.
+    spark: SparkSession, path: str, columns: Sequence[str], by_position: bool = False
+) -> CsvRecords:
+    """Read a file or a folder of files, of any size, although values may hold line breaks.
+
+    Fields are placed by each file's own header, whatever its order and case, or else `by_position`.
+    Lines end in LF or CRLF, and empty ones are skipped. Quoted text is kept exactly. Empty and
+    missing fields are null. Set aside are overlong records, the lines after a quote that never
+    closes, and files that are hidden or whose header has an unknown or repeated name.
     """
-    lines = materialize(_lines_with_quote_counts(spark, path))
-    is_whole = (F.col("toggles") == 0) & (F.col("toggles_before") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
-    joined = (
-        lines.where(~is_whole)
-        .groupBy("file", F.floor(F.col("toggles_before") / 2))
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("value"))
-    )
-    record, is_header = F.col("record"), F.col("is_header")
-    is_expected = F.replace(record, F.lit('"')) == ",".join(schema.names)
-    holds_data = (
-        F.when(is_header & ~is_expected, _refusal("an unexpected header"))
-        .when(~record.rlike(_PROPERLY_QUOTED), _refusal("a stray quote"))
-        .otherwise(~is_header & (record != ""))
+    lines = materialize(_marked_lines(spark, path))
+    splits = materialize(_describe_splits(lines, columns, by_position))
+    records = _records(lookup(lines.drop("file", "file_name", "block"), {"split": splits}))
+    is_header, positions = F.col("line_no") == F.col("file.header_line"), F.col("file.positions")
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    reason = (
+        F.when(positions.isNull(), BAD_HEADER)
+        .when(F.col("is_unclosed"), UNCLOSED)
+        .when(~is_header & (F.size("fields") > F.col("file.width")), OVERLONG)
     )
-    records = stack(lines.where(is_whole), joined).withColumn(
-        "record", F.regexp_replace("value", r"\r\z", "")
+    # A generator keeps Spark from splitting each record once more for every filter.
+    judged = records.withColumn("fields", F.explode(F.array(fields))).withColumn("reason", reason)
+    values = (_unquoted(F.get("fields", positions[i])).alias(n) for i, n in enumerate(columns))
+    absent = F.filter(F.lit(list(columns)), lambda _, i: positions[i] < 0).alias("absent")
+    accepted = judged.where(F.isnull("reason") & ~is_header)
+    faulty = judged.where(F.isnotnull("reason") & (is_header | positions.isNotNull()))
+    return CsvRecords(
+        accepted.select("file.file_name", absent, *values),
+        stack(faulty.select("file.file_name", "line_no", "reason", "record"), _hidden(spark, path)),
     )
-    return _with_fields(records.where(holds_data)).select(*_unquoted(schema))
 
 
-def read_loose_csv(spark: SparkSession, folder: str, schema: StructType) -> CsvRecords:
-    """A folder of small files of uneven quality, with every field as text, taken by position.
+def _marked_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its place in a record, under both guesses about how its split begins.
 
-    Empty lines are skipped, a short record is padded with nulls and an overlong one is set aside.
-    Records are cut from each file's text because Spark's multi-line reader would rewrite a CRLF
-    inside quotes, and expects one kind of line end per file.
+    A task cannot know whether its split of a file begins within a quoted value. So it follows the
+    lines once as if not (`plain`) and once as if so (`quoted`), which spares them a shuffle.
     """
     # Spark gives the name in URI form, where a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0))
-    records = (
-        spark.read.text(folder, wholetext=True)
-        .select(name.alias("file_name"), lines.alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .hint("rebalance")
-    )
-    if_overlong = F.when(F.size("fields") > len(schema), F.col("record")).alias("record")
-    split = materialize(
-        _with_fields(records).select("file_name", "record_no", if_overlong, *_unquoted(schema))
-    )
-    fits = F.col("record").isNull()
-    return CsvRecords(
-        accepted=split.where(fits).select("file_name", *schema.names),
-        set_aside=split.where(~fits).select("file_name", "record_no", "record"),
-    )
-
-
-def _with_fields(records: DataFrame) -> DataFrame:
-    """`from_csv` neither tells the number of fields nor reads past the character U+FFFF."""
-    ended = F.concat("record", F.lit(","))
-    return records.withColumn("fields", F.regexp_extract_all(ended, F.lit(_FIELD), 1))
-
-
-def _unquoted(schema: StructType) -> list[Column]:
-    def text(field: Column) -> Column:
-        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.like('"%"'), inside).otherwise(field)
-
-    return [text(F.get("fields", i)).alias(name) for i, name in enumerate(schema.names)]
-
-
-def _lines_with_quote_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, whether it `toggles` between quoted and unquoted, and how many before it do."""
+    value, has_quote = F.col("value"), F.col("value").contains('"')
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("toggles"),
-        "value",
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        value,
+        (has_quote & value.rlike(_ENDS_WITHIN_VALUE)).alias("opens"),
+        (~has_quote | F.concat(F.lit('"'), value).rlike(_ENDS_WITHIN_VALUE)).alias("stays_open"),
     )
 
-    def before(window: WindowSpec) -> Column:
-        return F.sum("toggles").over(window) - F.col("toggles")
-
+    # Self-contained, so that executors need only NumPy and Arrow.
+    def mark(batches):
+        def follow(opens, stays_open, was_open, records):
+            """A line either decides the state on its own, keeps it, or flips it."""
+            flipped = np.logical_xor.accumulate(opens & ~stays_open)
+            deciding = np.maximum.accumulate(np.arange(1, len(opens) + 1) * (opens == stays_open))
+            is_open = np.append(was_open, opens ^ flipped)[deciding] ^ flipped
+            begins = ~np.append(was_open, is_open[:-1])
+            return records + np.cumsum(begins), begins & ~is_open, is_open
+
+        split = None
+        for batch in batches:
+            splits = batch["split"].to_numpy()
+            edges = [0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(splits)]
+            for part in (batch[start:end] for start, end in zip(edges, edges[1:])):
+                if split != part["split"][0]:
+                    split, seen, states = part["split"][0], 0, [(False, 0), (True, 0)]
+                *kept, opens, stays_open = part.columns
+                guesses = [follow(np.array(opens), np.array(stays_open), *s) for s in states]
+                states = [(is_open[-1], records[-1]) for records, _, is_open in guesses]
+                marks = [pa.StructArray.from_arrays(g, ["record", "whole", "open"]) for g in guesses]
+                numbers, seen = seen + np.arange(1, len(part) + 1), seen + len(part)
+                names = [*part.schema.names[:-2], "line", "plain", "quoted"]
+                yield pa.record_batch([*kept, numbers, *marks], names)
+
+    guess = "struct<record: long, whole: boolean, open: boolean>"
+    kept = "file string, file_name string, block long, split long, value string"
+    return lines.mapInArrow(mark, f"{kept}, line long, plain {guess}, quoted {guess}")
+
+
+def _describe_splits(lines: DataFrame, columns: Sequence[str], by_position: bool) -> DataFrame:
+    """Per split: which guess was right, the lines and records before it, and its `file`."""
+    filled = F.when(~F.col("value").isin("", "\r"), F.col("line"))
+    splits = lines.groupBy("file", "file_name", "block", "split").agg(
+        F.max("line").alias("lines"),
+        F.min(filled).alias("first_line"),
+        F.min_by("value", filled).alias("first_value"),
+        *(F.max_by(guess, "line").alias(guess) for guess in ("plain", "quoted")),
+    )
     in_file = Window.partitionBy("file")
-    unclosed = F.sum("toggles").over(in_file) % 2 == 1
-    start = F.when(unclosed, _refusal("a stray quote")).otherwise(before(in_file.orderBy("block")))
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum("toggles").alias("toggles"))
-        .select("file", "block", start.alias("start"))
+    so_far = in_file.orderBy("block")
+    opens, stays_open = F.col("plain.open"), F.col("quoted.open")
+    flipped = F.count_if(opens & ~stays_open).over(so_far) % 2 == 1
+    decided = F.last(F.when(opens == stays_open, opens != F.col("flipped")), True).over(so_far)
+    records = F.when(F.col("begins_open"), F.col("quoted")).otherwise(F.col("plain"))["record"]
+    ends_open = F.max_by("is_open", "block").over(in_file)
+    header = F.min_by("first_value", F.col("lines_before") + F.col("first_line")).over(in_file)
+    file = F.struct(
+        F.xxhash64("file").alias("path_hash"),
+        "file_name",
+        F.min(F.col("lines_before") + F.col("first_line")).over(in_file).alias("header_line"),
+        F.when(ends_open, F.sum(records).over(in_file)).alias("unclosed_record"),
+        *_layout(F.lit(",".join(columns)) if by_position else F.col("header"), columns),
     )
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    return lines.join(blocks, ["file", "block"]).withColumns(
-        {
-            "toggles_before": F.col("start") + before(in_block),
-            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
-        }
+    return (
+        splits.withColumn("flipped", flipped)
+        .withColumn("lines_before", F.sum("lines").over(so_far) - F.col("lines"))
+        .withColumn("is_open", F.coalesce(decided, F.lit(False)) != F.col("flipped"))
+        .withColumns({"begins_open": F.lag("is_open", 1, False).over(so_far), "header": header})
+        .withColumns({"records_before": F.sum(records).over(so_far) - records, "file": file})
+        .select("split", "begins_open", "lines_before", "records_before", "file")
     )
 
 
-def _refusal(fault: str) -> Column:
-    return F.raise_error(F.concat("file", F.lit(f" has {fault}")))
+def _layout(header: Column, columns: Sequence[str]) -> tuple[Column, Column]:
+    """A header's `width`, and the columns' `positions`: -1 if absent, and null for a bad header."""
+    names = F.split(F.lower(F.regexp_replace(header, r'[\s"]', "")), ",")
+    known = [name.lower() for name in columns]
+    positions = F.array(*((F.array_position(names, name) - 1).cast("int") for name in known))
+    is_usable = F.size(F.array_intersect(names, F.lit(known))) == F.size(names)
+    return F.size(names).alias("width"), F.when(is_usable, positions).alias("positions")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Only the lines of records that span several are shuffled."""
+    mark = F.when(F.col("begins_open"), F.col("quoted")).otherwise(F.col("plain"))
+    number = F.col("records_before") + mark["record"]
+    placed = lines.withColumns({
+        "line_no": F.col("lines_before") + F.col("line"),
+        "is_unclosed": number.eqNullSafe(F.col("file.unclosed_record")),
+    })
+    stands_alone = mark["whole"] | F.col("is_unclosed")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    joined = (
+        placed.where(~stands_alone)
+        .groupBy("file", "is_unclosed", number)
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("value"))
+    )
+    value = F.col("value")
+    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    both = stack(placed.where(stands_alone & ~value.isin("", "\r")), joined)
+    return both.select("file", "line_no", "is_unclosed", record.alias("record"))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inside).otherwise(field)
+
+
+def _hidden(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark reads no file whose name begins with an underscore or a dot."""
+    names = [posixpath.basename(path) for path in files.paths(spark, f"{folder}/[_.]*.csv")]
+    hidden = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    return hidden.withColumns({"line_no": F.lit(0).cast("long"), "reason": F.lit(HIDDEN)})

@@ -15,18 +15,23 @@ from itertools import takewhile
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise import files
 from tillwise.operators.combining import stack
 from tillwise.operators.ranking import top_ranked
+from tillwise.scratch import materialize
 
 # Kinds of write. The first two hold the whole table, and a compacted one holds each key once.
 REPLACED, COMPACTED, APPENDED, UPSERTED = "replaced", "compacted", "appended", "upserted"
-# Readers merge at most this many upserts; the next one rewrites the table.
+# An upsert that stands for all upserts since the whole table was written.
+GATHERED = "gathered"
+# Readers merge at most this many upserts. The next one gathers them, or rewrites the table once
+# they have grown to this share of its bytes.
 MAX_PENDING_UPSERTS = 16
+REWRITE_SHARE = 0.1
 
 
 class Write(NamedTuple):
@@ -44,7 +49,8 @@ class Table:
 
     `source` supplies the rows until the table is first replaced, so a working copy costs nothing.
     Upserts match rows on `key`, which must not be null, and the later row wins. If `combine` is
-    given, it reduces the rows of each key to one instead, as for running totals.
+    given, it reduces the rows of each key to one instead. Appended rows that lose to a different
+    row with their key are kept in `displaced`.
     """
 
     spark: SparkSession
@@ -53,6 +59,7 @@ class Table:
     key: Sequence[str] = ()
     source: DataFrame | None = None
     combine: Callable[[DataFrame], DataFrame] | None = None
+    displaced: "Table | None" = None
 
     def history(self, before: str | None = None) -> list[Write]:
         """The completed writes, oldest first, up to but without the one labelled `before`."""
@@ -67,23 +74,36 @@ class Table:
         """Whether a write with this label has completed."""
         return bool(label) and any(write.label == label for write in self.history())
 
+    def version(self, before: str | None = None) -> int:
+        """A number that grows with every write, or with those before the one labelled `before`."""
+        return max((write.number for write in self.history(before)), default=0)
+
     def superseded(self) -> list[Write]:
         """The writes whose rows readers no longer need. Their markers still record their labels."""
         writes = self.history()
-        return writes[: len(writes) - len(_in_effect(writes))]
+        return sorted(set(writes) - set(_in_effect(writes)))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows, or its rows as they were before the write labelled `before`."""
         return self._rows(_in_effect(self.history(before)))
 
-    def read_uncombined(self) -> DataFrame:
-        """The rows before `combine`, for a reader that is about to aggregate them anyway."""
-        return dataclasses.replace(self, combine=lambda rows: rows).read()
+    def read_settled(self, before: str | None = None) -> DataFrame:
+        """`read`, but where appends may have repeated a key, only its latest row."""
+        writes = _in_effect(self.history(before))
+        return self._once_per_key(writes) if _ends_in_append(writes) else self._rows(writes)
+
+    def settle(self) -> None:
+        """Store what `read_settled` gives, if that may differ from what is stored."""
+        if _ends_in_append(self.history()):
+            self.upsert(self.read().limit(0))
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make `rows` the whole table, and return what is stored."""
+    def replace(self, rows: DataFrame, label: str = "", once_per_key: bool = False) -> DataFrame:
+        """Make `rows` the whole table, and return what is stored.
+
+        Promising that they come `once_per_key` spares the next upsert a rewrite.
+        """
         if not self.has(label):
-            self._write(rows, REPLACED, label)
+            self._write(rows, COMPACTED if once_per_key else REPLACED, label)
         return self.read()
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -95,7 +115,7 @@ class Table:
         """Insert or replace rows, given once per key. Afterwards the table holds each key once.
 
         Usually only `rows` are written, and readers merge them in. The table is rewritten when
-        it may still repeat keys, or when too many upserts are pending.
+        it may still repeat keys, or when the pending upserts are many and large.
         """
         if self.has(label):
             return
@@ -103,19 +123,42 @@ class Table:
         if not writes and self.source is None:
             self._write(rows, COMPACTED, label)
         elif not writes or writes[-1].kind in (REPLACED, APPENDED):
-            self._write(self._merge(self._once_per_key(self._rows(writes)), rows), COMPACTED, label)
-        elif len(writes) > MAX_PENDING_UPSERTS:
-            self._write(self._merge(self._rows(writes), rows), COMPACTED, label)
-        else:
+            self._write(self._merge(self._displace(writes), rows), COMPACTED, label)
+        elif len(writes) <= MAX_PENDING_UPSERTS:
             self._write(rows, UPSERTED, label)
+        elif sum(map(self._size, writes[1:])) < REWRITE_SHARE * self._size(writes[0]):
+            pending = (self._scan(write.path) for write in writes[1:])
+            self._write(self._merge(*pending, rows), GATHERED, label)
+        else:
+            self._write(self._merge(self._rows(writes), rows), COMPACTED, label)
 
-    def _once_per_key(self, stored: DataFrame) -> DataFrame:
-        """Rows that share a key are taken for copies. Rows without a key all stay."""
+    def _displace(self, writes: list[Write]) -> DataFrame:
+        """The rows that stay once each key is held once. Those that differ from them are kept."""
+        if self.displaced is None:
+            return self._once_per_key(writes)
+        stored = self._rows(writes)
+        digests = stored.select(*self.key, _digest().alias("_digest")).groupBy(*self.key)
+        spreads = digests.agg((F.min("_digest") < F.max("_digest")).alias("_differ"))
+        contested = materialize(spreads.where("_differ").select(*self.key))
+        winners = self._once_per_key(writes)
+        if not contested.isEmpty():
+            rivals, best = (r.join(contested, list(self.key), "left_semi") for r in (stored, winners))
+            self.displaced.append(rivals.subtract(best), f"version-{self.version()}")
+        return winners
+
+    def _once_per_key(self, writes: list[Write]) -> DataFrame:
+        """A later write wins, and within a write a hash decides. Rows without a key all stay."""
         if self.combine:
-            return stored
+            return self.combine(self._rows(writes))
+        parts = [self._rows([write for write in writes if write.kind != APPENDED])]
+        parts += [self._scan(write.path) for write in writes if write.kind == APPENDED]
+        stored = stack(*(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(parts)))
         keyless = reduce(or_, map(F.isnull, self.key))
-        first = top_ranked(stored.where(~keyless), [F.xxhash64("*")], 1, "_copy", self.key)
-        return stack(first.drop("_copy"), stored.where(keyless))
+        first = top_ranked(stored.where(~keyless), [F.desc("_turn"), _digest()], 1, "_copy", self.key)
+        return stack(first.drop("_copy"), stored.where(keyless)).drop("_turn")
+
+    def _size(self, write: Write) -> int:
+        return sum(part.size for part in files.matching(self.spark, f"{write.path}/*.parquet"))
 
     def _rows(self, writes: list[Write]) -> DataFrame:
         if writes and writes[0].kind in (REPLACED, COMPACTED):
@@ -123,7 +166,7 @@ class Table:
         else:
             parts = [] if self.source is None else [self.source]
         # An upsert after an append rewrites the table, so pending upserts always come first.
-        if upserts := [self._scan(write.path) for write in writes if write.kind == UPSERTED]:
+        if upserts := [self._scan(w.path) for w in writes if w.kind in (UPSERTED, GATHERED)]:
             parts = [self._merge(*parts, *upserts)]
         if appended := [write.path for write in writes if write.kind == APPENDED]:
             parts.append(self._scan(*appended))
@@ -170,6 +213,18 @@ class Table:
 
 
 def _in_effect(writes: list[Write]) -> list[Write]:
-    """The last write of the whole table and those after it."""
-    whole = [i for i, write in enumerate(writes) if write.kind in (REPLACED, COMPACTED)]
-    return writes[whole[-1] :] if whole else writes
+    """The last write of the whole table, and those after it that have not been gathered."""
+    needed: list[Write] = []
+    for write in writes:
+        kept = {REPLACED: 0, COMPACTED: 0, GATHERED: 1}.get(write.kind, len(needed))
+        needed[kept:] = [write]
+    return needed
+
+
+def _ends_in_append(writes: list[Write]) -> bool:
+    return bool(writes) and writes[-1].kind == APPENDED
+
+
+def _digest() -> Column:
+    """A hash of the whole row that also tells which of its columns are null."""
+    return F.xxhash64(F.to_json(F.struct("*")))

@@ -7,9 +7,10 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType
 
 from tillwise import files
-from tillwise.operators import deliveries, features
+from tillwise.operators import deliveries
 from tillwise.schemas import (
     CUSTOMER_SEGMENTS,
     DELIVERIES,
@@ -27,6 +28,8 @@ from tillwise.sources import dataset
 from tillwise.sources.tables import Table
 
 SEGMENTS = "customer_segments"
+DIMENSIONS = ("products", "customers")
+SET_ASIDE = schema_of(file_name=TEXT, line_no=LongType(), reason=TEXT, record=TEXT)
 
 # What every reader and writer of a table must agree on. Tables that are only ever replaced or
 # appended to need no entry.
@@ -40,13 +43,16 @@ DEFINITIONS: dict[str, dict[str, Any]] = {
         f"{name}_quarantine": {"schema": schema, "key": DELIVERY_STAMP.names}
         for name, schema in DELIVERIES.items()
     },
+    **{f"{name}_load_quarantine": {"schema": SET_ASIDE} for name in TABLES},
+    **{f"{name}_displaced": {"schema": schema} for name, schema in TABLES.items()},
     SEGMENTS: {"schema": CUSTOMER_SEGMENTS},
-    "review_files_quarantine": {"key": ["file_name", "record_no"]},
+    "review_files_quarantine": {"schema": SET_ASIDE, "key": ["file_name", "line_no"]},
+    "customer_history": {"key": ["customer_id", "moment"]},
     "monthly_buyers": {"key": ["month_date", "customer_id"]},
     "live_customer_stats": {"key": ["customer_id"]},
     "live_churn_scores": {"key": ["customer_id"]},
     "live_product_ratings": {"key": ["product_id"]},
-    "live_purchase_totals": {"combine": features.combine_label_totals},
+    "live_purchase_totals": {"key": ["customer_id"]},
     "live_sales": {
         "combine": partial(deliveries.latest_versions, key="sale_id", summed=("records_seen",))
     },
@@ -72,13 +78,21 @@ class Warehouse:
     def table(self, name: str, **options: Any) -> Table:
         """The table of that name. `options` are those of `Table`."""
         declared = dict(DEFINITIONS.get(name, {}))
+        if name in TABLES:
+            declared["displaced"] = self.table(f"{name}_displaced")
         if self.source and name in TABLES:
             declared["source"] = dataset.read_table(self.spark, self.source, name)
         return Table(self.spark, f"{self.root}/{name}", **{**declared, **options})
 
     def shop(self, before: str | None = None) -> Shop:
-        """The four tables, optionally as they were before the writes labelled `before`."""
-        return Shop(*(self.table(name).read(before) for name in TABLES))
+        """The four tables, optionally as they were before the writes labelled `before`.
+
+        Products and customers come once per id, as the latest load has it, so no join with them
+        can multiply a sale.
+        """
+        tables = {name: self.table(name) for name in TABLES}
+        readers = (t.read_settled if name in DIMENSIONS else t.read for name, t in tables.items())
+        return Shop(*(read(before) for read in readers))
 
     def names(self) -> list[str]:
         """The names of the shop's tables and of all others that have been written."""

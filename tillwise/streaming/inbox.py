@@ -1,7 +1,8 @@
 """A folder where Parquet files arrive, and running a stream from it into a table exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,20 +79,32 @@ class Inbox:
             else:
                 (store or table.upsert)(batch, label)
 
-        for setting, default in STATE_DEFAULTS.items():
-            self.spark.conf.set(setting, self.spark.conf.get(setting, default))
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        (
+        writer = (
             updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{table.path}/_checkpoint")
             .foreachBatch(handle)
             .trigger(**trigger)
-            .start()
-            .awaitTermination()
         )
+        # A stream copies the session's settings as it starts.
+        with _state_defaults(self.spark):
+            query = writer.start()
+        query.awaitTermination()
         return table.read()
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    unset = [setting for setting in STATE_DEFAULTS if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, STATE_DEFAULTS[setting])
+    try:
+        yield
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch where it first occurs.
 

@@ -4,11 +4,14 @@ No job has a watermark, because a late row must still count. Batching, arrival o
 do not change what any of them stores.
 """
 
+import posixpath
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.functions.arithmetic import money_sum, sum_or_zero
 from tillwise.models import churn
 from tillwise.models.forest import Forest
@@ -63,9 +66,11 @@ def monitor_quality(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
 
 
 def track_customer_stats(inbox: Inbox, warehouse: Warehouse, as_of: date) -> DataFrame:
-    """Keep each customer id's orders, revenue and recency."""
+    """Keep each customer id's orders, revenue and recency. Another `as_of` restates all rows."""
     stats = features.customer_sales_stats(inbox.stream(), as_of)
     table = warehouse.table("live_customer_stats", schema=stats.schema)
+    recency = features.recency("last_order_date", as_of)
+    _restate(table, str(as_of), lambda: table.read().withColumn("days_since_last_order", recency))
     return inbox.feed(stats, table)
 
 
@@ -83,7 +88,7 @@ def track_monthly_revenue(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     category. Once only new facts are let through, every measure is a plain sum.
     """
     cell = ["month_date", "category"]
-    catalogue = warehouse.table("products").read()
+    catalogue = warehouse.table("products").read_settled()
     is_sale = F.col("is_sale")
     facts = (
         trends.monthly_sales(inbox.stream(), catalogue, typical=inbox.arrived())
@@ -112,42 +117,49 @@ def track_monthly_revenue(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
 def score_churn(inbox: Inbox, warehouse: Warehouse, model: Forest, as_of: date) -> DataFrame:
     """Keep the features and churn probability of active customers, rescoring those who buy.
 
-    Totals are kept per customer, category and brand. They add up across batches, and still tell
-    how many different categories and brands a customer has bought.
+    Each customer's totals, categories and brands are stream state, so a batch reads no earlier
+    sales. Another `as_of` or another model rescores everyone.
     """
     shop = warehouse.shop()
     catalogue = shop.products.select("product_id", *variety.MEASURES)
-    labels = variety.cheapest_for(catalogue)
     registered = shop.customers.select("customer_id", "registration_date")
     customers = materialize(features.with_review_stats(registered, shop.reviews))
+    different = (
+        F.size(F.collect_set(label)).cast("long").alias(measure)
+        for label, measure in variety.MEASURES.items()
+    )
+    purchases = features.labelled_purchases(inbox.stream(), catalogue, typical=inbox.arrived())
+    totals = purchases.groupBy("customer_id").agg(*features.order_totals(), *different)
 
-    def totals(sales: DataFrame) -> DataFrame:
-        purchases = features.labelled_purchases(sales, catalogue)
-        return purchases.groupBy("customer_id", *variety.MEASURES).agg(*features.order_totals())
-
-    no_sales = shop.sales.limit(0)
-    history = warehouse.table("live_purchase_totals", schema=totals(no_sales).schema)
-
-    def scores(sales: DataFrame) -> DataFrame:
-        buyers = features.completed(sales, "customer_id").distinct()
-        per_buyer = (
-            history.read_uncombined()
-            .join(buyers, "customer_id", "left_semi")
-            .withColumns(labels.codes)
-            .groupBy("customer_id")
-            .agg(*features.combined_order_totals(), *labels.counts)
-        )
-        current = features.features_from_totals(customers, per_buyer, as_of)
+    def scores(buyers: DataFrame) -> DataFrame:
+        current = features.features_from_totals(customers, buyers, as_of)
         active = current.where(F.col("total_orders") > 0)
         return churn.score(model, active.select("customer_id", *CHURN_FEATURES))
 
-    table = warehouse.table("live_churn_scores", schema=scores(no_sales).schema)
+    stored = warehouse.table("live_purchase_totals", schema=totals.schema)
+    table = warehouse.table("live_churn_scores", schema=scores(stored.read()).schema)
+    _restate(table, f"{as_of}-{model.stages.uid}", lambda: scores(stored.read()))
 
-    def store(sales: DataFrame, label: str) -> None:
-        history.upsert(totals(sales), label)
-        table.upsert(scores(sales), label)
+    def store(changed: DataFrame, label: str) -> None:
+        changed = materialize(changed)
+        stored.upsert(changed, label)
+        table.upsert(scores(changed), label)
 
-    return inbox.feed(inbox.stream(), table, store)
+    return inbox.feed(totals, table, store)
+
+
+def _restate(table: Table, basis: str, rows: Callable[[], DataFrame]) -> None:
+    """Replace the table with `rows` if it was computed on another `basis`, such as another date.
+
+    Numbered markers record each basis. One that says "unknown" covers a stop during the change.
+    """
+    markers = files.paths(table.spark, f"{table.path}/_basis/[0-9]*")
+    if markers and posixpath.basename(markers[-1]).partition("_")[2] == basis:
+        return
+    files.write_text(table.spark, f"{table.path}/_basis/{len(markers):08d}_unknown")
+    if table.history():
+        table.replace(rows(), once_per_key=True)
+    files.write_text(table.spark, f"{table.path}/_basis/{len(markers) + 1:08d}_{basis}")
 
 
 def _add_to(table: Table, increments: DataFrame, label: str, *keys: str) -> None:
