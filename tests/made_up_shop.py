@@ -1,8 +1,8 @@
-"""Made-up shop tables of any size, for demonstrations and load tests.
+"""Made-up shop tables of any size, for tests that need realistic distributions.
 
 Every value is a hash of the seed, the row's number and the column, so the tables are the same
 however they are partitioned. Sales and reviews pick their products and customers by joining on a
-drawn position, and can therefore also be made for a real catalogue and customer base.
+drawn position.
 """
 
 import math

@@ -1,11 +1,15 @@
+import csv
+import io
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from tests import made_up_shop
 from tests.support import assert_same, sql
 from tillwise import cli
 from tillwise.queries import sql_parts
+from tillwise.sources import csv_files
 from tillwise.sources.database import Database
 from tillwise.sources.dataset import read_table
 from tillwise.sources.warehouse import Warehouse
@@ -20,10 +24,11 @@ def run(spark, capsys):
     return command
 
 
-def test_from_generated_files_to_extracts(run, tmp_path):
+def test_from_csv_files_to_extracts(spark, run, tmp_path):
     warehouse, as_of = ("--warehouse", tmp_path / "warehouse"), ("--as-of", "2025-07-01")
-    assert run("generate", tmp_path / "inputs", "--customers", 90, *as_of)[0] == 0
-    status, report = run("load", tmp_path / "inputs", "--single-line", *warehouse)
+    for name, rows in made_up_shop.generate_shop(spark, 90, date(2025, 7, 1)).tables().items():
+        csv_files.write_csv(rows, f"{tmp_path}/inputs/{name}.csv")
+    status, report = run("load", tmp_path / "inputs", *warehouse)
     assert status == 0 and " 738|" in report
 
     verdicts = [run(job, *warehouse)[0] for job in ("assess", "quick-clean", "clean", "assess")]
@@ -44,6 +49,16 @@ def test_from_generated_files_to_extracts(run, tmp_path):
     assert " 738|" in run("load", tmp_path / "inputs", *warehouse)[1]
 
 
+def test_a_rerun_replaces_the_campaign_lists(run, tmp_path, awkward_dir):
+    options = ("--warehouse", tmp_path / "warehouse", "--source", awkward_dir)
+    for _ in range(2):
+        assert run("campaign", tmp_path / "lists", *options, "--as-of", "2025-07-01")[0] == 0
+    parts = [part.read_text("utf-8") for part in tmp_path.glob("lists/segment=*/part-*")]
+    offers = [row for part in parts for row in csv.DictReader(io.StringIO(part))]
+    assert len(offers) == len({(row["customer_id"], row["offer_rank"]) for row in offers}) > 0
+    assert "version_no" in run("customer-history", *options, "--deliveries", awkward_dir)[1]
+
+
 def test_a_stream_runs_over_what_has_arrived(spark, run, tmp_path, tiny_dir):
     read_table(spark, tiny_dir, "reviews").write.parquet(str(tmp_path / "inbox"))
     warehouse = ("--warehouse", tmp_path / "warehouse")

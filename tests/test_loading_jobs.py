@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, frame, record, sql, stopping, tuples
 from tillwise.operators import trends
-from tillwise.plans import cleaning, incremental, loading
+from tillwise.plans import cleaning, history, incremental, loading
 from tillwise.queries.dashboards import INCREMENTAL_MONTHLY_TRENDS_SQL
 from tillwise.queries.loading import MERGE_SALES_DELIVERIES_SQL
 from tillwise.schemas import DELIVERIES, TABLES
+from tillwise.sources import csv_files
 from tillwise.sources.dataset import read_delivery
 from tillwise.sources.warehouse import Warehouse
 
@@ -19,11 +20,7 @@ def write_input(path, table, *lines):
     path.write_bytes("\n".join([",".join(TABLES[table].names), *lines]).encode())
 
 
-@pytest.mark.parametrize("unsplit_bytes", [10**9, 0], ids=["small files", "large files"])
-def test_a_restarted_load_appends_nothing_twice_and_reports_missing_inputs(
-    warehouse, tmp_path, monkeypatch, unsplit_bytes
-):
-    monkeypatch.setattr(loading, "MAX_UNSPLIT_BYTES", unsplit_bytes)
+def test_a_restarted_load_appends_nothing_twice_and_reports_missing_inputs(warehouse, tmp_path):
     inputs = tmp_path / "inputs"
     write_input(
         inputs / "products.csv",
@@ -47,13 +44,59 @@ def test_a_restarted_load_appends_nothing_twice_and_reports_missing_inputs(
     assert tuples(titles) == [('a "fine",  lamp\\', date(2024, 1, 1)), (None, None)]
 
 
+def test_an_absent_amount_is_null_and_an_overlong_record_is_quarantined(warehouse, tmp_path):
+    write_input(tmp_path / "products.csv" / "a.csv", "products", "P1", "P2,a,big, red,c,s,b,1.00,")
+    (tmp_path / "products.csv" / "b.csv").write_text("TITLE,product_id\nlamp,P3\n")
+    assert loading.append_inputs(warehouse, str(tmp_path)) == ["products"]
+    stored = warehouse.shop().products.select("product_id", "title", "price")
+    assert tuples(stored) == [("P1", None, 0), ("P3", "lamp", None)]
+    totals = loading.control_totals(warehouse).where("column_name = 'title'")
+    assert tuples(totals) == [("products", "title", 2, 1, 1, 4)]
+
+
+def test_cleaning_loaded_deliveries_twice_keeps_the_number_of_sales(
+    spark, warehouse, tmp_path, sample_dir
+):
+    for name, schema in TABLES.items():
+        records = read_delivery(spark, sample_dir, name).select(schema.names)
+        csv_files.write_csv(records, f"{tmp_path}/inputs/{name}.csv")
+    loading.load_dataset(warehouse, f"{tmp_path}/inputs")
+    first, second = (cleaning.full_cleaning(warehouse).first() for _ in range(2))
+    assert first.passed and second == (0, 0, 0, *first[3:])
+    assert warehouse.shop().sales.count() == read_delivery(spark, sample_dir, "sales").count()
+
+
+def test_a_later_load_wins_for_every_id_and_the_losers_are_kept(spark, warehouse, tmp_path):
+    for price in (1, 3, 2):
+        lines = (f"P{number},,,,,,{price if number else 2}," for number in range(100))
+        write_input(tmp_path / str(price) / "products.csv", "products", *lines, *[""] * price)
+        loading.append_inputs(warehouse, str(tmp_path / str(price)))
+    assert tuples(warehouse.shop().products.groupBy("price").count()) == [(2, 100)]
+    loading.merge_delivery(warehouse, "products", frame(spark, DELIVERIES["products"], []))
+    assert tuples(warehouse.table("products").read().groupBy("price").count()) == [(2, 100)]
+    displaced = warehouse.table("products_displaced").read()
+    assert tuples(displaced.groupBy("price").count()) == [(1, 99), (3, 99)]
+
+
+def test_a_late_record_takes_its_place_in_a_customers_history(spark, tiny_warehouse):
+    def deliver(*records):
+        history.record_delivery(tiny_warehouse, frame(spark, DELIVERIES["customers"], records))
+        versions = history.customer_versions(tiny_warehouse).where("customer_id = 'U9'")
+        return tuples(versions.select("version_no", "city"))
+
+    oslo, rome = ({"customer_id": "U9", "city": city} for city in ("Oslo", "Rome"))
+    assert deliver(record(1, hour=1, **oslo), record(2, hour=3, **oslo)) == [(1, "Oslo")]
+    assert deliver(record(3, hour=2, **rome)) == [(1, "Oslo"), (2, "Rome"), (3, "Oslo")]
+    assert deliver(record(4, hour=2, **oslo), record(3, hour=2, **rome)) == [(1, "Oslo")]
+
+
 def test_overlong_review_records_are_quarantined_once(warehouse, tmp_path):
     write_input(tmp_path / "files" / "one.csv", "reviews", "R1,P1", "R2,,,,,,,,")
     for _ in range(2):
         records = loading.read_review_files(warehouse, str(tmp_path / "files"))
     assert tuples(records) == [("one.csv", "R1", "P1", *[None] * 6)]
     quarantine = warehouse.table("review_files_quarantine").read()
-    assert tuples(quarantine) == [("one.csv", 2, "R2,,,,,,,,")]
+    assert tuples(quarantine) == [("one.csv", 3, csv_files.OVERLONG, "R2,,,,,,,,")]
 
 
 def test_merging_ignores_batching_order_repeats_and_stops(spark, tmp_path, awkward_dir):
@@ -97,6 +140,17 @@ def test_a_correction_withdraws_a_month_and_restates_growth(spark, tiny_warehous
     ]
 
 
+def test_trends_catch_up_with_a_cleaning(spark, tiny_warehouse):
+    nothing = frame(spark, DELIVERIES["sales"], [])
+    before = tuples(incremental.maintain_monthly_trends(tiny_warehouse, nothing))
+    cleaning.full_cleaning(tiny_warehouse)
+    shop = tiny_warehouse.shop()
+    for _ in range(2):
+        after = incremental.maintain_monthly_trends(tiny_warehouse, nothing)
+        assert before != tuples(after) == tuples(trends.monthly_trends(shop.sales, shop.products))
+    assert len(tiny_warehouse.table(incremental.TOTALS).history()) == 2
+
+
 @pytest.mark.parametrize("table", ["monthly_totals", "monthly_buyers", "sales"])
 def test_trends_resume_after_a_stop_within_a_batch(spark, tmp_path, awkward_dir, table):
     warehouse = Warehouse(spark, str(tmp_path), awkward_dir)

@@ -116,7 +116,8 @@ def test_salting_keeps_the_scan_narrow_and_filtered(spark, awkward_dir):
 
 
 def test_a_gate_runs_only_the_passes_that_its_checks_need(spark, sample_dir):
-    plan = plan_of(quality.violation_counts(read_shop(spark, sample_dir), quality.GATES["readiness"]))
+    shop = read_shop(spark, sample_dir)
+    plan = plan_of(quality.violation_counts(shop, quality.GATES["readiness"]))
     assert plan.count("FileScan") == 2 and "Join" not in plan
 
 

@@ -56,13 +56,16 @@ SHOP = {
 
 
 def cube():
-    cells = [("2024-06", "Books", "US", 3), ("2025-05", "Toys", "US", 1), ("2025-06", None, "US", 1)]
+    cells = [("2024-06", "Books", 3), ("2025-05", "Toys", 1), ("2025-06", None, 1)]
     for used in product([True, False], repeat=3):
-        if any(used[:2]):
-            for *labels, orders in cells:
-                yield *used, *(v if is_used else None for v, is_used in zip(labels, used)), orders, 30, 1
-        else:
-            yield *used, None, None, "US" if used[2] else None, 5, 90, 2
+        by_month, by_category, by_country = used
+        country = "US" if by_country else None
+        if not by_month and not by_category:
+            yield *used, None, None, country, 5, 90, 2
+            continue
+        for month, category, orders in cells:
+            labels = month if by_month else None, category if by_category else None, country
+            yield *used, *labels, orders, 30, 1
 
 
 def correlations():

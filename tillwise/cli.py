@@ -17,9 +17,11 @@ from tillwise.operators import profiling
 from tillwise.plans import (
     analytics,
     assessment,
+    campaign,
     cleaning,
     database_sync,
     export,
+    history,
     incremental,
     loading,
     refresh,
@@ -27,7 +29,7 @@ from tillwise.plans import (
 )
 from tillwise.schemas import DELIVERIES, REVIEWS, SALES, TABLES
 from tillwise.session import build_session
-from tillwise.sources import csv_files, dataset, synthetic
+from tillwise.sources import csv_files, dataset
 from tillwise.sources.database import URL_VARIABLE, Database
 from tillwise.sources.warehouse import SEGMENTS, Warehouse
 from tillwise.streaming import live_tables
@@ -57,16 +59,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 1 if args.run(target, args) is False else 0
 
 
-def _generate(spark: SparkSession, args: Namespace) -> None:
-    """Write a made-up shop as four CSV inputs."""
-    shop = synthetic.generate_shop(spark, args.customers, args.as_of, args.seed)
-    for name, rows in shop.tables().items():
-        csv_files.write_csv(rows, f"{args.folder}/{name}.csv")
-
-
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Append the four CSV inputs to the tables, and verify what was stored."""
-    _show({"load_report": loading.load_dataset(warehouse, args.folder, not args.single_line)})
+    _show({"load_report": loading.load_dataset(warehouse, args.folder)})
+    _show(warehouse.publish({"load_control_totals": loading.control_totals(warehouse)}))
 
 
 def _review_files(warehouse: Warehouse, args: Namespace) -> None:
@@ -131,6 +127,19 @@ def _export(warehouse: Warehouse, args: Namespace) -> bool:
     return manifest.where("NOT export_ok OR error IS NOT NULL").isEmpty()
 
 
+def _campaign(warehouse: Warehouse, args: Namespace) -> None:
+    """Write each segment's email list, with three offers per customer."""
+    offers = campaign.publish_campaign(warehouse, args.as_of, args.lists)
+    _show({"offers": offers.groupBy("rfm_segment").count()})
+
+
+def _customer_history(warehouse: Warehouse, args: Namespace) -> None:
+    """Enter delivered customer records in the history, and credit the sales to its versions."""
+    records = dataset.read_delivery(warehouse.spark, args.deliveries, "customers")
+    history.record_delivery(warehouse, records)
+    _show(warehouse.publish({"customer_versions": history.customer_versions(warehouse)}))
+
+
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Merge, assess, clean, analyse and export, resuming an unfinished run."""
     delivered = dataset.read_deliveries(warehouse.spark, args.deliveries)
@@ -269,12 +278,7 @@ def _parser() -> argparse.ArgumentParser:
     extracts = option("--extracts", required=True, help="folder for the CSV extracts")
     to_csv = option("--to", help="write the whole result here as CSV instead of showing its start")
 
-    generate = command(_generate, folder, as_of)
-    generate.add_argument("--customers", type=int, default=50_000)
-    generate.add_argument("--seed", type=int, default=42)
-    command(_load, warehouse, folder).add_argument(
-        "--single-line", action="store_true", help="no value holds a line break, which reads faster"
-    )
+    command(_load, warehouse, folder)
     command(_review_files, warehouse, folder)
     command(_merge, warehouse, deliveries).add_argument(
         "--tables", nargs="+", choices=list(TABLES), default=list(TABLES)
@@ -288,7 +292,9 @@ def _parser() -> argparse.ArgumentParser:
         command(job, warehouse, as_of)
     command(_export, warehouse, extracts)
     command(_refresh, warehouse, deliveries, extracts, as_of)
-    command(_update_trends, warehouse, deliveries)
+    for job in (_update_trends, _customer_history):
+        command(job, warehouse, deliveries)
+    command(_campaign, warehouse, as_of).add_argument("lists", help="folder for the CSV lists")
 
     stream = command(_stream, warehouse, as_of)
     stream.add_argument("job", choices=list(STREAM_INPUTS))

@@ -78,8 +78,9 @@ def _leaders(counts: DataFrame, top: int) -> DataFrame:
 def _pair_in_blocks(purchases: DataFrame, words: int) -> DataFrame:
     """The pairs within each basket, with the number of `resellers` that bought both too."""
     count = F.ceil(F.col("size") / BASKET_BLOCK).cast("int")
-    blocks = purchases.groupBy("customer_id", "size", F.pmod(F.hash("product"), count).alias("block"))
-    blocks = blocks.agg(F.collect_list(F.struct("product", "mask")).alias("others"))
+    block = F.pmod(F.hash("product"), count).alias("block")
+    members = F.collect_list(F.struct("product", "mask")).alias("others")
+    blocks = purchases.groupBy("customer_id", "size", block).agg(members)
     every_block = F.explode(F.sequence(F.lit(0), count - 1)).alias("block")
     visits = blocks.select("customer_id", F.col("others").alias("own"), every_block)
     common = (F.col("mask")[word].bitwiseAND(F.col("other_mask")[word]) for word in range(words))

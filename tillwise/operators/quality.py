@@ -4,7 +4,7 @@ Sales of every status are checked, and repeated rows each count. Where a check n
 totals, the facts are reduced to one row per key before they are joined.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -142,9 +142,11 @@ def violation_counts(shop: Shop, checks: tuple[str, ...]) -> DataFrame:
     links = _links(shop.products, shop.customers)
     no_product, no_customer = F.col("has_product").isNull(), F.col("has_customer").isNull()
 
-    def counts(rows: DataFrame, own: dict[str, Column], keys=(), **linked: Column) -> list[DataFrame]:
-        """`own` has rules on single rows, and `linked` aggregates over the rows counted by `keys`."""
-        broken = {name: F.count_if(rule).alias(name) for name, rule in own.items() if name in checks}
+    def counts(
+        rows: DataFrame, own: Mapping[str, Column], keys: Sequence[str] = (), **linked: Column
+    ) -> list[DataFrame]:
+        """`own` has rules on single rows; `linked` aggregates over the rows counted by `keys`."""
+        broken = {name: F.count_if(own[name]).alias(name) for name in own if name in checks}
         wanted = [count.alias(name) for name, count in linked.items() if name in checks]
         if not wanted:
             return [rows.agg(*broken.values())] if broken else []
@@ -244,7 +246,8 @@ def join_coverage(shop: Shop) -> DataFrame:
     def matched(name: str, rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
         # Freshly loaded parents may repeat an id any number of times.
         known = rows.groupBy(key).count().join(parents.select(key).distinct(), key)
-        return known.agg(F.lit(name).alias("table_name"), sum_or_zero("count").alias("matched_rows"))
+        total = sum_or_zero("count").alias("matched_rows")
+        return known.agg(F.lit(name).alias("table_name"), total)
 
     return stack(
         matched("sales", shop.sales, shop.products, "product_id"),

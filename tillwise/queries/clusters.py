@@ -5,14 +5,14 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.models import clusters, inputs
+from tillwise.models import clusters, drift, inputs
 from tillwise.models.inputs import CHURN_FEATURES, CLUSTER_FEATURES
 from tillwise.operators import features, rfm
 from tillwise.plans import loading, saved_models
 from tillwise.queries import REFRESH_DATE, REPORT_DATE
 from tillwise.queries.customers import CUSTOMER_FEATURES_SQL
 from tillwise.session import side_by_side
-from tillwise.sources.dataset import read_delivery, read_shop
+from tillwise.sources.dataset import read_deliveries, read_delivery, read_shop
 from tillwise.sources.warehouse import Warehouse
 
 _ACTIVE = f"(FROM ({CUSTOMER_FEATURES_SQL}) WHERE total_orders > 0)"
@@ -104,3 +104,19 @@ def cluster_scoring_saved_model(
 
     before, now = side_by_side(spark, [fit_and_save, merge_and_measure])
     return clusters.cluster_changes(before, now, saved_models.cluster_model(warehouse))
+
+
+def feature_drift(
+    spark: SparkSession, data_dir: str, fitted_on: date = REPORT_DATE, as_of: date = REFRESH_DATE
+) -> DataFrame:
+    """How far the deliveries have moved the inputs of the cluster and churn models."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+
+    def measure() -> DataFrame:
+        return drift.model_inputs(read_shop(spark, data_dir), fitted_on)
+
+    def merge_and_measure() -> DataFrame:
+        loading.merge_deliveries(warehouse, read_deliveries(spark, data_dir))
+        return drift.model_inputs(warehouse.shop(), as_of)
+
+    return drift.feature_drift(*side_by_side(spark, [measure, merge_and_measure]))

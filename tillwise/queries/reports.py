@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import cross_sell, products, reports, rfm
+from tillwise.plans import campaign
 from tillwise.queries import REPORT_DATE
 from tillwise.queries import sql_parts as sql
 from tillwise.queries.customers import RFM_SEGMENTS_SQL
 from tillwise.sources.dataset import read_shop
+from tillwise.sources.warehouse import Warehouse
 
 
 def business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +152,31 @@ SELECT product_id,
     other_product_id, shared_buyers, shared_buyers / buyers AS confidence,
     confidence * (SELECT count(DISTINCT customer_id) FROM bought) / other_buyers AS lift
 FROM pairs QUALIFY pair_rank <= 5"""
+
+
+def campaign_offers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Three products to offer each active customer by email, none of which they have bought."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    return campaign.publish_campaign(warehouse, as_of, f"{warehouse.root}/_lists/campaign")
+
+
+CAMPAIGN_OFFERS_SQL = f"""
+WITH members AS (SELECT customer_id, rfm_segment FROM ({RFM_SEGMENTS_SQL})),
+owned AS (
+    SELECT DISTINCT customer_id, rfm_segment, product_id
+    FROM {sql.COMPLETED} JOIN members USING (customer_id) JOIN shop_products USING (product_id)),
+related AS (
+    SELECT customer_id, other_product_id AS product_id, sum(shared_buyers)::BIGINT AS shared
+    FROM owned JOIN ({CROSS_SELL_PAIRS_SQL}) USING (product_id) GROUP BY 1, 2),
+popular AS (
+    SELECT customer_id, product_id, buyers FROM members JOIN (
+        SELECT rfm_segment, product_id, count(*) AS buyers FROM owned GROUP BY ALL
+    ) USING (rfm_segment)),
+candidates AS (FROM related FULL JOIN popular USING (customer_id, product_id))
+SELECT customer_id, email, rfm_segment,
+    (row_number() OVER (PARTITION BY customer_id ORDER BY shared DESC, buyers DESC, product_id)
+    )::INT AS offer_rank,
+    product_id, coalesce(shared, 0) AS affinity, coalesce(buyers, 0) AS segment_buyers
+FROM candidates ANTI JOIN owned USING (customer_id, product_id)
+JOIN members USING (customer_id) JOIN shop_customers USING (customer_id)
+WHERE contains(email, '@') QUALIFY offer_rank <= 3"""

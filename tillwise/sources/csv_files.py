@@ -108,7 +108,7 @@ def _marked_lines(spark: SparkSession, path: str) -> DataFrame:
             begins = ~np.append(was_open, is_open[:-1])
             return records + np.cumsum(begins), begins & ~is_open, is_open
 
-        split = None
+        split, fields = None, ["record", "whole", "open"]
         for batch in batches:
             splits = batch["split"].to_numpy()
             edges = [0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(splits)]
@@ -118,7 +118,7 @@ def _marked_lines(spark: SparkSession, path: str) -> DataFrame:
                 *kept, opens, stays_open = part.columns
                 guesses = [follow(np.array(opens), np.array(stays_open), *s) for s in states]
                 states = [(is_open[-1], records[-1]) for records, _, is_open in guesses]
-                marks = [pa.StructArray.from_arrays(g, ["record", "whole", "open"]) for g in guesses]
+                marks = [pa.StructArray.from_arrays(guess, fields) for guess in guesses]
                 numbers, seen = seen + np.arange(1, len(part) + 1), seen + len(part)
                 names = [*part.schema.names[:-2], "line", "plain", "quoted"]
                 yield pa.record_batch([*kept, numbers, *marks], names)

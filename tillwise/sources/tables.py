@@ -142,7 +142,8 @@ class Table:
         contested = materialize(spreads.where("_differ").select(*self.key))
         winners = self._once_per_key(writes)
         if not contested.isEmpty():
-            rivals, best = (r.join(contested, list(self.key), "left_semi") for r in (stored, winners))
+            key = list(self.key)
+            rivals, best = (rows.join(contested, key, "left_semi") for rows in (stored, winners))
             self.displaced.append(rivals.subtract(best), f"version-{self.version()}")
         return winners
 
@@ -154,7 +155,8 @@ class Table:
         parts += [self._scan(write.path) for write in writes if write.kind == APPENDED]
         stored = stack(*(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(parts)))
         keyless = reduce(or_, map(F.isnull, self.key))
-        first = top_ranked(stored.where(~keyless), [F.desc("_turn"), _digest()], 1, "_copy", self.key)
+        order = [F.desc("_turn"), _digest()]
+        first = top_ranked(stored.where(~keyless), order, 1, "_copy", self.key)
         return stack(first.drop("_copy"), stored.where(keyless)).drop("_turn")
 
     def _size(self, write: Write) -> int:
