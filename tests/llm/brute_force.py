@@ -106,7 +106,8 @@ def unigram_scores(training, texts):
 
 def kneser_ney_bits(training, text, order=5, discount=0.75, alphabet=4096):
     def grams(line):
-        symbols = " " * (order - 1) + "".join(f"{w} " for w in re.findall(r"[^\W\d_]+", line.lower()))
+        words = re.findall(r"[^\W\d_]+", line.lower())
+        symbols = " " * (order - 1) + "".join(f"{word} " for word in words)
         return [symbols[i : i + order] for i in range(len(symbols) - order + 1)]
 
     counts = {order: Counter(gram for line in training for gram in grams(line))}

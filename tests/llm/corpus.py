@@ -38,7 +38,7 @@ ODD_ROWS = [
     (3, " \t\r\n\x0b\x0c "),
     (4, "One"),
     (5, "ONE"),
-    (6, "Ärger É İ ß ǅ x y\u0085z \0 😀😀 中文。 é"),
+    (6, "Ärger É İ ß ǅ\u00a0x\u2003y\u0085z \0 😀😀 中文。 e\u0301"),
     (7, "12345 !!! ..."),
     (None, prose(1, 60)),
     (None, prose(2, 60)),

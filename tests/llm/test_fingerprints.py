@@ -30,7 +30,7 @@ def test_a_substring_has_the_same_inner_phrases_at_any_offset(alphabet):
     for offset in (0, 1, 2, 777):
         text = "".join(dice.choices(alphabet, k=offset)) + shared + prose(offset, offset)
         moved = ((start - offset, end - offset, name) for start, end, name in phrases(text))
-        inner.append({(a, b, name) for a, b, name in moved if 10_000 < a < b < min(20_000, a + 200)})
+        inner.append({(a, b, n) for a, b, n in moved if 10_000 < a < b < min(20_000, a + 200)})
     assert all(found == inner[0] for found in inner)
     assert max(end - start for start, end, _ in inner[0]) > 100
 

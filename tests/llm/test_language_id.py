@@ -32,7 +32,8 @@ def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir):
 
 def test_code_lengths_equal_those_of_the_textbook_formula(spark):
     training, texts = [prose(1, 60), "Ka, KA!", "a"], [prose(2, 12), "", "kari Ärger", "k"]
-    bits, lengths = kneser_ney.code_lengths(Texts.of(pa.array(texts)), [estimate(spark, training, 9999)])
+    model = estimate(spark, training, 9999)
+    bits, lengths = kneser_ney.code_lengths(Texts.of(pa.array(texts)), [model])
     expected = [brute_force.kneser_ney_bits(training, text) for text in texts]
     assert list(lengths) == list(map(len, expected))
     assert list(bits[:, 0]) == pytest.approx(list(map(sum, expected)))
@@ -42,18 +43,20 @@ def test_a_model_of_bounded_size_gives_what_it_leaves_out_to_the_order_below(spa
     model = estimate(spark, [prose(1, 300)], 150)
     assert sum(len(level.grams) for level in model) == 150
     for level in model:
-        assert level.probabilities.sum() + level.backoffs.sum() == pytest.approx(len(level.contexts))
-        assert (level.backoffs > 0).all()
+        total = level.probabilities.sum() + level.backoffs.sum()
+        assert total == pytest.approx(len(level.contexts)) and (level.backoffs > 0).all()
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
-    rows = with_language(documents(spark, [*ODD_ROWS, (20, "́ ² Ⅷ")]), identifier).collect()
+    docs = documents(spark, [*ODD_ROWS, (20, "\u0301 ² Ⅷ")])
+    rows = with_language(docs, identifier).collect()
     assert len(rows) == len(ODD_ROWS) + 1 and list(identifier.models) == list(SYLLABLES)
     for row in rows:
         if any(map(str.isalpha, row.text or "")):
             assert row.lang_pred in SYLLABLES and 0 < row.score <= 1
         else:
-            assert (row.lang_pred, row.score, row.cross_entropy, row.rejected) == ("und", 0, None, 1)
+            assert (row.lang_pred, row.score, row.cross_entropy) == ("und", 0, None)
+            assert row.rejected
 
 
 def test_an_unknown_language_is_rejected_and_known_ones_are_not(spark, identifier):

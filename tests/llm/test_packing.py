@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_ROWS, SCATTERED, documents, prose, read_rows, unordered
+from tests.llm.corpus import ODD_ROWS, SCATTERED, documents, read_rows, unordered
 from tests.support import settings
 from tillwise.llm import packing, queries, shards, tokenizing
 from tillwise.llm.packing import Packing
@@ -53,9 +53,9 @@ def test_the_sample_corpus_is_packed_whole_in_order_and_tightly(spark, sample_di
 
 
 def test_odd_rows_come_back_from_their_pieces(spark, ids_of):
-    rows = ODD_ROWS + [(30, "the same row.")] * 40
+    rows, rule = ODD_ROWS + [(30, "the same row.")] * 40, Packing(50, run_bytes=600)
     with settings(spark, SCATTERED):
-        pieces = in_order(packing.pack_documents(documents(spark, rows), Packing(50, run_bytes=600)))
+        pieces = in_order(packing.pack_documents(documents(spark, rows), rule))
     rebuilt = []
     for piece in pieces:
         if piece.start == 0:
@@ -104,7 +104,8 @@ def test_no_other_choice_of_cuts_is_cheaper(seed):
 @pytest.mark.parametrize("name", [packing.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_remembering_words_never_changes_an_id(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 64)
-    parts = [*"    \n\n\t\r\0.'<1é😀 \u0085 　 \x1c", "'s", "the", "<|endoftext|>"]
+    parts = [*"    \n\n\t\r\0.'<1é😀\u00a0\u0085\u2003\u3000\u1680\x1c"]
+    parts += ["'s", "the", "<|endoftext|>"]
     encoder, tokenizer = tokenizing.Encoder(definition(name)), Tokenizer.from_str(definition(name))
     dice = random.Random(0)
     for longest in (1, 3, 40, 40):

@@ -22,7 +22,8 @@ def assert_like_brute_force(spark, rows, rule):
 def test_the_sample_corpus_loses_what_counting_every_window_would_remove(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     ids, texts = zip(*read_rows(folder, "documents", "doc_id", "text"))
-    sizes, results = [len(t.encode()) for t in texts], brute_force.without_repeats(texts, 200, False)
+    sizes = [len(text.encode()) for text in texts]
+    results = brute_force.without_repeats(texts, 200, keep_first=False)
     assert sorted(queries.repeated_passages(spark, folder).collect()) == sorted(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, (spans, kept) in zip(ids, sizes, results)

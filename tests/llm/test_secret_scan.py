@@ -76,7 +76,8 @@ def test_random_tokens_have_about_uniform_p_values(encoding):
 
 
 def test_each_test_catches_its_own_kind_of_order():
-    lopsided, counting, seesaw = battery(["0001" * 12, "0123456789abcdef" * 3, "0f1e2d3c4b5a6978" * 3]).T
+    tokens = ["0001" * 12, "0123456789abcdef" * 3, "0f1e2d3c4b5a6978" * 3]
+    lopsided, counting, seesaw = battery(tokens).T
     assert lopsided[0] < 1e-6 < 0.9 < counting[0]
     assert counting[3] < 1e-4 and seesaw[2] < 1e-6
 

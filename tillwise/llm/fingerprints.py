@@ -50,7 +50,7 @@ def likeness(first: Column | str, second: Column | str, size: int = 128) -> Colu
 
     def compare(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         pairs = zip(firsts.to_pylist(), seconds.to_pylist())
-        return pa.array([_likeness(a, b, size) if a and b else None for a, b in pairs], pa.float64())
+        return pa.array([_likeness(a, b, size) if a and b else None for a, b in pairs])
 
     return arrow_function(compare, "double")(first, second)
 

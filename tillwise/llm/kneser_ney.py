@@ -143,7 +143,8 @@ def code_lengths(texts: Texts, models: Sequence[CharacterModel]) -> tuple[np.nda
 def _level(rows: pa.Table) -> Level:
     grams, probabilities = rows["gram"].to_numpy(), rows["probability"].to_numpy()
     runs = arrays.run_offsets(grams >> BITS)
-    return Level(grams, probabilities, grams[runs[:-1]] >> BITS, 1 - arrays.sums(probabilities, runs))
+    contexts, backoffs = grams[runs[:-1]] >> BITS, 1 - arrays.sums(probabilities, runs)
+    return Level(grams, probabilities, contexts, backoffs)
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:

@@ -52,8 +52,8 @@ def battery(tokens: Texts, encodings: np.ndarray) -> np.ndarray:
     They are chi-squared tests that all characters, and all kinds of character, are as frequent as
     the alphabet says; a test of the runs above and below its middle; and one of serial correlation.
     """
-    owner, lengths, sizes = arrays.owners(tokens.offsets), np.diff(tokens.offsets), _SIZES[encodings]
-    values = _VALUES[encodings[owner], tokens.data]
+    owner, lengths = arrays.owners(tokens.offsets), np.diff(tokens.offsets)
+    values, sizes = _VALUES[encodings[owner], tokens.data], _SIZES[encodings]
     by_value = _table(owner, values, len(tokens), _SIZES.max())
     value_misfit = (by_value**2).sum(axis=1) * sizes / lengths - lengths
     expected = _KIND_SHARES[encodings] * lengths[:, None]

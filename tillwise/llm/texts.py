@@ -1,4 +1,4 @@
-"""A block of texts as one array of UTF-8 bytes, so that a task handles many texts per NumPy call."""
+"""A block of texts as one array of UTF-8 bytes, so that one NumPy call handles many texts."""
 
 import re
 from collections.abc import Iterator
