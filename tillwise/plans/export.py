@@ -85,7 +85,7 @@ def export_marts(warehouse: Warehouse, folder: str) -> DataFrame:
         except Exception as failure:
             log.exception("the extract %s failed", name)
             return _manifest_row(spark.range(0), name, None, str(failure).partition("\n")[0])
-        written = csv_files.read_csv(spark, f"{folder}/{name}.csv", rows.schema)
+        written = csv_files.read_csv(spark, f"{folder}/{name}.csv", rows.columns).accepted
         return _manifest_row(written, name, extract.control_column, None)
 
     entries = stack(*side_by_side(spark, (partial(export, *item) for item in EXTRACTS.items())))
@@ -108,10 +108,10 @@ def publish_sales_by_month(shop: Shop, path: str) -> DataFrame:
 def _manifest_row(
     written: DataFrame, name: str, control_column: str | None, error: str | None
 ) -> DataFrame:
-    amount = money_sum(control_column) if control_column else F.lit(None).cast(MONEY_SUM)
+    amount = money_sum(F.col(control_column).cast(MONEY_SUM)) if control_column else F.lit(None)
     return written.agg(
         F.lit(name).alias("mart"),
         F.count("*").alias("row_count"),
-        amount.alias("amount_sum"),
+        amount.cast(MONEY_SUM).alias("amount_sum"),
         F.lit(error).cast("string").alias("error"),
     )
