@@ -40,7 +40,7 @@ def test_from_csv_files_to_extracts(spark, run, tmp_path):
     assert "270" in run("sql", "SELECT count(*) FROM sales_backup", *warehouse)[1]
     patterns = list(map(Path, run("superseded", *warehouse)[1].split()))
     superseded = [pattern.parts[-3] for pattern in patterns]
-    assert [superseded.count(name) for name in cli.TABLES] == [0, 1, 2, 1]
+    assert [superseded.count(name) for name in cli.TABLES] == [1, 2, 2, 1]
     assert superseded.count("quality_verdict") == 1
 
     for pattern in patterns:

@@ -160,6 +160,7 @@ def violation_counts(shop: Shop, checks: tuple[str, ...]) -> DataFrame:
         "negative_total": rules.negative_total(),
         "invalid_quantity": rules.invalid_quantity(),
         "revenue_mismatch": rules.revenue_mismatch(),
+        "correctable_total": rules.corrected_total().isNotNull(),
         "null_customer": F.col("customer_id").isNull(),
         "null_product": F.col("product_id").isNull(),
     }

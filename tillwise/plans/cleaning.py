@@ -131,7 +131,7 @@ def _full_report(before: Shop, after: Shop, first_sales: DataFrame) -> DataFrame
     earlier = before.customers.select("customer_id", F.col("registration_date").alias("earlier"))
     customers = after.customers.join(earlier, "customer_id", "left")
     return one_row(
-        quality.violation_counts(before, ("sale_before_launch", "revenue_mismatch")),
+        quality.violation_counts(before, ("sale_before_launch", "correctable_total")),
         by_product.join(after.products, "product_id", "left").agg(
             *(sum_or_zero(name).alias(name) for name in ("sales", "orders")),
             F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
@@ -147,7 +147,7 @@ def _full_report(before: Shop, after: Shop, first_sales: DataFrame) -> DataFrame
     ).select(
         F.col("sale_before_launch").alias("sales_redated"),
         "customers_redated",
-        F.col("revenue_mismatch").alias("totals_fixed"),
+        F.col("correctable_total").alias("totals_fixed"),
         (F.col("bad_products") + F.col("bad_customers") == 0).alias("passed"),
         sum(map(F.col, Shop._fields)).alias("total_records"),
         "total_revenue",
