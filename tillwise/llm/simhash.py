@@ -86,9 +86,10 @@ def near_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFram
     A tile holds fingerprints with one population count. Two tiles are compared in full by
     exclusive-or and bit count, unless their counts differ by more than the radius.
 
-    That alone would leave a fixed share of all pairs, so tiles are formed within zones of bounded
-    size. The bits are dealt into `radius + 1` sets, and the value of each set names a zone. Two
-    fingerprints within the radius agree on some set, so they meet there and no link is lost.
+    That alone would leave almost half of all pairs, so tiles are formed within zones. The bits are
+    dealt into `radius + 1` sets, and a hash of each set's value names a zone. Two fingerprints
+    within the radius agree on some set, so they meet there and no link is lost. At radius 3, zones
+    keep their size up to a billion fingerprints; beyond that, raise `tile_size` along with them.
     """
     zones = math.ceil(max(fingerprints.count(), 1) / method.zone_size)
     placed = fingerprints.select("fingerprint", F.explode(_cells(method, zones)).alias("cell"))
