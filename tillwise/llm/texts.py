@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tillwise.llm import arrays
 
 # Blocks of this size keep the working arrays in the processor's cache.
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES, RANGES_AT_ONCE = 1 << 18, 1 << 14
 
 
 def byte_kinds(*classes: bytes) -> bytes:
@@ -91,12 +91,18 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each range."""
-        counts = (ends - starts + 7) >> 3
-        at = np.repeat(starts, counts) + (arrays.expand(0, counts) << 3)
-        left = (np.repeat(ends, counts) - at).view(np.uint64)
-        lanes = self.lanes()[at] << (64 - 8 * np.minimum(left, 8))
-        totals = np.cumsum(arrays.mix(lanes + left * arrays.GOLDEN))
-        return np.diff(np.append(np.uint64(0), totals)[arrays.offsets_of(counts)])
+        lanes, firsts = self.lanes(), range(0, len(starts) + 1, RANGES_AT_ONCE)
+        parts = (slice(first, first + RANGES_AT_ONCE) for first in firsts)
+        return np.concatenate([_hashes(lanes, starts[part], ends[part]) for part in parts])
+
+
+def _hashes(lanes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    counts = (ends - starts + 7) >> 3
+    at = np.repeat(starts, counts) + (arrays.expand(0, counts) << 3)
+    left = (np.repeat(ends, counts) - at).view(np.uint64)
+    inside = lanes[at] << (64 - 8 * np.minimum(left, 8))
+    totals = np.cumsum(arrays.mix(inside + left * arrays.GOLDEN))
+    return np.diff(np.append(np.uint64(0), totals)[arrays.offsets_of(counts)])
 
 
 def blocks(values: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Texts]:
