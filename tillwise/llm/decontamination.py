@@ -63,6 +63,8 @@ def with_contamination(
 
     A text without words quotes nothing, and an item without words is never quoted. Items that
     share an id are listed once. An item with a null id hits words but is not in `item_ids`.
+    A long text makes a shard of its own, and repeated rows each get the result. Existing columns
+    of those names are replaced. No documents give no rows, and no items no hits.
     """
     name = spare_name()
     found = F.col(name)

@@ -81,6 +81,8 @@ def scan_licenses(files: DataFrame, matcher: LicenseMatcher) -> DataFrame:
 
     A null or empty text declares nothing. A file without a project or path neither inherits a
     licence nor passes one on. Paths are split at slashes, ignoring empty parts and `.`.
+    Long texts are searched in full, repeated rows each get the result, other columns are ignored,
+    and an empty table gives no rows.
     """
     parts = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     # In hex digits, a project's name holds no slash and can stand for the top folder.

@@ -53,7 +53,11 @@ def fit_quality_model(
 
 
 def with_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """Add `score` and `predicted` (1 from `min_score` up) to every row, whatever its id."""
+    """Add `score` and `predicted` (1 from `min_score` up), in place of columns of those names.
+
+    Every row is scored by its whole text alone, so null ids and repeated rows need no care. Null
+    and empty texts share one score. An empty table gives no rows.
+    """
     scored = docs.withColumn("score", model.score())
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 

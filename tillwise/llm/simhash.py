@@ -58,6 +58,7 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
 
     Empty and null texts have fingerprint zero and form one group. Rows with a null or repeated id
     are linked by their texts like any others; `component_id` is null if a whole group has no id.
+    Long texts count in full, other columns are ignored, and an empty table gives no rows.
     """
     rows, members = _grouped_fingerprints(docs, method)
     names = materialize(members.groupBy("root").agg(F.min("first.doc_id").alias("component_id")))
@@ -69,6 +70,7 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
     """Keep exactly one row of each group, with all its columns: that with the smallest id.
 
     A null id loses to any other. Ties, such as repeated rows, are settled by a hash of the row.
+    Of all empty and null texts one stays. An empty table stays empty.
     """
     _, members = _grouped_fingerprints(docs, method)
     key, number = spare_name(), spare_name()
