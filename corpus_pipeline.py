@@ -12,22 +12,34 @@ from tillwise.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Each row is judged by its text alone, a null one as empty. Without usable labels all stay.
+    """
     return quality.drop_low_quality(docs, queries.fit_quality_model(spark, docs, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    A null id loses to any other, repeated rows stay once, and all empty texts are one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more quotes the benchmark."""
+    """Drop the documents of which a twentieth or more quotes the benchmark.
+
+    Each row is judged by its text alone. Null and empty texts stay.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and its length brought up to date."""
+    """Keep every row, with its secrets masked and `n_chars` brought up to date.
+
+    A null text stays null, and keeps the length that it had.
+    """
     masked = secret_scan.mask_secrets(docs, secret_scan.fit_secret_scanner(docs))
     if "n_chars" not in docs.columns:
         return masked
@@ -35,7 +47,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and lay their pieces out in sequences of 2,048 tokens."""
+    """Tokenize the documents and lay their pieces out in sequences of 2,048 tokens.
+
+    A null or empty text is a lone end token, a long one spans sequences, and null ids come last.
+    """
     return queries.with_checksum(packing.pack_documents(docs))
 
 
