@@ -12,8 +12,8 @@ from tillwise.functions.draws import uniform
 from tillwise.models import kmeans
 
 ROUNDS = 3
-# Each round draws so many candidates for every centre that a start spreads.
-OVERSAMPLING = 8
+# Each round draws twice as many candidates as there are centres, and at least this many.
+MIN_DRAWS = 64
 TRIALS_PER_CENTRE = 4
 SPARE_CENTRES = 3
 MAX_SETTLING_STEPS = 50
@@ -44,7 +44,7 @@ def draw_candidates(points: DataFrame, columns: Sequence[str], k: int, seed: int
         gaps = points.withColumn("_gap", _gap(columns, found))
         remote = gaps.where(F.col("_gap") > kmeans.SAME_POINT)
         first = remote.orderBy(waiting_time / F.col("_gap"), "customer_id").select(*columns)
-        found = np.vstack([found, *first.take(OVERSAMPLING * (k + SPARE_CENTRES))])
+        found = np.vstack([found, *first.take(max(MIN_DRAWS, 2 * k))])
     [cells] = kmeans.refine(points.select(*columns), [found], max_iterations=1)
     return Candidates(cells.means[cells.sizes > 0], cells.sizes[cells.sizes > 0].astype(float))
 
