@@ -3,6 +3,8 @@
 The standard label is a threshold on recency, and recency is also a feature. That model restates
 the label smoothly; its accuracy shows no skill at forecasting. `forward_examples` gives labels
 from a later period, which the features cannot see.
+
+A caller that knows the number of customers can pass it as `count`, which saves counting them again.
 """
 
 from collections.abc import Sequence
@@ -70,14 +72,16 @@ def forward_examples(shop: Shop, as_of: date, horizon_days: int = 180) -> DataFr
     )
 
 
-def with_training_split(labelled: DataFrame, test_percent: int = 30, seed: int = SEED) -> DataFrame:
+def with_training_split(
+    labelled: DataFrame, test_percent: int = 30, seed: int = SEED, count: int | None = None
+) -> DataFrame:
     """Add `split_name`, holding out `test_percent` of each class to within one customer.
 
     Every customer draws a number from their id, and each class is cut at the exact quantile of
     its draws. Numbering the rows of a class would put it in one task.
     """
     drawn = labelled.withColumn("_draw", uniform(F.col("customer_id"), seed, "split"))
-    resolution = resolution_for(labelled.count())
+    resolution = resolution_for(count or labelled.count())
     held_out = F.lit(False)
     for cut in exact_quantiles(drawn, ["_draw"], [test_percent], [LABEL], 0, resolution).collect():
         held_out |= (F.col(LABEL) == cut[LABEL]) & (F.col("_draw") < cut.quantiles[0])
@@ -95,9 +99,10 @@ def fit(
     split: DataFrame,
     features: Sequence[str] = CHURN_FEATURES,
     max_training_rows: int = MAX_TRAINING_ROWS,
+    count: int | None = None,
 ) -> Forest | None:
     """The forest for the training rows of a split, or None for too few customers."""
-    if len(split.select("customer_id").take(MIN_CUSTOMERS)) < MIN_CUSTOMERS:
+    if (count or split.count()) < MIN_CUSTOMERS:
         return None
     training = split.where(F.col("split_name") == "train")
     return Forest.fit(training, LABEL, features, max_training_rows=max_training_rows)
@@ -110,13 +115,15 @@ def score(model: Forest, customers: DataFrame) -> DataFrame:
 
 def train(active: DataFrame) -> Forest | None:
     """The model for the standard label, or None for too few customers."""
-    return fit(with_training_split(with_churn_label(active)))
+    count = active.count()
+    return fit(with_training_split(with_churn_label(active), count=count), count=count)
 
 
-def fit_and_score(labelled: DataFrame) -> tuple[Forest | None, DataFrame]:
+def fit_and_score(labelled: DataFrame, count: int | None = None) -> tuple[Forest | None, DataFrame]:
     """The model, and every customer with split and probability, which is null without a model."""
-    split = with_training_split(labelled)
-    model = fit(split)
+    count = count or labelled.count()
+    split = with_training_split(labelled, count=count)
+    model = fit(split, count=count)
     if model is None:
         return None, split.withColumn("churn_probability", F.lit(None).cast("double"))
     return model, materialize(score(model, split))
@@ -161,14 +168,14 @@ def feature_importance(spark: SparkSession, model: Forest | None) -> DataFrame:
 
 
 def with_high_risk_flag(
-    scored: DataFrame, risk_percent: int = 90, value_percent: int = 70
+    scored: DataFrame, risk_percent: int = 90, value_percent: int = 70, count: int | None = None
 ) -> DataFrame:
     """Flag customers above both a churn probability and a revenue threshold.
 
     The thresholds are quantiles, except that a likely churner is always risky enough.
     """
     measures = ["churn_probability", "total_revenue"]
-    resolution = resolution_for(scored.count())
+    resolution = resolution_for(count or scored.count())
     found = exact_quantiles(scored, measures, [risk_percent, value_percent], resolution=resolution)
     edges = {row.measure: row.quantiles for row in found.collect()}
     risk = value = None

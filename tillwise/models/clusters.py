@@ -86,13 +86,18 @@ class ClusterModel:
 
 
 def fit_cluster_models(
-    active: DataFrame, sizes: Sequence[int], starts: int = STARTS, seed: int = SEED
+    active: DataFrame,
+    sizes: Sequence[int],
+    starts: int = STARTS,
+    seed: int = SEED,
+    count: int | None = None,
 ) -> dict[int, ClusterModel]:
     """The best of `starts` k-means runs for each number of clusters; none for too few customers.
 
-    All runs share their passes over `active`, which should be materialized.
+    All runs share their passes over `active`, which should be materialized. Pass its `count` if
+    that is known.
     """
-    if active.count() < MIN_CUSTOMERS:
+    if (count or active.count()) < MIN_CUSTOMERS:
         return {}
     scaling = Scaling.fit(active, CLUSTER_FEATURES)
     points = scaling.apply(active)
@@ -116,9 +121,11 @@ def fit_cluster_models(
     return {k: ClusterModel(scaling, best(k)) for k in sizes}
 
 
-def fit_cluster_model(active: DataFrame, k: int = CLUSTER_COUNT) -> ClusterModel | None:
+def fit_cluster_model(
+    active: DataFrame, k: int = CLUSTER_COUNT, count: int | None = None
+) -> ClusterModel | None:
     """The model with `k` clusters, or None for too few customers."""
-    return fit_cluster_models(active, [k]).get(k)
+    return fit_cluster_models(active, [k], count=count).get(k)
 
 
 def with_clusters(fitted: DataFrame, model: ClusterModel | None) -> DataFrame:

@@ -74,13 +74,14 @@ def analyse(shop: Shop, as_of: date, min_lifetime_days: int = 1, cluster: bool =
     Every later step adds columns to the same rows, so no results have to be joined.
     """
     active = active_features(shop, as_of, ANALYSIS_COLUMNS, min_lifetime_days)
+    count = active.count()
 
     def value_and_risk() -> tuple[DataFrame, Forest | None]:
-        model, scored = churn.fit_and_score(churn.with_churn_label(active))
-        return churn.with_churn_aware_value(churn.with_high_risk_flag(scored)), model
+        model, scored = churn.fit_and_score(churn.with_churn_label(active), count)
+        return churn.with_churn_aware_value(churn.with_high_risk_flag(scored, count=count)), model
 
     def behaviour() -> clusters.ClusterModel | None:
-        return clusters.fit_cluster_model(active) if cluster else None
+        return clusters.fit_cluster_model(active, count=count) if cluster else None
 
     (valued, churn_model), cluster_model, scores = side_by_side(
         active.sparkSession, [value_and_risk, behaviour, lambda: score_columns(active, rfm.SCORES)]
