@@ -6,7 +6,7 @@ import posixpath
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import files
@@ -50,30 +50,31 @@ def append_inputs(warehouse: Warehouse, folder: str) -> list[str]:
     and skipped. What cannot be read goes to `<table>_load_quarantine`. An input is recognised by
     the names, sizes and times of its files, so it is never appended twice.
     """
-    spark = warehouse.spark
-
-    def load(name: str) -> str | None:
-        path = f"{folder}/{name}.csv"
-        if not files.exists(spark, path):
-            log.warning("%s is missing; %s is not loaded", path, name)
-            return None
-        parts = files.matching(spark, f"{path}/[!_.]*") or files.matching(spark, path)
-        identity = [(posixpath.basename(part.path), part.size, part.modified) for part in parts]
-        label = "input-" + hashlib.sha256(repr(identity).encode()).hexdigest()[:24]
-        if warehouse.table(name).has(label):
-            log.info("%s has been loaded before", path)
-        else:
-            _append_input(warehouse, name, path, label)
-        return name
-
-    found = []
+    spark, paths = warehouse.spark, {name: f"{folder}/{name}.csv" for name in TABLES}
+    labels = {name: _input_label(spark, path) for name, path in paths.items()}
+    new = [name for name, label in labels.items() if label and not warehouse.table(name).has(label)]
+    reads = (partial(_read_input, warehouse, name, paths[name], labels[name]) for name in new)
+    rows = dict(zip(new, side_by_side(spark, reads)))
+
+    def append(name: str) -> None:
+        warehouse.table(name).append(rows[name], labels[name])
+
     for names in LOADING_ORDER:
-        found += filter(None, side_by_side(spark, (partial(load, name) for name in names)))
-    return found
+        side_by_side(spark, (partial(append, name) for name in names if name in new))
+    return [name for name, label in labels.items() if label]
+
+
+def _input_label(spark: SparkSession, path: str) -> str | None:
+    if not files.exists(spark, path):
+        log.warning("%s is missing and is not loaded", path)
+        return None
+    parts = files.matching(spark, f"{path}/[!_.]*") or files.matching(spark, path)
+    identity = [(posixpath.basename(part.path), part.size, part.modified) for part in parts]
+    return "input-" + hashlib.sha256(repr(identity).encode()).hexdigest()[:24]
 
 
-def _append_input(warehouse: Warehouse, name: str, path: str, label: str) -> None:
-    """The table is written last, since its label says that the input is done."""
+def _read_input(warehouse: Warehouse, name: str, path: str, label: str) -> DataFrame:
+    """Quarantine what cannot be read, and return the rest as typed rows."""
     records = csv_files.read_csv(warehouse.spark, path, TABLES[name].names)
     set_aside = warehouse.table(f"{name}_load_quarantine").append(records.set_aside, label)
     faults = set_aside.groupBy("reason").agg(F.count("*"), F.min("file_name"))
@@ -84,8 +85,7 @@ def _append_input(warehouse: Warehouse, name: str, path: str, label: str) -> Non
         column: F.when(~F.array_contains("absent", column), F.col(column))
         for column in sorted(deliveries.FILLED_NUMBERS.intersection(TABLES[name].names))
     }
-    rows = deliveries.typed_rows(records.accepted, TABLES[name]).withColumns(unfilled)
-    warehouse.table(name).append(rows, label)
+    return deliveries.typed_rows(records.accepted, TABLES[name]).withColumns(unfilled)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
