@@ -205,10 +205,13 @@ def _cut_finer(batches: Batches, length: int) -> Iterator[list]:
 
 
 def _original_windows(batches: Batches, rule: Repeats) -> Iterator[list]:
-    """The edges of the runs of windows that are no repeats."""
+    """The edges of the runs of windows that are no repeats. Equal pieces are sorted once."""
     in_text_order = [(name, "ascending") for name in (".doc.doc_id", ".doc.text_hash", "start")]
     for pieces in _whole_groups(batches, rule.length):
         pieces = pieces.sort_by(in_text_order, null_placement="at_start")
+        variant = pieces["bytes"].dictionary_encode().indices.to_numpy()
+        copies = np.bincount(variant, pieces["copies"].to_numpy())
+        pieces = pieces.take(np.unique(variant, return_index=True)[1])
         texts = Texts.of(pieces["bytes"])
         counts = np.diff(texts.offsets) - rule.length + 1
         starts = arrays.expand(texts.offsets[:-1], counts)
@@ -217,7 +220,7 @@ def _original_windows(batches: Batches, rule: Repeats) -> Iterator[list]:
         is_original = factors < rule.length
         if not rule.keep_first:
             is_original[sources[sources >= 0]] = False
-            is_original &= np.repeat(pieces["copies"].to_numpy() == 1, counts)
+            is_original &= np.repeat(copies == 1, counts)
         originals = starts[is_original]
         row = np.repeat(np.arange(len(texts)), counts)[is_original]
         runs = arrays.run_offsets(row, originals - np.arange(len(originals)))
