@@ -57,13 +57,13 @@ class Repeats:
 
 
 class _Pieces(NamedTuple):
-    """Runs of windows: their text, first byte and number; their anchor, and how often it occurs."""
+    """Runs of windows: their text, first byte and number; their anchor, and if they repeat it."""
 
     row: np.ndarray
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
-    uses: np.ndarray
+    is_periodic: np.ndarray
 
 
 def remove_repeats(docs: DataFrame, rule: Repeats = Repeats()) -> DataFrame:
@@ -83,8 +83,8 @@ def remove_repeats(docs: DataFrame, rule: Repeats = Repeats()) -> DataFrame:
     crowded = _piece_bytes(listed, F.filter("pieces", lambda p: p["reach"].isNotNull()), rule)
     finer = map_batches(_merge_copies(crowded), partial(_cut_finer, length=rule.length), _PIECES)
     groups = ordinary.unionByName(_merge_copies(finer)).drop("reach").repartition("anchor")
-    find_originals = partial(_original_windows, rule=rule)
-    originals = map_batches(groups.sortWithinPartitions("anchor"), find_originals, f"{_DOC}, edge int")
+    in_order = groups.sortWithinPartitions("anchor")
+    originals = map_batches(in_order, partial(_original_windows, rule=rule), f"{_DOC}, edge int")
     cleared = originals.groupBy("doc").agg(F.collect_list("edge").alias("cleared"))
     edges = F.flatten(F.array_compact(F.array("pieces.start", "pieces.end", "cleared")))
     remove = arrow_function(
@@ -102,12 +102,12 @@ def _suspect_pieces(texts: DataFrame, rule: Repeats) -> DataFrame:
 
     An anchor too frequent for one task comes with the shorter `reach` that would make it fit.
     """
-    schema = f"{_DOC}, start int, end int, anchor long, salt int, uses long"
-    uses = F.sum("uses").over(Window.partitionBy("anchor", "salt"))
-    pieces = map_batches(texts, partial(_list_pieces, rule=rule), schema).withColumn("uses", uses)
-    suspects = materialize(pieces.where("uses != 1").drop("salt"))
-    fitting = F.pow(2, F.floor(F.log2(rule.group_windows / F.col("uses"))))
-    crowded = suspects.where(F.col("uses") > rule.group_windows // rule.reach).select(
+    schema = f"{_DOC}, start int, end int, anchor long, salt int, count long, is_periodic boolean"
+    count = F.sum("count").over(Window.partitionBy("anchor", "salt"))
+    pieces = map_batches(texts, partial(_list_pieces, rule=rule), schema).withColumn("count", count)
+    suspects = materialize(pieces.where("count != 1 OR is_periodic").drop("salt", "is_periodic"))
+    fitting = F.pow(2, F.floor(F.log2(rule.group_windows / F.col("count"))))
+    crowded = suspects.where(F.col("count") > rule.group_windows // rule.reach).select(
         "anchor", F.greatest(fitting, F.lit(1)).cast("int").alias("reach")
     )
     return (
@@ -118,15 +118,14 @@ def _suspect_pieces(texts: DataFrame, rule: Repeats) -> DataFrame:
 
 
 def _list_pieces(batches: Batches, rule: Repeats) -> Iterator[list]:
-    """Of a batch's pieces with one anchor, the first carries the uses of all. The others are known
+    """Of a batch's pieces with one anchor, the first carries the count of all. The others are known
     to be suspect already, and a salt spreads them so that a frequent anchor burdens no task."""
     for batch in batches:
-        pieces = _cut(batch["bytes"], rule.length, rule.reach)
-        _, firsts, anchor = np.unique(pieces.anchor, return_index=True, return_inverse=True)
-        salt, uses = np.arange(1, len(anchor) + 1), np.zeros(len(anchor), np.int64)
-        salt[firsts], uses[firsts] = 0, np.bincount(anchor, pieces.uses)
-        end = pieces.start + pieces.windows
-        yield [batch["doc"].take(pieces.row), pieces.start, end, pieces.anchor, salt, uses]
+        row, start, windows, anchor, is_periodic = _cut(batch["bytes"], rule.length, rule.reach)
+        _, firsts, counts = np.unique(anchor, return_index=True, return_counts=True)
+        salt, count = np.arange(1, len(anchor) + 1), np.zeros_like(anchor)
+        salt[firsts], count[firsts] = 0, counts
+        yield [batch["doc"].take(row), start, start + windows, anchor, salt, count, is_periodic]
 
 
 def _cut(values: pa.Array, length: int, reach: int) -> _Pieces:
@@ -157,7 +156,7 @@ def _cut_block(texts: Texts, length: int, reach: int) -> _Pieces:
     starts -= texts.offsets[row]
     joined = arrays.run_offsets(row, anchors, starts // JOINED_WINDOWS)
     first, windows = joined[:-1], arrays.sums(windows, joined)
-    return _Pieces(row[first], starts[first], windows, anchors[first], np.diff(joined))
+    return _Pieces(row[first], starts[first], windows, anchors[first], np.diff(joined) > 1)
 
 
 def _piece_bytes(listed: DataFrame, wanted: Column, rule: Repeats) -> DataFrame:
