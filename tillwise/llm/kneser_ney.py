@@ -6,7 +6,6 @@ right. So a shift gives the key of its context, and a mask that of the n-gram on
 
 import unicodedata
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +21,7 @@ from tillwise.llm.texts import Texts, blocks
 ORDER = 5
 BITS = 12
 DISCOUNT = 0.75
+MAX_LANGUAGES = 2000
 BLOCK_BYTES = 1 << 21
 # Whatever lies between words reads as this one symbol.
 GAP = 0
@@ -93,30 +93,42 @@ def estimate(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel]:
     All counts enter the estimates. Only the `max_grams` n-grams that are most frequent within
     their language are stored, and the probability of the others goes to the order below.
     """
-    frequency = F.sum("frequency").alias("frequency")
-    level = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    levels = {ORDER: level.withColumn("frequency", F.col("count"))}
+    sizes = counts.groupBy("lang").agg(F.sum("count")).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"column lang holds more than {MAX_LANGUAGES} different values")
+    if not sizes:
+        return {}
+    suffix = F.col("gram").bitwiseAND(F.lit(list(map(_mask, range(ORDER + 1))))[F.col("order")])
+    frequencies = (
+        counts.withColumn("order", F.explode(F.lit(list(range(1, ORDER + 1)))))
+        .groupBy("lang", "order", suffix.alias("gram"))
+        .agg(F.sum("count").alias("frequency"))
+    )
     # Below the highest order, an n-gram counts once for each different character before it.
-    for order in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND(_mask(order)).alias("gram")
-        longer = levels[order + 1].groupBy("lang", shorter)
-        levels[order] = longer.agg(F.count("*").alias("count"), frequency)
-    grams = reduce(DataFrame.union, (v.withColumn("order", F.lit(k)) for k, v in levels.items()))
-    context = Window.partitionBy("lang", "order", F.shiftright("gram", BITS))
-    probability = (F.col("count") - DISCOUNT) / F.sum("count").over(context)
+    frequency = F.max(F.when(F.col("cut") == 0, F.col("frequency")))
+    count = F.when(F.col("order") == ORDER, frequency).otherwise(F.sum("cut"))
+    context = ["lang", "order", "context"]
+    probability = (F.col("count") - DISCOUNT) / F.sum("count").over(Window.partitionBy(context))
+    size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
     stored = (
-        grams.withColumn("probability", probability)
-        .join(F.broadcast(counts.groupBy("lang").agg(F.sum("count").alias("symbols"))), "lang")
-        .orderBy(F.desc(F.col("frequency") / F.col("symbols")), "order", "lang", "gram")
+        frequencies.withColumn("cut", F.explode(F.lit([0, 1])))
+        .withColumn("order", F.col("order") - F.col("cut"))
+        .withColumns({"gram": suffix, "context": F.shiftright(suffix, BITS)})
+        .where(F.col("order") > 0)
+        .repartition(*context)
+        .groupBy(*context, "gram")
+        .agg(count.alias("count"), frequency.alias("frequency"))
+        .withColumns({"probability": probability, "share": F.col("frequency") / size})
+        .orderBy(F.desc("share"), "order", "lang", "gram")
         .limit(max_grams)
-        .select("lang", "order", "gram", "probability")
+        .select("lang", F.col("order").cast("byte"), "gram", "probability")
         .toArrow()
-        .sort_by("gram")
     )
     models = {}
     for lang in sorted(stored["lang"].unique().to_pylist()):
-        own = stored.filter(pc.field("lang") == lang)
-        models[lang] = tuple(_level(own.filter(pc.field("order") == n + 1)) for n in range(ORDER))
+        own = stored.filter(pc.equal(stored["lang"], lang))
+        orders = (own.filter(pc.equal(own["order"], order + 1)) for order in range(ORDER))
+        models[lang] = tuple(_level(rows.sort_by("gram")) for rows in orders)
     return models
 
 

@@ -16,7 +16,6 @@ from tillwise.llm.texts import Texts, blocks
 from tillwise.scratch import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 10_000
 # One text in so many is kept out of a first set of models, to calibrate on.
 FOLDS = 10
 TEMPERATURES = np.geomspace(1, 16, 9)
@@ -46,11 +45,9 @@ def fit_language_identifier(
     that a first set of models has not seen, so that about `rejection_rate` of a language's texts
     exceed its limit. The final models learn from those texts too.
     """
-    fold = F.pmod(F.xxhash64(text_bytes()), FOLDS).alias("fold")
+    fold = F.least(F.pmod(F.xxhash64(text_bytes()), FOLDS), F.lit(1)).alias("fold")
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), fold, "text")
     counts = materialize(kneser_ney.count_grams(labelled))
-    if counts.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"column lang holds more than {MAX_LANGUAGES} different values")
     trial = kneser_ney.estimate(counts.where("fold > 0"), max_grams)
     limits, temperature = _calibrate(labelled.where("fold = 0"), trial, rejection_rate)
     return LanguageIdentifier(kneser_ney.estimate(counts, max_grams), limits, temperature)
