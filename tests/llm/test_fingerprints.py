@@ -72,6 +72,15 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert unrelated < 0.12 < 0.25 < halved < 0.5
 
 
+def test_comparing_texts_equals_comparing_their_fingerprints(spark):
+    docs = documents(spark, ODD_ROWS).withColumn("tail", F.substring("text", 100, 9999))
+    prints = [fingerprints.fingerprint(column) for column in ("text", "tail")]
+    together = fingerprints.compare_texts("text", "tail")
+    rows = docs.select(together, *prints, fingerprints.likeness(*prints)).collect()
+    for both, *apart, likeness in rows:
+        assert both == (apart, [1, likeness])
+
+
 def test_shared_signatures_locate_a_shared_passage(spark):
     passage = prose(1, 400)
     texts = [passage + prose(2, 50), prose(3, 77) + passage, prose(4, 400), None]

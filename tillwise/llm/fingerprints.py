@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from tillwise.llm.texts import Texts, blocks
 # Each toss leaves the logarithm of the number of labels. Four take 64-bit names down to six.
 TOSSES = 4
 ROOT_DIGITS = 16
-PARSE_BYTES = 1 << 17
+PARSE_BYTES, COMPARE_BYTES = 1 << 17, 1 << 22
 _NAME_OF_BYTE = arrays.mix(np.arange(256))
 
 
@@ -55,6 +56,27 @@ def likeness(first: Column | str, second: Column | str, size: int = 128) -> Colu
     return arrow_function(compare, "double")(first, second)
 
 
+def compare_texts(*columns: str, size: int = 128, min_bytes: int = 8) -> Column:
+    """The `fingerprints` of several text columns, and the `likeness` of each to the first.
+
+    A text that nearby rows repeat, as the revisions of a page do, is parsed once.
+    """
+
+    def compare(*versions: pa.Array) -> pa.Array:
+        found = []
+        sizes = sum(pc.binary_length(version).to_numpy().astype(np.int64) for version in versions)
+        for rows in arrays.portions(sizes, COMPARE_BYTES):
+            texts = pa.concat_arrays([version[rows] for version in versions]).dictionary_encode()
+            distinct = blocks(texts.dictionary, PARSE_BYTES)
+            prints = pa.concat_arrays([_fingerprints(block, size, min_bytes) for block in distinct])
+            found += zip(*np.split(prints.to_numpy(False)[texts.indices], len(versions)))
+        alike = [[_likeness(row[0], other, size) for other in row] for row in found]
+        return arrays.structs(fingerprints=found, likeness=alike)
+
+    returns = "fingerprints array<string>, likeness array<double>"
+    return arrow_function(compare, returns)(*map(text_bytes, columns))
+
+
 def with_fingerprint(docs: DataFrame) -> DataFrame:
     """Add `fingerprint` to every row, whatever its id."""
     return docs.withColumn("fingerprint", fingerprint())
