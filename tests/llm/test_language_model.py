@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,8 +16,7 @@ SMALL = {"classes": 16, "rows_per_feature": 512, "rounds": 2, "common_words": 40
 def random_model(width=4):
     dice = np.random.default_rng(0)
     model = maxent.MaxEnt.untrained(dice.integers(1, 9, (width, width)).astype(float), 16)
-    model.weights[:] = dice.normal(0, 0.5, model.weights.shape)
-    return model
+    return replace(model, weights=dice.normal(0, 0.5, model.weights.shape).astype(np.float32))
 
 
 def test_the_sample_has_exact_base_scores_and_the_model_beats_them(spark, sample_dir):
@@ -74,9 +74,9 @@ def test_the_counted_gradient_is_that_of_the_log_likelihood():
     offsets, tallies = np.array([0, len(symbols)]), np.zeros((2, *model.weights.shape), np.int64)
     model.add_gradient(symbols, offsets, tallies)
     gradient = (tallies[0] - tallies[1]).ravel()
+    before = model.log_probabilities(symbols, offsets).sum()
     for cell in np.argsort(-np.abs(gradient))[:20:4]:
-        before = model.log_probabilities(symbols, offsets).sum()
-        model.weights.flat[cell] += 0.01
-        slope = (model.log_probabilities(symbols, offsets).sum() - before) / 0.01
-        model.weights.flat[cell] -= 0.01
-        assert gradient[cell] == pytest.approx(slope, rel=0.05)
+        weights = model.weights.copy()
+        weights.flat[cell] += 0.01
+        after = replace(model, weights=weights).log_probabilities(symbols, offsets).sum()
+        assert gradient[cell] == pytest.approx((after - before) / 0.01, rel=0.05)

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # 2**64 divided by the golden ratio, the usual multiplier for hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -81,6 +82,16 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return np.append(starts[:1], starts[apart + 1]), np.append(reach[apart], reach[-1:])
 
 
+def places_in(known: pa.Array, wanted: pa.Array) -> np.ndarray:
+    """Where each wanted value is among the known ones, or -1. Neither may repeat a value.
+
+    Only `wanted` is hashed, which pays when it is much the shorter.
+    """
+    places = np.full(len(wanted) + 1, -1)
+    places[pc.index_in(known, wanted).fill_null(-1).to_numpy()] = np.arange(len(known))
+    return places[:-1]
+
+
 def structs(**fields) -> pa.StructArray:
     """An Arrow array of structs with the given fields."""
     return pa.record_batch(fields).to_struct_array()

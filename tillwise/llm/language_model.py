@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +97,7 @@ def fit_language_model(
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row, whatever its id: `doc_id`, `n_tokens`, `n_known` (tokens seen in
-    training), and the log10 probability by unigram counts (`base_score`) and by the model (`score`).
+    training), and the log10 probability by word counts (`base_score`) and by the model (`score`).
 
     A null or empty text is a lone end token. A model without training text knows no token.
     """
@@ -166,17 +165,20 @@ def _symbol_counts(common: CommonWords, endings: pa.Table) -> np.ndarray:
     counts = np.full((classes, classes), 1e-9)
     counts.flat[common.symbols[has_own]] = common.counts[has_own] + SMOOTHING
     smoothed = endings["count"].to_numpy() + SMOOTHING * endings["distinct"].to_numpy()
-    totals = np.bincount(_word_classes(endings["word"].combine_chunks(), classes), smoothed, classes)
+    ending_class = _word_classes(endings["word"].combine_chunks(), classes)
+    totals = np.bincount(ending_class, smoothed, classes)
     counts[:, 0] = totals + SMOOTHING - counts[:, 1:].sum(axis=1)
     return counts
 
 
 def _symbols(tokens: pa.Array, common: CommonWords) -> tuple[np.ndarray, np.ndarray]:
     """Each token's symbol, and its place among the common words or -1."""
-    places = pc.index_in(tokens, common.words).fill_null(-1).to_numpy()
+    encoded = tokens.dictionary_encode()
+    words, word = encoded.dictionary, encoded.indices.to_numpy()
+    places = arrays.places_in(common.words, words)
     symbols, rare = np.append(common.symbols, 0)[places], np.flatnonzero(places < 0)
-    symbols[rare] = _word_classes(tokens.take(rare), common.classes) * common.classes
-    return symbols, places
+    symbols[rare] = _word_classes(words.take(rare), common.classes) * common.classes
+    return symbols.take(word), places.take(word)
 
 
 def _add_gradient(shared: Broadcast, texts: Texts, tallies: np.ndarray) -> None:

@@ -7,6 +7,8 @@ feature of the history is hashed to a row of weights, one for each term (Mikolov
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -15,7 +17,7 @@ from tillwise.llm import arrays
 
 # How far back the symbols of each feature lie: a bigram, a trigram, and two skipping bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
-TOKENS_AT_ONCE = 1 << 11
+TOKENS_AT_ONCE = 1 << 10
 # Features overlap, so each takes only a part of the step that would be right for it alone.
 STEP = 0.5
 # The precision of the Gaussian prior on a weight. It keeps rare features near zero.
@@ -35,7 +37,8 @@ class MaxEnt:
     @classmethod
     def untrained(cls, counts: np.ndarray, rows_per_feature: int) -> Self:
         """The model with zero weights."""
-        return cls(counts, np.zeros((2 * len(FEATURES) * rows_per_feature, len(counts)), np.float32))
+        shape = 2 * len(FEATURES) * rows_per_feature, len(counts)
+        return cls(counts, np.zeros(shape, np.float32))
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given those before it in its text."""
@@ -62,7 +65,7 @@ class MaxEnt:
             np.add.at(expected, (cells + _draw(terms, uniform.astype(np.float32))).ravel(), 1)
 
     def stepped(self, tallies: np.ndarray, curvature: np.ndarray) -> Self:
-        """Follow the gradient, scaled per weight by the `curvature` so far, which grows in place."""
+        """Follow the gradient, scaled per weight by a running `curvature` that changes in place."""
         observed, expected = tallies.astype(np.float32)
         curvature += (observed + expected) / 2
         step = STEP * (observed - expected) / (curvature + PRIOR_PRECISION)
@@ -76,34 +79,43 @@ class MaxEnt:
         section = len(self.weights) // (2 * len(FEATURES))
         firsts = section * np.arange(2 * len(FEATURES)).reshape(2, -1, 1)
         features = _feature_hashes(symbols, offsets)
-        by_class = arrays.mix(features + classes.view(np.uint64))
+        by_class = (features + classes.view(np.uint64)) * arrays.GOLDEN
         class_counts = self.counts.sum(axis=1)[None]
         factors = (
             (features, firsts[0], classes, class_counts, np.zeros_like(classes)),
             (by_class, firsts[1], members, self.counts, classes),
         )
         for hashes, first, actual, counts, given in factors:
-            rows = (hashes % section).view(np.int64) + first
-            biases = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+            rows = ((hashes >> 32) * section >> 32).view(np.int64) + first
+            priors = (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
             for start in range(0, len(symbols), TOKENS_AT_ONCE):
                 part = slice(start, start + TOKENS_AT_ONCE)
-                logits = biases.take(given[part], axis=0)
+                terms = priors.take(given[part], axis=0)
                 for feature_rows in rows[:, part]:
-                    logits += self.weights.take(feature_rows, axis=0)
-                yield part, rows[:, part], actual[part], np.exp(logits, out=logits)
+                    terms *= self._multipliers.take(feature_rows, axis=0)
+                yield part, rows[:, part], actual[part], terms
+
+    @cached_property
+    def _multipliers(self) -> np.ndarray:
+        """Multiplying these spares an exponential for every term of every softmax."""
+        return np.exp(self.weights)
 
 
 def _feature_hashes(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    position = arrays.expand(0, np.diff(offsets))
+    """One row per feature. What lies before the start of a text hashes to zero."""
+    position, hashed = arrays.expand(0, np.diff(offsets)), arrays.mix(symbols)
     hashes = np.zeros((len(FEATURES), len(symbols)), np.uint64)
-    for feature, distances in enumerate(FEATURES):
+    for feature, distances in zip(hashes, FEATURES):
         for distance in distances:
-            earlier = np.where(position >= distance, np.roll(symbols, distance), -1)
-            hashes[feature] = arrays.mix(hashes[feature] + earlier.view(np.uint64))
+            feature *= arrays.GOLDEN
+            feature += np.roll(hashed, distance) * (position >= distance)
     return hashes
 
 
 def _draw(terms: np.ndarray, uniform: np.ndarray) -> np.ndarray:
     """One column per row, with chances in proportion to the terms."""
-    running = np.cumsum(terms, axis=1)
-    return (running >= (uniform * running[:, -1])[:, None]).argmax(axis=1)
+    # Adding whole columns is several times as fast as `cumsum` along short rows.
+    running = terms.T.copy()
+    for earlier, later in pairwise(running):
+        later += earlier
+    return (running < uniform * running[-1]).sum(axis=0, dtype=np.int16)
