@@ -88,6 +88,8 @@ def map_batches(
     def typed(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
+        # The worker lives on, and would carry this task's peak of memory into the next ones.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, spark_schema)
 
