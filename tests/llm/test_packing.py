@@ -103,7 +103,7 @@ def test_no_other_choice_of_cuts_is_cheaper(seed):
 
 @pytest.mark.parametrize("name", [packing.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_remembering_words_never_changes_an_id(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 64)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 2000)
     parts = [*"    \n\n\t\r\0.'<1é😀\u00a0\u0085\u2003\u3000\u1680\x1c"]
     parts += ["'s", "the", "<|endoftext|>"]
     encoder, tokenizer = tokenizing.Encoder(definition(name)), Tokenizer.from_str(definition(name))

@@ -99,20 +99,20 @@ def best_cuts(places: list[int], penalties: list[int], length: int) -> list[int]
     instead of its padding. The best previous cut is then the cheapest within reach, which a queue
     of ascending costs gives in constant time.
     """
-    costs, previous, queue = [0], [0], deque([0])
-    for number in range(1, len(places)):
-        while places[queue[0]] < places[number] - length:
+    # An entry holds the least cost of cutting at a place, the place, and the entry before it.
+    queue = deque([(0, places[0], None)])
+    for place, penalty in zip(places[1:], penalties[1:]):
+        while (best := queue[0])[1] < place - length:
             queue.popleft()
-        cost = costs[queue[0]] + length + penalties[number]
-        costs.append(cost)
-        previous.append(queue[0])
-        while costs[queue[-1]] >= cost:
+        cost = best[0] + length + penalty
+        while queue[-1][0] >= cost:
             queue.pop()
-        queue.append(number)
-    chosen = [len(places) - 1]
-    while chosen[-1]:
-        chosen.append(previous[chosen[-1]])
-    return [places[number] for number in reversed(chosen)]
+        queue.append((cost, place, best))
+    cuts, entry = [], queue[-1]
+    while entry:
+        _, place, entry = entry
+        cuts.append(place)
+    return cuts[::-1]
 
 
 @lru_cache(maxsize=1)
@@ -128,7 +128,8 @@ def _pack(batches: Batches, definition: Broadcast, rule: Packing) -> Iterator[li
         encoder, ends_sentence = _load(definition.value)
         for run in runs:
             ids, offsets = encoder.encode(Texts.of(run["text"]))
-            ids, offsets = np.insert(ids, offsets[1:], rule.end_id), offsets + np.arange(len(offsets))
+            ids = np.insert(ids, offsets[1:], rule.end_id)
+            offsets = offsets + np.arange(len(offsets))
             sentence_ends = np.flatnonzero(ends_sentence.take(ids, mode="clip")) + 1
             cuts = np.array(best_cuts(*_possible_cuts(offsets, sentence_ends, rule), rule.length))
             edges = np.union1d(cuts, offsets)

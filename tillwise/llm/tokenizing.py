@@ -1,6 +1,9 @@
 """Token ids from a `tokenizers` definition, without encoding the same word again and again."""
 
 import json
+import os
+import re
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
@@ -10,81 +13,92 @@ from tokenizers import Tokenizer
 from tillwise.llm import arrays
 from tillwise.llm.texts import Texts, byte_kinds
 
-REMEMBERED_WORDS = 1 << 19
-# The library is quickest on strings of about this many bytes.
-BYTES_PER_CALL = 1 << 11
-# Bytes that cannot begin white space, by the way UTF-8 writes the white space of Unicode.
-_SOLID = np.frombuffer(byte_kinds(rb"[^\x00-\x20\xC2\xE1-\xE3]"), bool)
+REMEMBERED_BYTES = 24 << 20
+WORDS_PER_CALL = 1 << 8
+# The last kind holds the first bytes of those longer characters that cannot be white space.
+_LETTER, _MARK, _SPACE, _NEWLINE, _OTHER = range(1, 6)
+_KINDS = byte_kinds(rb"[0-9A-Za-z]", rb"[!-~]", rb" ", rb"\n", rb"[\xC3-\xE0\xE4-\xFF]")
 
 
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A plain byte-level BPE never joins text across a space that precedes a word. Texts are cut
-    there, each different word is encoded once, and the most used ones are remembered. Any other
-    kind of tokenizer is given the texts whole.
+    A plain byte-level BPE splits a text into words before it merges anything. Texts are cut at
+    places where it is sure to split, each different word is encoded once, and the most used ones
+    are remembered. Any other kind of tokenizer is given the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _is_plain_byte_level(json.loads(definition))
-        self._may_follow_cut = _SOLID.copy()
-        for added in self._tokenizer.get_added_tokens_decoder().values():
-            self._may_follow_cut[added.content.encode()[0]] = False
+        # Added tokens are found before any splitting, so no cut may touch their marks.
+        self._kinds = bytearray(_KINDS)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            for byte in re.sub(rb"[0-9A-Za-z]", b"", token.content.encode()):
+                self._kinds[byte] = 0
         ids = range(self._tokenizer.get_vocab_size())
         self._token_bytes = np.array([len(self._tokenizer.id_to_token(n) or "") for n in ids])
         self.spellings = [self._tokenizer.decode([n], skip_special_tokens=False) for n in ids]
-        # The remembered words, their ids, and how often each was used.
-        self._known = pa.record_batch({
-            "word": pa.array([], pa.large_binary()),
-            "ids": pa.array([], pa.large_list(pa.uint32())),
-            "uses": pa.array([], pa.int64()),
-        })
+        self._known = self._encoded(pa.array([], pa.large_binary()))
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, end to end, and the offsets of the texts among them."""
         if not self._by_words:
-            encoded = [self._ids(text) for text in texts.to_arrow().to_pylist()]
+            encoded = [self._ids([text.decode()]) for text in texts.to_arrow().to_pylist()]
             ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
             return ids, arrays.offsets_of([len(text) for text in encoded])
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
-        is_cut[spaces] = self._may_follow_cut.take(texts.data.take(spaces + 1))
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        encoded = self._look_up(Texts(texts.data, cuts).to_arrow())
+        cuts = self._cuts(texts)
+        words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
+        encoded = self._look_up(words.dictionary, np.bincount(words.indices)).take(words.indices)
         offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
         return encoded.values.to_numpy(), offsets
 
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        old = len(self._known)
-        numbered = pa.concat_arrays([self._known["word"], words]).dictionary_encode()
-        numbers = numbered.indices[old:]
-        ids = pa.concat_arrays([self._known["ids"], self._encode_words(numbered.dictionary[old:])])
-        uses = np.bincount(numbers, minlength=len(ids))
-        uses[:old] += self._known["uses"].to_numpy()
-        known = pa.record_batch({"word": numbered.dictionary, "ids": ids, "uses": uses})
-        if len(known) > REMEMBERED_WORDS:
-            known = known.take(np.argsort(-uses)[: REMEMBERED_WORDS * 3 // 4])
-        self._known = known
-        return ids.take(numbers)
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        """Before a word's one space, between a letter and a mark, and around a lone line break."""
+        kind = np.frombuffer(b"\0" + texts.data.tobytes().translate(self._kinds) + b"\0", np.uint8)
+        is_solid = (kind == _LETTER) | (kind == _MARK) | (kind == _OTHER)
+        before, here = kind[:-2], kind[1:-1]
+        is_lone_break = (here == _NEWLINE) & is_solid[:-2] & is_solid[2:]
+        is_cut = np.append(False, is_lone_break)
+        is_cut[:-1] |= is_lone_break | (here == _SPACE) & is_solid[2:]
+        is_cut[:-1] |= (before == _LETTER) & (here == _MARK)
+        is_cut[texts.offsets] = True
+        return np.flatnonzero(is_cut)
+
+    def _look_up(self, words: pa.Array, uses: np.ndarray) -> pa.LargeListArray:
+        """The ids of different words, which have just been used so many times each."""
+        if self._known.nbytes > REMEMBERED_BYTES:
+            word_bytes = np.diff(Texts.of(self._known["word"]).offsets)
+            # An entry holds a word, its ids of four bytes each, and two offsets.
+            sizes = word_bytes + 4 * np.diff(self._known["ids"].offsets) + 16
+            most_used = np.argsort(-self._uses, kind="stable")
+            kept = most_used[np.cumsum(sizes[most_used]) <= REMEMBERED_BYTES * 3 // 4]
+            self._known, self._uses = self._known.take(kept), self._uses[kept]
+        places = arrays.places_in(self._known["word"], words)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_batches([self._known, self._encoded(words.take(new))])
+        self._uses = np.append(self._uses, np.zeros_like(new))
+        self._uses[places] += uses
+        return self._known["ids"].take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        """Words that begin at a cut can be encoded as one string, and told apart by their bytes."""
-        texts = Texts.of(words)
-        starts, lengths = texts.offsets[:-1], np.diff(texts.offsets)
-        is_second_solid = self._may_follow_cut[texts.data.take(starts + 1, mode="clip")]
-        is_cut = (texts.data[starts] == ord(" ")) & (lengths > 1) & is_second_solid
-        calls = starts[~is_cut | arrays.changes(starts // BYTES_PER_CALL)]
-        strings = Texts(texts.data, np.append(calls, len(texts.data))).to_arrow().to_pylist()
-        ids = np.fromiter(chain.from_iterable(map(self._ids, strings)), np.uint32)
-        offsets = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), texts.offsets)
-        return pa.LargeListArray.from_arrays(offsets, ids)
+    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
+        """Many words are encoded in one call, and told apart again by their tokens' bytes."""
+        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        calls = (strings[i : i + WORDS_PER_CALL] for i in range(0, len(strings), WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), np.uint32)
+        token_offsets = arrays.offsets_of(self._token_bytes[ids])
+        offsets = np.searchsorted(token_offsets, Texts.of(words).offsets)
+        return pa.record_batch({"word": words, "ids": pa.LargeListArray.from_arrays(offsets, ids)})
 
-    def _ids(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+    def _ids(self, parts: Sequence[str]) -> list[int]:
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return self._tokenizer.encode_batch_fast([parts], **options)[0].ids
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -96,8 +110,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            token["content"].isascii()
-            and token["content"].split() == [token["content"]]
+            re.fullmatch(r"[<\[][!-~]*", token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )
