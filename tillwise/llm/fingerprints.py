@@ -78,7 +78,10 @@ def compare_texts(*columns: str, size: int = 128, min_bytes: int = 8) -> Column:
 
 
 def with_fingerprint(docs: DataFrame) -> DataFrame:
-    """Add `fingerprint` to every row, whatever its id."""
+    """Add the `fingerprint` of each whole text, in place of a column of that name.
+
+    Ids play no part, so repeated rows get equal fingerprints. An empty table gives no rows.
+    """
     return docs.withColumn("fingerprint", fingerprint())
 
 

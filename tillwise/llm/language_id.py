@@ -62,7 +62,8 @@ def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     - `rejected`: whether the text is untypical of that language, or the score below one half.
 
     A text without a letter, a null one included, is `und` with score 0 and no cross-entropy, and
-    is rejected. So is every text if no language was learned.
+    is rejected. So is every text if no language was learned. Long texts count in full, ids play no
+    part, existing columns of those names are replaced, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
     fields = "lang_pred string, score double, cross_entropy double, rejected boolean"

@@ -100,6 +100,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     training), and the log10 probability by word counts (`base_score`) and by the model (`score`).
 
     A null or empty text is a lone end token. A model without training text knows no token.
+    Long texts count in full, repeated rows each get the result, other columns are ignored, and an
+    empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.common, model.maxent))
     fields = "n_tokens long, log_counts double, log_shares double, rare array<binary>"

@@ -64,7 +64,10 @@ def pack_documents(
     ids have gaps.
 
     A null or empty text is a lone end id. Null ids come last, and a repeated row is packed each
-    time. `tokenizer_file` defaults to a byte-level BPE in the folder that TOKENIZER_DIR names.
+    time; rows that share an id are ordered by text within a shard. Other columns are ignored, and
+    an empty table gives no pieces.
+
+    `tokenizer_file` defaults to a byte-level BPE in the folder that TOKENIZER_DIR names.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = docs.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))

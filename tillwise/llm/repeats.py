@@ -75,7 +75,8 @@ def remove_repeats(docs: DataFrame, rule: Repeats = Repeats()) -> DataFrame:
 
     Null, empty and short texts lose nothing. Null ids come first, and texts that share an id are
     ordered by a hash. Rows equal in id and text get the same result: with `keep_first` each counts
-    as the first, and without it they are repeats of each other.
+    as the first, and without it they are repeats of each other. Long texts count in full, other
+    columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(document_key().alias("doc"), text_bytes().alias("bytes"))
     listed = texts.join(_suspect_pieces(texts, rule), "doc", "left")
