@@ -31,7 +31,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Where a node has several roots, link it and the others to the smallest."""
-    distinct = links.repartition("node").groupBy("node", "root").agg(F.max("moved").alias("moved"))
+    distinct = links.groupBy("node", "root").agg(F.max("moved").alias("moved"))
     is_other = F.col("root") != F.col("least")
     return distinct.withColumn("least", F.min("root").over(Window.partitionBy("node"))).select(
         F.when(is_other, F.col("root")).otherwise(F.col("node")).alias("node"),
