@@ -77,8 +77,10 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
     winners = members.groupBy("root").agg(_first("first").alias(key))
     # Spark applies a limit per key before it shuffles, so a row repeated very often is no burden.
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
-    once = docs.withColumn(key, document_key()).withColumn(number, F.row_number().over(repeats))
-    return once.where(F.col(number) == 1).join(winners, key, "left_semi").drop(key, number)
+    # The texts would be shuffled again for a key of another nullability, or for a semi-join.
+    keyed = docs.withColumn(key, document_key().cast(winners.schema[key].dataType))
+    once = keyed.withColumn(number, F.row_number().over(repeats)).where(F.col(number) == 1)
+    return once.join(winners.select(key), key).drop(key, number)
 
 
 def near_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
