@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -58,6 +59,31 @@ def test_no_link_is_lost_between_zones_and_tiles(spark, radius):
     )
 
 
+@pytest.mark.parametrize("fingerprints, count", [(10**9, 4), (10**11, 10), (10**13, 20)])
+def test_masks_widen_with_the_corpus_and_one_misses_any_three_bits(fingerprints, count):
+    zones = fingerprints // simhash.SimHash.zone_size
+    masks = simhash.zone_masks(3, zones)
+    assert len(masks) == count and all(2 ** mask.bit_count() >= zones for mask in masks)
+    for flipped in map(sum, combinations([1 << bit for bit in range(64)], 3)):
+        assert any(mask & flipped == 0 for mask in masks)
+
+
+def test_no_link_is_lost_under_wider_masks(spark):
+    dice, values = random.Random(0), set()
+    for _ in range(130):
+        value = dice.getrandbits(64)
+        flipped = sum(1 << bit for bit in dice.sample(range(64), dice.choice([10, 11])))
+        values |= {value, value ^ flipped}
+    assert len(simhash.zone_masks(10, len(values))) == 66
+    signed = np.array(list(values), np.uint64).view(np.int64).tolist()
+    prints = spark.createDataFrame(zip(signed), "fingerprint long").coalesce(2)
+    method = simhash.SimHash(radius=10, zone_size=1)
+    links = set(map(frozenset, simhash.near_links(prints, method).collect()))
+    assert brute_force.components(signed, lambda a, b: {a, b} in links) == brute_force.components(
+        signed, lambda a, b: ((a ^ b) % 2**64).bit_count() <= 10
+    )
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(0).sample(range(1000, 1040), 40)
     pairs = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(-50, 300))]

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -90,10 +91,9 @@ def near_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFram
     A tile holds fingerprints with one population count. Two tiles are compared in full by
     exclusive-or and bit count, unless their counts differ by more than the radius.
 
-    That alone would leave almost half of all pairs, so tiles are formed within zones. The bits are
-    dealt into `radius + 1` sets, and a hash of each set's value names a zone. Two fingerprints
-    within the radius agree on some set, so they meet there and no link is lost. At radius 3, zones
-    keep their size up to a billion fingerprints; beyond that, raise `tile_size` along with them.
+    That alone would leave almost half of all pairs, so tiles are formed within zones. Under each of
+    the `zone_masks`, a hash of a fingerprint's bits names a zone. Two fingerprints within the
+    radius agree under some mask, so they meet there and no link is lost.
     """
     zones = math.ceil(max(fingerprints.count(), 1) / method.zone_size)
     placed = fingerprints.select("fingerprint", F.explode(_cells(method, zones)).alias("cell"))
@@ -120,13 +120,31 @@ def near_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFram
     return map_batches(pairs.select("guests", "hosts"), compare, "node long, root long")
 
 
+def zone_masks(radius: int, zones: int) -> list[int]:
+    """Masks of which at least one misses any `radius` bits, for fingerprints in so many zones.
+
+    The bits are dealt into `radius + spare` sets, so that at least `spare` sets stay untouched, and
+    each choice of that many sets is a mask (Manku et al., 2007). More spare sets make more masks
+    but wider ones, which can tell more zones apart. The number with fewest comparisons is taken: at
+    radius 3, four masks of 16 bits up to some billions of fingerprints, and then ten of 25 or 26.
+    """
+
+    def comparisons(spare: int) -> float:
+        crowding = zones / 2 ** (BITS * spare // (radius + spare))
+        return math.comb(radius + spare, spare) * max(crowding, 1)
+
+    spare = min(range(1, BITS - radius + 1), key=comparisons)
+    count = radius + spare
+    sets = [sum(1 << bit for bit in range(first, BITS, count)) for first in range(count)]
+    return [sum(chosen) for chosen in combinations(sets, spare)]
+
+
 def _cells(method: SimHash, zones: int) -> Column:
     """A fingerprint's zones, each combined with its population count into one number."""
-    sets, value = method.radius + 1, F.col("fingerprint")
-    cells = []
-    for number in range(sets):
-        mask = np.uint64(sum(1 << bit for bit in range(number, BITS, sets))).view(np.int64)
-        zone = F.pmod(F.xxhash64(value.bitwiseAND(int(mask))), zones) * sets + number
+    masks = np.array(zone_masks(method.radius, zones), np.uint64).view(np.int64).tolist()
+    value, cells = F.col("fingerprint"), []
+    for number, mask in enumerate(masks):
+        zone = F.pmod(F.xxhash64(value.bitwiseAND(mask)), zones) * len(masks) + number
         cells.append(zone * 2 * BITS + F.bit_count(value))
     return F.array(*cells)
 
