@@ -119,3 +119,14 @@ def test_one_very_frequent_id_is_spread_over_shards(spark):
     docs = documents(spark, [(n if n < 50 else None, "text") for n in range(1000)])
     sharded = shards.sharded_texts(docs, shards.shard_starts(docs, 6800))
     assert max(count for _, count in sharded.groupBy("shard").count().collect()) < 160
+
+
+def test_a_retried_task_deals_its_rows_alike_in_whatever_order_they_come(spark):
+    rows = [(None, f"text {n % 300}") for n in range(1000)]
+
+    def dealt(arriving):
+        docs = spark.createDataFrame(arriving, "doc_id long, text string").coalesce(1)
+        sharded = shards.sharded_texts(docs, shards.shard_starts(docs, 6800))
+        return unordered(sharded.repartition("shard").collect())
+
+    assert dealt(rows) == dealt(rows[::-1])

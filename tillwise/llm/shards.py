@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm import arrays
 from tillwise.llm.execution import arrow_function, text_bytes
 from tillwise.operators.ranking import running_totals
 from tillwise.scratch import materialize
@@ -36,14 +37,22 @@ def shard_starts(docs: DataFrame, shard_bytes: int) -> np.ndarray:
 
 
 def sharded_texts(docs: DataFrame, starts: np.ndarray) -> DataFrame:
-    """Every row as `(shard, place, doc_id, text)`. `place` is the id that it is ordered by."""
+    """Every row as `(shard, place, doc_id, text)`. `place` is the id that it is ordered by.
+
+    The rows of an id that fills several shards are dealt out among them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(starts)
 
     def find_shards(places: pa.Array, salts: pa.Array) -> pa.Array:
         first, end = (np.searchsorted(shared.value, places, side) for side in ("left", "right"))
         return pa.array(end - 1 - salts.to_numpy() % np.maximum(end - first, 1))
 
-    rows = docs.select(_place(), "doc_id", "text", F.monotonically_increasing_id().alias("salt"))
+    rows = docs.select(_place(), "doc_id", "text")
+    if not arrays.changes(starts).all():
+        # They are dealt by their number. A retried task may get its rows in another order, and
+        # would lose some and send others twice unless it numbers them as before.
+        rows = rows.sortWithinPartitions("doc_id", "text")
+    rows = rows.withColumn("salt", F.monotonically_increasing_id())
     shard = arrow_function(find_shards, "long")("place", F.xxhash64("salt")).alias("shard")
     return rows.select(shard, "place", F.col("doc_id").cast("long"), "text")
 
