@@ -45,6 +45,19 @@ def test_a_header_beats_a_mention_and_ordinary_text_declares_nothing(spark):
     assert [verdict.license for verdict in detect(spark, declaring)] == list(declaring.values())
 
 
+def test_close_relatives_are_told_apart(spark):
+    declaring = {
+        PASSAGES["LGPL-2.0"].replace("program", "library"): "LGPL-2.0",
+        PASSAGES["LGPL-2.1"].replace("program", "library"): "LGPL-2.1",
+        PASSAGES["GPL-2.0"].replace(" of the License,", ","): "GPL-2.0",
+        PASSAGES["GFDL-1.3"].partition(";")[0]: "GFDL-1.3",
+        "The pictures are licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "The pictures are licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "The article is released under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+    }
+    assert [verdict.license for verdict in detect(spark, declaring)] == list(declaring.values())
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     texts = [MIT[:480], ISC, "of the"]
 

@@ -1,5 +1,15 @@
 """The wording by which files declare their licence, under SPDX identifiers."""
 
+# The conditions that Creative Commons licences combine, and how their versions are titled.
+CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-{nd}",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-{nd}",
+}
+CC_VERSIONS = {"3.0": ("Unported", "NoDerivs"), "4.0": ("International", "NoDerivatives")}
 # Names that follow "licensed under" or the like in one-line notices.
 NAMES = {
     "MIT": ("the MIT License",),
@@ -7,27 +17,30 @@ NAMES = {
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "ISC": ("the ISC License",),
+    "Zlib": ("the zlib License",),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
+    "EPL-2.0": ("the Eclipse Public License 2.0",),
+    "MPL-1.1": ("the Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
+    "GPL-1.0": ("the GNU General Public License, version 1",),
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
+    "LGPL-2.0": ("the GNU Library General Public License, version 2",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    "GFDL-1.2": ("the GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("the GNU Free Documentation License, Version 1.3",),
     "Unlicense": ("the Unlicense",),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
+    **{
+        f"CC-{code}-{version}": (
+            f"CC {code} {version}",
+            f"a Creative Commons {conditions.format(nd=nd)} {version} {scope} License",
+        )
+        for code, conditions in CC_CONDITIONS.items()
+        for version, (scope, nd) in CC_VERSIONS.items()
+    },
 }
 LEAD_INS = ("Licensed under", "Released under")
 
@@ -38,6 +51,13 @@ your option) any later version. This program is distributed in the hope that it
 WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
 PARTICULAR PURPOSE. See the GNU {0} for more details. You should have received a copy of the GNU {0}
 along with this program."""
+# The standard notice of the GNU licence for documents, with its version left open, and the ending
+# that it has unless a document names sections that must not change.
+_GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of
+the GNU Free Documentation License, Version {0} or any later version published by the Free Software
+Foundation;"""
+_GFDL_ENDING = """with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts. A copy
+of the license is included in the section entitled "GNU Free Documentation License"."""
 # The BSD licence, with room for its third clause.
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: Redistributions of source code must retain
@@ -73,14 +93,39 @@ PASSAGES = {
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies.""",
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no
+        event will the authors be held liable for any damages arising from the use of this software.
+        Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely, subject to the following
+        restrictions""",
+    "BSL-1.0": """Distributed under the Boost Software License, Version 1.0. (See accompanying file
+        LICENSE_1_0.txt or copy at https://www.boost.org/LICENSE_1_0.txt)""",
+    "Artistic-1.0": """The intent of this document is to state the conditions under which a Package
+        may be copied, such that the Copyright Holder maintains some semblance of artistic control
+        over the development of the package, while giving the users of the package the right to use
+        and distribute the Package in a more-or-less customary fashion, plus the right to make
+        reasonable modifications.""",
+    "EPL-2.0": """This program and the accompanying materials are made available under the terms of
+        the Eclipse Public License 2.0 which is available at
+        https://www.eclipse.org/legal/epl-2.0/""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1
+        (the "License"); you may not use this file except in compliance with the License. You may
+        obtain a copy of the License at https://www.mozilla.org/MPL/ Software distributed under the
+        License is distributed on an "AS IS" basis, WITHOUT WARRANTY OF ANY KIND, either express or
+        implied. See the License for the specific language governing rights and limitations under
+        the License.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v.
         2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
         https://mozilla.org/MPL/2.0/.""",
+    "GPL-1.0": _GNU.format("General Public License", "1").replace(" of the License,", ","),
     "GPL-2.0": _GNU.format("General Public License", "2"),
     "GPL-3.0": _GNU.format("General Public License", "3"),
+    "LGPL-2.0": _GNU.format("Library General Public License", "2"),
     "LGPL-2.1": _GNU.format("Lesser General Public License", "2.1"),
     "LGPL-3.0": _GNU.format("Lesser General Public License", "3"),
     "AGPL-3.0": _GNU.format("Affero General Public License", "3"),
+    "GFDL-1.2": _GFDL.format("1.2"),
+    "GFDL-1.3": _GFDL.format("1.3"),
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone
         is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
         source code form or as a compiled binary, for any purpose, commercial or non-commercial, and
@@ -91,12 +136,16 @@ PASSAGES = {
 HEADINGS = {
     "Apache-2.0": """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/
         TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION""",
+    "LGPL-3.0": """This version of the GNU Lesser General Public License incorporates the terms and
+        conditions of version 3 of the GNU General Public License, supplemented by the additional
+        permissions listed below.""",
     "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal CREATIVE COMMONS CORPORATION",
 }
 
 # Pairs of a licence and one way to declare it.
 TEMPLATES = (
     *PASSAGES.items(),
+    *((key, f"{PASSAGES[key]} {_GFDL_ENDING}") for key in ("GFDL-1.2", "GFDL-1.3")),
     *HEADINGS.items(),
     *((key, f"SPDX-License-Identifier: {key}") for key in NAMES),
     *((key, f"{lead} {name}") for key in NAMES for name in NAMES[key] for lead in LEAD_INS),
