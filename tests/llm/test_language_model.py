@@ -62,6 +62,28 @@ def test_skip_features_learn_what_lies_three_words_back(spark):
     assert abs(regular.base_score - irregular.base_score) < 2 < 20 < regular.score - irregular.score
 
 
+def test_rare_words_with_one_ending_are_told_apart_as_history_and_as_target(spark):
+    frequent = " ".join(f"w{n}ing" for n in range(200))
+    phrases = ["bells ringing", "birds singing", "rowing boats", "mowing lawns"]
+    rows = [(n, text + " " * n) for n in range(100) for text in (frequent, frequent, *phrases)]
+    model = fit_language_model(documents(spark, rows), **SMALL)
+    texts = ["bells ringing", "bells singing", "rowing boats", "mowing boats"]
+    scored = sorted(score_texts(documents(spark, list(enumerate(texts))), model).collect())
+    for right, swapped in (scored[:2], scored[2:]):
+        assert right.base_score == pytest.approx(swapped.base_score)
+        assert right.score > swapped.score + 0.3
+
+
+def test_every_word_has_its_own_symbol_and_all_their_probabilities_add_up_to_one(spark):
+    rows = [(n, " ".join(f"w{word}" for word in range(n, 6000, n))) for n in range(1, 9)]
+    model = fit_language_model(documents(spark, rows), **SMALL)
+    symbols = np.append(model.vocabulary.symbols, model.vocabulary.unknown)
+    assert len(set(symbols)) == model.distinct + SMALL["classes"] == 6016
+    texts = np.array([[*symbols[:3], last] for last in symbols])
+    logs = model.maxent.log_probabilities(texts.ravel(), np.arange(len(texts) + 1) * 4)
+    assert np.exp(logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_the_probabilities_after_any_history_add_up_to_one():
     texts = np.array([[5, 0, 11, last] for last in range(16)])
     logs = random_model().log_probabilities(texts.ravel(), np.arange(17) * 4).reshape(16, 4)

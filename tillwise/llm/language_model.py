@@ -1,15 +1,15 @@
 """Score texts by a word-level maximum-entropy language model, beside a unigram baseline.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token.
-Words are put in classes by their endings. The most frequent words of each class are symbols of the
-maximum-entropy model. The others share one symbol per class, within which they are as likely as
-their counts say, so every word of the corpus has a probability of its own.
+Words are put in classes by their endings. Every word of the training texts is a symbol of its own,
+both as history and as target. The rarer it is, the deeper it lies in the tree of its class, which
+grows with the vocabulary. Only the words that training never saw share a symbol, one per class.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,30 +27,39 @@ from tillwise.scratch import materialize
 
 # Added to every count, so that unseen words have a probability.
 SMOOTHING = 0.5
-# A longer word is never broadcast, however frequent it is.
+# A longer word is broadcast only as a hash, however frequent it is.
 MAX_COMMON_WORD_BYTES = 64
 BLOCK_BYTES = 1 << 21
 # A training task handles about this many tokens for each table of gradients that it sends.
 TOKENS_PER_TASK = 1 << 23
+# Each feature gets this many more rows of weights, times the square root of the vocabulary's size.
+ROW_GROWTH = 4
 
 
 class CommonWords(NamedTuple):
-    """The most frequent words with their counts and symbols, and the number of classes."""
+    """The most frequent words with their counts."""
 
     words: pa.Array
     counts: np.ndarray
+
+
+class Vocabulary(NamedTuple):
+    """The sorted hashes of all words with their symbols, and each class's symbol for new words."""
+
+    hashes: np.ndarray
     symbols: np.ndarray
-    classes: int
+    unknown: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The counts of all words stay in a table; the other parts have a fixed size."""
+    """The spellings of rare words stay in a table. In memory a word takes about 20 bytes."""
 
     word_counts: DataFrame
     tokens: int
     distinct: int
     common: CommonWords
+    vocabulary: Vocabulary
     maxent: MaxEnt
 
 
@@ -64,35 +73,35 @@ def fit_language_model(
     """Count all words, then train in `rounds` gradient steps, each on its own share of the texts.
 
     Every text is used once, and repeated rows count each time. A null text is a lone end token.
-    The model does not depend on partitioning. `common_words` bounds the words that are broadcast.
+    The model does not depend on partitioning. `common_words` bounds the words that are broadcast
+    in full. Each feature has `rows_per_feature` rows of weights, and more as the vocabulary grows.
     """
     texts = docs.select(text_bytes().alias("text"))
     partial_counts = map_batches(texts, _count_words, "word binary, count long")
     word_counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    # There are at most 65,793 endings of up to two bytes.
-    endings = (
-        word_counts.groupBy(F.substring("word", -2, 2).alias("word"))
-        .agg(F.sum("count").alias("count"), F.count("*").alias("distinct"))
-        .toArrow()
-    )
+    tokens, distinct = word_counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     most_frequent = (
         word_counts.where(F.length("word") <= MAX_COMMON_WORD_BYTES)
         .orderBy(F.desc("count"), "word")
         .limit(common_words)
+        .toArrow()
     )
-    common = _number_words(most_frequent.toArrow(), classes)
-    tokens, distinct = (int(endings[name].to_numpy().sum()) for name in ("count", "distinct"))
-    maxent = MaxEnt.untrained(_symbol_counts(common, endings), rows_per_feature)
+    words = most_frequent["word"].combine_chunks().cast(pa.large_binary())
+    common = CommonWords(words, most_frequent["count"].to_numpy())
+    vocabulary, counts, parents = _number_words(word_counts, classes)
+    rows = rows_per_feature + ROW_GROWTH * math.isqrt(distinct)
+    maxent = MaxEnt.untrained(counts, rows, parents)
     context, curvature = docs.sparkSession.sparkContext, np.zeros_like(maxent.weights)
     tasks = max(context.defaultParallelism, tokens // (max(rounds, 1) * TOKENS_PER_TASK))
+    fixed = context.broadcast((vocabulary, counts, parents))
     for number in range(rounds):
         share = texts.where(F.pmod(F.xxhash64("text"), rounds) == number).coalesce(tasks)
-        shared = context.broadcast((common, maxent))
-        shape = (2, *maxent.weights.shape)
-        tallies = count_over_texts(share, partial(_add_gradient, shared), shape, BLOCK_BYTES)
-        maxent = maxent.stepped(tallies, curvature)
-        shared.destroy()
-    return LanguageModel(word_counts, tokens, distinct, common, maxent)
+        weights, shape = context.broadcast(maxent.weights), (2, *maxent.weights.shape)
+        tally = _Gradient(fixed, weights).add
+        maxent = maxent.stepped(count_over_texts(share, tally, shape, BLOCK_BYTES), curvature)
+        weights.destroy()
+    fixed.destroy()
+    return LanguageModel(word_counts, tokens, distinct, common, vocabulary, maxent)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -103,7 +112,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Long texts count in full, repeated rows each get the result, other columns are ignored, and an
     empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.common, model.maxent))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((model.common, model.vocabulary, model.maxent))
     fields = "n_tokens long, log_counts double, log_shares double, rare array<binary>"
     scored = per_text(partial(_score_block, shared), fields, block_bytes=BLOCK_BYTES)
     numbered = docs.select("doc_id", scored.alias("scored")).select(
@@ -151,49 +161,91 @@ def _word_classes(words: pa.Array, classes: int) -> np.ndarray:
     return (texts.hashes(np.maximum(ends - 2, texts.offsets[:-1]), ends) % classes).view(np.int64)
 
 
-def _number_words(most_frequent: pa.Table, classes: int) -> CommonWords:
-    """Members are numbered from 1 by frequency. Member 0 is shared by the rest of the class."""
-    words = most_frequent["word"].combine_chunks().cast(pa.large_binary())
-    word_class = _word_classes(words, classes)
-    member = np.zeros(len(words), np.int64)
-    member[np.argsort(word_class, kind="stable")] = arrays.expand(1, np.bincount(word_class))
-    symbols = word_class * classes + np.where(member < classes, member, 0)
-    return CommonWords(words, most_frequent["count"].to_numpy(), symbols, classes)
-
-
-def _symbol_counts(common: CommonWords, endings: pa.Table) -> np.ndarray:
-    """Smoothed counts by class and member. Each class has room for one unknown word."""
-    classes, has_own = common.classes, common.symbols % common.classes > 0
-    counts = np.full((classes, classes), 1e-9)
-    counts.flat[common.symbols[has_own]] = common.counts[has_own] + SMOOTHING
-    smoothed = endings["count"].to_numpy() + SMOOTHING * endings["distinct"].to_numpy()
-    ending_class = _word_classes(endings["word"].combine_chunks(), classes)
-    totals = np.bincount(ending_class, smoothed, classes)
-    counts[:, 0] = totals + SMOOTHING - counts[:, 1:].sum(axis=1)
-    return counts
-
-
-def _symbols(tokens: pa.Array, common: CommonWords) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's symbol, and its place among the common words or -1."""
-    encoded = tokens.dictionary_encode()
-    words, word = encoded.dictionary, encoded.indices.to_numpy()
-    places = arrays.places_in(common.words, words)
-    symbols, rare = np.append(common.symbols, 0)[places], np.flatnonzero(places < 0)
-    symbols[rare] = _word_classes(words.take(rare), common.classes) * common.classes
-    return symbols.take(word), places.take(word)
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    texts = Texts.of(words)
+    return texts.hashes(texts.offsets[:-1], texts.offsets[1:]).view(np.int64)
+
+
+def _hashed_counts(word_counts: DataFrame, classes: int) -> list[np.ndarray]:
+    """The hash, count and class of every word, in that order of sorting."""
 
+    def hashed(batches: Batches) -> Iterator[list]:
+        for words, counts in (batch.columns for batch in batches):
+            yield [_word_hashes(words), counts, _word_classes(words, classes)]
 
-def _add_gradient(shared: Broadcast, texts: Texts, tallies: np.ndarray) -> None:
-    (common, maxent), (tokens, offsets) = shared.value, _tokens(texts)
-    maxent.add_gradient(_symbols(tokens, common)[0], offsets, tallies)
+    table = map_batches(word_counts, hashed, "hash long, count long, class short").toArrow()
+    table = table.sort_by([(name, "ascending") for name in table.column_names])
+    return [column.to_numpy() for column in table.columns]
+
+
+def _number_words(
+    word_counts: DataFrame, classes: int
+) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
+    """A symbol for every word, and the smoothed `counts` and the `parents` of their tree.
+
+    A class gets as many nodes as its words and one unknown word need. They take the members that
+    lead to no further node, from the top down in order of frequency.
+    """
+    hashes, frequencies, word_class = _hashed_counts(word_counts, classes)
+    pa.default_memory_pool().release_unused()
+    sizes, branches = np.bincount(word_class, minlength=classes), max(classes // 4, 2)
+    bounds = classes + arrays.offsets_of(np.maximum(sizes - 1, 0) // (classes - 1))
+    counts, parents = np.zeros((bounds[-1], classes)), []
+    symbols = np.zeros(len(hashes), np.min_scalar_type(counts.size))
+    unknown = np.zeros(classes, np.int64)
+    for number in range(classes):
+        nodes = np.append(number, np.arange(*bounds[number : number + 2]))
+        above, member = np.divmod(np.arange(len(nodes) - 1), branches)
+        links = nodes[above] * classes + member
+        members = (nodes[:, None] * classes + np.arange(classes)).ravel()
+        leaves = np.delete(members, above * classes + member)
+        own = np.flatnonzero(word_class == number)
+        own = own[np.argsort(-frequencies[own], kind="stable")]
+        symbols[own], unknown[number] = leaves[: len(own)], leaves[len(own)]
+        counts.flat[leaves[: len(own) + 1]] = np.append(frequencies[own], 0) + SMOOTHING
+        for node, link in zip(nodes[:0:-1], links[::-1]):
+            counts.flat[link] = counts[node].sum()
+        parents.append(links)
+    return Vocabulary(hashes, symbols, unknown), counts, np.concatenate(parents)
+
+
+def _symbols(tokens: pa.DictionaryArray, vocabulary: Vocabulary) -> np.ndarray:
+    words, hashes = tokens.dictionary, _word_hashes(tokens.dictionary)
+    symbols = vocabulary.unknown[_word_classes(words, len(vocabulary.unknown))]
+    if len(vocabulary.hashes):
+        # Searching in ascending order keeps to the processor's cache.
+        order = np.argsort(hashes)
+        places = np.searchsorted(vocabulary.hashes[:-1], hashes[order])
+        is_known = vocabulary.hashes[places] == hashes[order]
+        symbols[order[is_known]] = vocabulary.symbols[places[is_known]]
+    return symbols.take(tokens.indices.to_numpy())
+
+
+@dataclass(frozen=True)
+class _Gradient:
+    """Only the weights are sent anew for each step. A task puts the model together once."""
+
+    fixed: Broadcast
+    weights: Broadcast
+
+    def add(self, texts: Texts, tallies: np.ndarray) -> None:
+        tokens, offsets = _tokens(texts)
+        symbols = _symbols(tokens.dictionary_encode(), self.fixed.value[0])
+        self._maxent.add_gradient(symbols, offsets, tallies)
+
+    @cached_property
+    def _maxent(self) -> MaxEnt:
+        return MaxEnt(*self.fixed.value[1:], self.weights.value)
 
 
 def _score_block(shared: Broadcast, texts: Texts) -> pa.Array:
     """A word's probability is its count times a share: its symbol's probability over the symbol's
     count. The counts of rare words are left to a join."""
-    (common, maxent), (tokens, offsets) = shared.value, _tokens(texts)
-    symbols, places = _symbols(tokens, common)
-    log_shares = maxent.log_probabilities(symbols, offsets) - np.log(maxent.counts).take(symbols)
+    (common, vocabulary, maxent), (tokens, offsets) = shared.value, _tokens(texts)
+    encoded = tokens.dictionary_encode()
+    symbols = _symbols(encoded, vocabulary)
+    places = arrays.places_in(common.words, encoded.dictionary).take(encoded.indices.to_numpy())
+    log_shares = maxent.log_probabilities(symbols, offsets) - np.log(maxent.counts.take(symbols))
     log_counts = np.append(np.log10(common.counts + SMOOTHING), 0)[places]
     rare = np.flatnonzero(places < 0)
     return arrays.structs(

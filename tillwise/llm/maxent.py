@@ -1,11 +1,13 @@
 """A maximum-entropy model of the next symbol, with hashed features and a class-factored softmax.
 
-A symbol is `class * width + member`. Its probability is that of its class, times that of the
-member within the class (Goodman, 2001), so a token costs two softmaxes of `width` terms. Each
-feature of the history is hashed to a row of weights, one for each term (Mikolov et al., 2011).
+Symbols are the leaves of a tree whose nodes have `width` members: a symbol is `node * width +
+member`. The first `width` nodes are the classes, and a member is a symbol or a further node. A
+symbol's probability is that of its class, times that of each member on the way to it (Goodman,
+2001), so it costs one softmax of `width` terms per level. Each feature of the history is hashed to
+a row of weights, one for each term (Mikolov et al., 2011).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
@@ -17,7 +19,9 @@ from tillwise.llm import arrays
 
 # How far back the symbols of each feature lie: a bigram, a trigram, and two skipping bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
-TOKENS_AT_ONCE = 1 << 10
+# One more is the class of the last symbol, which tells something even after a rare or new one.
+FEATURE_COUNT = len(FEATURES) + 1
+TOKENS_AT_ONCE, ROWS_AT_ONCE = 1 << 10, 1 << 12
 # Features overlap, so each takes only a part of the step that would be right for it alone.
 STEP = 0.5
 # The precision of the Gaussian prior on a weight. It keeps rare features near zero.
@@ -26,19 +30,23 @@ PRIOR_PRECISION = 8.0
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """`counts[class, member]` is the unigram model that zero weights leave unchanged.
+    """`counts[node, member]` is the unigram model that zero weights leave unchanged.
 
+    `parents` has, for each node after the classes, the place in `counts` that leads to it.
     `weights` has a section of rows for each feature, first for classes and then for members.
     """
 
     counts: np.ndarray
+    parents: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, rows_per_feature: int) -> Self:
+    def untrained(
+        cls, counts: np.ndarray, rows_per_feature: int, parents: Sequence[int] = ()
+    ) -> Self:
         """The model with zero weights."""
-        shape = 2 * len(FEATURES) * rows_per_feature, len(counts)
-        return cls(counts, np.zeros(shape, np.float32))
+        shape = 2 * FEATURE_COUNT * rows_per_feature, counts.shape[1]
+        return cls(counts, np.asarray(parents, np.int64), np.zeros(shape, np.float32))
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given those before it in its text."""
@@ -60,40 +68,60 @@ class MaxEnt:
         observed, expected = tallies.reshape(2, -1)
         for part, rows, actual, terms in self._softmaxes(symbols, offsets):
             uniform = (arrays.mix(seeds[part] ^ rows[0].view(np.uint64) << 32) >> 40) / 2**24
-            cells = rows * len(self.counts)
+            cells = rows * self.counts.shape[1]
             np.add.at(observed, (cells + actual).ravel(), 1)
             np.add.at(expected, (cells + _draw(terms, uniform.astype(np.float32))).ravel(), 1)
 
     def stepped(self, tallies: np.ndarray, curvature: np.ndarray) -> Self:
         """Follow the gradient, scaled per weight by a running `curvature` that changes in place."""
-        observed, expected = tallies.astype(np.float32)
-        curvature += (observed + expected) / 2
-        step = STEP * (observed - expected) / (curvature + PRIOR_PRECISION)
+        weights = self.weights.copy()
+        for start in range(0, len(weights), ROWS_AT_ONCE):
+            part = slice(start, start + ROWS_AT_ONCE)
+            observed, expected = tallies[:, part].astype(np.float32)
+            curvature[part] += (observed + expected) / 2
+            weights[part] += STEP * (observed - expected) / (curvature[part] + PRIOR_PRECISION)
         curvature *= STEP
-        return replace(self, weights=self.weights + step)
+        return replace(self, weights=weights)
 
     def _softmaxes(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """For a few tokens at a time, and each factor: their slice, the rows of their features,
+        """For a few tokens at a time, and each factor: their places, the rows of their features,
         the outcomes that occurred, and the unnormalised probabilities of all outcomes."""
-        classes, members = np.divmod(symbols, len(self.counts))
-        section = len(self.weights) // (2 * len(FEATURES))
-        firsts = section * np.arange(2 * len(FEATURES)).reshape(2, -1, 1)
-        features = _feature_hashes(symbols, offsets)
-        by_class = (features + classes.view(np.uint64)) * arrays.GOLDEN
-        class_counts = self.counts.sum(axis=1)[None]
-        factors = (
-            (features, firsts[0], classes, class_counts, np.zeros_like(classes)),
-            (by_class, firsts[1], members, self.counts, classes),
-        )
-        for hashes, first, actual, counts, given in factors:
-            rows = ((hashes >> 32) * section >> 32).view(np.int64) + first
-            priors = (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-            for start in range(0, len(symbols), TOKENS_AT_ONCE):
+        classes, levels = self._paths(symbols)
+        section = len(self.weights) // (2 * FEATURE_COUNT)
+        firsts = section * np.arange(2 * FEATURE_COUNT).reshape(2, -1, 1)
+        features = _feature_hashes(symbols, classes, offsets)
+        top = np.arange(len(symbols)), np.zeros_like(classes), classes
+        for factor, (tokens, nodes, actual) in [(0, top), *((1, level) for level in levels)]:
+            for start in range(0, len(tokens), TOKENS_AT_ONCE):
                 part = slice(start, start + TOKENS_AT_ONCE)
-                terms = priors.take(given[part], axis=0)
-                for feature_rows in rows[:, part]:
+                hashes = features.take(tokens[part], axis=1) + nodes[part].view(np.uint64)
+                hashes *= arrays.GOLDEN
+                rows = ((hashes >> 32) * section >> 32).view(np.int64) + firsts[factor]
+                terms = self._priors[factor].take(nodes[part], axis=0)
+                for feature_rows in rows:
                     terms *= self._multipliers.take(feature_rows, axis=0)
-                yield part, rows[:, part], actual[part], terms
+                yield tokens[part], rows, actual[part], terms
+
+    def _paths(self, symbols: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+        """Each token's class, and for each step up to it: the tokens, their nodes and members."""
+        width, classes, levels = self.counts.shape[1], np.zeros(len(symbols), np.int64), []
+        tokens, places = np.arange(len(symbols)), symbols
+        while len(tokens):
+            nodes, members = np.divmod(places, width)
+            levels.append((tokens, nodes, members))
+            classes[tokens] = nodes
+            deeper = np.flatnonzero(nodes >= width)
+            tokens, places = tokens[deeper], self.parents[nodes[deeper] - width]
+        return classes, levels
+
+    @cached_property
+    def _priors(self) -> list[np.ndarray]:
+        """The shares of the classes, and those of each node's members."""
+        class_counts = self.counts[: self.counts.shape[1]].sum(axis=1)[None]
+        return [
+            np.divide(counts, counts.sum(axis=1, keepdims=True), dtype=np.float32)
+            for counts in (class_counts, self.counts)
+        ]
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
@@ -101,14 +129,15 @@ class MaxEnt:
         return np.exp(self.weights)
 
 
-def _feature_hashes(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _feature_hashes(symbols: np.ndarray, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One row per feature. What lies before the start of a text hashes to zero."""
     position, hashed = arrays.expand(0, np.diff(offsets)), arrays.mix(symbols)
-    hashes = np.zeros((len(FEATURES), len(symbols)), np.uint64)
+    hashes = np.zeros((FEATURE_COUNT, len(symbols)), np.uint64)
     for feature, distances in zip(hashes, FEATURES):
         for distance in distances:
             feature *= arrays.GOLDEN
             feature += np.roll(hashed, distance) * (position >= distance)
+    hashes[-1] = np.roll(arrays.mix(classes), 1) * (position >= 1)
     return hashes
 
 
