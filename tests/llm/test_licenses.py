@@ -12,7 +12,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, SCATTERED, documents, prose, unordered
 from tests.support import settings
 from tillwise.llm import licenses
-from tillwise.llm.license_templates import PASSAGES, TEMPLATES
+from tillwise.llm.license_templates import PASSAGES, RESERVED, TEMPLATES
 
 MIT, APACHE, ISC = PASSAGES["MIT"], PASSAGES["Apache-2.0"], PASSAGES["ISC"]
 
@@ -58,6 +58,41 @@ def test_close_relatives_are_told_apart(spark):
     assert [verdict.license for verdict in detect(spark, declaring)] == list(declaring.values())
 
 
+@pytest.mark.parametrize("gap", [0, 3, 200])
+def test_every_notice_of_a_text_is_found_however_close_they_lie(spark, gap):
+    mit, nc = "Licensed under the MIT License.", "Licensed under CC BY-NC 4.0."
+    declaring = {
+        ("All rights reserved.", mit): {"MIT", RESERVED},
+        (APACHE, nc): {"Apache-2.0", "CC-BY-NC-4.0"},
+        (mit, "Licensed under the ISC License.", mit): {"MIT", "ISC"},
+        (nc, "Licensed under CC BY-SA 3.0."): {"CC-BY-NC-4.0", "CC-BY-SA-3.0"},
+        (nc, "Licensed under CC BY-NC-SA 4.0."): {"CC-BY-NC-4.0", "CC-BY-NC-SA-4.0"},
+        (PASSAGES["GPL-2.0"], PASSAGES["GPL-3.0"]): {"GPL-2.0", "GPL-3.0"},
+        (MIT, APACHE, ISC): {"MIT", "Apache-2.0", "ISC"},
+    }
+    rows = list(enumerate(f" {prose(1, gap)} ".join(notices) for notices in declaring))
+    files = documents(spark, rows).withColumns({"project": F.lit("p"), "path": F.lit("a.py")})
+    found = sorted(licenses.scan_licenses(files, licenses.fit_license_matcher(files)).collect())
+    assert [row.license for row in found[:2]] == ["MIT", "Apache-2.0"]
+    assert [sorted(row.licenses) for row in found] == list(map(sorted, declaring.values()))
+    assert all(row.licenses[0] == row.license for row in found)
+
+
+def test_all_licences_of_the_nearest_folder_are_inherited(spark):
+    cases = [
+        (0, "LICENSE", PASSAGES["GPL-3.0"]),
+        (1, "lib/LICENSE", f"{APACHE} Released under the ISC License."),
+        (2, "lib/LICENSE-MIT", MIT),
+        (3, "lib/a.py", "code"),
+        (4, "b.py", "All rights reserved. Licensed under the MIT License."),
+    ]
+    files = spark.createDataFrame(cases, "doc_id long, path string, text string").coalesce(2)
+    files = files.withColumn("project", F.lit("p"))
+    found = sorted(licenses.scan_licenses(files, licenses.fit_license_matcher(files)).collect())
+    assert (found[3].licenses, found[3].effective_licenses) == ([], ["Apache-2.0", "ISC", "MIT"])
+    assert (found[4].effective_license, found[4].effective_licenses) == ("MIT", ["MIT", RESERVED])
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     texts = [MIT[:480], ISC, "of the"]
 

@@ -43,6 +43,8 @@ NAMES = {
     },
 }
 LEAD_INS = ("Licensed under", "Released under")
+# The notice that grants nothing, and often stands before one that does.
+RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The standard notice of the GNU licences, with the licence's name and version left open.
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of
@@ -130,7 +132,7 @@ PASSAGES = {
         is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
         source code form or as a compiled binary, for any purpose, commercial or non-commercial, and
         by any means.""",
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    RESERVED: "All rights reserved.",
 }
 # The headings of long licences, whose copies often leave that section out.
 HEADINGS = {

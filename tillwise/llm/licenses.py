@@ -1,13 +1,15 @@
-"""Tell each file's licence from its own wording, or else from the nearest licence file above it.
+"""Tell each file's licences from its own wording, or else from the nearest licence file above it.
 
 Terms are pairs of neighbouring words, so comment marks, punctuation and line breaks do not matter.
-A *passage* is a stretch of text that is dense in the templates' terms, wherever it lies. Each
-passage is compared with every template by the cosine of their sparse TF-IDF vectors.
+A *passage* is a stretch of text that is dense in the templates' terms, wherever it lies. It may
+hold several notices, so each template is compared with its own stretch of the passage, by the
+cosine of their sparse TF-IDF vectors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import arrays
 from tillwise.llm.execution import count_over_texts, per_text
-from tillwise.llm.license_templates import TEMPLATES
+from tillwise.llm.license_templates import RESERVED, TEMPLATES
 from tillwise.llm.texts import LETTERS_AND_DIGITS, Texts
 from tillwise.operators.joins import lookup
 from tillwise.scratch import materialize
@@ -26,6 +28,21 @@ from tillwise.scratch import materialize
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)(-([\w-]|\.\d)*)?(\.(txt|md|rst|lesser))?$"
 # A passage ends where more words than this lie between two terms.
 MAX_GAP_WORDS = 6
+# Besides a whole passage, its stretches are tried up to this many times a template's terms.
+STRETCH_FACTOR = 3
+
+
+class Notice(NamedTuple):
+    """The terms `start:end` of a passage, which resemble a template.
+
+    `matching` is the length of their vector along the template's: the amount of shared wording.
+    """
+
+    start: int
+    end: int
+    template: int
+    similarity: float
+    matching: float
 
 
 @dataclass(frozen=True)
@@ -39,15 +56,21 @@ class LicenseMatcher:
     vectors: np.ndarray
     min_similarity: float
 
-    def detect(self) -> Column:
-        """What column `text` declares, as `(license, similarity)`; nulls if nothing is similar.
+    def detect_all(self) -> Column:
+        """Every licence that column `text` declares, once each, as `(license, similarity)`.
 
-        A passage takes the most similar template, the first if several tie. Of several passages
-        the one with most matching wording counts, so a full header beats a passing mention.
+        A notice takes the most similar template, the first if several tie. Those with most
+        matching wording come first, so a full header precedes a passing mention. A mere
+        reservation of rights comes last.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
-        fields = "license string, similarity double"
-        return per_text(lambda texts: _detect(texts, shared.value), fields)
+        returns = "array<struct<license: string, similarity: double>>"
+        return per_text(lambda texts: _detect(texts, shared.value), returns)
+
+    def detect(self) -> Column:
+        """The main licence, which is the first of `detect_all`; nulls if nothing is similar."""
+        nothing = F.struct(F.lit(None).alias("license"), F.lit(None).alias("similarity"))
+        return F.coalesce(F.get(self.detect_all(), 0), nothing)
 
 
 def fit_license_matcher(
@@ -74,10 +97,13 @@ def fit_license_matcher(
 def scan_licenses(files: DataFrame, matcher: LicenseMatcher) -> DataFrame:
     """One row per row of `files(doc_id, project, path, text)`, whatever its id.
 
-    `license` and `similarity` tell what the file's own text declares. `effective_license` is that,
-    or else what a licence file declares in the nearest folder at or above the file's, within its
-    project. `declared_in` is the path of the file that says so. Of several in one folder the most
-    similar counts, then the first by path. All four are null where nothing is found.
+    `license` and `similarity` tell the main licence of the file's own text. `effective_license` is
+    that, or else what a licence file declares in the nearest folder at or above the file's, within
+    its project. `declared_in` is the path of the file that says so. Of several in one folder the
+    most similar counts, then the first by path. All four are null where nothing is found.
+
+    `licenses` lists all that the text declares, and `effective_licenses` those, or else all that
+    the licence files of that folder declare. Both begin with the main one, and may be empty.
 
     A null or empty text declares nothing. A file without a project or path neither inherits a
     licence nor passes one on. Paths are split at slashes, ignoring empty parts and `.`.
@@ -93,11 +119,12 @@ def scan_licenses(files: DataFrame, matcher: LicenseMatcher) -> DataFrame:
             "doc_id",
             "project",
             "path",
-            matcher.detect().alias("found"),
+            matcher.detect_all().alias("notices"),
             F.when(F.isnotnull("project"), folder).alias("folder"),
             F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE).alias("is_license_file"),
         )
-    )
+    ).withColumns({"found": F.get("notices", 0), "licenses": F.col("notices.license")})
+    inherited = F.coalesce("folder_licenses", "licenses")
     return lookup(own, {"folder": materialize(_folder_licenses(own))}, "left").select(
         "doc_id",
         "project",
@@ -105,6 +132,8 @@ def scan_licenses(files: DataFrame, matcher: LicenseMatcher) -> DataFrame:
         "found.*",
         F.coalesce("found.license", "nearest.license").alias("effective_license"),
         F.nvl2("found.license", "path", "nearest.path").alias("declared_in"),
+        "licenses",
+        F.nvl2("found.license", "licenses", inherited).alias("effective_licenses"),
     )
 
 
@@ -113,14 +142,21 @@ def _folder_licenses(own: DataFrame) -> DataFrame:
     source = F.struct(-F.col("found.similarity"), "path", "found.license")
     stated = (
         own.where(F.col("is_license_file") & F.isnotnull("found.license"))
+        .withColumn("name", F.explode("licenses"))
         .groupBy(F.col("folder").alias("ancestor"))
-        .agg(F.min(source).alias("source"))
+        .agg(F.min(source).alias("source"), F.sort_array(F.collect_set("name")).alias("names"))
     )
     depth = F.explode(F.sequence(F.lit(1), F.size(F.split("folder", "/")))).alias("depth")
     folders = own.select("folder").dropna().distinct().select("folder", depth)
     ancestors = folders.withColumn("ancestor", F.expr("substring_index(folder, '/', depth)"))
     nearest = F.max_by("source", "depth").alias("nearest")
-    return lookup(ancestors, {"ancestor": materialize(stated)}).groupBy("folder").agg(nearest)
+    names = F.array_distinct(F.array_prepend("names", F.col("nearest.license")))
+    return (
+        lookup(ancestors, {"ancestor": materialize(stated)})
+        .groupBy("folder")
+        .agg(nearest, F.max_by("names", "depth").alias("names"))
+        .select("folder", "nearest", names.alias("folder_licenses"))
+    )
 
 
 def _word_pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,20 +184,84 @@ def _count_documents(texts: Texts, tally: np.ndarray, terms: np.ndarray) -> None
 def _detect(texts: Texts, matcher: LicenseMatcher) -> pa.Array:
     term, rows, positions = _terms_found(texts, matcher.terms)
     is_start = arrays.changes(rows) | (np.diff(positions, prepend=0) > MAX_GAP_WORDS + 2)
-    cells, counts = np.unique_counts(np.cumsum(is_start) * len(matcher.terms) + term)
+    bounds, searched, found = np.append(np.flatnonzero(is_start), len(term)), {}, []
+    names = matcher.licenses.to_pylist()
+    for passage in np.flatnonzero(_within_reach(term, bounds, matcher).any(axis=1)):
+        part, row = slice(*bounds[passage : passage + 2]), rows[bounds[passage]]
+        if (key := (term[part].tobytes(), np.diff(positions[part]).tobytes())) not in searched:
+            searched[key] = list(_notices(term[part], positions[part], matcher))
+        found += [(row, names[notice.template], notice) for notice in searched[key]]
+    declared = [{} for _ in range(len(texts))]
+    for row, name, notice in sorted(found, key=lambda one: (one[1] == RESERVED, -one[2].matching)):
+        declared[row].setdefault(name, notice.similarity)
+    fields = pa.struct([("license", pa.string()), ("similarity", pa.float64())])
+    return pa.array([list(own.items()) for own in declared], pa.list_(fields))
+
+
+def _within_reach(term: np.ndarray, bounds: np.ndarray, matcher: LicenseMatcher) -> np.ndarray:
+    """Whether a passage (row) has enough of a template (column) for any stretch to be similar.
+
+    No cosine exceeds the length of that part of the template's vector (Cauchy-Schwarz).
+    """
+    cells = np.unique(arrays.owners(bounds) * len(matcher.terms) + term)
     passage, term = np.divmod(cells, len(matcher.terms))
-    values, firsts = _damped(counts) * matcher.weights[term], arrays.run_offsets(passage)[:-1]
-    products = np.add.reduceat(values[:, None] * matcher.vectors[term], firsts).round(9)
-    template, matching = products.argmax(axis=1), products.max(axis=1)
-    similarity = (matching / np.sqrt(np.add.reduceat(values**2, firsts))).round(6)
-    similar = np.flatnonzero(similarity >= matcher.min_similarity)
-    rows, best = rows[is_start], np.full(len(texts), -1)
-    ranked = similar[np.lexsort((-matching[similar], rows[similar]))]
-    winners = ranked[arrays.changes(rows[ranked])]
-    best[rows[winners]] = winners
-    chosen = pa.array(best, mask=best < 0)
-    licenses = matcher.licenses.take(pa.array(template).take(chosen))
-    return arrays.structs(license=licenses, similarity=pa.array(similarity).take(chosen))
+    squares = np.add.reduceat(matcher.vectors[term] ** 2, arrays.run_offsets(passage)[:-1])
+    return np.sqrt(squares).round(6) >= matcher.min_similarity
+
+
+def _notices(terms: np.ndarray, positions: np.ndarray, matcher: LicenseMatcher) -> Iterator[Notice]:
+    """The notices of a passage. What lies between those found is searched again."""
+    waiting = [(0, len(terms))]
+    for first, end in waiting:
+        # The cosine weighs heavily, or a relative of two neighbouring notices would claim both.
+        ranked = sorted(
+            _similar_stretches(terms[first:end], positions[first:end], matcher),
+            key=lambda notice: -notice.matching * notice.similarity**2,
+        )
+        if chosen := sorted(_apart(ranked, end - first)):
+            chosen = [one._replace(start=first + one.start, end=first + one.end) for one in chosen]
+            cuts = [first, *(cut for notice in chosen for cut in notice[:2]), end]
+            waiting += [(a, b) for a, b in zip(cuts[::2], cuts[1::2]) if a < b]
+            yield from chosen
+
+
+def _similar_stretches(
+    terms: np.ndarray, positions: np.ndarray, matcher: LicenseMatcher
+) -> Iterator[Notice]:
+    """For each template in turn, the stretches most similar to it that do not overlap."""
+    templates = np.flatnonzero(_within_reach(terms, np.array([0, len(terms)]), matcher)[0])
+    if not len(templates):
+        return
+    vectors, found = matcher.vectors[:, templates], [[] for _ in templates]
+    longest = STRETCH_FACTOR * np.count_nonzero(vectors, axis=0).max()
+    # How often each term has occurred before, and how often before the start of the stretch.
+    earlier, passed = np.zeros(len(terms), np.int64), np.zeros(len(matcher.terms), np.int64)
+    earlier[np.argsort(terms, kind="stable")] = arrays.expand(0, np.bincount(terms))
+    for start in range(len(terms)):
+        part = slice(start, start + longest if start else None)
+        term = terms[part]
+        repeats = earlier[part] - passed[term]
+        before, after = _damped(np.array([repeats, repeats + 1])) * matcher.weights[term]
+        matching = np.cumsum((after - before)[:, None] * vectors[term], axis=0).round(9)
+        cosines = (matching / np.sqrt(np.cumsum(after**2 - before**2))[:, None]).round(6)
+        for column in np.flatnonzero(cosines.max(axis=0) >= matcher.min_similarity):
+            best = cosines[:, column].argmax(), column
+            stretch = start, start + best[0] + 1
+            found[column].append(Notice(*stretch, templates[column], cosines[best], matching[best]))
+        passed[terms[start]] += 1
+    for notices in found:
+        # Of equally similar ones the tightest wins, since the others borrow from a neighbour.
+        notices.sort(key=lambda one: (-one.similarity, np.ptp(positions[one.start : one.end])))
+        yield from _apart(notices, len(terms))
+
+
+def _apart(notices: Iterable[Notice], length: int) -> Iterator[Notice]:
+    """Keep each notice that overlaps none kept before it."""
+    is_taken = np.zeros(length, bool)
+    for notice in notices:
+        if not is_taken[notice.start : notice.end].any():
+            is_taken[notice.start : notice.end] = True
+            yield notice
 
 
 def _rarity(holders: np.ndarray, total: int) -> np.ndarray:
