@@ -66,6 +66,20 @@ def test_random_keys_are_found_among_many_long_names(spark):
     assert len(found - set(planted)) <= 0.03 * len(found) and not found & set(NAMES)
 
 
+@pytest.mark.parametrize("others, copies", [(0, 2), (200, 3000)])
+def test_copies_of_a_document_do_not_change_which_keys_are_found(spark, others, copies):
+    def found(tokens):
+        rows = scan(spark, list(enumerate(f"use {token} here" for token in tokens)))
+        return [row.text[span.start : span.end] for row in rows for span in row.secrets]
+
+    planted = keys("base62", 32, 200)
+    copied = planted[np.abs(randomness.combined_p(battery(planted)) - 0.05).argmin()]
+    tokens = sorted({copied, *planted[:others]})
+    once, extra = found(tokens), [copied] * (copies - 1)
+    assert copied in once
+    assert sorted(found(tokens + extra)) == sorted(once + extra)
+
+
 @pytest.mark.parametrize("encoding", randomness.ENCODINGS)
 def test_random_tokens_have_about_uniform_p_values(encoding):
     tokens = keys(encoding, 200, 2000)
