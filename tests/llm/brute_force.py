@@ -86,7 +86,7 @@ def known_secrets(text):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     shapes = [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least

@@ -56,6 +56,14 @@ def test_known_shapes_are_found_in_odd_rows_at_code_point_offsets(spark):
     assert unordered(found) == unordered((n, brute_force.known_secrets(text)) for n, text in rows)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    rows = [(1, 'é token = "0123456789abcdef0123"; passwd=short')]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:31,hex:11:31"
+    expected = (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert queries.secret_spans(spark, str(tmp_path)).collect() == [expected]
+
+
 def test_random_keys_are_found_among_many_long_names(spark):
     encodings = ("HEX", "base32", "base36", "base62", "base64", "base64url")
     planted = [key for name in encodings for size in (24, 32, 44) for key in keys(name, size, 10)]
