@@ -104,20 +104,28 @@ def _close(a, b):
 
 def rows_read(spark, action):
     """How many rows the tasks of an action read from files, by Spark's own task metrics."""
+    return _measured(spark, action, lambda stage: stage.inputRecords())
 
+
+def bytes_shuffled(spark, action):
+    """How many bytes the tasks of an action wrote to shuffles."""
+    return _measured(spark, action, lambda stage: stage.shuffleWriteBytes())
+
+
+def _measured(spark, action, metric):
     def by_stage():
         context = spark.sparkContext._jsc.sc()
         context.listenerBus().waitUntilEmpty()
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
         stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
         return {
-            stage.stageId(): stage.inputRecords()
+            stage.stageId(): metric(stage)
             for stage in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
         }
 
     earlier = by_stage()
     action()
-    return sum(rows for stage, rows in by_stage().items() if stage not in earlier)
+    return sum(amount for stage, amount in by_stage().items() if stage not in earlier)
 
 
 @contextmanager

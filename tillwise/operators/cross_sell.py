@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import ratio
 from tillwise.operators.combining import stack
-from tillwise.operators.features import completed
 from tillwise.operators.joins import lookup
+from tillwise.operators.purchases import Purchases, numbered_purchases
 from tillwise.operators.ranking import top_ranked
 from tillwise.operators.variety import WORD_BITS, bit_of
 from tillwise.schemas import Shop
@@ -31,29 +31,29 @@ MASK_BLOCK, PRODUCT_BLOCK = 1 << 12, 1 << 16
 
 
 def cross_sell_pairs(
-    shop: Shop, top: int = 5, long_basket: int = 64, max_resellers: int = 512
+    shop: Shop,
+    top: int = 5,
+    long_basket: int = 64,
+    max_resellers: int = 512,
+    numbered: Purchases | None = None,
 ) -> DataFrame:
     """For each product, the `top` others that most of its buyers bought too; ties go by id.
 
     Of the baskets with more than `long_basket` products, the `max_resellers` longest go into the
     masks. Those two shift work between masks and pairs, and never change the result.
+    Pass `numbered` if the shop's `numbered_purchases` have been computed already.
     """
-    # Numbers in the order of the ids make a pair a fifth as wide.
-    in_order = shop.products.select("product_id").orderBy("product_id")
-    catalogue = materialize(in_order.withColumn("product", F.monotonically_increasing_id()))
-    bought = lookup(completed(shop.sales, "customer_id", "product_id"), {"product_id": catalogue})
-    bought = materialize(bought.select("customer_id", "product").distinct())
-    sizes = bought.groupBy("customer_id").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.join(shop.customers, "customer_id", "left_semi"))
-    purchases = lookup(bought, {"customer_id": sizes})
-
-    longest = sizes.where(F.col("size") > long_basket).orderBy(F.desc("size"), "customer_id")
-    resellers = [row.customer_id for row in longest.take(max_resellers)]
-    totals = purchases.groupBy("product").agg(F.count("*").alias("buyers"), _mask(resellers))
+    _, catalogue, bought = numbered or numbered_purchases(shop)
+    sizes = materialize(bought.groupBy("customer").agg(F.count("*").alias("size")))
+    purchases = lookup(bought, {"customer": sizes})
+
+    longest = sizes.where(F.col("size") > long_basket).orderBy(F.desc("size"), "customer")
+    resellers = [row.customer for row in longest.take(max_resellers)]
+    totals = bought.groupBy("product").agg(F.count("*").alias("buyers"), _mask(resellers))
     products = materialize(totals.join(catalogue, "product"))
     words = math.ceil(len(resellers) / WORD_BITS)
 
-    ordinary = purchases.where(~F.col("customer_id").isin(resellers))
+    ordinary = purchases.where(~F.col("customer").isin(resellers))
     marked = lookup(ordinary, {"product": products.select("product", "mask")}, typical=bought)
     shared = (F.count("*") + F.max("resellers")).alias("shared_buyers")
     best = _leaders(_pair_in_blocks(marked, words).groupBy(*PAIR).agg(shared), top)
@@ -63,10 +63,10 @@ def cross_sell_pairs(
     return _with_strength(materialize(best), products, sizes.count())
 
 
-def _mask(resellers: Sequence[str]) -> Column:
+def _mask(resellers: Sequence[int]) -> Column:
     """Aggregate: an array of 64-bit words that tell which resellers are among the customers."""
     groups = (resellers[first : first + WORD_BITS] for first in range(0, len(resellers), WORD_BITS))
-    words = (F.zeroifnull(F.bit_or(bit_of("customer_id", group))) for group in groups)
+    words = (F.zeroifnull(F.bit_or(bit_of("customer", group))) for group in groups)
     return F.array(*words).cast("array<long>").alias("mask")
 
 
@@ -80,12 +80,12 @@ def _pair_in_blocks(purchases: DataFrame, words: int) -> DataFrame:
     count = F.ceil(F.col("size") / BASKET_BLOCK).cast("int")
     block = F.pmod(F.hash("product"), count).alias("block")
     members = F.collect_list(F.struct("product", "mask")).alias("others")
-    blocks = purchases.groupBy("customer_id", "size", block).agg(members)
+    blocks = purchases.groupBy("customer", "size", block).agg(members)
     every_block = F.explode(F.sequence(F.lit(0), count - 1)).alias("block")
-    visits = blocks.select("customer_id", F.col("others").alias("own"), every_block)
+    visits = blocks.select("customer", F.col("others").alias("own"), every_block)
     common = (F.col("mask")[word].bitwiseAND(F.col("other_mask")[word]) for word in range(words))
     return (
-        visits.join(blocks.hint("merge"), ["customer_id", "block"])
+        visits.join(blocks.hint("merge"), ["customer", "block"])
         .select(F.inline("own"), "others")
         .select("product", "mask", F.inline("others").alias("other", "other_mask"))
         .select(*PAIR, sum(map(F.bit_count, common), F.lit(0)).alias("resellers"))

@@ -1,53 +1,51 @@
 """Which products to offer each customer in an email campaign."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import rules
 from tillwise.functions.arithmetic import or_zero, sum_or_zero
 from tillwise.operators.combining import stack
-from tillwise.operators.features import completed
 from tillwise.operators.joins import lookup
+from tillwise.operators.purchases import Purchases, numbered_purchases
 from tillwise.operators.ranking import top_ranked, with_rank
 from tillwise.schemas import Shop
 from tillwise.scratch import materialize
 
 
 def campaign_offers(
-    shop: Shop, segmented: DataFrame, pairs: DataFrame, offers: int = 3
+    shop: Shop,
+    segmented: DataFrame,
+    pairs: DataFrame,
+    offers: int = 3,
+    numbered: Purchases | None = None,
 ) -> DataFrame:
     """For each segmented customer with an email, the best `offers` products they have not bought.
 
     Products rank by `affinity`, the shared buyers of the cross-sell `pairs` that lead to them from
     what the customer bought; then by their buyers in the customer's segment; then by id.
+    Pass `numbered` if the shop's `numbered_purchases` have been computed already.
     """
-    members = segmented.select("customer_id", "rfm_segment")
-    known = {"product_id": shop.products.select("product_id"), "customer_id": members}
-    bought = materialize(lookup(completed(shop.sales, *known).distinct(), known))
-    in_segment = F.concat_ws("/", "rfm_segment", "product_id").alias("in_segment")
-    buyers = bought.groupBy("rfm_segment", "product_id").agg(F.count("*").alias("segment_buyers"))
-    by_popularity = ["rfm_segment", F.desc("segment_buyers"), "product_id"]
+    customers, catalogue, bought = numbered or numbered_purchases(shop)
+    named = segmented.select("customer_id", "rfm_segment").join(customers, "customer_id")
+    named = materialize(named)
+    members = named.select("customer", "rfm_segment")
+    bought = materialize(lookup(bought, {"customer": members}))
+    buyers = bought.groupBy("rfm_segment", "product").agg(F.count("*").alias("segment_buyers"))
+    by_popularity = ["rfm_segment", F.desc("segment_buyers"), "product"]
     popular = materialize(with_rank(buyers, by_popularity, "place"))
 
-    partner = F.struct(F.col("other_product_id").alias("product_id"), "shared_buyers")
-    partners = materialize(pairs.groupBy("product_id").agg(F.collect_list(partner).alias("others")))
-    related = lookup(bought, {"product_id": partners}).select(*members.columns, F.inline("others"))
-    size = F.count("product_id").alias("size")
-    baskets = stack(members, bought).groupBy(*members.columns).agg(size)
-    candidates = materialize(
-        stack(related, _most_popular(baskets, popular, offers), bought.withColumn("own", F.lit(1)))
-        .groupBy(*members.columns, "product_id")
-        .agg(sum_or_zero("shared_buyers").alias("affinity"), F.count("own").alias("own"))
-        .where("own = 0")
-        .select("*", in_segment)
-    )
+    candidates = _candidates(members, bought, _partners(pairs, catalogue), popular, offers)
+    in_segment = F.concat_ws("/", "rfm_segment", "product").alias("in_segment")
     popularity = popular.select(in_segment, "segment_buyers")
-    measured = lookup(candidates, {"in_segment": popularity}, "left")
-    order = [F.desc("affinity"), F.desc("segment_buyers"), "product_id"]
+    measured = lookup(candidates.select("*", in_segment), {"in_segment": popularity}, "left")
+    order = [F.desc("affinity"), F.desc("segment_buyers"), "product"]
+    chosen = top_ranked(measured, order, offers, "offer_rank", ["customer"])
+    chosen = materialize(chosen.drop("in_segment", "rfm_segment"))
     recipients = shop.customers.where(~rules.invalid_email()).select("customer_id", "email")
     return (
-        top_ranked(measured, order, offers, "offer_rank", ["customer_id"])
-        .join(recipients, "customer_id")
+        lookup(chosen, {"product": catalogue})
+        .join(named.join(recipients, "customer_id"), "customer")
         .select(
             *recipients.columns,
             "rfm_segment",
@@ -59,6 +57,37 @@ def campaign_offers(
     )
 
 
+def _partners(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """For each product number, the numbers and shared buyers of the `others` that it leads to."""
+    links = materialize(pairs.select("product_id", "other_product_id", "shared_buyers"))
+    others = catalogue.toDF("other_product_id", "other")
+    links = lookup(links, {"other_product_id": others, "product_id": catalogue})
+    partner = F.struct(F.col("other").alias("product"), "shared_buyers")
+    return materialize(links.groupBy("product").agg(F.collect_list(partner).alias("others")))
+
+
+def _candidates(
+    members: DataFrame, bought: DataFrame, partners: DataFrame, popular: DataFrame, offers: int
+) -> DataFrame:
+    """The new products that may be among each customer's `offers`, with their `affinity`.
+
+    Affinity ranks first, so a product is out once `offers` others have more. Ties all stay.
+    """
+    related = lookup(bought, {"product": partners}).select(*members.columns, F.inline("others"))
+    baskets = stack(members, bought).groupBy(*members.columns).agg(F.count("product").alias("size"))
+    standing = F.rank().over(Window.partitionBy("customer").orderBy(F.desc("affinity")))
+    return materialize(
+        stack(related, _most_popular(baskets, popular, offers), bought.withColumn("own", F.lit(1)))
+        .repartition("customer")
+        .groupBy(*members.columns, "product")
+        .agg(sum_or_zero("shared_buyers").alias("affinity"), F.count("own").alias("own"))
+        .where("own = 0")
+        .withColumn("standing", standing)
+        .where(F.col("standing") <= offers)
+        .drop("own", "standing")
+    )
+
+
 def _most_popular(baskets: DataFrame, popular: DataFrame, offers: int) -> DataFrame:
     """Enough of each customer's segment's leaders that `offers` of them must be new."""
     ranges = popular.groupBy("rfm_segment").agg(
@@ -67,6 +96,6 @@ def _most_popular(baskets: DataFrame, popular: DataFrame, offers: int) -> DataFr
     last = F.least(F.col("first") + F.col("size") + offers - 1, "last")
     # There is one range per segment.
     places = baskets.join(F.broadcast(ranges), "rfm_segment").select(
-        "customer_id", F.explode(F.sequence("first", last)).alias("place")
+        "customer", F.explode(F.sequence("first", last)).alias("place")
     )
     return lookup(materialize(places), {"place": popular.drop("segment_buyers")}).drop("place")

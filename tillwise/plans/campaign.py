@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators import cross_sell, offers, rfm
+from tillwise.operators import cross_sell, offers, purchases, rfm
 from tillwise.session import side_by_side
 from tillwise.sources import csv_files
 from tillwise.sources.warehouse import Warehouse
@@ -16,11 +16,12 @@ OFFERS = "campaign_offers"
 def publish_campaign(warehouse: Warehouse, as_of: date, folder: str) -> DataFrame:
     """Store and return the offers, and replace the CSV lists `<folder>/segment=<name>`."""
     shop = warehouse.shop()
+    numbered = purchases.numbered_purchases(shop)
     inputs = [
         lambda: rfm.rfm_customers(shop.customers, shop.sales, as_of),
-        lambda: cross_sell.cross_sell_pairs(shop),
+        lambda: cross_sell.cross_sell_pairs(shop, numbered=numbered),
     ]
-    chosen = offers.campaign_offers(shop, *side_by_side(warehouse.spark, inputs))
+    chosen = offers.campaign_offers(shop, *side_by_side(warehouse.spark, inputs), numbered=numbered)
     stored = warehouse.table(OFFERS).replace(chosen)
     csv_files.write_csv(stored.withColumn("segment", F.col("rfm_segment")), folder, ["segment"])
     return stored
