@@ -11,6 +11,7 @@ from tillwise.models.inputs import CHURN_FEATURES
 from tillwise.plans import loading
 from tillwise.queries import REFRESH_DATE, REPORT_DATE
 from tillwise.queries.clusters import feature_drift
+from tillwise.scratch import materialize
 from tillwise.sources.dataset import read_deliveries, read_shop
 from tillwise.sources.warehouse import Warehouse
 
@@ -50,3 +51,11 @@ def test_an_unchanged_population_has_not_drifted_and_an_empty_one_has_no_bins(sp
     assert {row.stability_index for row in drift.feature_drift(inputs, inputs).collect()} == {0}
     assert drift.feature_drift(inputs, inputs.limit(0)).isEmpty()
     assert drift.feature_drift(inputs.limit(0), inputs).isEmpty()
+
+
+def test_the_earlier_population_is_not_read_again_to_fill_the_bins(spark, tiny_dir):
+    now = drift.model_inputs(read_shop(spark, tiny_dir), REFRESH_DATE)
+    before = materialize(now.union(now))
+    result = drift.feature_drift(before, now)
+    assert set(result.inputFiles()) == set(now.inputFiles())
+    assert tuples(result) == list(brute_force(before.collect(), now.collect()))

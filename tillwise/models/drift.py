@@ -3,13 +3,14 @@
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import or_zero, rounded_ratio
 from tillwise.models.inputs import CHURN_FEATURES, active_features
-from tillwise.operators.combining import stack
 from tillwise.operators.features import DAYS_PER_MONTH
 from tillwise.operators.ranking import running_totals
 from tillwise.schemas import MONEY_SUM, Shop
@@ -19,6 +20,13 @@ BINS = 5
 UNIT = 10**6
 
 
+class Edge(NamedTuple):
+    """A bin's bound, None for an open side, and how many customers were at or below it before."""
+
+    value: Decimal | None
+    customers: int
+
+
 def model_inputs(shop: Shop, as_of: date) -> DataFrame:
     """The active customers, with what `feature_drift` needs of them."""
     divisors = ("priced_orders", "customer_lifetime_days")
@@ -31,22 +39,22 @@ def feature_drift(before: DataFrame, now: DataFrame) -> DataFrame:
     A `stability_index` below 0.1 is commonly read as stable, and one above 0.25 as a reason to
     refit. There are no rows if either population is empty.
     """
-    edges = _quintile_edges(before)
-    sides = (before, False), (now, True)
-    both = stack(*(_exact(rows).withColumn("is_now", F.lit(is_now)) for rows, is_now in sides))
+    size, edges = _quintile_edges(before)
+    bottom, top = Edge(None, 0), Edge(None, size)
     bins = [
         _bin(feature, number, *bounds)
         for feature in CHURN_FEATURES
-        for number, bounds in enumerate(zip([None, *edges[feature]], [*edges[feature], None]), 1)
+        for number, bounds in enumerate(pairwise([bottom, *edges[feature], top]), 1)
     ]
     of_feature = Window.partitionBy("feature")
     p, q = (
         (F.col(name) + 0.5) / F.sum(F.col(name) + 0.5).over(of_feature)
         for name in ("customers_before", "customers_now")
     )
-    has_both = F.min("is_now") < F.max("is_now")
+    has_both = F.lit(size > 0) & (F.count("*") > 0)
     return (
-        both.agg(F.array(*bins).alias("bins"), has_both.alias("has_both"))
+        _exact(now)
+        .agg(F.array(*bins).alias("bins"), has_both.alias("has_both"))
         .where("has_both")
         .select(F.inline("bins"))
         .withColumn("stability_index", (q - p) * F.log(q / p))
@@ -66,27 +74,37 @@ def _exact(inputs: DataFrame) -> DataFrame:
     return inputs.select(*millionths)
 
 
-def _quintile_edges(inputs: DataFrame) -> dict[str, list[Decimal]]:
-    """Every feature has one value per customer, so one running count serves them all."""
-    count, edges = inputs.count(), defaultdict(list)
+def _quintile_edges(inputs: DataFrame) -> tuple[int, dict[str, list[Edge]]]:
+    """The number of customers, and each feature's edges in rising order.
+
+    Every feature has one value per customer, so one running count serves them all.
+    """
     listed = _exact(inputs).unpivot([], None, "feature", "value")
     values = listed.groupBy("feature", "value").count()
-    passed = (F.col("reached") - F.col("count")) % count
-    positions = F.lit([-(-count * step // BINS) for step in range(1, BINS)])
-    is_edge = F.exists(positions, lambda at: at.between(passed + 1, passed + F.col("count")))
-    found = running_totals(values, ["feature", "value"], {"reached": F.col("count")}).where(is_edge)
-    for feature, value in sorted(found.select("feature", "value").collect()):
-        edges[feature].append(value)
-    return edges
-
-
-def _bin(feature: str, number: int, lower: Decimal | None, upper: Decimal | None) -> Column:
-    """Aggregate: one bin's row. A missing bound leaves that side open."""
-    inside = F.coalesce((F.col(feature) > lower) & (F.col(feature) <= upper), F.lit(True))
+    size = (F.col("reached_overall") / len(CHURN_FEATURES)).cast("long")
+    passed = (F.col("reached") - F.col("count")) % size
+    reached = passed + F.col("count")
+    positions = F.array(*(F.ceil(size * step / BINS) for step in range(1, BINS)))
+    found = (
+        running_totals(values, ["feature", "value"], {"reached": F.col("count")})
+        .where(F.exists(positions, lambda at: at.between(passed + 1, reached)))
+        .select("feature", "value", reached.alias("customers"), size.alias("size"))
+        .collect()
+    )
+    edges = defaultdict(list)
+    for row in sorted(found):
+        edges[row.feature].append(Edge(row.value, row.customers))
+    return found[0].size if found else 0, edges
+
+
+def _bin(feature: str, number: int, lower: Edge, upper: Edge) -> Column:
+    """Aggregate over the present customers: one bin's row."""
+    value = F.col(feature)
+    inside = F.coalesce((value > lower.value) & (value <= upper.value), F.lit(True))
     return F.struct(
         F.lit(feature).alias("feature"),
         F.lit(number).alias("bin_no"),
-        (F.lit(upper).cast("double") / UNIT).alias("upper_edge"),
-        F.count_if(inside & ~F.col("is_now")).alias("customers_before"),
-        F.count_if(inside & F.col("is_now")).alias("customers_now"),
+        (F.lit(upper.value).cast("double") / UNIT).alias("upper_edge"),
+        F.lit(upper.customers - lower.customers).cast("long").alias("customers_before"),
+        F.count_if(inside).alias("customers_now"),
     )
