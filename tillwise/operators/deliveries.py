incremental_monthly_trends: search stored tables once for all batches

Symptom: Every monthly batch read and shuffled all stored sales and buyer counts again, so the cost grew with batches times history.
Evidence: In the event log at 0.06 GB, each of three batches scanned 745,500 sales and 475,458 buyer counts, shuffled 97 to 128 MB to search them, and read all 160,000 delivered records twice.
Fix: Derive the updates of all waiting batches together, with windows over each sale's and buyer's batches. Sales and trends are still stored after each batch, and a restart resumes at the first unapplied one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 842 -> 659 s, shuffle 1.06 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.49 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 2902 -> 1843 s, shuffle 27.25 -> 14.94 GB, spill 0.00 -> 0.00 GB, read 28.34 -> 15.63 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 789 -> 606 s, shuffle 1.00 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.35 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 155 MB.

@@ -76,19 +76,22 @@ def delivery_stamp() -> Column:
     return F.struct(*DELIVERY_STAMP.names)
 
 
-def latest_versions(records: DataFrame, key: str, summed: tuple[str, ...] = ()) -> DataFrame:
+def latest_versions(
+    records: DataFrame, key: str, summed: tuple[str, ...] = (), by: Sequence[str] = ()
+) -> DataFrame:
     """The whole record with the highest stamp for each id; `summed` columns add up over all.
 
     As an aggregate it discards losing versions before the shuffle, however many an id has.
+    With `by`, an id has one winner in each group of those columns.
     """
-    carried = [name for name in records.columns if name not in (key, *summed)]
+    carried = [name for name in records.columns if name not in (key, *summed, *by)]
     return (
-        records.groupBy(key)
+        records.groupBy(key, *by)
         .agg(
             F.max_by(F.struct(*carried), delivery_stamp()).alias("_winner"),
             *(F.sum(name).alias(name) for name in summed),
         )
-        .select(key, "_winner.*", *summed)
+        .select(key, "_winner.*", *summed, *by)
     )
 
 

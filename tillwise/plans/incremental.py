@@ -4,17 +4,22 @@ History is aggregated once. After that, each delivery withdraws the stored versi
 that it changes and adds the new ones, so what is grouped and written grows with the delivery.
 Distinct customers cannot be subtracted, so a table counts each customer's sales per month: the
 month gains a customer when that count leaves zero, and loses one when it returns there.
+
+The updates of all waiting batches are derived together, so the stored sales and counts are
+searched once however many batches there are. They are then stored one batch after the other.
 """
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators import trends
+from tillwise.functions.rules import is_completed
+from tillwise.operators import deliveries, trends
 from tillwise.operators.combining import add_up, stack
 from tillwise.plans import loading, runs
-from tillwise.scratch import materialize
+from tillwise.scratch import materialize, materialize_by
 from tillwise.session import side_by_side
 from tillwise.sources.warehouse import Warehouse
 
@@ -22,6 +27,20 @@ TRENDS = "monthly_trends"
 TOTALS = "monthly_totals"
 BUYERS = "monthly_buyers"
 BUYER = ["month_date", "customer_id"]
+BATCH = "arrival_month"
+
+
+class Updates(NamedTuple):
+    """Records without an id, rows to upsert into sales and buyers, and what to add to totals."""
+
+    unidentified: DataFrame
+    sales: DataFrame
+    buyers: DataFrame
+    totals: DataFrame
+
+    def of(self, month: date) -> "Updates":
+        """The updates of one batch."""
+        return Updates(*(rows.where(F.col(BATCH) == month).drop(BATCH) for rows in self))
 
 
 def maintain_monthly_trends(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -35,17 +54,33 @@ def maintain_monthly_trends(warehouse: Warehouse, records: DataFrame) -> DataFra
     if not runs.is_done(warehouse, _basis(warehouse)):
         _aggregate_history(warehouse)
         runs.mark_done(warehouse, _basis(warehouse))
-    batches = records.groupBy(_arrival_month()).agg(F.count("*"), F.max("record_no"))
-    for month, size, last_record in sorted(batches.collect()):
-        batch = f"trends-{month:%Y-%m}-{size}-{last_record}"
-        if not runs.is_done(warehouse, batch):
-            label = f"{batch}.{_basis(warehouse)}"
-            _apply_batch(warehouse, records.where(_arrival_month() == month), label)
-            runs.mark_done(warehouse, _basis(warehouse))
-            runs.mark_done(warehouse, batch)
+    waiting, updates = _waiting_batches(warehouse, records), None
+    for month, batch in waiting.items():
+        label = f"{batch}.{_basis(warehouse)}"
+        if updates is None:
+            updates = _derive_updates(warehouse, _in_batches(records, list(waiting)), label)
+        _apply_batch(warehouse, updates.of(month), label)
+        runs.mark_done(warehouse, _basis(warehouse))
+        runs.mark_done(warehouse, batch)
     return warehouse.table(TRENDS).read()
 
 
+def _waiting_batches(warehouse: Warehouse, records: DataFrame) -> dict[date, str]:
+    """The name of each unapplied batch by its month, oldest first."""
+    batches = records.groupBy(_arrival_month()).agg(F.count("*"), F.max("record_no"))
+    names = {
+        month: f"trends-{month:%Y-%m}-{size}-{last_record}"
+        for month, size, last_record in sorted(batches.collect())
+    }
+    return {month: name for month, name in names.items() if not runs.is_done(warehouse, name)}
+
+
+def _in_batches(records: DataFrame, months: list[date]) -> DataFrame:
+    """The records that arrived in these months. A constant `BATCH` spares a shuffle by it."""
+    batch = F.lit(months[0]) if len(months) == 1 else _arrival_month()
+    return records.where(_arrival_month().isin(months)).withColumn(BATCH, batch)
+
+
 def _basis(warehouse: Warehouse) -> str:
     """Names the current versions of the tables that the trends derive from."""
     return f"trends-of-{warehouse.table('sales').version()}-{warehouse.table('products').version()}"
@@ -57,9 +92,9 @@ def _arrival_month() -> Column:
     return F.trunc(F.date_add(F.lit(date(1970, 1, 1)), days), "month")
 
 
-def _sales_per_buyer(sales: DataFrame, weight: Column) -> DataFrame:
+def _sales_per_buyer(sales: DataFrame, weight: Column, *by: str) -> DataFrame:
     identified = sales.where(F.col("customer_id").isNotNull())
-    return identified.groupBy(*BUYER).agg(F.sum(weight).alias("sales"))
+    return identified.groupBy(*BUYER, *by).agg(F.sum(weight).alias("sales"))
 
 
 def _aggregate_history(warehouse: Warehouse) -> None:
@@ -76,41 +111,68 @@ def _aggregate_history(warehouse: Warehouse) -> None:
     )
 
 
-def _apply_batch(warehouse: Warehouse, records: DataFrame, label: str) -> None:
-    """The sales change last: until then, a restart derives the same changes again."""
-    winners = loading.winning_rows(warehouse, "sales", records)
-    replaced = warehouse.table("sales").read().join(winners, "sale_id", "left_semi")
-    signed = stack(
-        replaced.withColumn("withdrawn", F.lit(True)), winners.withColumn("withdrawn", F.lit(False))
-    )
+def _derive_updates(warehouse: Warehouse, records: DataFrame, first_label: str) -> Updates:
+    """A later batch has higher stamps, so no batch's winners depend on those of an earlier one."""
+    winners = loading.winning_rows(warehouse, "sales", records, by=[BATCH])
+    signed = _signed_versions(warehouse.table("sales").read(), winners)
     products = warehouse.table("products").read_settled()
     changes = materialize(
         trends.monthly_sales(signed, products, typical=winners).select(
-            *BUYER, "category", "quantity", "total_amount", "withdrawn"
+            BATCH, *BUYER, "category", "quantity", "total_amount", "withdrawn"
         )
     )
+    counts = warehouse.table(BUYERS).read(before=first_label)
+    recounted = materialize_by(_recounted(counts, changes), BATCH)
+    measures = trends.additive_measures(withdrawn=F.col("withdrawn"))
+    gained = (F.col("sales") > 0).cast("int") - (F.col("earlier") > 0).cast("int")
+    totals = stack(
+        changes.groupBy(BATCH, "month_date").agg(*measures),
+        recounted.groupBy(BATCH, "month_date").agg(F.sum(gained).alias("unique_customers")),
+    )
+    unidentified = materialize_by(records.where(deliveries.lacks_id("sale_id")), BATCH)
+    return Updates(unidentified, winners, recounted.drop("earlier"), materialize(totals))
+
+
+def _signed_versions(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each version of a sale in the batch that adds it, and `withdrawn` in the one replacing it.
+
+    A stored version has no batch of its own, so it comes first and is only withdrawn.
+    """
+    replaced = stored.where(is_completed()).join(winners, "sale_id", "left_semi")
+    replaced_in = F.lead(BATCH).over(Window.partitionBy("sale_id").orderBy(BATCH))
+    return (
+        stack(replaced, winners)
+        .withColumn("replaced_in", replaced_in)
+        .withColumn("withdrawn", F.explode(F.lit([False, True])))
+        .withColumn(BATCH, F.when(F.col("withdrawn"), F.col("replaced_in")).otherwise(F.col(BATCH)))
+        .where(F.col(BATCH).isNotNull())
+    )
+
 
-    buyers = warehouse.table(BUYERS)
-    moves = _sales_per_buyer(changes, F.when(F.col("withdrawn"), -1).otherwise(1))
-    # Unlike an outer join, a semi-join lets a small batch be broadcast to the stored counts.
-    counted = buyers.read(before=label).join(moves, BUYER, "left_semi")
-    recounted = materialize(
-        add_up(stack(moves, counted.withColumn("earlier", F.col("sales"))), *BUYER)
+def _recounted(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each buyer that a batch touches, the `sales` after it and the `earlier` ones."""
+    moves = _sales_per_buyer(changes, F.when(F.col("withdrawn"), -1).otherwise(1), BATCH)
+    # Unlike an outer join, a semi-join lets a few changes be broadcast to the stored counts.
+    counted = counts.join(changes.select(*BUYER).distinct(), BUYER, "left_semi")
+    so_far = F.sum("sales").over(Window.partitionBy(*BUYER).orderBy(BATCH))
+    return (
+        stack(counted, moves)
+        .withColumns({"sales": so_far, "earlier": so_far - F.col("sales")})
+        .where(F.col(BATCH).isNotNull())
     )
-    gained = (F.col("sales") > 0).cast("int") - (F.col("earlier") > 0).cast("int")
-    parts = [
-        warehouse.table(TOTALS).read(before=label),
-        changes.groupBy("month_date").agg(*trends.additive_measures(withdrawn=F.col("withdrawn"))),
-        recounted.groupBy("month_date").agg(F.sum(gained).alias("unique_customers")),
-    ]
+
+
+def _apply_batch(warehouse: Warehouse, updates: Updates, label: str) -> None:
+    """The sales change last: until then, a restart derives the same updates again."""
+    earlier = warehouse.table(TOTALS).read(before=label)
     side_by_side(
         warehouse.spark,
         [
-            lambda: _store_totals(warehouse, label, *parts),
-            lambda: buyers.upsert(recounted.drop("earlier"), label),
+            lambda: _store_totals(warehouse, label, earlier, updates.totals),
+            lambda: warehouse.table(BUYERS).upsert(updates.buyers, label),
         ],
     )
-    loading.merge_delivery(warehouse, "sales", records, winners)
+    loading.merge_delivery(warehouse, "sales", updates.unidentified, updates.sales)
 
 
 def _store_totals(warehouse: Warehouse, label: str, *parts: DataFrame) -> None:

@@ -3,7 +3,7 @@
 import hashlib
 import logging
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tillwise.operators import deliveries, profiling
 from tillwise.operators.combining import add_up, stack
 from tillwise.operators.quality import join_coverage
 from tillwise.schemas import DATE_COLUMNS, KEYS, REVIEWS, TABLES, Shop
-from tillwise.scratch import materialize
+from tillwise.scratch import materialize, materialize_by
 from tillwise.session import side_by_side
 from tillwise.sources import csv_files
 from tillwise.sources.dataset import DELIVERY_PREFIX
@@ -152,12 +152,18 @@ def applied_versions(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(f"{name}_versions")
 
 
-def winning_rows(warehouse: Warehouse, name: str, records: DataFrame) -> DataFrame:
-    """The typed and stamped rows that a delivery would put into a table."""
+def winning_rows(
+    warehouse: Warehouse, name: str, records: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """The typed and stamped rows that a delivery would put into a table.
+
+    With `by`, each group of those columns is a delivery of its own.
+    """
     key = KEYS[name]
-    latest = deliveries.latest_versions(records.where(~deliveries.lacks_id(key)), key)
+    latest = deliveries.latest_versions(records.where(~deliveries.lacks_id(key)), key, by=by)
     newer = deliveries.newer_than(latest, applied_versions(warehouse, name).read(), key)
-    return materialize(deliveries.typed_rows(newer, TABLES[name]))
+    rows = deliveries.typed_rows(newer, TABLES[name])
+    return materialize_by(rows, *by) if by else materialize(rows)
 
 
 def merge_delivery(

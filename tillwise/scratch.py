@@ -48,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Like `materialize`, but a step that filters on `columns` reads only the rows it keeps."""
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.partitionBy(*columns).parquet(path, compression=COMPRESSION)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def pin_partitions(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but the partitions and the order within them stay as they are."""
     context = rows.sparkSession.sparkContext
